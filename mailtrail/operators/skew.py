@@ -1,0 +1,168 @@
+"""Joins and ordered scans that stay balanced when one key holds a large part of the rows.
+
+A bulletin to a list address is one message id and one address with a third of all events.
+Aggregates cope by combining before the shuffle; joins and windows need the help given here.
+Everything is lazy and deterministic, so a retried task produces the same rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from mailtrail.operators.rows import join_null_safe
+
+_PIECES_PER_PARTITION = 4
+_MAX_PIECES = 2**15
+_CELLS_PER_PIECE = 16
+
+# 8-byte hashes, so a filter of this many keys is a broadcast of some tens of megabytes.
+MAX_FILTER_KEYS = 2_000_000
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    weigh_by: DataFrame | None = None,
+) -> DataFrame:
+    """Join `rows`, where keys may repeat without limit, to a `lookup` with one row per key.
+
+    A lookup of checked small size is broadcast. Otherwise keys are hashed into a fixed number of
+    cells; the rows of each overfull cell are salted over lanes in proportion to its weight, and
+    only that cell's lookup rows are copied to every lane. `weigh_by` is a cheaper frame with about
+    the same spread of keys as `rows`. It affects the balance, never the result.
+
+    `how` is inner, left, left_semi or left_anti. Null keys match nothing.
+    """
+    keys = list(keys)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), keys, how)
+
+    pieces = _pieces(rows)
+    cell = F.pmod(F.xxhash64(*keys), F.lit(pieces * _CELLS_PER_PIECE))
+    weights = (rows if weigh_by is None else weigh_by).groupBy(cell.alias("_cell")).count()
+    lanes = F.ceil(F.col("count") / weights.agg(F.sum("count")).scalar() * pieces).cast("int")
+    # Fewer than `pieces` cells can each hold more than one piece's worth of rows.
+    overfull = F.broadcast(weights.select("_cell", lanes.alias("_lanes")).where("_lanes > 1"))
+
+    def with_lane(side: DataFrame, lane: Column) -> DataFrame:
+        marked = side.join(overfull, cell == F.col("_cell"), "left")
+        return marked.select(*side.columns, lane.alias("_lane"))
+
+    width = F.coalesce("_lanes", F.lit(1))
+    # The partition number parts exact copies of a row, which no hash of the content could.
+    salted = with_lane(rows, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), width))
+    copied = with_lane(lookup, F.explode(F.sequence(F.lit(0), width - 1)))
+    return salted.join(copied, [*keys, "_lane"], how).drop("_lane")
+
+
+def narrow_to(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop, without a shuffle, rows of a large `table` whose key is not in `wanted`.
+
+    This is a filter to put before an exact join: other rows may remain, and all do if `wanted` has
+    too many rows to broadcast their hashes. `wanted` is counted, so it should be cached or staged.
+    """
+    if wanted.count() > MAX_FILTER_KEYS:
+        return table
+    hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_wanted")))
+    return table.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+
+
+class Fold(NamedTuple):
+    """An associative aggregate, and how two partial results, possibly null, combine."""
+
+    aggregate: Callable[[Column], Column]
+    combine: Callable[[Column, Column], Column]
+
+
+SUM = Fold(F.sum, lambda first, second: F.zeroifnull(first) + F.zeroifnull(second))
+MAX = Fold(F.max, F.greatest)
+
+
+def with_running(
+    rows: DataFrame,
+    name: str,
+    fold: Fold,
+    value: Column,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    final: str | None = None,
+) -> DataFrame:
+    """Add `name`: the fold of `value` over a key's rows up to the current one.
+
+    This equals a window partitioned by `keys`, but a large key is cut into slices of its order.
+    Each slice is scanned by itself and combined with the fold of the slices before it. `order` is
+    ascending, nulls first, and must be unique within a key. `final` optionally names a column for
+    the fold over the whole key.
+    """
+    sliced = _with_slice(rows, keys, order)
+
+    slices = Window.partitionBy(*keys).orderBy("_slice")
+    over_slices = fold.aggregate(F.col("_part"))
+    # Only keys with a cut have carries, which makes at most two rows per cut.
+    carries = (
+        sliced.where("_is_cut")
+        .groupBy(*keys, "_slice")
+        .agg(fold.aggregate(value).alias("_part"))
+        .select(
+            *keys,
+            "_slice",
+            over_slices.over(slices.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+            over_slices.over(Window.partitionBy(*keys)).alias("_whole"),
+        )
+    )
+
+    one_slice = Window.partitionBy(*keys, "_slice")
+    so_far = one_slice.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    scanned = sliced.withColumns(
+        {
+            "_so_far": fold.aggregate(value).over(so_far),
+            "_in_slice": fold.aggregate(value).over(one_slice),
+        }
+    )
+    results = [fold.combine(F.col("_before"), F.col("_so_far")).alias(name)]
+    if final:
+        results.append(F.coalesce("_whole", "_in_slice").alias(final))
+    carried = join_null_safe(scanned, F.broadcast(carries), [*keys, "_slice"], "left")
+    return carried.select(*rows.columns, *results)
+
+
+def _with_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Number each row's slice: how many cuts of its key lie at or before it.
+
+    The cuts are a fixed number of rows picked by hash, so a key gets cuts in proportion to its
+    size, however its order values are spread. Nearly all small keys get none.
+    """
+    pieces = _pieces(rows)
+    place = F.struct(*order)
+    cuts = (
+        rows.orderBy(F.xxhash64(*rows.columns), *keys, *order)
+        .limit(pieces)
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(place)).alias("_cuts"))
+    )
+    searched = join_null_safe(rows, F.broadcast(cuts), keys, "left").withColumns(
+        {"_place": place, "_slice": F.lit(0)}
+    )
+    for bit in reversed(range(pieces.bit_length())):
+        further = F.col("_slice") + 2**bit
+        passed = F.get("_cuts", further - 1) <= F.col("_place")
+        searched = searched.withColumn("_slice", F.when(passed, further).otherwise(F.col("_slice")))
+    return searched.select(*rows.columns, "_slice", F.col("_cuts").isNotNull().alias("_is_cut"))
+
+
+def _pieces(rows: DataFrame) -> int:
+    """Into how many pieces the rows are meant to fall: a few per shuffle partition."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(partitions * _PIECES_PER_PARTITION, _MAX_PIECES)

@@ -1,0 +1,87 @@
+"""Starting queries, and the common frame of the streams that maintain a table."""
+
+from __future__ import annotations
+
+from abc import ABC, abstractmethod
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from mailtrail.sinks.stored import KeyedTable
+
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+def start_query(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
+    """Run every `interval`, such as '1 minute'; without one, work off what is there and stop."""
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started in this block keep state in RocksDB, unless the session says otherwise.
+
+    State without a watermark outgrows the heap, where Spark would keep it by default.
+    """
+    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _STATE_ON_DISK[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
+class LiveTable(ABC):
+    """A table at `<root>/table` that a stream of log rows keeps current.
+
+    The checkpoint lies beside it, and each write is labelled with its batch number. A batch that
+    is replayed after a crash is therefore applied once.
+    """
+
+    keys: Sequence[str]
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+        self.table = KeyedTable(spark, f"{root}/table", self.keys)
+
+    @abstractmethod
+    def changes(self, events: DataFrame) -> DataFrame:
+        """The streaming part of the job, whose micro-batches are passed to `apply`."""
+
+    def apply(self, batch: DataFrame, label: str) -> None:
+        """Store one micro-batch. The last write must go to `table`, under `label`."""
+        self.table.upsert(batch, label)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def start(self, events: DataFrame, interval: str | None = None) -> StreamingQuery:
+        writer = self.changes(events).writeStream.outputMode("update").foreachBatch(self._on_batch)
+        with state_on_disk(events.sparkSession):
+            return start_query(writer, f"{self.root}/checkpoint", interval)
+
+    def catch_up(self, events: DataFrame) -> DataFrame:
+        """Work off all that has arrived since the last run, and return the table."""
+        self.start(events).awaitTermination()
+        return self.read()
+
+    def _on_batch(self, batch: DataFrame, number: int) -> None:
+        label = f"batch{number}"
+        if self.table.has_applied(label):
+            # The batch still has to run, for Spark to advance its own state.
+            batch.write.format("noop").mode("append").save()
+            return
+        self.apply(batch, label)
+        self.table.discard_own_history()
