@@ -72,6 +72,21 @@ def json_type(variant: Column) -> Column:
     return F.coalesce(names[sql_type], F.lit("number"))
 
 
+def without_surrogate_escapes(text: Column) -> Column:
+    """JSON text in which emoji and the like are characters again.
+
+    When Spark keeps a nested value as text, it spells only these as pairs of escapes.
+    """
+    pieces = F.regexp_extract_all(text, F.lit(r"\\uD[89AB]..\\uD[C-F]..|\\.|[^\\]+"), 0)
+
+    def decoded(piece: Column) -> Column:
+        character = F.get_json_object(F.concat(F.lit('"'), piece, F.lit('"')), "$")
+        return F.when(piece.startswith(r"\uD"), character).otherwise(piece)
+
+    rewritten = F.array_join(F.transform(pieces, decoded), "")
+    return F.when(text.contains(r"\uD"), rewritten).otherwise(text)
+
+
 def _enclosed(text: Column, schema: str) -> Column:
     return F.from_json(
         F.concat(F.lit('{"_enclosed":['), text, F.lit(",null]}")),

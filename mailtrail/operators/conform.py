@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailtrail.functions.json_text import is_json_object, json_value
+from mailtrail.functions.json_text import is_json_object, json_value, without_surrogate_escapes
 from mailtrail.functions.lineage import file_origin
 from mailtrail.functions.times import parse_instant
 from mailtrail.operators.rows import with_costly_column
@@ -95,8 +95,9 @@ def _feedback(members: Column) -> dict[str, Column]:
         stated = F.coalesce(F.lower(members[key]), F.lit("none"))
         return F.when(F.map_contains_key(members, key), stated).otherwise("")
 
+    recipients = F.coalesce(members[recipients_key], F.lit("[]"))
     return {
         "event_type": label(type_key),
         "event_subclass": label(subtype_key),
-        "event_recipients": F.coalesce(members[recipients_key], F.lit("[]")),
+        "event_recipients": without_surrogate_escapes(recipients),
     }
