@@ -1,19 +1,29 @@
-"""The command line: `python -m mailtrail load | query | list`."""
+"""The command line: `python -m mailtrail load | publish | query | sql | list`."""
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 from collections.abc import Sequence
+from datetime import datetime, timezone
 from pathlib import Path
 
-from mailtrail.etl import load
+from pyspark.sql import DataFrame
+
+from mailtrail.etl import load, open_sink, publish
 from mailtrail.plans.catalog import QUERIES
+from mailtrail.plans.views import register_views
 from mailtrail.schema import EVENT_CLASSES
 from mailtrail.session import get_session
 
+_OUTPUT_HELP = "output folder of the load, or a JDBC address"
+_DATA_HELP = "folder with the tables, such as mail_log.parquet"
+_RESULT_HELP = "new folder for the whole result as Parquet; default: show some rows"
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command; `arguments` default to those of the process."""
     options = _parser().parse_args(arguments)
     options.run(options)
 
@@ -22,31 +32,48 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("mailtrail", description="Load and analyse mail events.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    loading = commands.add_parser("load", help="load a landing area into files or a database")
-    loading.set_defaults(run=_load)
-    add = loading.add_argument
+    def command(name: str, run, *parents: argparse.ArgumentParser):
+        subparser = commands.add_parser(name, help=run.__doc__, parents=list(parents))
+        subparser.set_defaults(run=run)
+        return subparser.add_argument
+
+    sink = argparse.ArgumentParser(add_help=False)
+    add = sink.add_argument
+    add("--format", default="json", choices=["json", "parquet", "orc"], help="of output files")
+    add("--table", default="mail_events", help="database table")
+    add("--jdbc-options", type=Path, help="JSON file of JDBC options, such as user and password")
+
+    add = command("load", _load, sink)
     add("input_root", help="folder with one subfolder per event class")
-    add("output", help="output folder, or a JDBC address")
+    add("output", help=_OUTPUT_HELP)
     add("--checkpoint", help="folder for the progress of a stream; selects the stream")
     add("--interval", help="keep the stream running and look for files this often: '1 minute'")
     add("--class", dest="classes", action="append", choices=EVENT_CLASSES, help="default: all")
     add("--quarantine", help="folder for the lines that can't be loaded")
-    add("--format", default="json", choices=["json", "parquet", "orc"], help="of output files")
-    add("--table", default="mail_events", help="database table")
-    add("--jdbc-options", type=Path, help="JSON file of JDBC options, such as user and password")
 
-    querying = commands.add_parser("query", help="run a named query")
-    querying.set_defaults(run=_query)
-    add = querying.add_argument
+    add = command("publish", _publish, sink)
+    add("output", help=_OUTPUT_HELP)
+    add("data_dir", help=_DATA_HELP)
+    add("--stand-in-requests", action="store_true", help="make up requests if there are none")
+
+    add = command("query", _query)
     add("name", choices=QUERIES, metavar="name", help="see the list command")
-    add("data_dir", help="folder with the tables, such as mail_log.parquet")
-    add("--output", help="new folder for the whole result as Parquet; default: show some rows")
+    add("data_dir", help=_DATA_HELP)
+    add("--output", help=_RESULT_HELP)
+    add("--store", help="folder in which the query keeps its table, checkpoint or model")
+    add("--since", type=_instant, help="start of the new rows: an ISO date or time, UTC by default")
+
+    add = command("sql", _sql)
+    add("statement", help="Spark SQL over the tables, event_indicators and message_pivot")
+    add("data_dir", help=_DATA_HELP)
+    add("--output", help=_RESULT_HELP)
 
-    commands.add_parser("list", help="list the named queries").set_defaults(run=_list)
+    command("list", _list)
     return parser
 
 
 def _load(options: argparse.Namespace) -> None:
+    """Load a landing area into files or a database."""
     counts = load(
         get_session(),
         options.input_root,
@@ -55,22 +82,53 @@ def _load(options: argparse.Namespace) -> None:
         classes=options.classes or EVENT_CLASSES,
         quarantine_root=options.quarantine,
         interval=options.interval,
-        file_format=options.format,
-        table=options.table,
-        jdbc_options=options.jdbc_options and json.loads(options.jdbc_options.read_text()),
+        **_sink_options(options),
     )
     for event_class, (written, rejected) in (counts or {}).items():
         print(f"{event_class}: {written} written, {rejected} set aside")
 
 
+def _publish(options: argparse.Namespace) -> None:
+    """Turn the output of loads into the event table that queries read."""
+    sink = open_sink(get_session(), options.output, **_sink_options(options))
+    publish(sink, options.data_dir, options.stand_in_requests)
+
+
 def _query(options: argparse.Namespace) -> None:
-    result = QUERIES[options.name](get_session(), options.data_dir)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=60)
+    """Run a named query."""
+    query = QUERIES[options.name]
+    given = {name: value for name in ("store", "since") if (value := getattr(options, name))}
+    for name in given:
+        if name not in inspect.signature(query).parameters:
+            raise SystemExit(f"{options.name} takes no --{name}")
+    _deliver(query(get_session(), options.data_dir, **given), options.output)
+
+
+def _sql(options: argparse.Namespace) -> None:
+    """Run a SQL statement."""
+    spark = get_session()
+    register_views(spark, options.data_dir)
+    _deliver(spark.sql(options.statement), options.output)
 
 
 def _list(_: argparse.Namespace) -> None:
+    """List the named queries."""
     for name, query in QUERIES.items():
         print(f"{name}: {query.__doc__}")
+
+
+def _sink_options(options: argparse.Namespace) -> dict:
+    jdbc_options = options.jdbc_options and json.loads(options.jdbc_options.read_text())
+    return {"file_format": options.format, "table": options.table, "jdbc_options": jdbc_options}
+
+
+def _instant(text: str) -> datetime:
+    stated = datetime.fromisoformat(text)
+    return stated if stated.tzinfo else stated.replace(tzinfo=timezone.utc)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=60)

@@ -29,6 +29,10 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def holds_data(self) -> bool:
+        """Whether anything is here that Spark would read; it skips names starting with _ or '.'."""
+        return any(not name.startswith(("_", ".")) for name in self.names())
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

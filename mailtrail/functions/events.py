@@ -45,6 +45,12 @@ def stage_flags(stages: Sequence[str] = STAGES) -> list[Column]:
     return [any_row(is_stage(stage)).alias(stage) for stage in stages]
 
 
+def first_moments(stages: Sequence[str] = STAGES, suffix: str = "") -> list[Column]:
+    """Aggregates: the earliest `moment` of each stage, under the stage's name and `suffix`."""
+    moment = F.col("moment")
+    return [F.min(F.when(is_stage(stage), moment)).alias(stage + suffix) for stage in stages]
+
+
 def count_each(flags: Sequence[str]) -> list[Column]:
     """Aggregates: the number of true values in each column, under its name."""
     return [F.count_if(flag).alias(flag) for flag in flags]

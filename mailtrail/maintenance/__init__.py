@@ -1 +1 @@
-"""Jobs that create, clean and update stored tables. Each can safely be run again."""
+"""Jobs that create, clean and update stored tables."""

@@ -9,8 +9,8 @@ from mailtrail.folders import staged
 from mailtrail.functions.events import any_row, event_fingerprint, is_class
 from mailtrail.functions.times import event_moment, utc_day
 from mailtrail.operators.conform import as_log, claimed_class, conform, is_usable
-from mailtrail.operators.rows import aggregate_by_sorting, having
-from mailtrail.operators.skew import lookup_join, narrow_to
+from mailtrail.operators.joins import lookup_join, narrow_to
+from mailtrail.operators.rows import aggregate_by_sorting, not_null
 from mailtrail.schema import EVENT_CLASSES, FLAT_COLUMNS, LOG_COLUMNS
 from mailtrail.session import side_by_side
 from mailtrail.sinks.files import FileSink
@@ -28,7 +28,7 @@ def first_copies(log: DataFrame) -> DataFrame:
     """
     others = [name for name in log.columns if name not in _IDENTITY + _ARRIVAL]
     matched = aggregate_by_sorting(
-        having(log, "message_id"),
+        not_null(log, "message_id"),
         _IDENTITY,
         F.min_by(F.struct(*_ARRIVAL, *others), F.struct(*_ARRIVAL)).alias("first"),
         F.count("*").alias("copies"),
@@ -51,10 +51,10 @@ def merge_records(log: StoredTable, records: DataFrame) -> DataFrame:
     'repeat' (of a record with a smaller id) or 'inserted'. Events are matched by fingerprint, so
     no stored payload is shuffled, and stored rows are not rewritten.
     """
-    flat = as_log(conform(records, keep=["record_id"]))
-    load = staged(having(flat, "message_id").withColumn("fingerprint", event_fingerprint()), "load")
+    flat = not_null(as_log(conform(records, keep=["record_id"])), "message_id")
+    load = staged(flat.withColumn("fingerprint", event_fingerprint()), "load")
     offered = load.select("fingerprint", "record_id")
-    stored = narrow_to(having(log.read(), "message_id"), load, ["message_id"])
+    stored = narrow_to(not_null(log.read(), "message_id"), load, ["message_id"])
     events = (
         offered.unionByName(
             stored.select(event_fingerprint().alias("fingerprint")), allowMissingColumns=True
@@ -67,7 +67,7 @@ def merge_records(log: StoredTable, records: DataFrame) -> DataFrame:
         .when(F.col("record_id") > F.col("first_id"), "repeat")
         .otherwise("inserted")
     )
-    judged = lookup_join(offered, having(events, "first_id"), ["fingerprint"])
+    judged = lookup_join(offered, not_null(events, "first_id"), ["fingerprint"])
     actions = staged(judged.select("record_id", action.alias("action")), "actions")
 
     new = load.join(actions.where("action = 'inserted'"), "record_id", "left_semi")

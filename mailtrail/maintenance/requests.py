@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailtrail.folders import Location
 from mailtrail.functions.times import SECOND, shifted
-from mailtrail.sinks.stored import StoredTable
+from mailtrail.schema import TABLES
 
 # Each of the small regions gets this share of the requests, and the home region the rest.
 _SMALL_REGIONS = ["LATAM", "APAC", "EU"]
@@ -30,9 +31,13 @@ def stand_in_requests(log: DataFrame, seed: int = 0) -> DataFrame:
     )
 
 
-def create_requests_table(log: DataFrame, root: str, seed: int = 0) -> DataFrame:
-    """The request table at `root`, which is filled with stand-ins only if there is none yet."""
-    table = StoredTable(log.sparkSession, root)
-    if not table.exists():
-        table.replace(stand_in_requests(log, seed))
-    return table.read()
+def create_requests_table(log: DataFrame, path: str, seed: int = 0) -> DataFrame:
+    """The Parquet request table at `path`, which is filled with stand-ins only if there is none.
+
+    Spark's 'ignore' mode would take the empty folder of a failed run for a table, so this looks
+    for committed files instead.
+    """
+    spark = log.sparkSession
+    if not Location(spark, path).holds_data():
+        stand_in_requests(log, seed).write.mode("append").parquet(path)
+    return spark.read.schema(TABLES["mail_requests"]).parquet(path)

@@ -9,31 +9,37 @@ from mailtrail.functions.events import is_class, sum_each
 from mailtrail.functions.times import event_moment, utc_day
 from mailtrail.operators.messages import message_counts
 from mailtrail.operators.recipients import blocking_events
-from mailtrail.operators.rows import cached, having
-from mailtrail.operators.skew import narrow_to
+from mailtrail.operators.rows import not_null
 from mailtrail.schema import STAGES
 from mailtrail.sinks.stored import KeyedTable
 
 
+def load_id_of(records: DataFrame) -> str:
+    """A name that is the same whenever the same records of the same files are offered."""
+    checksum = F.zeroifnull(F.bit_xor(F.xxhash64("file_uri", "record_id")))
+    count, digits = records.agg(F.count("*"), F.hex(checksum)).first()
+    return f"load_{count}_{digits}"
+
+
 class StoredPivot:
-    """Event counts and latest time per message, with the first and last load that touched it."""
+    """Event counts and latest time per message, with how many loads touched it, and which last."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.table = KeyedTable(spark, root, ["message_id"])
 
     def apply(self, events: DataFrame, load_id: str) -> None:
-        """Add one load of log rows. A `load_id` that has been applied before is skipped."""
+        """Add one load of log rows. A `load_id` that has been applied before is skipped.
+
+        Only the load and the stored pivot are read, and only the changed messages are written.
+        """
         if self.table.has_applied(load_id):
             return
-        load = F.lit(load_id)
-        earlier_load = F.max(F.nullif("first_load", load))
         self.table.merge(
-            message_counts(events).withColumns({"first_load": load, "last_load": load}),
+            message_counts(events).withColumn("loads", F.lit(1)),
             [
                 F.max("completion_time").alias("completion_time"),
-                *sum_each(STAGES),
-                F.coalesce(earlier_load, load).alias("first_load"),
-                load.alias("last_load"),
+                *sum_each([*STAGES, "loads"]),
+                F.lit(load_id).alias("last_load"),
             ],
             label=load_id,
         )
@@ -41,11 +47,11 @@ class StoredPivot:
     def read(self, latest_load_id: str) -> DataFrame:
         """The pivot, and whether the latest load 'inserted', 'updated' or 'kept' each row."""
         change = (
-            F.when(F.col("first_load") == latest_load_id, "inserted")
-            .when(F.col("last_load") == latest_load_id, "updated")
-            .otherwise("kept")
+            F.when(F.col("last_load") != latest_load_id, "kept")
+            .when(F.col("loads") == 1, "inserted")
+            .otherwise("updated")
         )
-        return self.table.read().withColumn("change", change).drop("first_load", "last_load")
+        return self.table.read().withColumn("change", change).drop("loads", "last_load")
 
 
 class SuppressionList:
@@ -87,28 +93,33 @@ class DailyCounts:
         self.table = KeyedTable(spark, root, ["day"], partition_by=["day"])
 
     def rebuild(self, log: DataFrame) -> None:
+        """Count all days of `log` and make that the whole table."""
         self.table.replace(_count_by_day(_with_day(log), replaced=False))
 
     def backfill(self, log: DataFrame, new_rows: DataFrame) -> None:
         """Recount the days that `new_rows` touch from `log`, which includes those rows.
 
         Distinct counts can't be added up, so such a day is counted anew. Other days keep their
-        files.
+        files. If `log` is compacted by day, only the partitions of the touched days are read.
         """
-        with cached(_with_day(new_rows).select("day").distinct()) as days:
-            counts = _count_by_day(narrow_to(_with_day(log), days, ["day"]), replaced=True)
-            self.table.upsert(counts.join(days, "day", "left_semi"))
+        day_number = F.unix_date("day")
+        # One number per calendar day, however many rows are new.
+        touched = _with_day(new_rows).agg(F.collect_set(day_number)).first()[0]
+        if touched:
+            events = _with_day(log).where(day_number.isin(touched))
+            self.table.upsert(_count_by_day(events, replaced=True))
 
     def read(self) -> DataFrame:
+        """The counts, with `replaced` true on the days that a backfill has written."""
         return self.table.read()
 
 
 def _with_day(log: DataFrame) -> DataFrame:
-    return log.withColumn("day", utc_day(event_moment()))
+    return log if "day" in log.columns else log.withColumn("day", utc_day(event_moment()))
 
 
 def _count_by_day(events: DataFrame, replaced: bool) -> DataFrame:
     counts = events.groupBy("day", "event_class").agg(
         F.count("*").alias("events"), F.count_distinct("message_id").alias("messages")
     )
-    return having(counts, "day").withColumn("replaced", F.lit(replaced))
+    return not_null(counts, "day").withColumn("replaced", F.lit(replaced))

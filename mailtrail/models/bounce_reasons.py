@@ -14,9 +14,9 @@ from mailtrail.folders import staged
 from mailtrail.functions.addresses import blank_to_null, domain_of
 from mailtrail.functions.events import is_class
 from mailtrail.functions.times import DAY, shifted
+from mailtrail.operators.joins import lookup_join
 from mailtrail.operators.recipients import feedback_recipients
 from mailtrail.operators.rows import with_share
-from mailtrail.operators.skew import lookup_join
 
 # The opening of a diagnostic: its type, the reply code and the enhanced status code.
 _OPENING = r"(?i)\A\s*(?:[a-z-]+;\s*)?(?:([245]\d\d)\b[ -]*)?([245]\.\d{1,3}\.\d{1,3}\b)?"

@@ -14,7 +14,7 @@ from mailtrail.functions.events import stage_flags
 from mailtrail.functions.times import utc_hour
 from mailtrail.models.rates import RateModel
 from mailtrail.operators.messages import send_time
-from mailtrail.operators.rows import aggregate_by_sorting, having
+from mailtrail.operators.rows import aggregate_by_sorting, not_null
 
 
 class Outcome(NamedTuple):
@@ -32,7 +32,7 @@ BOUNCES = Outcome("bounced", "sent", ("address", "domain", "account"))
 def describe_messages(log: DataFrame, outcome: Outcome) -> DataFrame:
     """One row per message with its `send_time`, `label` and features. No feature uses an event."""
     messages = aggregate_by_sorting(
-        having(log, "message_id"),
+        not_null(log, "message_id"),
         ["message_id"],
         send_time(),
         F.min(F.array_min(addresses("mail_to"))).alias("address"),
@@ -46,17 +46,21 @@ def describe_messages(log: DataFrame, outcome: Outcome) -> DataFrame:
         "hour": utc_hour("send_time"),
     }
     return (
-        having(messages.where(outcome.among), "send_time")
+        not_null(messages.where(outcome.among), "send_time")
         .withColumns(derived)
         .select("message_id", "send_time", "label", *outcome.features)
     )
 
 
 def train_and_score(log: DataFrame, outcome: Outcome, cutoff: datetime, root: str) -> DataFrame:
-    """Learn from messages sent before `cutoff`, save the model at `root`, and score the others."""
+    """Score the messages sent from `cutoff` on with the model at `root`.
+
+    If there is none yet, it is first learned from the earlier messages and saved there.
+    """
     messages = staged(describe_messages(log, outcome), "messages")
     earlier = F.col("send_time") < F.lit(cutoff)
-    RateModel.train(messages.where(earlier), outcome.features, root)
+    if not RateModel.is_saved(log.sparkSession, root):
+        RateModel.train(messages.where(earlier), outcome.features, root)
     return _scores(messages.where(~earlier), outcome, root)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailtrail.folders import Location
-from mailtrail.operators.skew import lookup_join
+from mailtrail.operators.joins import lookup_join
 
 _FOLDS = 10
 
@@ -54,8 +54,14 @@ class RateModel:
         (model.root / "model.json").write_text(json.dumps(saved, indent=2))
         return model
 
+    @staticmethod
+    def is_saved(spark: SparkSession, root: str) -> bool:
+        """Whether training has finished at `root`."""
+        return (Location(spark, root) / "model.json").exists()
+
     @classmethod
     def load(cls, spark: SparkSession, root: str) -> RateModel:
+        """The model saved at `root`. Its rates stay in their tables until rows are scored."""
         folder = Location(spark, root)
         return cls(folder, **json.loads((folder / "model.json").read_text()))
 

@@ -23,10 +23,10 @@ from mailtrail.functions.events import (
 )
 from mailtrail.functions.times import seconds_between
 from mailtrail.models.rates import RateModel
+from mailtrail.operators.joins import lookup_join
 from mailtrail.operators.messages import per_message
 from mailtrail.operators.readings import readings
-from mailtrail.operators.rows import having
-from mailtrail.operators.skew import lookup_join
+from mailtrail.operators.rows import not_null
 
 _FEATURES = ("ip", "network", "agent")
 
@@ -34,19 +34,20 @@ _FEATURES = ("ip", "network", "agent")
 def detect_scanners(
     log: DataFrame, root: str, machine_seconds: float = 5, human_seconds: float = 60
 ) -> DataFrame:
-    """Learn from `log`, save the model at `root`, and judge each of its opens and clicks."""
+    """Each open and click of `log` with its `machine_score`, by the model at `root`.
+
+    If there is none yet, it is first learned from `log` and saved there. Readings within
+    `machine_seconds` of the delivery stand for scanners, those after `human_seconds` for people.
+    """
+    if RateModel.is_saved(log.sparkSession, root):
+        return _judged(_timed_readings(log), RateModel.load(log.sparkSession, root))
     timed = staged(_timed_readings(log), "readings")
     delay = F.col("seconds_since_delivery")
     label = F.when(F.abs(delay) <= machine_seconds, 1).when(delay >= human_seconds, 0)
-    model = RateModel.train(having(timed.withColumn("label", label), "label"), _FEATURES, root)
+    model = RateModel.train(not_null(timed.withColumn("label", label), "label"), _FEATURES, root)
     return _judged(timed, model)
 
 
-def judge_readings(log: DataFrame, root: str) -> DataFrame:
-    """Judge the opens and clicks of a later load with the model saved at `root`."""
-    return _judged(_timed_readings(log), RateModel.load(log.sparkSession, root))
-
-
 def human_engagement(log: DataFrame, judged: DataFrame) -> DataFrame:
     """Per account, messages opened and clicked with and without the readings `judged` machines."""
     columns = ["account", "message_id", "event_class"]
@@ -58,7 +59,7 @@ def human_engagement(log: DataFrame, judged: DataFrame) -> DataFrame:
         for stage in ("opened", "clicked")
     )
     return (
-        having(events, "message_id")
+        not_null(events, "message_id")
         .groupBy("account", "message_id")
         .agg(*stage_flags(["delivered", "opened", "clicked"]), *by_people)
         .groupBy("account")

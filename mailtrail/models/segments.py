@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from mailtrail.folders import staged
 from mailtrail.functions.events import count_each, is_class, rate, stage_flags
 from mailtrail.operators.recipients import by_address
-from mailtrail.operators.rows import cached, having
+from mailtrail.operators.rows import cached, not_null
 
 _RATES = ("open_rate", "click_rate")
 _STAGES = ("delivered", "opened", "clicked")
@@ -28,7 +28,7 @@ def recipient_segments(log: DataFrame, segments: int = 4, min_delivered: int = 3
 
 def _reading_rates(log: DataFrame, min_delivered: int) -> DataFrame:
     return (
-        by_address(having(log.where(is_class("delivery", "open", "click")), "message_id"))
+        by_address(not_null(log.where(is_class("delivery", "open", "click")), "message_id"))
         .groupBy("address", "message_id")
         .agg(*stage_flags(_STAGES))
         .where("delivered")

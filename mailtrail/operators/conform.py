@@ -1,11 +1,14 @@
 """The shared transformation: typed records of any class become one flat schema.
 
-Records have the columns `folder`, `file_uri` and `raw_event`.
+Records have the columns `folder`, `file_uri` and `raw_event`. The expressions are cached, because
+a load applies them to seven folders and building them takes hundreds of calls into the JVM.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cache
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +16,7 @@ from pyspark.sql import functions as F
 from mailtrail.functions.json_text import is_json_object, json_value, without_surrogate_escapes
 from mailtrail.functions.lineage import file_origin
 from mailtrail.functions.times import parse_instant
-from mailtrail.operators.rows import with_costly_column
+from mailtrail.operators.rows import not_null, with_costly_column
 from mailtrail.schema import EVENT_CLASSES, FLAT_COLUMNS, LOG_NAMES, input_schema
 
 # The part of the input schema that `conform` reads.
@@ -21,9 +24,16 @@ CONFORM_INPUT = input_schema(
     ["timestamp", "source", "sendingAccountId", "messageId", "commonHeaders"]
 )
 
-# Payload keys of the type, subtype and recipients of the two kinds of feedback.
-_BOUNCE_KEYS = ("bounceType", "bounceSubType", "bouncedRecipients")
-_COMPLAINT_KEYS = ("complaintSubType", "complaintFeedbackType", "complainedRecipients")
+
+class _FeedbackKeys(NamedTuple):
+    type: str
+    subtype: str
+    recipients: str
+
+
+# Payload keys of the two kinds of feedback, as the service spells them.
+_BOUNCE = _FeedbackKeys("bounceType", "bounceSubType", "bouncedRecipients")
+_COMPLAINT = _FeedbackKeys("complaintSubType", "complaintFeedbackType", "complainedRecipients")
 
 
 def class_payload(event: Column, event_class: Column) -> Column:
@@ -49,34 +59,49 @@ def conform(
     The folder decides which payload is read; the record's own type only fills `event_class`.
     `etl_time` is `load_time`, by default the start of the query or micro-batch.
     """
+    lifted = records.select(*dict.fromkeys([*keep, "file_uri"]), *_record_columns())
+    usable = not_null(with_costly_column(lifted, "_members", _payload_members()), "_members")
+    etl_time = F.current_timestamp() if load_time is None else load_time
+    flat = usable.withColumns({"etl_time": etl_time, **_derived_columns()})
+    return flat.select(*keep, *FLAT_COLUMNS)
+
+
+def as_log(flat: DataFrame) -> DataFrame:
+    """Flat records under the column names of the event table, which the reports read."""
+    return flat.withColumnsRenamed(LOG_NAMES)
+
+
+@cache
+def _record_columns() -> tuple[Column, ...]:
+    """The flat columns that are fields of the record."""
     mail = F.col("raw_event.mail")
-    lifted = records.select(
-        *dict.fromkeys([*keep, "file_uri"]),
+    return (
         claimed_class().alias("event_class"),
         mail["timestamp"].alias("timestamp"),
         mail["source"].alias("source"),
         mail["sendingAccountId"].alias("account"),
         mail["messageId"].alias("message_id"),
-        "raw_event.mail.commonHeaders.*",
+        F.col("raw_event.mail.commonHeaders.*"),
         class_payload(F.col("raw_event"), F.col("folder")).alias("event_data"),
     )
+
+
+@cache
+def _payload_members() -> Column:
+    """The payload as a map, which unlike a struct tells a null member from a missing one."""
+    return json_value(F.col("event_data"), "map<string, string>")
+
+
+@cache
+def _derived_columns() -> dict[str, Column]:
+    """The flat columns that come from the payload's members and from the file's address."""
     members = F.col("_members")
-    usable = with_costly_column(
-        lifted, "_members", json_value(F.col("event_data"), "map<string, string>")
-    ).where(members.isNotNull())
-    derived = {
-        "etl_time": F.current_timestamp() if load_time is None else load_time,
+    return {
         "event_time": F.coalesce(members["timestamp"], F.lit("")),
         "completion_time": parse_instant(members["timestamp"]),
         **_feedback(members),
         **file_origin(F.col("file_uri")),
     }
-    return usable.withColumns(derived).select(*keep, *FLAT_COLUMNS)
-
-
-def as_log(flat: DataFrame) -> DataFrame:
-    """Flat records under the column names of the event table, which the reports read."""
-    return flat.withColumnsRenamed(LOG_NAMES)
 
 
 def _feedback(members: Column) -> dict[str, Column]:
@@ -84,20 +109,20 @@ def _feedback(members: Column) -> dict[str, Column]:
 
     A complaint wins over a bounce. A key that is null reads 'none'; one that is missing reads ''.
     """
-    is_complaint = F.map_contains_key(members, _COMPLAINT_KEYS[0])
-    is_bounce = F.map_contains_key(members, _BOUNCE_KEYS[0])
-    type_key, subtype_key, recipients_key = (
-        F.when(is_complaint, complaint_key).when(is_bounce, bounce_key)
-        for complaint_key, bounce_key in zip(_COMPLAINT_KEYS, _BOUNCE_KEYS)
-    )
 
-    def label(key: Column) -> Column:
+    def label(key: str) -> Column:
         stated = F.coalesce(F.lower(members[key]), F.lit("none"))
-        return F.when(F.map_contains_key(members, key), stated).otherwise("")
+        return F.when(F.map_contains_key(members, key), stated)
+
+    def of_its_kind(read: Callable[[_FeedbackKeys], Column], default: str) -> Column:
+        value = F.when(F.map_contains_key(members, _COMPLAINT.type), read(_COMPLAINT)).when(
+            F.map_contains_key(members, _BOUNCE.type), read(_BOUNCE)
+        )
+        return F.coalesce(value, F.lit(default))
 
-    recipients = F.coalesce(members[recipients_key], F.lit("[]"))
+    recipients = of_its_kind(lambda keys: members[keys.recipients], "[]")
     return {
-        "event_type": label(type_key),
-        "event_subclass": label(subtype_key),
+        "event_type": of_its_kind(lambda keys: label(keys.type), ""),
+        "event_subclass": of_its_kind(lambda keys: label(keys.subtype), ""),
         "event_recipients": without_surrogate_escapes(recipients),
     }

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from mailtrail.folders import staged
-from mailtrail.operators.rows import having, union_all
-from mailtrail.operators.skew import lookup_join
+from mailtrail.operators.joins import lookup_join
+from mailtrail.operators.rows import union_all
 
 
 def find_roots(children: DataFrame) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailtrail.functions.addresses import greatest_list
-from mailtrail.functions.events import is_stage, stage_counts, stage_flags
+from mailtrail.functions.events import first_moments, is_stage, stage_counts, stage_flags
 from mailtrail.functions.times import event_moment, parse_instant
-from mailtrail.operators.rows import aggregate_by_sorting, having
+from mailtrail.operators.rows import aggregate_by_sorting, not_null
 from mailtrail.schema import STAGES
 
 _INDICATORS = ("rejected", "sent", "delivered", "bounced", "opened", "complained", "clicked")
@@ -53,10 +53,7 @@ def message_stages(log: DataFrame, stages: Sequence[str] = STAGES) -> DataFrame:
 
 def message_stage_times(log: DataFrame, stages: Sequence[str] = STAGES) -> DataFrame:
     """When each message first reached each stage, in columns such as `opened_at`."""
-    firsts = (
-        F.min(F.when(is_stage(stage), F.col("moment"))).alias(f"{stage}_at") for stage in stages
-    )
-    return per_message(with_moment(log), *firsts)
+    return per_message(with_moment(log), *first_moments(stages, "_at"))
 
 
 def requested_messages(requests: DataFrame) -> DataFrame:
@@ -68,7 +65,7 @@ def requested_messages(requests: DataFrame) -> DataFrame:
 
 def per_message(rows: DataFrame, *aggregates: Column) -> DataFrame:
     """Aggregate by message id, leaving out rows without one."""
-    return having(rows, "message_id").groupBy("message_id").agg(*aggregates)
+    return not_null(rows, "message_id").groupBy("message_id").agg(*aggregates)
 
 
 def with_moment(log: DataFrame) -> DataFrame:

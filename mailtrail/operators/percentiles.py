@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailtrail.operators.skew import SUM, with_running
+from mailtrail.operators.running import SUM, with_running
 
 
 def exact_percentiles(

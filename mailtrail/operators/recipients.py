@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailtrail.functions.addresses import normalized
+from mailtrail.functions.addresses import domain_of, normalized
 from mailtrail.functions.events import is_class, is_hard_bounce
 from mailtrail.functions.json_text import json_value, string_or_null
-from mailtrail.operators.rows import having, with_costly_column
+from mailtrail.operators.rows import not_null, with_costly_column
 
 _FEEDBACK_ENTRIES = (
     "array<struct<emailAddress: string, action: string, status: string, diagnosticCode: string>>"
@@ -25,6 +25,11 @@ def by_address(rows: DataFrame, entries: Column | str = "mail_to") -> DataFrame:
     return listed.where(F.trim("address") != "").withColumn("address", normalized(F.col("address")))
 
 
+def by_domain(rows: DataFrame) -> DataFrame:
+    """Like `by_address`, with each address's `domain`; addresses without one give no row."""
+    return by_address(rows).withColumn("domain", domain_of(F.col("address"))).where("domain != ''")
+
+
 def feedback_recipients(log: DataFrame) -> DataFrame:
     """One row per recipient named by a bounce or complaint, with status and diagnostic text."""
     parsed = with_costly_column(
@@ -49,7 +54,7 @@ def feedback_recipients(log: DataFrame) -> DataFrame:
 
 def blocking_events(log: DataFrame) -> DataFrame:
     """Each address named by a complaint or permanent bounce, with account, class and time."""
-    blocking = having(log, "account", "completion_time").where(
+    blocking = not_null(log, "account", "completion_time").where(
         is_class("complaint") | is_hard_bounce()
     )
     named = F.transform(

@@ -10,6 +10,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mailtrail.operators.joins import join_null_safe
+
 
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """`withColumn` for a value, such as parsed JSON, that must be computed once per row.
@@ -20,7 +22,7 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def having(rows: DataFrame, *columns: str) -> DataFrame:
+def not_null(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows in which none of `columns` is null. Unlike `dropna`, this reaches the scan."""
     return rows.where(reduce(and_, (F.col(name).isNotNull() for name in columns)))
 
@@ -44,18 +46,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more frames with the same columns."""
     return reduce(DataFrame.unionByName, frames)
 
 
-def join_null_safe(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """A join by column names in which null equals null. The keys of `left` are kept."""
-    twins = {key: f"_right_{key}" for key in keys}
-    same = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
-    return left.join(right.withColumnsRenamed(twins), same, how).drop(*twins.values())
-
-
 def with_share(rows: DataFrame, amount: str, within: Sequence[str] = ()) -> DataFrame:
     """Add `share`: each row's part of the total `amount` of its group, or of all rows.
 

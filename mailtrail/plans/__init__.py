@@ -1 +1,6 @@
-"""Named queries: each takes `(spark, data_dir)`, reads the tables it needs and returns a result."""
+"""Named queries: each takes `(spark, data_dir)`, reads the tables it needs and returns a result.
+
+Those that keep a table, a checkpoint or a model also take `store`, the folder to keep it in. A
+later run with the same folder carries on from there. Without one they use a new scratch folder,
+which lasts until the application ends.
+"""

@@ -42,3 +42,13 @@ def soft_bounce_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_delivery_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median and tail delivery time per account."""
     return estimates.approx_delivery_quantiles(mail_log(spark, data_dir))
+
+
+def domain_bounce_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a recipient domain bounced clearly more mail than usual."""
+    return deliverability.domain_bounce_spikes(mail_log(spark, data_dir))
+
+
+def resend_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Softly bounced messages whose address has taken mail since and isn't blocked."""
+    return deliverability.resend_candidates(mail_log(spark, data_dir))

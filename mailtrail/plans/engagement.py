@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailtrail.reports import audience, content, estimates
+from mailtrail.reports import audience, content, estimates, timing
 from mailtrail.sources.tables import mail_log
 
 
@@ -56,3 +56,13 @@ def approx_rolling_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_reader_ips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few IPs behind a large share of all opens and clicks."""
     return estimates.frequent_reader_ips(mail_log(spark, data_dir))
+
+
+def time_to_open_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account, the share of mail opened by each hour after delivery."""
+    return timing.time_to_open_curve(mail_log(spark, data_dir))
+
+
+def send_frequency_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open, click and complaint rates by how much mail the recipient had in the week before."""
+    return timing.send_frequency_response(mail_log(spark, data_dir))

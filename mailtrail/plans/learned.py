@@ -1,4 +1,4 @@
-"""Queries that learn from the event table. Their models are saved in a scratch folder."""
+"""Queries that learn from the event table. A model found in `store` is used without training."""
 
 from __future__ import annotations
 
@@ -11,20 +11,24 @@ from mailtrail.models import bounce_reasons, scanners, segments
 from mailtrail.models.propensity import BOUNCES, OPENS, train_and_score
 from mailtrail.sources.tables import mail_log
 
-# Messages sent before this instant are learned from; the others are scored.
-TRAIN_BEFORE = datetime(2024, 12, 30, tzinfo=timezone.utc)
+# By default, messages sent from this instant on are scored and earlier ones are learned from.
+SCORED_FROM = datetime(2024, 12, 30, tzinfo=timezone.utc)
 
 
-def open_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_propensity(
+    spark: SparkSession, data_dir: str, *, store: str = "", since: datetime = SCORED_FROM
+) -> DataFrame:
     """How likely each newly delivered message is to be opened."""
-    root = scratch_folder(spark, "model")
-    return train_and_score(mail_log(spark, data_dir), OPENS, TRAIN_BEFORE, root)
+    root = store or scratch_folder(spark, "model")
+    return train_and_score(mail_log(spark, data_dir), OPENS, since, root)
 
 
-def bounce_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def bounce_risk(
+    spark: SparkSession, data_dir: str, *, store: str = "", since: datetime = SCORED_FROM
+) -> DataFrame:
     """How likely each newly sent message is to bounce."""
-    root = scratch_folder(spark, "model")
-    return train_and_score(mail_log(spark, data_dir), BOUNCES, TRAIN_BEFORE, root)
+    root = store or scratch_folder(spark, "model")
+    return train_and_score(mail_log(spark, data_dir), BOUNCES, since, root)
 
 
 def recipient_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,14 +36,15 @@ def recipient_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.recipient_segments(mail_log(spark, data_dir))
 
 
-def machine_open_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+def machine_open_detection(spark: SparkSession, data_dir: str, *, store: str = "") -> DataFrame:
     """Every open and click, with the chance that a link scanner made it."""
-    return scanners.detect_scanners(mail_log(spark, data_dir), scratch_folder(spark, "model"))
+    root = store or scratch_folder(spark, "model")
+    return scanners.detect_scanners(mail_log(spark, data_dir), root)
 
 
-def human_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+def human_engagement(spark: SparkSession, data_dir: str, *, store: str = "") -> DataFrame:
     """Each account's opens and clicks with and without those of link scanners."""
-    judged = machine_open_detection(spark, data_dir)
+    judged = machine_open_detection(spark, data_dir, store=store)
     return scanners.human_engagement(mail_log(spark, data_dir), judged)
 
 

@@ -1,7 +1,6 @@
-"""Streams that read a stored table to its end and return what they maintain.
+"""Streams that work off the files of a table that they haven't seen, and return what they keep.
 
-To keep one running, or to resume it later, use the classes of `mailtrail.streaming` with a folder
-of your own.
+To keep one running instead, call `start` on its class in `mailtrail.streaming`.
 """
 
 from __future__ import annotations
@@ -16,50 +15,50 @@ from mailtrail.streaming.sessions import LiveReadingSessions
 from mailtrail.streaming.triggers import LiveBounceAlerts, LiveClickReminders, LiveSendOutcomes
 
 
-def stream_message_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_message_pivot(spark: SparkSession, data_dir: str, *, store: str = "") -> DataFrame:
     """The per-message pivot, kept current as events arrive."""
-    live = LivePivot(spark, scratch_folder(spark, "pivot"))
+    live = LivePivot(spark, store or scratch_folder(spark, "pivot"))
     return live.catch_up(stream_table(spark, data_dir, "mail_log"))
 
 
-def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_counts(spark: SparkSession, data_dir: str, *, store: str = "") -> DataFrame:
     """Live counts per account, class and hour of event time."""
-    live = LiveHourlyCounts(spark, scratch_folder(spark, "hourly"))
+    live = LiveHourlyCounts(spark, store or scratch_folder(spark, "hourly"))
     return live.catch_up(stream_table(spark, data_dir, "mail_log"))
 
 
-def stream_region_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_region_funnel(spark: SparkSession, data_dir: str, *, store: str = "") -> DataFrame:
     """A live region funnel that counts every event once."""
     requests = mail_requests(spark, data_dir)
-    live = LiveRegionFunnel(spark, scratch_folder(spark, "funnel"), requests)
+    live = LiveRegionFunnel(spark, store or scratch_folder(spark, "funnel"), requests)
     return live.catch_up(stream_table(spark, data_dir, "mail_log"))
 
 
-def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_events(spark: SparkSession, data_dir: str, *, store: str = "") -> DataFrame:
     """Raw events conformed as a stream, each passed on once."""
-    live = LiveDistinctEvents(spark, scratch_folder(spark, "distinct"))
+    live = LiveDistinctEvents(spark, store or scratch_folder(spark, "distinct"))
     return live.catch_up(stream_table(spark, data_dir, "mail_records"))
 
 
-def stream_send_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_send_outcomes(spark: SparkSession, data_dir: str, *, store: str = "") -> DataFrame:
     """Each send with its delivery or bounce within an hour, or a timeout."""
-    live = LiveSendOutcomes(spark, scratch_folder(spark, "outcomes"))
+    live = LiveSendOutcomes(spark, store or scratch_folder(spark, "outcomes"))
     return live.catch_up(stream_table(spark, data_dir, "mail_log"))
 
 
-def stream_click_reminders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_click_reminders(spark: SparkSession, data_dir: str, *, store: str = "") -> DataFrame:
     """Messages with no click within a day of their first open."""
-    live = LiveClickReminders(spark, scratch_folder(spark, "reminders"))
+    live = LiveClickReminders(spark, store or scratch_folder(spark, "reminders"))
     return live.catch_up(stream_table(spark, data_dir, "mail_log"))
 
 
-def stream_bounce_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_bounce_alerts(spark: SparkSession, data_dir: str, *, store: str = "") -> DataFrame:
     """Accounts with a high bounce rate in a sliding window of one day."""
-    live = LiveBounceAlerts(spark, scratch_folder(spark, "alerts"))
+    live = LiveBounceAlerts(spark, store or scratch_folder(spark, "alerts"))
     return live.catch_up(stream_table(spark, data_dir, "mail_log"))
 
 
-def stream_reading_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_reading_sessions(spark: SparkSession, data_dir: str, *, store: str = "") -> DataFrame:
     """Each recipient's opens and clicks, grouped into sessions."""
-    live = LiveReadingSessions(spark, scratch_folder(spark, "sessions"))
+    live = LiveReadingSessions(spark, store or scratch_folder(spark, "sessions"))
     return live.catch_up(stream_table(spark, data_dir, "mail_log"))

@@ -1,8 +1,4 @@
-"""Maintenance jobs, run from start to end in a scratch folder.
-
-Each returns the table or report that the job leaves behind. To keep the tables, call the functions
-of `mailtrail.maintenance` with folders of your own.
-"""
+"""Maintenance jobs. Each returns the table or report that it leaves behind."""
 
 from __future__ import annotations
 
@@ -14,71 +10,82 @@ from pyspark.sql import functions as F
 from mailtrail.folders import scratch_folder
 from mailtrail.maintenance import events
 from mailtrail.maintenance.requests import create_requests_table
-from mailtrail.maintenance.summaries import DailyCounts, StoredPivot, SuppressionList
+from mailtrail.maintenance.summaries import DailyCounts, StoredPivot, SuppressionList, load_id_of
 from mailtrail.operators.conform import as_log, conform
 from mailtrail.sinks.files import FileSink
 from mailtrail.sinks.stored import StoredTable
 from mailtrail.sources.tables import mail_log, mail_records
 
-# Rows loaded from this instant on are the increment; the earlier ones are the history.
+# By default, rows loaded from this instant on are the increment and earlier ones the history.
 NEW_LOADS_FROM = datetime(2025, 1, 6, tzinfo=timezone.utc)
 
 
-def requests_table_create(spark: SparkSession, data_dir: str) -> DataFrame:
+def requests_table_create(spark: SparkSession, data_dir: str, *, store: str = "") -> DataFrame:
     """A stand-in request table, created from the event table if there is none."""
-    return create_requests_table(mail_log(spark, data_dir), scratch_folder(spark, "requests"))
+    path = store or scratch_folder(spark, "requests")
+    return create_requests_table(mail_log(spark, data_dir), path)
 
 
-def dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedup_events(spark: SparkSession, data_dir: str, *, store: str = "") -> DataFrame:
     """The event table with only the first copy of each event."""
-    cleaned = events.store_without_repeats(mail_log(spark, data_dir), scratch_folder(spark, "log"))
-    return cleaned.select(
+    root = store or scratch_folder(spark, "log")
+    return events.store_without_repeats(mail_log(spark, data_dir), root).select(
         "message_id", "event_class", "event_data", "etl_time", "bucket", "filename", "copies"
     )
 
 
-def merge_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_new_events(spark: SparkSession, data_dir: str, *, store: str = "") -> DataFrame:
     """What happens to each waiting record when it is merged into a copy of the event table."""
-    log = StoredTable(spark, scratch_folder(spark, "log"))
-    log.replace(mail_log(spark, data_dir))
+    log = StoredTable(spark, store or scratch_folder(spark, "log"))
+    if not log.exists():
+        log.replace(mail_log(spark, data_dir))
     return events.merge_records(log, mail_records(spark, data_dir))
 
 
-def compact_by_event_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_by_event_day(spark: SparkSession, data_dir: str, *, store: str = "") -> DataFrame:
     """The days of the event table after it is rewritten by event day."""
-    compacted = events.compact_by_day(mail_log(spark, data_dir), scratch_folder(spark, "days"))
-    return events.day_summary(compacted)
+    root = store or scratch_folder(spark, "days")
+    return events.day_summary(events.compact_by_day(mail_log(spark, data_dir), root))
 
 
-def recover_misfiled_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def recover_misfiled_records(spark: SparkSession, data_dir: str, *, store: str = "") -> DataFrame:
     """Events rescued from the wrong folder and written under their own class."""
-    sink = FileSink(spark, scratch_folder(spark, "output"))
+    sink = FileSink(spark, store or scratch_folder(spark, "output"))
     return events.recover_misfiled(mail_records(spark, data_dir), sink).select(
         "record_id", "folder", "event_class", "message_id", "event_data", "completion_time"
     )
 
 
-def message_pivot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def message_pivot_upsert(spark: SparkSession, data_dir: str, *, store: str = "") -> DataFrame:
     """The stored pivot of the event table after the waiting records are upserted."""
-    pivot = StoredPivot(spark, scratch_folder(spark, "pivot"))
-    pivot.apply(mail_log(spark, data_dir), "history")
-    pivot.apply(as_log(conform(mail_records(spark, data_dir))), "waiting")
-    return pivot.read("waiting")
-
-
-def suppression_list_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    pivot = StoredPivot(spark, store or scratch_folder(spark, "pivot"))
+    if not pivot.table.exists():
+        pivot.apply(mail_log(spark, data_dir), "history")
+    records = mail_records(spark, data_dir)
+    load_id = load_id_of(records)
+    pivot.apply(as_log(conform(records)), load_id)
+    return pivot.read(load_id)
+
+
+def suppression_list_upsert(
+    spark: SparkSession, data_dir: str, *, store: str = "", since: datetime = NEW_LOADS_FROM
+) -> DataFrame:
     """Each account's blocked addresses: built from earlier loads, upserted with the new ones."""
-    log, is_new = mail_log(spark, data_dir), F.col("etl_time") >= F.lit(NEW_LOADS_FROM)
-    blocked = SuppressionList(spark, scratch_folder(spark, "suppression"))
-    blocked.apply(log.where(~is_new))
+    log, is_new = mail_log(spark, data_dir), F.col("etl_time") >= F.lit(since)
+    blocked = SuppressionList(spark, store or scratch_folder(spark, "suppression"))
+    if not blocked.table.exists():
+        blocked.apply(log.where(~is_new))
     blocked.apply(log.where(is_new))
     return blocked.read()
 
 
-def daily_counts_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_counts_backfill(
+    spark: SparkSession, data_dir: str, *, store: str = "", since: datetime = NEW_LOADS_FROM
+) -> DataFrame:
     """Daily counts of the earlier loads, with the days that new loads touch replaced."""
-    log, is_new = mail_log(spark, data_dir), F.col("etl_time") >= F.lit(NEW_LOADS_FROM)
-    counts = DailyCounts(spark, scratch_folder(spark, "daily"))
-    counts.rebuild(log.where(~is_new))
+    log, is_new = mail_log(spark, data_dir), F.col("etl_time") >= F.lit(since)
+    counts = DailyCounts(spark, store or scratch_folder(spark, "daily"))
+    if not counts.table.exists():
+        counts.rebuild(log.where(~is_new))
     counts.backfill(log, log.where(is_new))
     return counts.read()

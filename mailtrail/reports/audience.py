@@ -9,16 +9,16 @@ from mailtrail.folders import staged
 from mailtrail.functions.events import any_row, count_each, is_class, is_reading, rate, stage_flags
 from mailtrail.functions.times import utc_monday
 from mailtrail.operators.graph import connected_groups
+from mailtrail.operators.joins import lookup_join
 from mailtrail.operators.readings import readings
 from mailtrail.operators.recipients import by_address
-from mailtrail.operators.rows import having
-from mailtrail.operators.skew import lookup_join
+from mailtrail.operators.rows import not_null
 
 
 def recipient_engagement(log: DataFrame) -> DataFrame:
     """A profile per address: its messages by stage, its senders and its last reading."""
     stages = ("delivered", "opened", "clicked", "bounced", "complained")
-    events = by_address(having(log, "message_id"))
+    events = by_address(not_null(log, "message_id"))
     read_at = F.max(F.when(is_reading(), F.col("completion_time"))).alias("read_at")
     profiles = (
         events.groupBy("address", "message_id")
@@ -37,7 +37,7 @@ def recipient_engagement(log: DataFrame) -> DataFrame:
 
 def unengaged_recipients(log: DataFrame, min_unread: int = 5) -> DataFrame:
     """Addresses with at least `min_unread` deliveries since they last opened or clicked."""
-    events = by_address(having(log, "message_id", "completion_time"))
+    events = by_address(not_null(log, "message_id", "completion_time"))
     last_reads = (
         events.where(is_reading())
         .groupBy("address")
@@ -67,7 +67,8 @@ def cohort_retention(log: DataFrame) -> DataFrame:
 
     Both windows run over one row per calendar week, however active an address is.
     """
-    events = by_address(having(log.where(is_class("delivery", "open", "click")), "completion_time"))
+    relevant = log.where(is_class("delivery", "open", "click"))
+    events = by_address(not_null(relevant, "completion_time"))
     weeks = events.groupBy("address", utc_monday("completion_time").alias("week")).agg(
         *stage_flags(["delivered"]), any_row(is_reading()).alias("read")
     )
@@ -91,7 +92,7 @@ def reader_clusters(log: DataFrame, max_links: int = 10) -> DataFrame:
     An IP with more than `max_links` addresses is a proxy, and an address with more than that many
     IPs is a list. Neither says anything about who belongs together, so their links join nobody.
     """
-    seen = by_address(having(readings(log), "ip"))
+    seen = by_address(not_null(readings(log), "ip"))
     links = staged(seen.select("address", "ip").distinct(), "links")
     personal = links
     for end in ("ip", "address"):

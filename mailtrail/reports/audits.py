@@ -16,8 +16,9 @@ from mailtrail.functions.times import (
     seconds_between,
 )
 from mailtrail.operators.conform import claimed_class, is_usable
+from mailtrail.operators.joins import join_null_safe
 from mailtrail.operators.messages import per_message
-from mailtrail.operators.rows import having, join_null_safe, with_costly_column
+from mailtrail.operators.rows import not_null, with_costly_column
 from mailtrail.schema import RAW_EVENT
 
 _FILE = ["bucket", "filename"]
@@ -39,7 +40,7 @@ def request_reconciliation(requests: DataFrame, log: DataFrame) -> DataFrame:
         .fillna(0)
         .select("message_id", problem.alias("problem"), "requests", "events", "regions")
     )
-    return having(messages, "problem")
+    return not_null(messages, "problem")
 
 
 def file_lineage(records: DataFrame) -> DataFrame:
@@ -149,7 +150,7 @@ def schema_drift_report(lines: DataFrame) -> DataFrame:
         ),
     )
     return (
-        having(with_costly_column(lines, "event", mail_members), "event")
+        not_null(with_costly_column(lines, "event", mail_members), "event")
         .select("folder", "line_id", F.explode(F.array_distinct(paths)).alias("path"))
         .groupBy("folder", "path")
         .agg(F.count("*").alias("line_count"), F.min("line_id").alias("first_line_id"))
@@ -168,7 +169,7 @@ def payload_key_profile(log: DataFrame) -> DataFrame:
         ),
     )
     shapes = (
-        having(with_costly_column(log, "shape", shape), "shape")
+        not_null(with_costly_column(log, "shape", shape), "shape")
         .groupBy("event_class", "shape")
         .count()
     )

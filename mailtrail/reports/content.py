@@ -10,7 +10,7 @@ from mailtrail.functions.json_text import string_member
 from mailtrail.functions.times import utc_hour, utc_weekday
 from mailtrail.operators.messages import per_message, send_time
 from mailtrail.operators.readings import readings
-from mailtrail.operators.rows import having, top_per_group, with_costly_column, with_share
+from mailtrail.operators.rows import not_null, top_per_group, with_costly_column, with_share
 
 _ENGAGEMENT = ("delivered", "opened", "clicked")
 
@@ -18,7 +18,8 @@ _ENGAGEMENT = ("delivered", "opened", "clicked")
 def top_subjects(log: DataFrame, places: int = 5) -> DataFrame:
     """Each account's subjects with the most opened messages; fewer deliveries break ties."""
     subjects = (
-        having(log.where(is_class("delivery", "open", "click")), "account", "subject", "message_id")
+        not_null(log, "account", "subject", "message_id")
+        .where(is_class("delivery", "open", "click"))
         .groupBy("account", "subject", "message_id")
         .agg(*stage_flags(_ENGAGEMENT))
         .groupBy("account", "subject")
@@ -33,7 +34,7 @@ def top_subjects(log: DataFrame, places: int = 5) -> DataFrame:
 def top_links(log: DataFrame, places: int = 5) -> DataFrame:
     """Each account's links clicked in the most messages, without query string and fragment."""
     clicks = with_costly_column(
-        having(log.where(is_class("click")), "account", "message_id"),
+        not_null(log.where(is_class("click")), "account", "message_id"),
         "url",
         string_member(F.col("event_data"), "link"),
     )
@@ -52,7 +53,7 @@ def send_hour_open_rate(log: DataFrame) -> DataFrame:
     """Open and click rates of delivered messages by the UTC weekday and hour of sending."""
     messages = per_message(log, send_time(), *stage_flags(_ENGAGEMENT))
     return (
-        having(messages.where("delivered"), "send_time")
+        not_null(messages.where("delivered"), "send_time")
         .groupBy(utc_weekday("send_time").alias("weekday"), utc_hour("send_time").alias("hour"))
         .agg(*count_each(_ENGAGEMENT))
         .withColumns(

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailtrail.functions.addresses import domain_of
 from mailtrail.functions.events import (
     any_row,
     count_each,
@@ -17,18 +16,17 @@ from mailtrail.functions.events import (
     stage_flags,
 )
 from mailtrail.functions.times import event_moment, trailing_days, utc_day
+from mailtrail.operators.joins import lookup_join
 from mailtrail.operators.messages import with_moment
-from mailtrail.operators.recipients import blocking_events, by_address
-from mailtrail.operators.rows import having, with_share
-from mailtrail.operators.skew import SUM, lookup_join, with_running
+from mailtrail.operators.recipients import blocking_events, by_address, by_domain
+from mailtrail.operators.rows import not_null, with_share
+from mailtrail.operators.running import SUM, with_running
 
 
 def domain_deliverability(log: DataFrame) -> DataFrame:
     """Messages sent, delivered, bounced and complained about per recipient domain."""
     return (
-        by_address(having(log, "message_id"))
-        .withColumn("domain", domain_of(F.col("address")))
-        .where(F.col("domain") != "")
+        by_domain(not_null(log, "message_id"))
         .groupBy("domain", "message_id")
         .agg(*stage_flags(), any_row(is_hard_bounce()).alias("hard_bounced"))
         .groupBy("domain")
@@ -37,10 +35,44 @@ def domain_deliverability(log: DataFrame) -> DataFrame:
     )
 
 
+def domain_bounce_spikes(
+    log: DataFrame, days: int = 28, min_bounces: int = 3, min_z_score: float = 2.0
+) -> DataFrame:
+    """Days on which a recipient domain bounced clearly more mail than in the `days` before.
+
+    An attempt is one message to one domain, on the UTC day of its first delivery or bounce. The
+    `z_score` is that of the two-proportion test, so it allows for the volume on both sides: a
+    small domain needs a steep rise, a large one only a slight one.
+    """
+    outcomes = not_null(log.where(is_class("delivery", "bounce")), "message_id", "completion_time")
+    daily = (
+        by_domain(outcomes)
+        .groupBy("domain", "message_id")
+        .agg(utc_day(F.min("completion_time")).alias("day"), *stage_flags(["bounced"]))
+        .groupBy("domain", "day")
+        .agg(F.count("*").alias("attempts"), *count_each(["bounced"]))
+    )
+    span = trailing_days("domain", "day", days + 1)
+    earlier = {
+        f"earlier_{name}": F.sum(name).over(span) - F.col(name) for name in ("attempts", "bounced")
+    }
+    pooled = F.expr("(bounced + earlier_bounced) / (attempts + earlier_attempts)")
+    variance = pooled * (1 - pooled) * F.expr("1 / attempts + try_divide(1, earlier_attempts)")
+    z_score = F.try_divide(F.col("bounce_rate") - F.col("usual_rate"), F.sqrt(variance))
+    return (
+        daily.withColumns(earlier)
+        .withColumn("bounce_rate", rate("bounced", "attempts"))
+        .withColumn("usual_rate", rate("earlier_bounced", "earlier_attempts"))
+        .withColumn("z_score", z_score)
+        .where((F.col("bounced") >= min_bounces) & (F.col("z_score") >= min_z_score))
+        .drop(*earlier)
+    )
+
+
 def feedback_breakdown(log: DataFrame) -> DataFrame:
     """Messages per account and kind of bounce or complaint, with each kind's share of its class."""
     kinds = (
-        having(log.where(is_class("bounce", "complaint")), "message_id")
+        not_null(log.where(is_class("bounce", "complaint")), "message_id")
         .groupBy("account", "event_class", "event_type", "event_subclass")
         .agg(F.count_distinct("message_id").alias("messages"))
     )
@@ -51,12 +83,12 @@ def sender_reputation_rolling(log: DataFrame, days: int = 7) -> DataFrame:
     """Each account's bounce and complaint rates over the last `days` calendar days, by day."""
     stages = ("sent", "bounced", "complained")
     events = (
-        having(log.where(is_class("send", "bounce", "complaint")), "account", "message_id")
+        not_null(log.where(is_class("send", "bounce", "complaint")), "account", "message_id")
         .groupBy("account", "message_id", "event_class")
         .agg(F.min(event_moment()).alias("moment"))
     )
     daily = (
-        having(events, "moment")
+        not_null(events, "moment")
         .groupBy("account", utc_day("moment").alias("day"))
         .agg(*stage_counts(stages))
     )
@@ -73,7 +105,7 @@ def sends_after_suppression(log: DataFrame) -> DataFrame:
     """Messages that an account sent to an address that had bounced for good or complained."""
     keys = ["account", "address"]
     blocked = blocking_events(log).groupBy(*keys).agg(F.min("completion_time").alias("blocked_at"))
-    sends = by_address(with_moment(having(log.where(is_class("send")), "account", "message_id")))
+    sends = by_address(with_moment(not_null(log.where(is_class("send")), "account", "message_id")))
     return (
         lookup_join(sends.select(*keys, "message_id", "moment"), blocked, keys)
         .where(F.col("moment") > F.col("blocked_at"))
@@ -82,13 +114,38 @@ def sends_after_suppression(log: DataFrame) -> DataFrame:
     )
 
 
+def resend_candidates(log: DataFrame) -> DataFrame:
+    """Messages worth sending again to an address for which they bounced softly.
+
+    The address must have had a delivery from the same account after the message's last such
+    bounce, which shows that it takes mail again, and must not be on that account's suppression
+    list. Messages that were delivered themselves are left out.
+    """
+    keys = ["account", "address"]
+    events = not_null(log, "account", "message_id", "completion_time")
+    outcomes = by_address(events.where(is_class("delivery") | is_soft_bounce()))
+    attempts = outcomes.groupBy(*keys, "message_id").agg(
+        F.max(F.when(is_class("bounce"), F.col("completion_time"))).alias("bounced_at"),
+        F.max(F.when(is_class("delivery"), F.col("completion_time"))).alias("delivered_at"),
+    )
+    reachable = (
+        outcomes.where(is_class("delivery"))
+        .groupBy(*keys)
+        .agg(F.max("completion_time").alias("last_delivery"))
+        .join(blocking_events(log).select(*keys).distinct(), keys, "left_anti")
+    )
+    failed = attempts.where("delivered_at IS NULL").drop("delivered_at")
+    joined = lookup_join(failed, reachable, keys, weigh_by=outcomes.where(is_class("bounce")))
+    return joined.where("last_delivery > bounced_at")
+
+
 def soft_bounce_streaks(log: DataFrame, min_attempts: int = 3) -> DataFrame:
     """Runs of at least `min_attempts` messages to an address that bounced softly.
 
     Failures with the same number of deliveries before them form a run. It is ongoing if that
     number is all the deliveries of the address.
     """
-    outcomes = having(
+    outcomes = not_null(
         log.where(is_class("delivery") | is_soft_bounce()), "message_id", "completion_time"
     )
     attempts = (

@@ -11,7 +11,7 @@ from mailtrail.functions.times import trailing_days, utc_day
 from mailtrail.operators.messages import message_stages, requested_messages
 from mailtrail.operators.readings import readings
 from mailtrail.operators.recipients import by_address
-from mailtrail.operators.rows import having, with_costly_column, with_share
+from mailtrail.operators.rows import not_null, with_costly_column, with_share
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
 _HLL_PRECISION = 14
@@ -27,7 +27,7 @@ def approx_rolling_reach(log: DataFrame, days: int = 7) -> DataFrame:
     once and no address is shuffled.
     """
     daily = (
-        by_address(having(log.where(is_reading()), "account", "completion_time"))
+        by_address(not_null(log.where(is_reading()), "account", "completion_time"))
         .groupBy("account", utc_day("completion_time").alias("day"))
         .agg(F.hll_sketch_agg("address", _HLL_PRECISION).alias("readers"))
     )
@@ -66,7 +66,7 @@ def approx_delivery_quantiles(log: DataFrame) -> DataFrame:
 
 def frequent_reader_ips(log: DataFrame, min_share: float = 0.002) -> DataFrame:
     """The IPs behind at least `min_share` of all opens and clicks, with exact counts."""
-    counts = having(readings(log), "ip").groupBy("ip").agg(F.count("*").alias("events"))
+    counts = not_null(readings(log), "ip").groupBy("ip").agg(F.count("*").alias("events"))
     return with_share(counts, "events").where(F.col("share") >= min_share).drop("share")
 
 

@@ -3,23 +3,33 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
+from operator import and_, or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailtrail.functions.events import count_each, is_stage, rate, stage_counts
+from mailtrail.folders import staged
+from mailtrail.functions.events import (
+    count_each,
+    first_moments,
+    is_class,
+    is_stage,
+    rate,
+    stage_counts,
+)
 from mailtrail.functions.times import HOUR, event_moment, shifted, utc_day
 from mailtrail.operators.conform import claimed_class
+from mailtrail.operators.joins import lookup_join
 from mailtrail.operators.messages import (
     message_counts,
     message_pivot,
     message_stages,
     requested_messages,
-    with_moment,
 )
-from mailtrail.operators.rows import having, union_all
-from mailtrail.operators.skew import lookup_join
-from mailtrail.schema import STAGES
+from mailtrail.operators.rows import not_null
+from mailtrail.schema import STAGE_CLASSES, STAGES
 
 _REGION_STAGES = ("rejected", "sent", "bounced", "delivered", "complained", "opened", "clicked")
 
@@ -58,7 +68,7 @@ def region_funnel_rates(requests: DataFrame, log: DataFrame) -> DataFrame:
 
 def opened_not_clicked(requests: DataFrame, log: DataFrame) -> DataFrame:
     """The follow-up segment: every request whose message was opened but never clicked."""
-    hesitant = having(message_pivot(log), "message_id").where("opened > 0 AND clicked = 0")
+    hesitant = not_null(message_pivot(log), "message_id").where("opened > 0 AND clicked = 0")
     asked = requests.select(
         "message_id", F.col("recipient").alias("request_recipient"), "request_time", "region"
     )
@@ -75,7 +85,9 @@ def account_day_rollup(log: DataFrame) -> DataFrame:
     return (
         log.withColumn("day", utc_day(event_moment()))
         .rollup("account", "day")
-        .agg(level.alias("level"), F.count_distinct("message_id").alias("messages"), *stage_counts())
+        .agg(
+            level.alias("level"), F.count_distinct("message_id").alias("messages"), *stage_counts()
+        )
         .select("level", "account", "day", "messages", *STAGES)
     )
 
@@ -90,7 +102,7 @@ def campaign_funnel(records: DataFrame) -> DataFrame:
     tagged = events.select("message_id", F.explode("campaigns").alias("campaign"))
     return (
         message_stages(events)
-        .join(having(tagged, "campaign").distinct(), "message_id", "left")
+        .join(not_null(tagged, "campaign").distinct(), "message_id", "left")
         .groupBy("campaign")
         .agg(F.count("*").alias("messages"), *count_each(STAGES))
         .withColumns(
@@ -106,34 +118,44 @@ def ordered_funnel(
 ) -> DataFrame:
     """Per account, the messages that pass `stages` in order within `within_hours` of the first.
 
-    Each stage joins its own events to one row per message from the stage before, so the events of
-    a message are never gathered in one place.
+    A message reaches a stage with its earliest event at or after the stage before. Nearly always
+    that is its very first event of the class, which one aggregate finds. Only messages whose first
+    events are out of order are traced stage by stage.
     """
     keys = ["account", "message_id"]
-    events = with_moment(having(log, *keys))
-    first_moment = F.min("moment").alias("reached_at")
+    relevant = not_null(log, *keys).where(is_class(*(STAGE_CLASSES[stage] for stage in stages)))
+    events = relevant.select(*keys, "event_class", event_moment().alias("moment"))
+    firsts = staged(events.groupBy(*keys).agg(*first_moments(stages)), "firsts")
 
-    def tally(messages: DataFrame, stage: str) -> DataFrame:
-        counted = messages.groupBy("account").agg(F.count("reached_at").alias("messages"))
-        return counted.withColumn("stage", F.lit(stage))
+    too_early = (F.col(stage) < F.col(before) for before, stage in pairwise(stages))
+    out_of_order = reduce(or_, too_early, F.lit(False)).eqNullSafe(True)
+    disordered = staged(firsts.where(out_of_order).select(*keys, stages[0]), "disordered")
+    traced = _trace_stages(events, disordered, keys, stages)
 
-    started = events.where(is_stage(stages[0])).groupBy(*keys).agg(first_moment)
-    reached = having(started, "reached_at").withColumn(
-        "deadline", shifted("reached_at", within_hours * HOUR)
+    deadline = shifted(stages[0], within_hours * HOUR)
+    return (
+        not_null(firsts.where(~out_of_order).unionByName(traced), stages[0])
+        .groupBy("account")
+        .agg(*(_passed(stages[:n], deadline).alias(stage) for n, stage in enumerate(stages, 1)))
     )
-    tallies = [tally(reached, stages[0])]
-    for stage in stages[1:]:
-        candidates = events.where(is_stage(stage)).select(*keys, "moment")
+
+
+def _trace_stages(
+    events: DataFrame, messages: DataFrame, keys: list[str], stages: Sequence[str]
+) -> DataFrame:
+    """Add to `messages`, which have the time of the first stage, the time of each later one."""
+    own_events = staged(lookup_join(events, messages, keys, "left_semi"), "events")
+    for before, stage in pairwise(stages):
         reached = (
-            lookup_join(candidates, reached, keys)
-            .where(F.col("moment").between(F.col("reached_at"), F.col("deadline")))
-            .groupBy(*keys, "deadline")
-            .agg(first_moment)
+            lookup_join(own_events.where(is_stage(stage)), messages, keys)
+            .where(F.col("moment") >= F.col(before))
+            .groupBy(*keys)
+            .agg(F.min("moment").alias(stage))
         )
-        tallies.append(tally(reached, stage))
+        messages = staged(messages.join(reached, keys, "left"), stage)
+    return messages
 
-    totals = (
-        F.sum(F.when(F.col("stage") == stage, F.col("messages")).otherwise(0)).alias(stage)
-        for stage in stages
-    )
-    return union_all(tallies).groupBy("account").agg(*totals)
+
+def _passed(stages: Sequence[str], deadline: Column) -> Column:
+    """Aggregate: the number of messages that reached all of `stages` by their deadline."""
+    return F.count_if(reduce(and_, (F.col(stage) <= deadline for stage in stages)))

@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from mailtrail.folders import staged
 from mailtrail.functions.addresses import blank_to_null, domain_of, normalized
 from mailtrail.operators.graph import find_roots
+from mailtrail.operators.joins import lookup_join
 from mailtrail.operators.recipients import by_address
-from mailtrail.operators.rows import having
-from mailtrail.operators.skew import lookup_join
+from mailtrail.operators.rows import not_null
 
 
 def message_tags(records: DataFrame) -> DataFrame:
     """One row per message, tag and value. A tag without values has a null one."""
     return (
-        having(_mail_blocks(records), "message_id")
+        not_null(_mail_blocks(records), "message_id")
         .select("message_id", F.explode("tags").alias("tag", "tag_values"))
         .select("message_id", "tag", F.explode_outer("tag_values").alias("tag_value"))
         .distinct()
@@ -42,7 +42,7 @@ def header_send_ids(records: DataFrame) -> DataFrame:
 def message_recipients(records: DataFrame) -> DataFrame:
     """One row per message and address, telling visible recipients from blind ones."""
     lists = F.stack(F.lit(2), F.lit(False), "destination", F.lit(True), "commonHeaders.to")
-    listed = having(_mail_blocks(records), "message_id").select(
+    listed = not_null(_mail_blocks(records), "message_id").select(
         "message_id", lists.alias("visible", "entries")
     )
     return (
@@ -62,7 +62,7 @@ def reply_threads(records: DataFrame) -> DataFrame:
     Replies to unknown mails or to themselves start a thread. Mails in a loop, or leading into one,
     belong to none.
     """
-    blocks = having(
+    blocks = not_null(
         _mail_blocks(records).withColumn("header_id", F.col("commonHeaders.messageId")), "header_id"
     )
     mails = blocks.select("header_id").distinct()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mailtrail.functions.events import any_row, is_class, is_reading, stage_flags
 from mailtrail.functions.times import seconds_between
+from mailtrail.operators.joins import lookup_join
 from mailtrail.operators.messages import (
     message_stage_times,
     per_message,
@@ -15,8 +16,8 @@ from mailtrail.operators.messages import (
 )
 from mailtrail.operators.percentiles import exact_percentiles
 from mailtrail.operators.recipients import by_address
-from mailtrail.operators.rows import aggregate_by_sorting, having, with_share
-from mailtrail.operators.skew import MAX, SUM, lookup_join, with_running
+from mailtrail.operators.rows import aggregate_by_sorting, not_null, with_share
+from mailtrail.operators.running import MAX, SUM, with_running
 from mailtrail.schema import JOURNEY_ORDER, STAGES
 
 # The steps of a journey, each with the times that it lies between.
@@ -39,7 +40,7 @@ _ANOMALIES = {
 
 def customer_journey(requests: DataFrame, log: DataFrame) -> DataFrame:
     """Every message requested for an address, numbered in order, with the time of each stage."""
-    asked = by_address(having(requests, "message_id"), "recipient")
+    asked = by_address(not_null(requests, "message_id"), "recipient")
     messages = aggregate_by_sorting(
         asked,
         ["address", "message_id"],
@@ -62,7 +63,7 @@ def message_status(log: DataFrame) -> DataFrame:
         "event_type",
         "event_subclass",
     )
-    events = with_moment(having(log, "message_id").where(is_class(*JOURNEY_ORDER)))
+    events = with_moment(not_null(log, "message_id").where(is_class(*JOURNEY_ORDER)))
     return aggregate_by_sorting(events, ["message_id"], F.max(state).alias("last")).select(
         "message_id",
         F.element_at(classes, F.col("last.stage")).alias("status"),
@@ -99,7 +100,7 @@ def journey_anomalies(log: DataFrame) -> DataFrame:
     """One row per message and way in which its events are incomplete or contradictory."""
     messages = per_message(log, F.max("etl_time").alias("last_loaded"), *stage_flags())
     found = F.array(*(F.when(F.expr(test), name) for name, test in _ANOMALIES.items()))
-    return having(
+    return not_null(
         messages.select("message_id", F.explode(found).alias("anomaly"), "last_loaded"), "anomaly"
     )
 
@@ -128,7 +129,7 @@ def click_open_attribution(log: DataFrame) -> DataFrame:
     This as-of join is a running maximum over the message's timeline, so no pairs are formed.
     """
     timeline = (
-        having(log.where(is_reading()), "message_id", "completion_time")
+        not_null(log.where(is_reading()), "message_id", "completion_time")
         .groupBy("message_id", "completion_time")
         .agg(
             F.count_if(is_class("click")).alias("click_rows"),

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cache
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -26,34 +28,47 @@ class FileSink:
     def prepare(self) -> None:
         """Nothing to set up: folders appear as they are written."""
 
+    def is_streamed(self, event_class: str) -> bool:
+        """Whether a stream writes this class, so that readers go by the stream's log."""
+        return (self.root / f"{event_class}/_spark_metadata").exists()
+
     def write(self, flat: DataFrame, event_class: str) -> None:
+        """Add the records of one class folder."""
         folder = self.root / event_class
-        if (folder / "_spark_metadata").exists():
+        if self.is_streamed(event_class):
             raise ValueError(f"{folder.uri} belongs to a stream; its readers would miss a batch")
-        parts = hour_partitions("etl_time")
+        parts = _load_hour()
         writer = flat.withColumns(parts).write.mode("append").partitionBy(*parts)
         writer.options(**_EXACT_INSTANTS).save(folder.uri, self.file_format)
 
     def stream_writer(self, flat: DataFrame, event_class: str) -> DataStreamWriter:
         """Spark's file sink. Its log lets readers see each finished batch once, and no other."""
         folder = self.root / event_class
-        names = folder.names()
-        if "_spark_metadata" not in names and any(name.startswith("year=") for name in names):
+        if folder.holds_data() and not self.is_streamed(event_class):
             raise ValueError(f"{folder.uri} holds batch output, which a stream's log would hide")
-        parts = hour_partitions("etl_time")
+        parts = _load_hour()
         writer = flat.withColumns(parts).writeStream.format(self.file_format).partitionBy(*parts)
         return writer.options(path=folder.uri, **_EXACT_INSTANTS)
 
     def read(self) -> DataFrame:
+        """All records written, in the flat schema."""
         return self.read_with_folder().drop("folder")
 
     def read_with_folder(self) -> DataFrame:
         """All records written, each with the class `folder` that it lies in."""
-        present = self.root.names()
+        reader = self.spark.read.format(self.file_format).schema(FLAT_EVENT)
+        columns = [F.col(name) for name in FLAT_COLUMNS]
+
+        def read_class(name: str, paths: list[str]) -> DataFrame:
+            return reader.load(paths).select(F.lit(name).alias("folder"), *columns)
+
+        # Each folder is read by itself, as Spark heeds a stream's log only for a single path.
+        written = [name for name in self.root.names() if name in EVENT_CLASSES]
+        if not written:
+            return read_class("", [])
+        return union_all(read_class(name, [f"{self.root.uri}/{name}"]) for name in written)
 
-        def read_class(name: str) -> DataFrame:
-            paths = [f"{self.root.uri}/{name}"] if name in present else []
-            rows = self.spark.read.load(paths, self.file_format, FLAT_EVENT)
-            return rows.select(F.lit(name).alias("folder"), *FLAT_COLUMNS)
 
-        return union_all(read_class(name) for name in EVENT_CLASSES)
+@cache
+def _load_hour() -> dict[str, Column]:
+    return hour_partitions("etl_time")

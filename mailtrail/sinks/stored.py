@@ -1,8 +1,9 @@
 """A Parquet table that changes by adding folders, never by overwriting files.
 
-Each write makes one folder, `<root>/<number>.<full|changes>.<label>-<unique>/`, which counts only
-once its marker file exists. Hence a failed write leaves the table as it was, a DataFrame read
-earlier stays valid, and an upsert writes only what it changes. One job at a time may write.
+Spark can't replace a Parquet table that the same job reads, and a failed overwrite loses it. So
+each write makes one folder, `<root>/<number>.<full|changes>.<label>-<unique>/`, which counts only
+once its marker file exists. A failed write leaves the table as it was, a DataFrame read earlier
+stays valid, and an upsert writes only what it changes. One job at a time may write.
 
 Folders older than the latest full version are no longer read and can be expired. A label is
 remembered for as long as its folder is kept.
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mailtrail.folders import Location, OwnFolder
-from mailtrail.operators.rows import cached, join_null_safe, union_all
-from mailtrail.operators.skew import narrow_to
+from mailtrail.operators.joins import join_null_safe, narrow_to
+from mailtrail.operators.rows import cached, union_all
 
 # An upserted row that is true in this column takes its key out of the table.
 WITHDRAWN = "_withdrawn"
@@ -49,6 +50,7 @@ class StoredTable:
         self._written: dict[int, OwnFolder] = {}
 
     def exists(self) -> bool:
+        """Whether any write has gone through."""
         return bool(self._current())
 
     def has_applied(self, label: str) -> bool:
@@ -56,6 +58,7 @@ class StoredTable:
         return any(self._is_committed(v) for v in self._versions() if v.label == label)
 
     def read(self) -> DataFrame:
+        """The table as it is now. Later writes don't change the result."""
         versions = self._current()
         if not versions:
             raise FileNotFoundError(f"no table has been stored at {self.root.uri}")
@@ -72,6 +75,7 @@ class StoredTable:
         self._write("full", rows, label, check, **options)
 
     def append(self, rows: DataFrame, label: str = "") -> None:
+        """Add `rows`: all of them, or none."""
         self._write("changes", rows, label)
 
     def discard_own_history(self) -> None:
@@ -160,21 +164,30 @@ class KeyedTable(StoredTable):
             self.upsert(rows.groupBy(*self.keys).agg(*aggregates), label)
             return
         with cached(rows):
-            stored = narrow_to(self.read(), rows, self.keys).withColumn("_new", F.lit(False))
+            stored = self.read_for(rows, self.keys).select(*rows.columns)
             merged = (
-                stored.unionByName(rows.withColumn("_new", F.lit(True)))
+                stored.withColumn("_new", F.lit(False))
+                .unionByName(rows.withColumn("_new", F.lit(True)))
                 .groupBy(*self.keys)
                 .agg(*aggregates, F.bool_or("_new").alias("_touched"))
             )
             self.upsert(merged.where("_touched").drop("_touched"), label)
 
-    def _combine(self, versions: list[_Version]) -> DataFrame:
-        base = self._rows(versions[0])
+    def read_for(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows that agree with a `wanted` row in some of the table's `keys`, and a few more.
+
+        The rest of the table is dropped as it is read, before any shuffle.
+        """
+        return self._combine(self._current(), lambda rows: narrow_to(rows, wanted, keys))
+
+    def _combine(
+        self, versions: list[_Version], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        base = narrow(self._rows(versions[0]))
         if len(versions) == 1:
             return base
-        changes = union_all(
-            self._rows(version).withColumn("_version", F.lit(version.number))
-            for version in versions[1:]
+        changes = narrow(
+            union_all(self._rows(v).withColumn("_version", F.lit(v.number)) for v in versions[1:])
         )
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
         latest = changes.withColumn("_age", age).where("_age = 1").drop("_age", "_version")

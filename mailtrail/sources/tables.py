@@ -13,8 +13,14 @@ KEEP_OLD_FILES = {"maxFileAge": "36500d"}
 DEFAULT_BATCH_BYTES = 64 * 2**30
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where the table `name` lies."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    """A table with its declared schema, so that no file is opened to infer one."""
+    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def stream_table(
@@ -29,7 +35,7 @@ def stream_table(
 
 
 def watched_path(parent: str, name: str) -> str:
-    """A glob for one name. Unlike a plain path, a stream takes it for a file or a missing folder."""
+    """A glob for one name, which a stream accepts even if that is a file or is still missing."""
     return f"{str(parent).rstrip('/')}/{{{name}}}"
 
 

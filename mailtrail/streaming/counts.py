@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from mailtrail.functions.events import stage_counts, sum_each
 from mailtrail.functions.times import DAY, hour_start, micros_between
+from mailtrail.operators.joins import narrow_to
 from mailtrail.operators.messages import message_counts, requested_messages, with_moment
-from mailtrail.operators.rows import cached, having
-from mailtrail.operators.skew import narrow_to
+from mailtrail.operators.rows import cached, not_null
 from mailtrail.schema import STAGES
 from mailtrail.streaming.running import LiveTable
 
@@ -31,7 +31,7 @@ class LiveHourlyCounts(LiveTable):
     def changes(self, events: DataFrame) -> DataFrame:
         late = micros_between("moment", "etl_time") > DAY
         return (
-            having(with_moment(events), "moment")
+            not_null(with_moment(events), "moment")
             .withColumn("hour_start", hour_start("moment"))
             .groupBy(*self.keys)
             .agg(F.count("*").alias("events"), F.count_if(late).alias("late_events"))

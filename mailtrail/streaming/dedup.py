@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mailtrail.functions.events import event_fingerprint
 from mailtrail.operators.conform import conform
-from mailtrail.operators.rows import having
+from mailtrail.operators.rows import not_null
 from mailtrail.streaming.running import start_query, state_on_disk
 
 _SCHEMA = "message_id string, event_class string, event_data string, completion_time timestamp"
@@ -23,7 +23,7 @@ def distinct_events(records: DataFrame) -> DataFrame:
     combine before its shuffle, so copies are first thinned in salted lanes, and an event that is
     repeated endlessly reaches its own task at most once per lane.
     """
-    events = having(conform(records, keep=["record_id"]), "message_id").select(
+    events = not_null(conform(records, keep=["record_id"]), "message_id").select(
         "message_id",
         "event_class",
         "event_data",

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from mailtrail.functions.addresses import addresses
 from mailtrail.functions.events import is_class, is_reading, sum_each
 from mailtrail.functions.times import MINUTE, micros_between, period_number
-from mailtrail.operators.rows import cached, having
-from mailtrail.operators.skew import narrow_to
+from mailtrail.operators.rows import cached, not_null
 from mailtrail.sinks.stored import WITHDRAWN
 from mailtrail.streaming.running import LiveTable
 
@@ -30,7 +29,7 @@ class LiveReadingSessions(LiveTable):
         self.gap = gap_minutes * MINUTE
 
     def changes(self, events: DataFrame) -> DataFrame:
-        return having(events.where(is_reading()), "completion_time").select(
+        return not_null(events.where(is_reading()), "completion_time").select(
             F.explode(addresses("mail_to")).alias("address"), "event_class", "completion_time"
         )
 
@@ -50,7 +49,7 @@ class LiveReadingSessions(LiveTable):
             self.table.upsert(self._merged(spans), label)
             return
         with cached(spans):
-            stored = narrow_to(self.table.read(), spans, ["address"])
+            stored = self.table.read_for(spans, ["address"])
             both = spans.unionByName(stored.withColumn("stored", F.lit(True)))
             self.table.upsert(self._merged(both), label)
 

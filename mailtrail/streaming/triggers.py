@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailtrail.functions.events import is_class, is_reading, stage_counts
+from mailtrail.functions.events import first_moments, is_class, is_reading, stage_counts
 from mailtrail.functions.times import HOUR, shifted
+from mailtrail.operators.joins import lookup_join, narrow_to
 from mailtrail.operators.messages import per_message, with_moment
-from mailtrail.operators.rows import cached, having
-from mailtrail.operators.skew import lookup_join, narrow_to
+from mailtrail.operators.rows import cached, not_null
 from mailtrail.sinks.stored import WITHDRAWN, StoredTable
 from mailtrail.streaming.running import LiveTable
 
@@ -18,8 +18,8 @@ class LiveSendOutcomes(LiveTable):
     """Each message's first delivery or bounce within `hours` of its first send, else 'timeout'.
 
     An earlier send may turn up at any time and move the window, so any outcome may matter again.
-    They are kept as narrow rows in a table of their own, because a list per message in the state
-    store would have no size limit. A batch judges anew only the messages that it mentions.
+    Sends and outcomes are kept as narrow rows in `<root>/evidence`, because a list per message in
+    the state store would have no size limit. A batch judges anew only the messages it mentions.
     """
 
     keys = ("message_id",)
@@ -27,22 +27,27 @@ class LiveSendOutcomes(LiveTable):
     def __init__(self, spark: SparkSession, root: str, hours: int = 1):
         super().__init__(spark, root)
         self.hours = hours
-        self.evidence = StoredTable(spark, f"{root}/evidence")
 
     def changes(self, events: DataFrame) -> DataFrame:
         relevant = with_moment(events.where(is_class("send", "delivery", "bounce")))
-        return having(relevant, "message_id", "moment").select("message_id", "event_class", "moment")
+        return not_null(relevant, *self.keys, "moment").select(*self.keys, "event_class", "moment")
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        if not self.evidence.has_applied(label):
-            self.evidence.append(batch.withColumn("batch", F.lit(label)), label)
-        evidence, is_new = self.evidence.read(), F.col("batch") == label
+        # A replayed batch adds its evidence again, which is harmless as only minima are taken.
+        folder, labelled = f"{self.root}/evidence", batch.withColumn("batch", F.lit(label))
+        labelled.write.parquet(folder, mode="append", partitionBy="batch")
+        evidence = self.spark.read.schema(labelled.schema).parquet(folder)
+
+        is_new = F.col("batch") == label
         history = narrow_to(evidence, evidence.where(is_new), self.keys)
         messages = per_message(
             history, _first("send", "moment").alias("sent_at"), F.bool_or(is_new).alias("touched")
         )
-        sent = having(messages.where("touched"), "sent_at").drop("touched")
+        sent = not_null(messages.where("touched"), "sent_at").drop("touched")
+        self.table.upsert(self._outcomes(history.drop("batch"), sent), label)
 
+    def _outcomes(self, history: DataFrame, sent: DataFrame) -> DataFrame:
+        """One row per `sent` message, as the send itself always lies in its window."""
         in_time = F.col("moment").between(F.col("sent_at"), shifted("sent_at", self.hours * HOUR))
         outcome_at = F.least("delivered_at", "bounced_at")
         outcome = (
@@ -50,17 +55,14 @@ class LiveSendOutcomes(LiveTable):
             .when(outcome_at == F.col("bounced_at"), "bounce")
             .otherwise("delivery")
         )
-        outcomes = (
-            lookup_join(history.drop("batch"), sent, self.keys)
+        return (
+            lookup_join(history, sent, self.keys)
             .where(in_time)
             .groupBy("message_id", "sent_at")
-            .agg(
-                _first("delivery", "moment").alias("delivered_at"),
-                _first("bounce", "moment").alias("bounced_at"),
-            )
+            .agg(*first_moments(["delivered", "bounced"], "_at"))
             .withColumns({"outcome": outcome, "outcome_at": outcome_at})
+            .drop("delivered_at", "bounced_at")
         )
-        self.table.upsert(outcomes.drop("delivered_at", "bounced_at"), label)
 
 
 class LiveClickReminders(LiveTable):
@@ -79,7 +81,7 @@ class LiveClickReminders(LiveTable):
 
     def changes(self, events: DataFrame) -> DataFrame:
         messages = per_message(
-            having(events.where(is_reading()), "completion_time"),
+            not_null(events.where(is_reading()), "completion_time"),
             _first("open", "completion_time").alias("opened_at"),
             _first("click", "completion_time").alias("clicked_at"),
             F.max("completion_time").alias("now"),
@@ -95,7 +97,7 @@ class LiveClickReminders(LiveTable):
             self.clock.discard_own_history()
 
             answered = (F.col("clicked_at") <= F.col("due_at")).eqNullSafe(True).alias(WITHDRAWN)
-            opened = having(batch, "opened_at")
+            opened = not_null(batch, "opened_at")
             self.table.upsert(opened.select("message_id", "opened_at", "due_at", answered), label)
 
     def read(self) -> DataFrame:
@@ -108,9 +110,7 @@ class LiveBounceAlerts(LiveTable):
 
     keys = ("account", "window_start")
 
-    def __init__(
-        self, spark: SparkSession, root: str, min_bounces: int = 3, min_rate: float = 0.2
-    ):
+    def __init__(self, spark: SparkSession, root: str, min_bounces: int = 3, min_rate: float = 0.2):
         super().__init__(spark, root)
         self.min_bounces = min_bounces
         self.min_rate = min_rate
@@ -118,7 +118,7 @@ class LiveBounceAlerts(LiveTable):
     def changes(self, events: DataFrame) -> DataFrame:
         alarming = (F.col("bounced") >= self.min_bounces) & (F.col("bounce_rate") >= self.min_rate)
         return (
-            having(events.where(is_class("delivery", "bounce")), "account", "completion_time")
+            not_null(events.where(is_class("delivery", "bounce")), "account", "completion_time")
             .groupBy("account", F.window("completion_time", "24 hours", "6 hours"))
             .agg(*stage_counts(["delivered", "bounced"]))
             .select("account", F.col("window.start").alias("window_start"), "delivered", "bounced")

@@ -30,6 +30,13 @@ def no_broadcast(spark):
         yield
 
 
+@pytest.fixture
+def fixed_partitions(spark):
+    """Keeps small shuffles from being merged, so that their balance can be seen."""
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -61,6 +61,7 @@ def write_odd_tables(data_dir, seed=1):
     make = _Maker(seed)
     log = make.repeated([make.log_row() for _ in range(1500)])
     log += make.repeated([make.quiet_reader_row() for _ in range(200)])
+    log += make.repeated([make.blocked_domain_row() for _ in range(40)])
     return write_tables(
         data_dir,
         mail_log=log,
@@ -116,9 +117,10 @@ class _Maker(random.Random):
         return [self.mostly(entry(), entry(), None, 7) for _ in range(self.randint(0, 3))]
 
     def payload(self):
+        ip = f"192.0.2.{self.randrange(250)}"
         members = {
             "timestamp": self.mostly(self.time_text(), 1736121600),
-            "ipAddress": self.mostly(f"192.0.2.{self.randrange(250)}", "proxy", "proxy", "", 7, None),
+            "ipAddress": self.mostly(ip, "proxy", "proxy", "", 7, None),
             "userAgent": self.choice(["Reader/1.0", " READER /2", "Proxy", "/1", "", 5, None, {}]),
             "link": self.choice([f"https://shop.test/{self.randrange(8)}#a?b", "?x", 3, ["x"]]),
             "processingTimeMillis": self.mostly(self.randrange(99), -1, "5", 1.0, 2**62 + 1, 2**64),
@@ -171,6 +173,16 @@ class _Maker(random.Random):
         address = f"quiet{self.randrange(8)}@example.test"
         return {**self.log_row(), "event_class": event_class, "mail_to": [address]}
 
+    def blocked_domain_row(self):
+        """A domain that takes all mail until it starts to refuse all."""
+        time = self.instant()
+        return {
+            **self.log_row(),
+            "event_class": "delivery" if time < at() else "bounce",
+            "completion_time": time,
+            "mail_to": ["anyone@strict.test"],
+        }
+
     def request(self):
         message_id = self.mostly(self.message_id(), f"lost{self.randrange(9)}")
         region = self.mostly(self.choice(["NA", "EU"]), "na", "NA ", "", None)
@@ -187,6 +199,7 @@ class _Maker(random.Random):
 
         names = ["X-Send-Id", " x-send-id ", "List-Unsubscribe", "In-Reply-To", "IN-REPLY-TO", None]
         values = [None, [], [None], ["a", "a"], ["b", None, "A"]]
+        tags = {tag: self.choice(values) for tag in ("campaign", "Campaign")}
         common = {"from": self.addresses(), "to": self.addresses(), "messageId": header_id()}
         return self.some_of(
             {
@@ -196,7 +209,7 @@ class _Maker(random.Random):
                 "messageId": self.message_id(),
                 "destination": self.addresses(),
                 "headersTruncated": self.choice([True, False, None]),
-                "tags": self.some_of({tag: self.choice(values) for tag in ("campaign", "Campaign")}),
+                "tags": self.some_of(tags),
                 "headers": [
                     self.mostly({"name": self.choice(names), "value": header_id()}, None)
                     for _ in range(self.randint(0, 3))

@@ -10,6 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -137,6 +138,18 @@ def configured(spark, settings):
             spark.conf.set(key, value)
 
 
+def forget_last_commit(checkpoint):
+    """Leave a checkpoint as if the stream had died just before it finished its last batch."""
+    commits = Path(checkpoint, "commits")
+    last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+    (commits / str(last)).unlink()
+    (commits / f".{last}.crc").unlink(missing_ok=True)
+
+
+def rows_per_task(rows):
+    return [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
