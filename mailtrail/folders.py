@@ -21,6 +21,7 @@ class Location:
         return Location(self.spark, f"{self.uri}/{name}")
 
     def exists(self) -> bool:
+        """Whether there is a file or folder at this path."""
         return self._files.exists(self._path)
 
     def names(self) -> list[str]:
@@ -34,6 +35,7 @@ class Location:
         return any(not name.startswith(("_", ".")) for name in self.names())
 
     def read_text(self) -> str:
+        """The content of a small file."""
         stream = self._files.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -48,12 +50,6 @@ class Location:
         finally:
             stream.close()
 
-    def move_to(self, target: Location) -> None:
-        """Rename to a path that must not exist yet."""
-        self._files.mkdirs(target._path.getParent())
-        if target.exists() or not self._files.rename(self._path, target._path):
-            raise OSError(f"could not move {self.uri} to {target.uri}")
-
     def new_folder(self, prefix: str) -> OwnFolder:
         """Make a subfolder under a name that nobody else uses."""
         folder = OwnFolder(self.spark, f"{self.uri}/{prefix}-{uuid.uuid4().hex}")
@@ -66,12 +62,15 @@ class OwnFolder(Location):
 
     @property
     def name(self) -> str:
+        """The last part of the path."""
         return self.uri.rpartition("/")[2]
 
     def remove(self) -> None:
+        """Remove the folder with all that has been written into it."""
         self._files.delete(self._path, True)
 
     def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends."""
         self._files.deleteOnExit(self._path)
 
 

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 
 def normalized(text: Column) -> Column:
+    """Lowercased and without spaces at either end. Other white space stays."""
     return F.lower(F.trim(text))
 
 
 def blank_to_null(text: Column) -> Column:
+    """Null in place of the empty text."""
     return F.nullif(text, F.lit(""))
 
 

@@ -11,22 +11,27 @@ from mailtrail.schema import STAGE_CLASSES, STAGES
 
 
 def is_class(*classes: str) -> Column:
+    """Whether the class is exactly one of these; case and spaces matter."""
     return F.col("event_class").isin(*classes)
 
 
 def is_stage(stage: str) -> Column:
+    """Whether the event counts for a report column such as 'opened'."""
     return is_class(STAGE_CLASSES[stage])
 
 
 def is_reading() -> Column:
+    """Whether the event is an open or a click."""
     return is_class("open", "click")
 
 
 def is_hard_bounce() -> Column:
+    """Whether the address was refused for good."""
     return is_class("bounce") & (F.col("event_type") == "permanent")
 
 
 def is_soft_bounce() -> Column:
+    """Whether the mail was refused for the time being, as by a full mailbox."""
     return is_class("bounce") & (F.col("event_type") == "transient")
 
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from mailtrail.schema import struct_of
+
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -18,7 +20,7 @@ _OPTIONS = {
 }
 
 # Matches any object, and makes the parser skip over its members.
-ANY_OBJECT = "struct<_unread: string>"
+_ANY_OBJECT = "struct<_unread: string>"
 
 
 def json_object(text: Column, schema: str) -> Column:
@@ -46,15 +48,20 @@ def json_value(text: Column, schema: str) -> Column:
 
 def is_json_object(text: Column) -> Column:
     """True if `text` is exactly one JSON object, else false."""
-    return json_value(text, ANY_OBJECT).isNotNull()
+    return json_value(text, _ANY_OBJECT).isNotNull()
+
+
+def string_members(text: Column, *names: str) -> Column:
+    """A struct of top-level members of a JSON object; each is null unless it is a string."""
 
+    def strings(members: Column) -> Column:
+        return F.struct(*(string_or_null(members[name]).alias(name) for name in names))
 
-def string_member(text: Column, name: str) -> Column:
-    """A top-level member of a JSON object if it is a string, else null."""
-    return _bind(json_value(text, f"struct<`{name}`: variant>")[name], string_or_null)
+    return _bind(json_value(text, struct_of(dict.fromkeys(names, "variant"))), strings)
 
 
 def string_or_null(variant: Column) -> Column:
+    """The text of a variant that holds a string; null for numbers and all other values."""
     return F.when(F.schema_of_variant(variant) == "STRING", variant.cast("string"))
 
 

@@ -46,6 +46,7 @@ def period_number(instant: Column | str, micros: int) -> Column:
 
 
 def utc_day(instant: Column | str) -> Column:
+    """The date."""
     return F.date_from_unix_date(period_number(instant, DAY).cast("int"))
 
 
@@ -60,18 +61,22 @@ def utc_weekday(instant: Column | str) -> Column:
 
 
 def utc_monday(instant: Column | str) -> Column:
+    """The date on which the week begins."""
     return F.trunc(utc_day(instant), "week")
 
 
 def hour_start(instant: Column | str) -> Column:
+    """The instant cut to the full UTC hour."""
     return F.timestamp_micros(period_number(instant, HOUR) * HOUR)
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:
+    """Elapsed microseconds; negative if `end` comes first."""
     return F.unix_micros(end) - F.unix_micros(start)
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Elapsed seconds, with fractions."""
     return micros_between(start, end) / SECOND
 
 

@@ -10,10 +10,12 @@ from mailtrail.functions.events import any_row, event_fingerprint, is_class
 from mailtrail.functions.times import event_moment, utc_day
 from mailtrail.operators.conform import as_log, claimed_class, conform, is_usable
 from mailtrail.operators.joins import lookup_join, narrow_to
+from mailtrail.operators.parse import check_lines
 from mailtrail.operators.rows import aggregate_by_sorting, not_null
 from mailtrail.schema import EVENT_CLASSES, FLAT_COLUMNS, LOG_COLUMNS
 from mailtrail.session import side_by_side
 from mailtrail.sinks.files import FileSink
+from mailtrail.sinks.quarantine import Quarantine
 from mailtrail.sinks.stored import StoredTable
 
 _IDENTITY = ["message_id", "event_class", "event_data"]
@@ -122,3 +124,9 @@ def recover_misfiled(records: DataFrame, sink: FileSink) -> DataFrame:
 
     side_by_side(records.sparkSession, write_class, EVENT_CLASSES)
     return rescued.withColumnRenamed("found_in", "folder")
+
+
+def replay_quarantine(quarantine: Quarantine, sink: FileSink) -> DataFrame:
+    """`recover_misfiled` for the lines that loads have set aside. The quarantine stays as it is."""
+    lines = quarantine.read().where(F.col("reason") != "malformed")
+    return recover_misfiled(check_lines(lines).withColumnRenamed("line_id", "record_id"), sink)

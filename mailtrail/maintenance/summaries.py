@@ -83,6 +83,7 @@ class SuppressionList:
         )
 
     def read(self) -> DataFrame:
+        """One row per account and address, with the reason for which it was first blocked."""
         return self.table.read()
 
 

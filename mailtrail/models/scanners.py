@@ -74,7 +74,7 @@ def _timed_readings(log: DataFrame) -> DataFrame:
     network = F.when(ip.contains(":"), F.substring_index(ip, ":", 4)).otherwise(
         F.substring_index(ip, ".", 3)
     )
-    read = readings(log).select(
+    read = readings(log, "ip", "agent").select(
         "message_id", "account", "event_class", "completion_time", "ip", "agent"
     )
     deliveries = per_message(

@@ -1,13 +1,11 @@
 """The shared transformation: typed records of any class become one flat schema.
 
-Records have the columns `folder`, `file_uri` and `raw_event`. The expressions are cached, because
-a load applies them to seven folders and building them takes hundreds of calls into the JVM.
+Records have the columns `folder`, `file_uri` and `raw_event`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +16,7 @@ from mailtrail.functions.lineage import file_origin
 from mailtrail.functions.times import parse_instant
 from mailtrail.operators.rows import not_null, with_costly_column
 from mailtrail.schema import EVENT_CLASSES, FLAT_COLUMNS, LOG_NAMES, input_schema
+from mailtrail.session import built_once
 
 # The part of the input schema that `conform` reads.
 CONFORM_INPUT = input_schema(
@@ -71,7 +70,7 @@ def as_log(flat: DataFrame) -> DataFrame:
     return flat.withColumnsRenamed(LOG_NAMES)
 
 
-@cache
+@built_once
 def _record_columns() -> tuple[Column, ...]:
     """The flat columns that are fields of the record."""
     mail = F.col("raw_event.mail")
@@ -86,13 +85,13 @@ def _record_columns() -> tuple[Column, ...]:
     )
 
 
-@cache
+@built_once
 def _payload_members() -> Column:
     """The payload as a map, which unlike a struct tells a null member from a missing one."""
     return json_value(F.col("event_data"), "map<string, string>")
 
 
-@cache
+@built_once
 def _derived_columns() -> dict[str, Column]:
     """The flat columns that come from the payload's members and from the file's address."""
     members = F.col("_members")

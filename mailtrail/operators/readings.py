@@ -2,29 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailtrail.functions.addresses import blank_to_null, normalized
 from mailtrail.functions.events import is_reading
-from mailtrail.functions.json_text import json_value, string_or_null
+from mailtrail.functions.json_text import string_members
 from mailtrail.operators.rows import with_costly_column
 
+# The payload member behind each trait of a reader.
+_MEMBERS = {"ip": "ipAddress", "agent": "userAgent"}
 
-def readings(log: DataFrame) -> DataFrame:
-    """Opens and clicks with `ip` and `agent`, each null unless the payload states it as text.
+
+def readings(log: DataFrame, *traits: str) -> DataFrame:
+    """Opens and clicks with the `traits` 'ip' or 'agent', each null unless stated as text.
 
     The agent is the program's lowercased name, without its version.
     """
-    parsed = with_costly_column(
-        log.where(is_reading()),
-        "_reader",
-        json_value(F.col("event_data"), "struct<ipAddress: variant, userAgent: variant>"),
-    )
-    program = F.substring_index(string_or_null(F.col("_reader.userAgent")), "/", 1)
-    return parsed.withColumns(
-        {
-            "ip": blank_to_null(string_or_null(F.col("_reader.ipAddress"))),
-            "agent": blank_to_null(normalized(program)),
-        }
-    ).drop("_reader")
+    members = string_members(F.col("event_data"), *(_MEMBERS[trait] for trait in traits))
+    parsed = with_costly_column(log.where(is_reading()), "_reader", members)
+    return parsed.withColumns({trait: _value_of(trait) for trait in traits}).drop("_reader")
+
+
+def _value_of(trait: str) -> Column:
+    text = F.col("_reader")[_MEMBERS[trait]]
+    return blank_to_null(normalized(F.substring_index(text, "/", 1)) if trait == "agent" else text)

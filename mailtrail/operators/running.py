@@ -70,9 +70,12 @@ def _with_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     keys get none.
     """
     cut_count = piece_count(rows, _CUTS_PER_PARTITION)
-    place = F.struct(*order)
+    row_hash = F.xxhash64(*rows.columns)
+    # The hash never decides a place. It keeps Spark from pruning different columns in each read of
+    # `rows`, after which the reads could no longer share one shuffle.
+    place = F.struct(*order, row_hash)
     cuts = (
-        rows.orderBy(F.xxhash64(*rows.columns), *keys, *order)
+        rows.orderBy(row_hash, *keys, *order)
         .limit(cut_count)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(place)).alias("_cuts"))

@@ -18,5 +18,6 @@ def statements() -> dict[str, str]:
 
 
 def with_shared(statement: str) -> str:
+    """`statement`, preceded by the shared relations that it may use."""
     shared = (resources.files(__name__) / "_shared.sql").read_text(encoding="utf-8")
     return f"{shared}SELECT * FROM (\n{statement})"

@@ -92,7 +92,7 @@ def reader_clusters(log: DataFrame, max_links: int = 10) -> DataFrame:
     An IP with more than `max_links` addresses is a proxy, and an address with more than that many
     IPs is a list. Neither says anything about who belongs together, so their links join nobody.
     """
-    seen = by_address(not_null(readings(log), "ip"))
+    seen = by_address(not_null(readings(log, "ip"), "ip"))
     links = staged(seen.select("address", "ip").distinct(), "links")
     personal = links
     for end in ("ip", "address"):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailtrail.functions.events import count_each, is_class, rate, stage_flags
-from mailtrail.functions.json_text import string_member
+from mailtrail.functions.json_text import string_members
 from mailtrail.functions.times import utc_hour, utc_weekday
 from mailtrail.operators.messages import per_message, send_time
 from mailtrail.operators.readings import readings
@@ -36,7 +36,7 @@ def top_links(log: DataFrame, places: int = 5) -> DataFrame:
     clicks = with_costly_column(
         not_null(log.where(is_class("click")), "account", "message_id"),
         "url",
-        string_member(F.col("event_data"), "link"),
+        string_members(F.col("event_data"), "link")["link"],
     )
     links = (
         clicks.withColumn("link", F.substring_index(F.substring_index("url", "?", 1), "#", 1))
@@ -64,8 +64,8 @@ def send_hour_open_rate(log: DataFrame) -> DataFrame:
 
 def user_agent_share(log: DataFrame) -> DataFrame:
     """Which programs, proxies and scanners make the opens, and which the clicks."""
-    per_agent_and_message = readings(log).groupBy("event_class", "agent", "message_id").count()
-    agents = per_agent_and_message.groupBy("event_class", "agent").agg(
+    messages = readings(log, "agent").groupBy("event_class", "agent", "message_id").count()
+    agents = messages.groupBy("event_class", "agent").agg(
         F.sum("count").alias("events"), F.count("message_id").alias("messages")
     )
     return with_share(agents, "events", ["event_class"])

@@ -66,7 +66,7 @@ def approx_delivery_quantiles(log: DataFrame) -> DataFrame:
 
 def frequent_reader_ips(log: DataFrame, min_share: float = 0.002) -> DataFrame:
     """The IPs behind at least `min_share` of all opens and clicks, with exact counts."""
-    counts = not_null(readings(log), "ip").groupBy("ip").agg(F.count("*").alias("events"))
+    counts = not_null(readings(log, "ip"), "ip").groupBy("ip").agg(F.count("*").alias("events"))
     return with_share(counts, "events").where(F.col("share") >= min_share).drop("share")
 
 

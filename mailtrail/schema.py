@@ -37,6 +37,7 @@ MAIL_TYPES = {
 
 
 def struct_of(types: Mapping[str, str]) -> str:
+    """The DDL of a struct with these fields."""
     return f"struct<{', '.join(f'`{name}`: {kind}' for name, kind in types.items())}>"
 
 

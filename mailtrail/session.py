@@ -4,18 +4,30 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import lru_cache, wraps
+from threading import Lock
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+# Settings that suit the jobs. No result depends on them.
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Spark then joins by hash instead of sorting, once it has seen that all partitions are small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+
 
 def get_session(app_name: str = "mailtrail") -> SparkSession:
     """A session for the command line. Master, jars and credentials come from spark-submit."""
-    builder = SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC")
-    return builder.config("spark.ui.enabled", "false").getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+    for key, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def side_by_side(
@@ -29,3 +41,23 @@ def side_by_side(
     with ThreadPoolExecutor(max(len(names), 1)) as pool:
         running = {name: pool.submit(inheritable_thread_target(spark)(job), name) for name in names}
     return {name: future.result() for name, future in running.items()}
+
+
+def built_once(build: Callable[..., Result]) -> Callable[..., Result]:
+    """Decorator: keep the Column expressions that `build` returns, per arguments and context.
+
+    Building a large expression takes hundreds of calls into the JVM, and a load needs the same
+    ones for seven folders at the same time.
+    """
+    lock = Lock()
+
+    @lru_cache
+    def in_context(_: SparkContext, *arguments) -> Result:
+        return build(*arguments)
+
+    @wraps(build)
+    def kept(*arguments) -> Result:
+        with lock:
+            return in_context(SparkContext.getOrCreate(), *arguments)
+
+    return kept

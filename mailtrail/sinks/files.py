@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,9 +10,14 @@ from mailtrail.folders import Location
 from mailtrail.functions.times import hour_partitions
 from mailtrail.operators.rows import union_all
 from mailtrail.schema import EVENT_CLASSES, FLAT_COLUMNS, FLAT_EVENT
+from mailtrail.session import built_once
 
-# By default JSON output cuts instants to milliseconds and spells them in the session's zone.
-_EXACT_INSTANTS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+# By default JSON output leaves out nulls, and cuts instants to milliseconds in the session's zone.
+_WRITE_OPTIONS = {
+    "ignoreNullFields": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timeZone": "UTC",
+}
 
 
 class FileSink:
@@ -39,7 +42,7 @@ class FileSink:
             raise ValueError(f"{folder.uri} belongs to a stream; its readers would miss a batch")
         parts = _load_hour()
         writer = flat.withColumns(parts).write.mode("append").partitionBy(*parts)
-        writer.options(**_EXACT_INSTANTS).save(folder.uri, self.file_format)
+        writer.options(**_WRITE_OPTIONS).save(folder.uri, self.file_format)
 
     def stream_writer(self, flat: DataFrame, event_class: str) -> DataStreamWriter:
         """Spark's file sink. Its log lets readers see each finished batch once, and no other."""
@@ -48,7 +51,7 @@ class FileSink:
             raise ValueError(f"{folder.uri} holds batch output, which a stream's log would hide")
         parts = _load_hour()
         writer = flat.withColumns(parts).writeStream.format(self.file_format).partitionBy(*parts)
-        return writer.options(path=folder.uri, **_EXACT_INSTANTS)
+        return writer.options(path=folder.uri, **_WRITE_OPTIONS)
 
     def read(self) -> DataFrame:
         """All records written, in the flat schema."""
@@ -69,6 +72,6 @@ class FileSink:
         return union_all(read_class(name, [f"{self.root.uri}/{name}"]) for name in written)
 
 
-@cache
+@built_once
 def _load_hour() -> dict[str, Column]:
     return hour_partitions("etl_time")

@@ -20,6 +20,7 @@ class LivePivot(LiveTable):
     keys = ("message_id",)
 
     def changes(self, events: DataFrame) -> DataFrame:
+        """The totals so far of each message that a batch mentions."""
         return message_counts(events)
 
 
@@ -29,6 +30,7 @@ class LiveHourlyCounts(LiveTable):
     keys = ("hour_start", "account", "event_class")
 
     def changes(self, events: DataFrame) -> DataFrame:
+        """The totals so far of each hour, account and class that a batch mentions."""
         late = micros_between("moment", "etl_time") > DAY
         return (
             not_null(with_moment(events), "moment")
@@ -52,9 +54,11 @@ class LiveRegionFunnel(LiveTable):
         self.requests = requests
 
     def changes(self, events: DataFrame) -> DataFrame:
+        """The events themselves, cut to the columns needed."""
         return events.select("message_id", "event_class")
 
     def apply(self, batch: DataFrame, label: str) -> None:
+        """Add the batch's counts per region to the stored totals."""
         with cached(batch.groupBy("message_id").agg(*stage_counts())) as messages:
             regions = requested_messages(narrow_to(self.requests, messages, ["message_id"]))
             located = messages.join(regions, "message_id", "left")

@@ -43,6 +43,7 @@ class LiveDistinctEvents:
         self.root = root
 
     def start(self, records: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Run every `interval` until stopped; without one, until the records at hand are done."""
         writer = distinct_events(records).writeStream.format("parquet")
         with state_on_disk(records.sparkSession):
             return start_query(
@@ -55,4 +56,5 @@ class LiveDistinctEvents:
         return self.read()
 
     def read(self) -> DataFrame:
+        """All events passed on by finished batches."""
         return self.spark.read.schema(_SCHEMA).parquet(f"{self.root}/events")

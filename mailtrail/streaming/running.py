@@ -65,9 +65,11 @@ class LiveTable(ABC):
         self.table.upsert(batch, label)
 
     def read(self) -> DataFrame:
+        """The table after the last finished batch."""
         return self.table.read()
 
     def start(self, events: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Run every `interval` until stopped; without one, until the events at hand are done."""
         writer = self.changes(events).writeStream.outputMode("update").foreachBatch(self._on_batch)
         with state_on_disk(events.sparkSession):
             return start_query(writer, f"{self.root}/checkpoint", interval)

@@ -29,11 +29,13 @@ class LiveReadingSessions(LiveTable):
         self.gap = gap_minutes * MINUTE
 
     def changes(self, events: DataFrame) -> DataFrame:
+        """Each open and click, once for each of its addresses."""
         return not_null(events.where(is_reading()), "completion_time").select(
             F.explode(addresses("mail_to")).alias("address"), "event_class", "completion_time"
         )
 
     def apply(self, batch: DataFrame, label: str) -> None:
+        """Merge the batch's spans with the stored sessions of the same addresses."""
         spans = (
             batch.groupBy("address", period_number("completion_time", self.gap).alias("period"))
             .agg(

@@ -29,10 +29,12 @@ class LiveSendOutcomes(LiveTable):
         self.hours = hours
 
     def changes(self, events: DataFrame) -> DataFrame:
+        """The sends, deliveries and bounces that have a message and a moment."""
         relevant = with_moment(events.where(is_class("send", "delivery", "bounce")))
         return not_null(relevant, *self.keys, "moment").select(*self.keys, "event_class", "moment")
 
     def apply(self, batch: DataFrame, label: str) -> None:
+        """Add the batch to the evidence, and store the outcomes of its messages."""
         # A replayed batch adds its evidence again, which is harmless as only minima are taken.
         folder, labelled = f"{self.root}/evidence", batch.withColumn("batch", F.lit(label))
         labelled.write.parquet(folder, mode="append", partitionBy="batch")
@@ -80,6 +82,7 @@ class LiveClickReminders(LiveTable):
         self.clock = StoredTable(spark, f"{root}/clock")
 
     def changes(self, events: DataFrame) -> DataFrame:
+        """First open, first click and latest reading so far of each message in a batch."""
         messages = per_message(
             not_null(events.where(is_reading()), "completion_time"),
             _first("open", "completion_time").alias("opened_at"),
@@ -89,6 +92,7 @@ class LiveClickReminders(LiveTable):
         return messages.withColumn("due_at", shifted("opened_at", self.hours * HOUR))
 
     def apply(self, batch: DataFrame, label: str) -> None:
+        """Advance the clock, then store or withdraw the reminders of the opened messages."""
         with cached(batch):
             times = batch.select("now")
             if self.clock.exists():
@@ -116,6 +120,7 @@ class LiveBounceAlerts(LiveTable):
         self.min_rate = min_rate
 
     def changes(self, events: DataFrame) -> DataFrame:
+        """The totals so far of each window that a batch touches, withdrawn unless alarming."""
         alarming = (F.col("bounced") >= self.min_bounces) & (F.col("bounce_rate") >= self.min_rate)
         return (
             not_null(events.where(is_class("delivery", "bounce")), "account", "completion_time")

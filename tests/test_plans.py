@@ -46,3 +46,11 @@ def test_unused_parts_of_the_mail_block_are_not_read(plan_of):
 
 def test_top_lists_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of("top_subjects"))
+
+
+@pytest.mark.parametrize("name", ["click_open_attribution", "soft_bounce_streaks"])
+def test_running_totals_scan_the_events_once(spark, sample_dir, name):
+    result = QUERIES[name](spark, sample_dir)
+    result.collect()
+    final_plan = physical_plan(result).partition("== Initial Plan ==")[0]
+    assert final_plan.count("FileScan") == 1
