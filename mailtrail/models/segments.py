@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from mailtrail.folders import staged
 from mailtrail.functions.events import count_each, is_class, rate, stage_flags
 from mailtrail.operators.recipients import by_address
-from mailtrail.operators.rows import cached, not_null
+from mailtrail.operators.rows import not_null
 
 _RATES = ("open_rate", "click_rate")
 _STAGES = ("delivered", "opened", "clicked")
@@ -48,18 +48,19 @@ def _centres(recipients: DataFrame, segments: int) -> list[tuple[float, ...]]:
 
     Rates are small fractions, so there are far fewer pairs than recipients to iterate over.
     """
-    vector = array_to_vector(F.array(*_RATES))
-    with cached(recipients.groupBy(*_RATES).count().withColumn("features", vector)) as points:
-        few = points.select(*_RATES).take(segments + 1)
-        if len(few) <= segments:
-            return sorted(map(tuple, few))
-        for seed in range(_MAX_STARTS):
-            model = KMeans(k=segments, weightCol="count", seed=seed, tol=1e-9, maxIter=200).fit(
-                points
-            )
-            if all(model.summary.clusterSizes):
-                break
-        return sorted(tuple(map(float, centre)) for centre in model.clusterCenters())
+    pairs = staged(recipients.groupBy(*_RATES).count(), "pairs")
+    few = pairs.select(*_RATES).take(segments + 1)
+    if len(few) <= segments:
+        return sorted(map(tuple, few))
+
+    points = pairs.withColumn("features", array_to_vector(F.array(*_RATES)))
+    k_means = KMeans(k=segments, weightCol="count", tol=1e-9, maxIter=200)
+    # An unlucky start can leave a segment empty.
+    for seed in range(_MAX_STARTS):
+        model = k_means.setSeed(seed).fit(points)
+        if all(model.summary.clusterSizes):
+            break
+    return sorted(tuple(map(float, centre)) for centre in model.clusterCenters())
 
 
 def _nearest(centres: list[tuple[float, ...]]) -> Column:

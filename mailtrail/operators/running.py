@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailtrail.operators.joins import join_null_safe, piece_count
+from mailtrail.operators.rows import with_costly_column
 
 # Slices vary in size, and it takes this many for each task to even that out.
 _CUTS_PER_PARTITION = 30
@@ -81,12 +82,15 @@ def _with_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
         .agg(F.sort_array(F.collect_list(place)).alias("_cuts"))
     )
     searched = join_null_safe(rows, F.broadcast(cuts), keys, "left").withColumns(
-        {"_place": place, "_slice": F.lit(0)}
+        {"_place": place, "_passed": F.lit(0), "_is_cut": F.col("_cuts").isNotNull()}
     )
     for bit in reversed(range(cut_count.bit_length())):
-        further = f"if(get(_cuts, _slice + {2**bit - 1}) <= _place, _slice + {2**bit}, _slice)"
-        searched = searched.withColumn("_slice", F.expr(further))
-    return searched.select(*rows.columns, "_slice", F.col("_cuts").isNotNull().alias("_is_cut"))
+        further = f"if(get(_cuts, _passed + {2**bit - 1}) <= _place, _passed + {2**bit}, _passed)"
+        searched = searched.withColumn("_passed", F.expr(further))
+    # Catalyst would otherwise trace the slice, a join key, back through all steps of the search,
+    # and triple the expression at each.
+    found = searched.select(*rows.columns, "_is_cut", "_passed")
+    return with_costly_column(found, "_slice", F.col("_passed"))
 
 
 def _carries(sliced: DataFrame, fold: Fold, value: Column, keys: Sequence[str]) -> DataFrame:

@@ -1,5 +1,7 @@
 """The skew-proof operators equal their plain forms, and really spread a hot key."""
 
+import time
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 from mailtrail.operators.joins import lookup_join, narrow_to
 from mailtrail.operators.percentiles import exact_percentiles
 from mailtrail.operators.running import MAX, SUM, with_running
-from tests.support import assert_same, physical_plan, rows_per_task, tuples
+from tests.support import assert_same, configured, physical_plan, rows_per_task, tuples
 
 ROWS = 30_000
 
@@ -77,3 +79,11 @@ def test_percentiles_equal_those_of_one_task(spark):
         )
     )
     assert_same(exact_percentiles(rows, ["key"], "value", levels), expected.toArrow())
+
+
+def test_running_folds_are_planned_quickly_for_many_partitions(spark):
+    with configured(spark, {"spark.sql.shuffle.partitions": "20000"}):
+        numbered = with_running(skewed(spark), "number", SUM, F.lit(1), ["key"], ["id"])
+        start = time.monotonic()
+        physical_plan(numbered)
+    assert time.monotonic() - start < 10
