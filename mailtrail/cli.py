@@ -54,6 +54,7 @@ def _parser() -> argparse.ArgumentParser:
     add = command("publish", _publish, sink)
     add("output", help=_OUTPUT_HELP)
     add("data_dir", help=_DATA_HELP)
+    add("--checkpoint", help="folder for the progress; each run then adds only what is new")
     add("--stand-in-requests", action="store_true", help="make up requests if there are none")
 
     add = command("query", _query)
@@ -91,7 +92,7 @@ def _load(options: argparse.Namespace) -> None:
 def _publish(options: argparse.Namespace) -> None:
     """Turn the output of loads into the event table that queries read."""
     sink = open_sink(get_session(), options.output, **_sink_options(options))
-    publish(sink, options.data_dir, options.stand_in_requests)
+    publish(sink, options.data_dir, options.checkpoint, options.stand_in_requests)
 
 
 def _query(options: argparse.Namespace) -> None:

@@ -2,18 +2,35 @@
 
 from __future__ import annotations
 
+from mailtrail.folders import Location
 from mailtrail.maintenance.requests import create_requests_table
 from mailtrail.operators.conform import as_log
 from mailtrail.sinks.database import DatabaseSink
-from mailtrail.sinks.files import FileSink
+from mailtrail.sinks.files import FileSink, require_own_checkpoint
 from mailtrail.sources.tables import mail_log, table_path
+from mailtrail.streaming.running import start_query
 
 
-def publish(sink: FileSink | DatabaseSink, data_dir: str, stand_in_requests: bool = False) -> None:
-    """Write all that `sink` holds as `mail_log` in `data_dir`, which must not have one yet.
+def publish(
+    sink: FileSink | DatabaseSink,
+    data_dir: str,
+    checkpoint: str | None = None,
+    stand_in_requests: bool = False,
+) -> None:
+    """Write the records of `sink` as the table `mail_log` in `data_dir`.
 
-    With `stand_in_requests`, a made-up `mail_requests` is added unless there is a real one.
+    Without a `checkpoint` this takes them all, and the table must not exist yet. With one, each run
+    adds the files loaded since the last run, exactly once. With `stand_in_requests`, a made-up
+    `mail_requests` is added unless there is one.
     """
-    as_log(sink.read()).write.parquet(table_path(data_dir, "mail_log"))
+    table = Location(sink.spark, table_path(data_dir, "mail_log"))
+    if checkpoint is None:
+        as_log(sink.read()).write.parquet(table.uri)
+    elif isinstance(sink, FileSink):
+        require_own_checkpoint(table, checkpoint)
+        writer = as_log(sink.stream()).writeStream.format("parquet").option("path", table.uri)
+        start_query(writer, checkpoint, interval=None).awaitTermination()
+    else:
+        raise ValueError("a database can only be published whole, without a checkpoint")
     if stand_in_requests:
         create_requests_table(mail_log(sink.spark, data_dir), table_path(data_dir, "mail_requests"))

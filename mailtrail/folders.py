@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,15 +25,21 @@ class Location:
         """Whether there is a file or folder at this path."""
         return self._files.exists(self._path)
 
+    def is_folder(self) -> bool:
+        """Whether there is a folder at this path."""
+        return self._files.isDirectory(self._path)
+
+    def make_folder(self) -> None:
+        """Create this folder and its parents, unless they exist."""
+        self._files.mkdirs(self._path)
+
     def names(self) -> list[str]:
         """Sorted names in this folder; none if it doesn't exist."""
-        if not self.exists():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        return sorted(self._each_name())
 
     def holds_data(self) -> bool:
         """Whether anything is here that Spark would read; it skips names starting with _ or '.'."""
-        return any(not name.startswith(("_", ".")) for name in self.names())
+        return any(not name.startswith(("_", ".")) for name in self._each_name())
 
     def read_text(self) -> str:
         """The content of a small file."""
@@ -53,9 +60,13 @@ class Location:
     def new_folder(self, prefix: str) -> OwnFolder:
         """Make a subfolder under a name that nobody else uses."""
         folder = OwnFolder(self.spark, f"{self.uri}/{prefix}-{uuid.uuid4().hex}")
-        self._files.mkdirs(folder._path)
+        folder.make_folder()
         return folder
 
+    def _each_name(self) -> Iterator[str]:
+        for entry in self._files.listStatus(self._path) if self.exists() else ():
+            yield entry.getPath().getName()
+
 
 class OwnFolder(Location):
     """A folder made by `Location.new_folder` in this run: the only kind that can be removed."""

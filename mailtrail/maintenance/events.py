@@ -28,7 +28,8 @@ def first_copies(log: DataFrame) -> DataFrame:
     Rows without a message id can't be matched and all stay. This is an aggregate rather than a
     window, so an event with very many copies shrinks before the shuffle.
     """
-    others = [name for name in log.columns if name not in _IDENTITY + _ARRIVAL]
+    log = log.select(*LOG_COLUMNS)
+    others = [name for name in LOG_COLUMNS if name not in _IDENTITY + _ARRIVAL]
     matched = aggregate_by_sorting(
         not_null(log, "message_id"),
         _IDENTITY,

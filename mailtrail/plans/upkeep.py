@@ -12,6 +12,7 @@ from mailtrail.maintenance import events
 from mailtrail.maintenance.requests import create_requests_table
 from mailtrail.maintenance.summaries import DailyCounts, StoredPivot, SuppressionList, load_id_of
 from mailtrail.operators.conform import as_log, conform
+from mailtrail.schema import LOG_COLUMNS
 from mailtrail.sinks.files import FileSink
 from mailtrail.sinks.stored import StoredTable
 from mailtrail.sources.tables import mail_log, mail_records
@@ -38,7 +39,7 @@ def merge_new_events(spark: SparkSession, data_dir: str, *, store: str = "") ->
     """What happens to each waiting record when it is merged into a copy of the event table."""
     log = StoredTable(spark, store or scratch_folder(spark, "log"))
     if not log.exists():
-        log.replace(mail_log(spark, data_dir))
+        log.replace(mail_log(spark, data_dir).select(*LOG_COLUMNS))
     return events.merge_records(log, mail_records(spark, data_dir))
 
 

@@ -146,13 +146,14 @@ def _trace_stages(
     """Add to `messages`, which have the time of the first stage, the time of each later one."""
     own_events = staged(lookup_join(events, messages, keys, "left_semi"), "events")
     for before, stage in pairwise(stages):
-        reached = (
-            lookup_join(own_events.where(is_stage(stage)), messages, keys)
-            .where(F.col("moment") >= F.col(before))
-            .groupBy(*keys)
-            .agg(F.min("moment").alias(stage))
+        # The events of the first stage keep the messages that have none of this one.
+        candidates = own_events.where(is_stage(stages[0]) | is_stage(stage))
+        in_turn = is_stage(stage) & (F.col("moment") >= F.col(before))
+        messages = (
+            lookup_join(candidates, messages, keys)
+            .groupBy(*messages.columns)
+            .agg(F.min(F.when(in_turn, F.col("moment"))).alias(stage))
         )
-        messages = staged(messages.join(reached, keys, "left"), stage)
     return messages
 
 

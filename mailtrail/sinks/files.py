@@ -11,6 +11,10 @@ from mailtrail.functions.times import hour_partitions
 from mailtrail.operators.rows import union_all
 from mailtrail.schema import EVENT_CLASSES, FLAT_COLUMNS, FLAT_EVENT
 from mailtrail.session import built_once
+from mailtrail.sources.tables import file_stream
+
+# The subfolder in which Spark's file sink lists the files of finished batches.
+_STREAM_LOG = "_spark_metadata"
 
 # By default JSON output leaves out nulls, and cuts instants to milliseconds in the session's zone.
 _WRITE_OPTIONS = {
@@ -20,6 +24,20 @@ _WRITE_OPTIONS = {
 }
 
 
+def require_own_checkpoint(folder: Location, checkpoint: str) -> None:
+    """Refuse to stream into a folder that something else has written, which would lose rows.
+
+    A stream's log hides earlier batch output from readers. And under a new checkpoint, Spark takes
+    the first batches for those already in the log, and drops them.
+    """
+    if not folder.holds_data() and not (folder / _STREAM_LOG).holds_data():
+        return
+    if not (folder / _STREAM_LOG).exists():
+        raise ValueError(f"{folder.uri} holds batch output, which a stream's log would hide")
+    if not Location(folder.spark, checkpoint).exists():
+        raise ValueError(f"{folder.uri} was written under another checkpoint than {checkpoint}")
+
+
 class FileSink:
     """Hourly folders of JSON lines, or of another `file_format`. Files are only ever added."""
 
@@ -31,14 +49,10 @@ class FileSink:
     def prepare(self) -> None:
         """Nothing to set up: folders appear as they are written."""
 
-    def is_streamed(self, event_class: str) -> bool:
-        """Whether a stream writes this class, so that readers go by the stream's log."""
-        return (self.root / f"{event_class}/_spark_metadata").exists()
-
     def write(self, flat: DataFrame, event_class: str) -> None:
         """Add the records of one class folder."""
         folder = self.root / event_class
-        if self.is_streamed(event_class):
+        if (folder / _STREAM_LOG).exists():
             raise ValueError(f"{folder.uri} belongs to a stream; its readers would miss a batch")
         parts = _load_hour()
         writer = flat.withColumns(parts).write.mode("append").partitionBy(*parts)
@@ -47,8 +61,6 @@ class FileSink:
     def stream_writer(self, flat: DataFrame, event_class: str) -> DataStreamWriter:
         """Spark's file sink. Its log lets readers see each finished batch once, and no other."""
         folder = self.root / event_class
-        if folder.holds_data() and not self.is_streamed(event_class):
-            raise ValueError(f"{folder.uri} holds batch output, which a stream's log would hide")
         parts = _load_hour()
         writer = flat.withColumns(parts).writeStream.format(self.file_format).partitionBy(*parts)
         return writer.options(path=folder.uri, **_WRITE_OPTIONS)
@@ -71,6 +83,14 @@ class FileSink:
             return read_class("", [])
         return union_all(read_class(name, [f"{self.root.uri}/{name}"]) for name in written)
 
+    def stream(self) -> DataFrame:
+        """The records as a stream: those written so far, then those that loads add."""
+        reader = file_stream(self.spark).format(self.file_format).schema(FLAT_EVENT)
+        folders = [self.root / name for name in EVENT_CLASSES]
+        for folder in folders:
+            folder.make_folder()
+        return union_all(reader.load(folder.uri) for folder in folders)
+
 
 @built_once
 def _load_hour() -> dict[str, Column]:

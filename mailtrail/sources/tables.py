@@ -1,15 +1,18 @@
-"""The mail tables of a data folder. Each is a Parquet file or folder named `<table>.parquet`."""
+"""The mail tables of a data folder.
+
+Each is a Parquet file or folder named `<table>.parquet`. A stored table named `<table>.stored`, as
+the maintenance jobs write it, takes its place in batch reads.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
+from mailtrail.folders import Location
 from mailtrail.schema import TABLES
+from mailtrail.sinks.stored import StoredTable
 
-# Spark otherwise ignores, without a word, files a week older than the newest one it has seen.
-KEEP_OLD_FILES = {"maxFileAge": "36500d"}
-
-# A backlog is worked off in micro-batches of about this many bytes of files.
 DEFAULT_BATCH_BYTES = 64 * 2**30
 
 
@@ -20,6 +23,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with its declared schema, so that no file is opened to infer one."""
+    stored = StoredTable(spark, f"{data_dir}/{name}.stored")
+    if stored.exists():
+        return stored.read()
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
@@ -27,10 +33,18 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, batch_bytes: int = DEFAULT_BATCH_BYTES
 ) -> DataFrame:
     """A table as a stream: the files it has now, then those added to it."""
-    return (
-        spark.readStream.schema(TABLES[name])
-        .options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes, **KEEP_OLD_FILES)
-        .parquet(watched_path(data_dir, f"{name}.parquet"))
+    path = table_path(data_dir, name)
+    # Only under a plain path does Spark heed the log of a stream that is writing the table.
+    if not Location(spark, path).is_folder():
+        path = watched_path(data_dir, f"{name}.parquet")
+    return file_stream(spark, batch_bytes).schema(TABLES[name]).parquet(path)
+
+
+def file_stream(spark: SparkSession, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataStreamReader:
+    """A reader of files at any depth, which works off a backlog in batches of `batch_bytes`."""
+    # Spark otherwise ignores, without a word, files a week older than the newest one it has seen.
+    return spark.readStream.options(
+        maxFileAge="36500d", maxBytesPerTrigger=batch_bytes, recursiveFileLookup=True
     )
 
 

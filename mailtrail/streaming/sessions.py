@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mailtrail.functions.addresses import addresses
 from mailtrail.functions.events import is_class, is_reading, sum_each
-from mailtrail.functions.times import MINUTE, micros_between, period_number
+from mailtrail.functions.times import MINUTE, micros_between, period_number, shifted
 from mailtrail.operators.rows import cached, not_null
 from mailtrail.sinks.stored import WITHDRAWN
 from mailtrail.streaming.running import LiveTable
@@ -35,7 +35,7 @@ class LiveReadingSessions(LiveTable):
         )
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        """Merge the batch's spans with the stored sessions of the same addresses."""
+        """Merge the batch's spans with those stored sessions that they could touch."""
         spans = (
             batch.groupBy("address", period_number("completion_time", self.gap).alias("period"))
             .agg(
@@ -51,7 +51,8 @@ class LiveReadingSessions(LiveTable):
             self.table.upsert(self._merged(spans), label)
             return
         with cached(spans):
-            stored = self.table.read_for(spans, ["address"])
+            reach = spans.agg(shifted(F.min("session_start"), -self.gap)).scalar()
+            stored = self.table.read_for(spans, ["address"]).where(F.col("session_end") >= reach)
             both = spans.unionByName(stored.withColumn("stored", F.lit(True)))
             self.table.upsert(self._merged(both), label)
 

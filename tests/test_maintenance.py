@@ -53,6 +53,13 @@ def test_a_second_run_changes_no_row_and_rewrites_no_file(spark, odd_dir, tmp_pa
     assert before.items() <= files_under(tmp_path).items()
 
 
+def test_reports_read_the_cleaned_and_compacted_table(spark, tmp_path):
+    data_dir = write_tables(tmp_path, mail_log=[event("open", time=at())] * 3 + [event("click")])
+    for name in ("dedup_events", "compact_by_event_day"):
+        QUERIES[name](spark, data_dir, store=f"{data_dir}/mail_log.stored")
+        assert tuples(QUERIES["message_pivot"](spark, data_dir), "opened", "clicked") == [(1, 1)]
+
+
 def test_stand_in_requests_follow_their_chances(spark):
     draws = 40_000
     log = spark.range(draws).select(

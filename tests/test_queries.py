@@ -1,11 +1,13 @@
 """Every named query against its SQL statement, on sample, odd and empty tables."""
 
+import re
+
 import pytest
 
 from mailtrail.plans.catalog import QUERIES
 from mailtrail.plans.sql import statements
 from mailtrail.schema import EVENT_CLASSES
-from tests.support import assert_same, run_sql
+from tests.support import assert_same, physical_plan, run_sql
 
 STATEMENTS = statements()
 
@@ -14,6 +16,7 @@ def check(spark, name, data_dir):
     result = QUERIES[name](spark, data_dir)
     if name == "conform_records":
         result = result.drop("etl_time")
+    assert not re.search("Cartesian|NestedLoop|EvalPython", physical_plan(result))
     expected = run_sql(STATEMENTS[name], data_dir)
     assert expected.num_rows > 0
     assert_same(result, expected, spacing_free=EVENT_CLASSES if name == "parse_raw_lines" else ())
