@@ -103,10 +103,13 @@ def _fits_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def _hot_hashes(rows: DataFrame, keys: Sequence[str], pieces: int) -> list[int]:
-    """Hashes of the keys with over one in `pieces` of the sampled rows, so fewer than `pieces`."""
+def _hot_hashes(rows: DataFrame, keys: Sequence[str], lanes: int) -> list[int]:
+    """Hashes of the keys with over one in `lanes` of the rows, of which there are under `lanes`.
+
+    A key with fewer rows than lanes is left alone, as its copies would outnumber its rows.
+    """
     sample = rows.select(*keys).sample(_SAMPLE_FRACTION, seed=0)
     counts = sample.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
-    largest = dict(counts.orderBy(F.desc("count")).take(pieces + 1))
-    total = largest.pop(None, 0)
-    return [key for key, count in largest.items() if count * pieces > total]
+    largest = dict(counts.orderBy(F.desc("count")).take(lanes + 1))
+    threshold = max(largest.pop(None, 0) / lanes, lanes * _SAMPLE_FRACTION)
+    return [key for key, count in largest.items() if count > threshold]

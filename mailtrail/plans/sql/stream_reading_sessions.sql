@@ -7,7 +7,7 @@ WITH marked AS (
     WINDOW timeline AS (PARTITION BY address ORDER BY completion_time)
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (after_pause) OVER timeline AS pauses
+    SELECT *, sum(if(after_pause, 1, 0)) OVER timeline AS pauses
     FROM marked
     WINDOW timeline AS (PARTITION BY address ORDER BY completion_time)
 )
