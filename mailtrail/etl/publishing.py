@@ -8,7 +8,7 @@ from mailtrail.operators.conform import as_log
 from mailtrail.sinks.database import DatabaseSink
 from mailtrail.sinks.files import FileSink, require_own_checkpoint
 from mailtrail.sources.tables import mail_log, table_path
-from mailtrail.streaming.running import start_query
+from mailtrail.streaming.base import start_query
 
 
 def publish(

@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -28,30 +29,35 @@ _SMOOTHING = 3.0
 _RATES = "value bigint, examples array<bigint>, positives array<bigint>"
 
 
+@dataclass
 class RateModel:
-    """A model saved under `root`: tables of rates, and `model.json` with prior and weights."""
+    """A model saved in `<root>/model.json`, with its tables of rates in the subfolder `rates`."""
 
-    def __init__(self, root: Location, prior: float, intercept: float, weights: dict[str, float]):
-        self.root = root
-        self.prior = prior
-        self.intercept = intercept
-        self.weights = weights
+    root: str
+    prior: float
+    intercept: float
+    weights: dict[str, float] = field(default_factory=dict)
+    rates: str = ""
 
     @classmethod
     def train(cls, examples: DataFrame, features: Sequence[str], root: str) -> RateModel:
-        """Learn the 0/1 column `label`, and save the model in the new folder `root`.
+        """Learn the 0/1 column `label`, and save the model at `root`, which must not have one.
 
-        `examples` needs a `message_id` and is read several times, so it should be staged.
+        `examples` needs a `message_id` and is read several times, so it should be staged. If they
+        all have the same label, the model scores every row alike.
         """
+        folder = Location(examples.sparkSession, root)
         total, positives = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         prior = (positives + 1) / (total + 2)
-        model = cls(Location(examples.sparkSession, root), prior, _log_odds(prior), {})
+        model = cls(folder.uri, prior, _log_odds(prior))
         if 0 < positives < total:
             folded = examples.withColumn("_fold", F.pmod(F.hash("message_id"), F.lit(_FOLDS)))
-            _count_values(folded, features).write.parquet(f"{root}/rates", partitionBy="feature")
+            rates = folder.new_folder("rates")
+            _count_values(folded, features).write.parquet(rates.uri, "append", "feature")
+            model.rates = rates.name
             model._fit(folded, features)
-        saved = {"prior": model.prior, "intercept": model.intercept, "weights": model.weights}
-        (model.root / "model.json").write_text(json.dumps(saved, indent=2))
+        saved = {name: value for name, value in asdict(model).items() if name != "root"}
+        (folder / "model.json").write_text(json.dumps(saved, indent=2))
         return model
 
     @staticmethod
@@ -63,7 +69,7 @@ class RateModel:
     def load(cls, spark: SparkSession, root: str) -> RateModel:
         """The model saved at `root`. Its rates stay in their tables until rows are scored."""
         folder = Location(spark, root)
-        return cls(folder, **json.loads((folder / "model.json").read_text()))
+        return cls(folder.uri, **json.loads((folder / "model.json").read_text()))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `score`, the probability of label 1. Unknown values count as average."""
@@ -104,7 +110,7 @@ class RateModel:
             reader = rows.sparkSession.read.schema(_RATES)
             encoded = lookup_join(
                 encoded.withColumn("value", F.xxhash64(name)),
-                reader.parquet(f"{self.root.uri}/rates/feature={name}"),
+                reader.parquet(f"{self.root}/{self.rates}/feature={name}"),
                 ["value"],
                 "left",
                 weigh_by=rows.select(F.xxhash64(name).alias("value")),

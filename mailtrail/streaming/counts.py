@@ -11,7 +11,7 @@ from mailtrail.operators.joins import narrow_to
 from mailtrail.operators.messages import message_counts, requested_messages, with_moment
 from mailtrail.operators.rows import cached, not_null
 from mailtrail.schema import STAGES
-from mailtrail.streaming.running import LiveTable
+from mailtrail.streaming.base import LiveTable
 
 
 class LivePivot(LiveTable):

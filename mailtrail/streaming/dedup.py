@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from mailtrail.functions.events import event_fingerprint
 from mailtrail.operators.conform import conform
 from mailtrail.operators.rows import not_null
-from mailtrail.streaming.running import start_query, state_on_disk
+from mailtrail.streaming.base import start_query, state_on_disk
 
 _SCHEMA = "message_id string, event_class string, event_data string, completion_time timestamp"
 

@@ -10,7 +10,7 @@ from mailtrail.functions.events import is_class, is_reading, sum_each
 from mailtrail.functions.times import MINUTE, micros_between, period_number, shifted
 from mailtrail.operators.rows import cached, not_null
 from mailtrail.sinks.stored import WITHDRAWN
-from mailtrail.streaming.running import LiveTable
+from mailtrail.streaming.base import LiveTable
 
 
 class LiveReadingSessions(LiveTable):

@@ -11,7 +11,7 @@ from mailtrail.operators.joins import lookup_join, narrow_to
 from mailtrail.operators.messages import per_message, with_moment
 from mailtrail.operators.rows import cached, not_null
 from mailtrail.sinks.stored import WITHDRAWN, StoredTable
-from mailtrail.streaming.running import LiveTable
+from mailtrail.streaming.base import LiveTable
 
 
 class LiveSendOutcomes(LiveTable):

@@ -1,8 +1,11 @@
 """Working space lies in the folder that the session names."""
 
+from types import SimpleNamespace
+
+import pytest
 from pyspark.sql import functions as F
 
-from mailtrail.folders import staged
+from mailtrail.folders import scratch_folder, staged
 from tests.support import tuples
 
 
@@ -11,3 +14,9 @@ def test_staged_rows_are_fixed_and_lie_in_the_shared_folder(spark):
     assert tuples(rows) == tuples(rows.select("x"))
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert all(shared.removeprefix("file:") in path for path in rows.inputFiles())
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "test")
