@@ -8,6 +8,8 @@ consume all of it, and one pass both validates and reads it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,7 +22,12 @@ _OPTIONS = {
 }
 
 # Matches any object, and makes the parser skip over its members.
-_ANY_OBJECT = "struct<_unread: string>"
+ANY_OBJECT = "struct<_unread: string>"
+
+
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed once however often `use` refers to it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def json_object(text: Column, schema: str) -> Column:
@@ -34,7 +41,7 @@ def json_object(text: Column, schema: str) -> Column:
         sound = envelope["flawed"].isNull() | is_json_object(text)
         return F.when(_is_whole(envelope) & sound, envelope["_enclosed"][0])
 
-    return _bind(_enclosed(text, schema), unwrap)
+    return bind(_enclosed(text, schema), unwrap)
 
 
 def json_value(text: Column, schema: str) -> Column:
@@ -43,12 +50,12 @@ def json_value(text: Column, schema: str) -> Column:
     def unwrap(envelope: Column) -> Column:
         return F.when(_is_whole(envelope) & envelope["flawed"].isNull(), envelope["_enclosed"][0])
 
-    return _bind(_enclosed(text, schema), unwrap)
+    return bind(_enclosed(text, schema), unwrap)
 
 
 def is_json_object(text: Column) -> Column:
     """True if `text` is exactly one JSON object, else false."""
-    return json_value(text, _ANY_OBJECT).isNotNull()
+    return json_value(text, ANY_OBJECT).isNotNull()
 
 
 def string_members(text: Column, *names: str) -> Column:
@@ -57,7 +64,7 @@ def string_members(text: Column, *names: str) -> Column:
     def strings(members: Column) -> Column:
         return F.struct(*(string_or_null(members[name]).alias(name) for name in names))
 
-    return _bind(json_value(text, struct_of(dict.fromkeys(names, "variant"))), strings)
+    return bind(json_value(text, struct_of(dict.fromkeys(names, "variant"))), strings)
 
 
 def string_or_null(variant: Column) -> Column:
@@ -104,8 +111,3 @@ def _enclosed(text: Column, schema: str) -> Column:
 
 def _is_whole(envelope: Column) -> Column:
     return F.array_size(envelope["_enclosed"]) == 2
-
-
-def _bind(value: Column, use) -> Column:
-    """`use(value)`, with `value` computed once however often `use` refers to it."""
-    return F.transform(F.array(value), use)[0]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from mailtrail.functions.events import any_row, event_fingerprint, is_class
 from mailtrail.functions.times import event_moment, utc_day
 from mailtrail.operators.conform import as_log, claimed_class, conform, is_usable
 from mailtrail.operators.joins import lookup_join, narrow_to
-from mailtrail.operators.parse import check_lines
+from mailtrail.operators.parse import typed_records
 from mailtrail.operators.rows import aggregate_by_sorting, not_null
 from mailtrail.schema import EVENT_CLASSES, FLAT_COLUMNS, LOG_COLUMNS
 from mailtrail.session import side_by_side
@@ -118,10 +120,13 @@ def recover_misfiled(records: DataFrame, sink: FileSink) -> DataFrame:
     """
     strays = records.where((claimed_class() != F.col("folder")) & ~is_usable())
     refiled = strays.withColumns({"found_in": F.col("folder"), "folder": claimed_class()})
-    rescued = staged(conform(refiled, keep=["record_id", "found_in"]), "rescued")
+    now = datetime.now(timezone.utc)
+    rescued = staged(conform(refiled, ["record_id", "found_in"], F.lit(now)), "rescued")
 
     def write_class(name: str) -> None:
-        sink.write(rescued.where(is_class(name)).select(*FLAT_COLUMNS), name)
+        flat = rescued.where(is_class(name)).select(*FLAT_COLUMNS)
+        if not flat.isEmpty():
+            sink.write(flat, name, now)
 
     side_by_side(records.sparkSession, write_class, EVENT_CLASSES)
     return rescued.withColumnRenamed("found_in", "folder")
@@ -130,4 +135,4 @@ def recover_misfiled(records: DataFrame, sink: FileSink) -> DataFrame:
 def replay_quarantine(quarantine: Quarantine, sink: FileSink) -> DataFrame:
     """`recover_misfiled` for the lines that loads have set aside. The quarantine stays as it is."""
     lines = quarantine.read().where(F.col("reason") != "malformed")
-    return recover_misfiled(check_lines(lines).withColumnRenamed("line_id", "record_id"), sink)
+    return recover_misfiled(typed_records(lines).withColumnRenamed("line_id", "record_id"), sink)

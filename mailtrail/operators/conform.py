@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from mailtrail.functions.json_text import is_json_object, json_value, without_surrogate_escapes
 from mailtrail.functions.lineage import file_origin
 from mailtrail.functions.times import parse_instant
-from mailtrail.operators.rows import not_null, with_costly_column
+from mailtrail.operators.rows import with_costly_column
 from mailtrail.schema import EVENT_CLASSES, FLAT_COLUMNS, LOG_NAMES, input_schema
 from mailtrail.session import built_once
 
@@ -58,11 +58,20 @@ def conform(
     The folder decides which payload is read; the record's own type only fills `event_class`.
     `etl_time` is `load_time`, by default the start of the query or micro-batch.
     """
+    return flatten(records, keep, load_time).where("usable").drop("usable")
+
+
+def flatten(
+    records: DataFrame, keep: Sequence[str] = (), load_time: Column | None = None
+) -> DataFrame:
+    """`conform` without its filter: all records stay, and a last column says which are `usable`."""
     lifted = records.select(*dict.fromkeys([*keep, "file_uri"]), *_record_columns())
-    usable = not_null(with_costly_column(lifted, "_members", _payload_members()), "_members")
     etl_time = F.current_timestamp() if load_time is None else load_time
-    flat = usable.withColumns({"etl_time": etl_time, **_derived_columns()})
-    return flat.select(*keep, *FLAT_COLUMNS)
+    return (
+        with_costly_column(lifted, "_members", _payload_members())
+        .withColumns({"etl_time": etl_time, **_derived_columns()})
+        .select(*keep, *FLAT_COLUMNS, "usable")
+    )
 
 
 def as_log(flat: DataFrame) -> DataFrame:
@@ -96,6 +105,7 @@ def _derived_columns() -> dict[str, Column]:
     """The flat columns that come from the payload's members and from the file's address."""
     members = F.col("_members")
     return {
+        "usable": members.isNotNull(),
         "event_time": F.coalesce(members["timestamp"], F.lit("")),
         "completion_time": parse_instant(members["timestamp"]),
         **_feedback(members),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -49,14 +51,16 @@ class FileSink:
     def prepare(self) -> None:
         """Nothing to set up: folders appear as they are written."""
 
-    def write(self, flat: DataFrame, event_class: str) -> None:
-        """Add the records of one class folder."""
+    def write(self, flat: DataFrame, event_class: str, load_time: datetime) -> None:
+        """Add the records of one class folder that were loaded at `load_time`.
+
+        They share one hour, and naming its folder saves the sort of a partitioned write.
+        """
         folder = self.root / event_class
         if (folder / _STREAM_LOG).exists():
             raise ValueError(f"{folder.uri} belongs to a stream; its readers would miss a batch")
-        parts = _load_hour()
-        writer = flat.withColumns(parts).write.mode("append").partitionBy(*parts)
-        writer.options(**_WRITE_OPTIONS).save(folder.uri, self.file_format)
+        hour = load_time.astimezone(timezone.utc).strftime("year=%Y/month=%m/day=%d/hour=%H")
+        flat.write.save(f"{folder.uri}/{hour}", self.file_format, "append", **_WRITE_OPTIONS)
 
     def stream_writer(self, flat: DataFrame, event_class: str) -> DataStreamWriter:
         """Spark's file sink. Its log lets readers see each finished batch once, and no other."""

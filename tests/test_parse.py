@@ -3,8 +3,8 @@
 import json
 import random
 
-from mailtrail.operators.conform import CONFORM_INPUT
-from mailtrail.operators.parse import check_lines, parsed_fields, rejected_lines
+from mailtrail.operators.conform import CONFORM_INPUT, conform
+from mailtrail.operators.parse import parsed_fields, rejected_lines, typed_records
 from mailtrail.schema import RAW_EVENT
 from tests.support import dicts, frame, tuples
 
@@ -13,6 +13,7 @@ REASONS = {
     ' { "send" : { "a" : "{" } }\r': None,
     '{"s\\u0065nd":{},"mail":7}': None,
     '{"send":{},"mail":{"destination":"not a list"}}': None,
+    '{"open":[{"send":1}],"click":"x","send":{}}': None,
     '{"send":{}': "malformed",
     '{"send":{}} and more': "malformed",
     '{"send":{}}{"send":{}}': "malformed",
@@ -28,6 +29,8 @@ REASONS = {
     '{"send":7}': "bad_payload",
     '{"send":""}': "bad_payload",
     '{"send":"{}"}': "bad_payload",
+    '{"send":"{}","a\\"send":{}}': "bad_payload",
+    '{"send":"{}}","mail":{"a":1,"send":{}}}': "bad_payload",
     '{"send":"\\u007b}"}': "bad_payload",
 }
 
@@ -52,9 +55,18 @@ def reason_by_python(text):
     return None if isinstance(parsed["send"], dict) else "bad_payload"
 
 
+def assert_judged(spark, expected):
+    """Each line is either loaded, or rejected for the expected reason, and never both."""
+    offered = lines(spark, expected)
+    rejected = {text: reason for text, reason in expected.items() if reason}
+    assert dict(tuples(rejected_lines(offered), "line_text", "reason")) == rejected
+    for schema in (RAW_EVENT, CONFORM_INPUT):
+        loaded = conform(typed_records(offered, schema), keep=["line_text"])
+        assert {text for (text,) in tuples(loaded, "line_text")} == expected.keys() - rejected
+
+
 def test_each_line_gets_the_first_reason_that_applies(spark):
-    checked = check_lines(lines(spark, REASONS))
-    assert dict(tuples(checked, "line_text", "reason")) == REASONS
+    assert_judged(spark, REASONS)
 
 
 def test_blank_lines_are_skipped_even_in_an_unknown_folder(spark):
@@ -79,11 +91,7 @@ def test_damaged_lines_are_judged_like_a_strict_parser_does(spark):
         return whole[:place] + filler + whole[place + draw.choice([0, 1, 1, 2, 9]) :]
 
     expected = {text: reason_by_python(text) for text in (damaged() for _ in range(4000))}
-    offered = lines(spark, expected)
-    for schema in (RAW_EVENT, CONFORM_INPUT):
-        assert dict(tuples(check_lines(offered, schema), "line_text", "reason")) == expected
-    rejected = {text: reason for text, reason in expected.items() if reason}
-    assert dict(tuples(rejected_lines(offered), "line_text", "reason")) == rejected
+    assert_judged(spark, expected)
 
 
 def test_a_mistyped_member_is_null_and_spares_the_others(spark):
