@@ -45,6 +45,7 @@ def claimed_class() -> Column:
     return F.lower("raw_event.eventType")
 
 
+@built_once
 def is_usable() -> Column:
     """Whether the payload of a record's folder is a JSON object, so that `conform` takes it."""
     return is_json_object(class_payload(F.col("raw_event"), F.col("folder")))

@@ -14,6 +14,7 @@ REASONS = {
     '{"s\\u0065nd":{},"mail":7}': None,
     '{"send":{},"mail":{"destination":"not a list"}}': None,
     '{"open":[{"send":1}],"click":"x","send":{}}': None,
+    '{"send":7,"send":{}}': None,
     '{"send":{}': "malformed",
     '{"send":{}} and more': "malformed",
     '{"send":{}}{"send":{}}': "malformed",
@@ -27,6 +28,7 @@ REASONS = {
     '{"send":null,"open":{}}': "no_payload",
     '{"send":[{}]}': "bad_payload",
     '{"send":7}': "bad_payload",
+    '{"send":{},"send":7}': "bad_payload",
     '{"send":""}': "bad_payload",
     '{"send":"{}"}': "bad_payload",
     '{"send":"{}","a\\"send":{}}': "bad_payload",
