@@ -27,19 +27,23 @@ _ARRIVAL = ["etl_time", "bucket", "filename"]
 def first_copies(log: DataFrame) -> DataFrame:
     """The first loaded copy of each event, with its number of `copies`.
 
-    Rows without a message id can't be matched and all stay. This is an aggregate rather than a
-    window, so an event with very many copies shrinks before the shuffle.
+    This is an aggregate rather than a window, so an event with very many copies shrinks before the
+    shuffle. Rows without a message id can't be matched and all stay. To spare a second scan they
+    pass through the same aggregate, where only identical rows of one input partition meet, and are
+    parted again after it.
     """
-    log = log.select(*LOG_COLUMNS)
-    others = [name for name in LOG_COLUMNS if name not in _IDENTITY + _ARRIVAL]
-    matched = aggregate_by_sorting(
-        not_null(log, "message_id"),
-        _IDENTITY,
-        F.min_by(F.struct(*_ARRIVAL, *others), F.struct(*_ARRIVAL)).alias("first"),
-        F.count("*").alias("copies"),
-    ).select(*_IDENTITY, "first.*", "copies")
-    unmatched = log.where(F.col("message_id").isNull()).withColumn("copies", F.lit(1).cast("long"))
-    return unmatched.unionByName(matched)
+    carried = F.struct(*_ARRIVAL, *(c for c in LOG_COLUMNS if c not in _IDENTITY + _ARRIVAL))
+    unmatched = F.col("message_id").isNull()
+    groups = aggregate_by_sorting(
+        log.withColumn("_apart", F.when(unmatched, F.struct(F.spark_partition_id(), carried))),
+        [*_IDENTITY, "_apart"],
+        F.min_by(carried, F.struct(*_ARRIVAL)).alias("first"),
+        F.count("*").alias("rows"),
+    )
+    one_each = F.array_repeat(F.lit(1).cast("long"), F.col("rows").cast("int"))
+    copies = F.explode(F.when(unmatched, one_each).otherwise(F.array("rows")))
+    firsts = groups.select(*_IDENTITY, "first.*", copies.alias("copies"))
+    return firsts.select(*LOG_COLUMNS, "copies")
 
 
 def store_without_repeats(log: DataFrame, root: str) -> DataFrame:

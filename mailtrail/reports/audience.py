@@ -16,7 +16,10 @@ from mailtrail.operators.rows import not_null
 
 
 def recipient_engagement(log: DataFrame) -> DataFrame:
-    """A profile per address: its messages by stage, its senders and its last reading."""
+    """A profile per address: its messages by stage, its senders and its last reading.
+
+    Events don't say which recipient acted, so each counts for all addresses that it lists.
+    """
     stages = ("delivered", "opened", "clicked", "bounced", "complained")
     events = by_address(not_null(log, "message_id"))
     read_at = F.max(F.when(is_reading(), F.col("completion_time"))).alias("read_at")
@@ -36,7 +39,10 @@ def recipient_engagement(log: DataFrame) -> DataFrame:
 
 
 def unengaged_recipients(log: DataFrame, min_unread: int = 5) -> DataFrame:
-    """Addresses with at least `min_unread` deliveries since they last opened or clicked."""
+    """Addresses with at least `min_unread` deliveries since they last opened or clicked.
+
+    More mail to them harms the sender's reputation. For one who never read, all deliveries count.
+    """
     events = by_address(not_null(log, "message_id", "completion_time"))
     last_reads = (
         events.where(is_reading())

@@ -25,7 +25,10 @@ _FILE = ["bucket", "filename"]
 
 
 def request_reconciliation(requests: DataFrame, log: DataFrame) -> DataFrame:
-    """Messages that the join of requests and events would lose or multiply, and why."""
+    """Messages that the join of requests and events would lose or multiply, and why.
+
+    Each shows its gravest problem only. A message with one request and some event gives no row.
+    """
     asked = per_message(
         requests, F.count("*").alias("requests"), F.count_distinct("region").alias("regions")
     )
@@ -60,7 +63,10 @@ def file_lineage(records: DataFrame) -> DataFrame:
 
 
 def file_load_audit(files: DataFrame, log: DataFrame) -> DataFrame:
-    """The landing area against the event table: files that wait, were reloaded or have gone."""
+    """The landing area against the event table: files that wait, were reloaded or have gone.
+
+    A load is a distinct `etl_time`. Files that were loaded but are no longer listed have no URI.
+    """
     listed = files.select("file_uri", "size_bytes").withColumns(file_origin(F.col("file_uri")))
     loaded = log.groupBy(*_FILE).agg(
         F.count("*").alias("records"), F.count_distinct("etl_time").alias("loads")
@@ -80,7 +86,10 @@ def file_load_audit(files: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def folder_class_audit(records: DataFrame) -> DataFrame:
-    """Records and usable records per folder and the class that they claim."""
+    """Records and usable records per folder and the class that they claim.
+
+    A row that doesn't agree points to events that the service has routed to the wrong folder.
+    """
     return (
         records.groupBy("folder", claimed_class().alias("event_class"))
         .agg(F.count("*").alias("records"), F.sum(is_usable().cast("int")).alias("usable"))
@@ -89,7 +98,10 @@ def folder_class_audit(records: DataFrame) -> DataFrame:
 
 
 def log_quality_report(log: DataFrame) -> DataFrame:
-    """Per class, the rows with each fault: missing keys, bad times and broken payloads."""
+    """Per class, the rows with each fault: missing keys, bad times and broken payloads.
+
+    A row with several faults counts for each.
+    """
     handover = parse_instant(F.col("mail_time"))
     has_recipient = F.exists("mail_to", lambda entry: F.trim(entry) != "")
     faults = {
@@ -113,7 +125,10 @@ def log_quality_report(log: DataFrame) -> DataFrame:
 
 
 def load_run_report(log: DataFrame, late_after_seconds: int = 86_400) -> DataFrame:
-    """Records, files and lateness of the loads, per class and hourly output folder."""
+    """Records, files and lateness of the loads, per class and hourly output folder.
+
+    A row's lag runs from its moment to its load, and is negative if a clock was ahead.
+    """
     return (
         log.withColumn("lag", seconds_between(event_moment(), "etl_time"))
         .groupBy("event_class", hour_start("etl_time").alias("hour"))
@@ -129,7 +144,11 @@ def load_run_report(log: DataFrame, late_after_seconds: int = 86_400) -> DataFra
 
 
 def schema_drift_report(lines: DataFrame) -> DataFrame:
-    """Keys that the input schema drops, at the top, in the mail block and in its headers."""
+    """Keys that the input schema drops, at the top, in the mail block and in its headers.
+
+    The schema is fixed, so a field that the service adds would otherwise go unnoticed. Each key
+    comes with the first line that has it, as an example to look at.
+    """
     text, members = F.col("line_text"), "map<string, string>"
     event = StructType.fromDDL(RAW_EVENT)
     mail = event["mail"].dataType

@@ -70,7 +70,10 @@ def domain_bounce_spikes(
 
 
 def feedback_breakdown(log: DataFrame) -> DataFrame:
-    """Messages per account and kind of bounce or complaint, with each kind's share of its class."""
+    """Messages per account and kind of bounce or complaint, with each kind's share of its class.
+
+    The type '' means that the service left it out, and 'none' that it sent a null.
+    """
     kinds = (
         not_null(log.where(is_class("bounce", "complaint")), "message_id")
         .groupBy("account", "event_class", "event_type", "event_subclass")
@@ -80,7 +83,11 @@ def feedback_breakdown(log: DataFrame) -> DataFrame:
 
 
 def sender_reputation_rolling(log: DataFrame, days: int = 7) -> DataFrame:
-    """Each account's bounce and complaint rates over the last `days` calendar days, by day."""
+    """Each account's bounce and complaint rates over the last `days` calendar days, by day.
+
+    Mailbox providers judge a sender by these. A message counts once per class, on the day of its
+    first such event. The window runs over one row per day, however large the account.
+    """
     stages = ("sent", "bounced", "complained")
     events = (
         not_null(log.where(is_class("send", "bounce", "complaint")), "account", "message_id")
@@ -102,7 +109,10 @@ def sender_reputation_rolling(log: DataFrame, days: int = 7) -> DataFrame:
 
 
 def sends_after_suppression(log: DataFrame) -> DataFrame:
-    """Messages that an account sent to an address that had bounced for good or complained."""
+    """Messages that an account sent to an address that had bounced for good or complained.
+
+    Only sends strictly after the first such event count, and only those of the same account.
+    """
     keys = ["account", "address"]
     blocked = blocking_events(log).groupBy(*keys).agg(F.min("completion_time").alias("blocked_at"))
     sends = by_address(with_moment(not_null(log.where(is_class("send")), "account", "message_id")))

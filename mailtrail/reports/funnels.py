@@ -49,7 +49,11 @@ def region_funnel(requests: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def region_funnel_rates(requests: DataFrame, log: DataFrame) -> DataFrame:
-    """The region funnel with each requested message counted once, and its rates."""
+    """The region funnel with each requested message counted once, and its rates.
+
+    A message requested in several regions counts in the smallest. Stages are counted independently,
+    so a rate can exceed 1 where earlier events were lost.
+    """
     return (
         requested_messages(requests)
         .join(message_stages(log), "message_id", "left")
@@ -76,7 +80,11 @@ def opened_not_clicked(requests: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def account_day_rollup(log: DataFrame) -> DataFrame:
-    """Event counts per account and day, with account subtotals and a grand total."""
+    """Event counts per account and day, with account subtotals and a grand total.
+
+    `level` tells a subtotal from a row whose account or day is really null. A message can span
+    days, so `messages` doesn't add up across levels as the event counts do.
+    """
     level = (
         F.when(F.grouping("account") == 1, "total")
         .when(F.grouping("day") == 1, "account")
@@ -93,7 +101,11 @@ def account_day_rollup(log: DataFrame) -> DataFrame:
 
 
 def campaign_funnel(records: DataFrame) -> DataFrame:
-    """Messages reaching each stage per campaign tag; untagged ones form the null campaign."""
+    """Messages reaching each stage per campaign tag; untagged ones form the null campaign.
+
+    This reads typed records, as the flat schema has no tags. A message counts in every campaign
+    that any of its records names.
+    """
     events = records.select(
         F.col("raw_event.mail.messageId").alias("message_id"),
         claimed_class().alias("event_class"),

@@ -39,7 +39,11 @@ _ANOMALIES = {
 
 
 def customer_journey(requests: DataFrame, log: DataFrame) -> DataFrame:
-    """Every message requested for an address, numbered in order, with the time of each stage."""
+    """Every message requested for an address, numbered in order, with the time of each stage.
+
+    Steps follow the request time; requests without one come last. Messages without events stay,
+    and all addresses of a message share its times.
+    """
     asked = by_address(not_null(requests, "message_id"), "recipient")
     messages = aggregate_by_sorting(
         asked,
@@ -74,7 +78,10 @@ def message_status(log: DataFrame) -> DataFrame:
 
 
 def journey_paths(log: DataFrame) -> DataFrame:
-    """How many messages meet their classes in each order, such as 'send>delivery>open'."""
+    """How many messages meet their classes in each order, such as 'send>delivery>open'.
+
+    A class appears once, at its first moment, so a message needs seven times and no list of events.
+    """
     firsts = per_message(
         with_moment(log.where(is_class(*JOURNEY_ORDER))),
         *(F.min(F.when(is_class(name), F.col("moment"))).alias(name) for name in JOURNEY_ORDER),
@@ -106,7 +113,11 @@ def journey_anomalies(log: DataFrame) -> DataFrame:
 
 
 def stage_latency_percentiles(requests: DataFrame, log: DataFrame) -> DataFrame:
-    """Exact median, 90th and 99th percentile of the seconds each step takes, per region."""
+    """Exact median, 90th and 99th percentile of the seconds each step takes, per region.
+
+    A step lies between the first events of two stages. Negative durations, which come from lost
+    events or clocks that disagree, are left out.
+    """
     stage_times = message_stage_times(log, ["sent", "delivered", "opened", "clicked"])
     steps = (
         F.struct(F.lit(name).alias("stage"), seconds_between(start, end).alias("seconds"))

@@ -7,6 +7,9 @@ import pytest
 from mailtrail.plans.catalog import QUERIES
 from mailtrail.plans.sql import statements
 from mailtrail.sinks.stored import KeyedTable
+from mailtrail.sources.tables import stream_table
+from mailtrail.streaming.counts import LivePivot
+from mailtrail.streaming.triggers import LiveClickReminders
 from tests.support import (
     add_file,
     assert_same,
@@ -56,6 +59,23 @@ def test_shuffled_waves_and_a_replayed_batch_give_the_batch_result(spark, odd_di
     assert_same(result, run_sql(statements()[name], odd_dir))
 
 
+@pytest.mark.parametrize(
+    "name, kind",
+    [("stream_message_pivot", LivePivot), ("stream_click_reminders", LiveClickReminders)],
+)
+def test_a_backlog_of_many_batches_leaves_few_folders(spark, odd_dir, tmp_path, name, kind):
+    rows, batches = table_rows(odd_dir, "mail_log"), 7
+    for part in range(batches):
+        add_file(tmp_path, "mail_log", rows[part::batches])
+    live = kind(spark, str(tmp_path / "store"))
+    live.table.max_changes = 2
+
+    result = live.catch_up(stream_table(spark, str(tmp_path), "mail_log", batch_bytes=1))
+    assert_same(result, run_sql(statements()[name], odd_dir))
+    assert live.table.has_applied(f"batch{batches - 1}")
+    assert len(live.table.root.names()) < batches
+
+
 def test_a_late_send_moves_the_outcome_window(after):
     name = "stream_send_outcomes"
     assert after(name, event("bounce", time=at(hours=1)), event("send", time=at(hours=2))) == [

@@ -1,6 +1,7 @@
 """Every named query against its SQL statement, on sample, odd and empty tables."""
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -12,6 +13,11 @@ from tests.support import assert_same, physical_plan, run_sql
 STATEMENTS = statements()
 
 
+@pytest.fixture(scope="module")
+def query_guide():
+    return (Path(__file__).parents[1] / "docs/queries.md").read_text("utf-8").splitlines()
+
+
 def check(spark, name, data_dir):
     result = QUERIES[name](spark, data_dir)
     if name == "conform_records":
@@ -33,5 +39,8 @@ def test_odd_tables_without_broadcast(spark, odd_dir, no_broadcast, name):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+def test_empty_tables_give_no_rows_and_the_documented_columns(spark, empty_dir, query_guide, name):
+    result = QUERIES[name](spark, empty_dir)
+    assert result.collect() == []
+    [documented] = (row for row in query_guide if row.startswith(f"| `{name}` "))
+    assert documented.endswith(f"| {', '.join(result.columns)} |")
