@@ -5,8 +5,12 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+_STAGED: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 class Location:
@@ -21,6 +25,11 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.uri}/{name}")
 
+    @property
+    def full_uri(self) -> str:
+        """The path with its scheme and from the root, so that it means the same on any machine."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder at this path."""
         return self._files.exists(self._path)
@@ -50,10 +59,14 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        """Create a small text file; fails if it exists."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create a small file; fails if it exists."""
         stream = self._files.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
@@ -87,9 +100,7 @@ class OwnFolder(Location):
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under `spark.checkpoint.dir` that lasts until the application ends."""
-    folder = Location(spark, _shared_root(spark)).new_folder(f"mailtrail-{purpose}")
-    folder.remove_at_exit()
-    return folder.uri
+    return _new_scratch(spark, purpose).uri
 
 
 def staged(rows: DataFrame, purpose: str) -> DataFrame:
@@ -99,9 +110,31 @@ def staged(rows: DataFrame, purpose: str) -> DataFrame:
     pruning and true size statistics.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _new_scratch(spark, purpose)
+    rows.write.parquet(f"{folder.uri}/rows")
+    copy = spark.read.schema(rows.schema).parquet(f"{folder.uri}/rows")
+    _STAGED[copy] = folder
+    return copy
+
+
+def staged_with_count(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
+    """`staged`, and the number of rows, counted as they are written."""
+    tally = Observation()
+    copy = staged(rows.observe(tally, F.count("*").alias("rows")), purpose)
+    return copy, tally.get.get("rows", 0)
+
+
+def release(*copies: DataFrame) -> None:
+    """Free the space of frames that `staged` returned, once nothing will read them again."""
+    for copy in copies:
+        if copy in _STAGED:
+            _STAGED.pop(copy).remove()
+
+
+def _new_scratch(spark: SparkSession, purpose: str) -> OwnFolder:
+    folder = Location(spark, _shared_root(spark)).new_folder(f"mailtrail-{purpose}")
+    folder.remove_at_exit()
+    return folder
 
 
 def _shared_root(spark: SparkSession) -> str:

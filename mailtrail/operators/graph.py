@@ -1,18 +1,16 @@
 """Roots of parent chains and connected groups, in a logarithmic number of passes.
 
 Every pass is written to shared working space, so plans stay short and a lost executor costs at
-most one pass.
+most one pass. It also makes both sides of each join plain files, the case in which Spark's adaptive
+execution splits the partition of a hub by itself.
 """
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from mailtrail.folders import staged
-from mailtrail.operators.joins import lookup_join
+from mailtrail.folders import release, staged, staged_with_count
 from mailtrail.operators.rows import union_all
 
 
@@ -30,7 +28,7 @@ def find_roots(children: DataFrame) -> DataFrame:
     finished = [climbing.limit(0)]
     while True:
         onward = union_all([climbing, *finished]).toDF("root", "next", "further", "next_done")
-        moved = lookup_join(climbing, onward, ["root"], "left").select(
+        moved = climbing.join(onward, "root", "left").select(
             "node",
             F.coalesce("next", "root").alias("root"),
             F.try_add("depth", F.zeroifnull("further")).alias("depth"),
@@ -48,27 +46,30 @@ def find_roots(children: DataFrame) -> DataFrame:
 def connected_groups(edges: DataFrame) -> DataFrame:
     """The `group` of each `node` of the undirected edges `a`, `b`. It is some member's name.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into the neighbour
-    that comes first in a hashed order, and edges are renamed accordingly. Whatever its shape, the
-    graph shrinks by a constant factor per pass on average, so the total work is about linear.
+    In each pass, every node merges into the neighbour that comes first, and edges are renamed
+    accordingly. The order of names collapses stars and cliques at once, and is kept while it halves
+    the edges. After that the order is hashed anew in each pass (Bögeholz, Brand and Todor, 2020),
+    which shrinks a graph of any shape by a constant factor on average. The work is about linear.
     """
-    edges = staged(_simple(edges), "edges")
-    merges = []
-    for seed in count():
-        if edges.isEmpty():
-            break
-        merge = staged(_first_neighbours(edges, seed), "merges")
+    edges, left = staged_with_count(_simple(edges), "edges")
+    merges, by_name = [], True
+    while left:
+        merge = staged(_first_neighbours(edges, None if by_name else len(merges)), "merges")
         merges.append(merge)
         renamed = edges
         for end in ("a", "b"):
-            joined = lookup_join(renamed, merge.toDF(end, "group"), [end], weigh_by=edges)
+            joined = renamed.join(merge.toDF(end, "group"), end)
             renamed = joined.withColumn(end, F.col("group")).drop("group")
-        edges = staged(_simple(renamed), "edges")
+        contracted, remaining = staged_with_count(_simple(renamed), "edges")
+        release(edges)
+        edges, left, by_name = contracted, remaining, by_name and 2 * remaining <= left
 
     groups = merges.pop() if merges else edges.toDF("node", "group")
     for merge in reversed(merges):
-        joined = lookup_join(merge, groups.toDF("group", "last"), ["group"], "left")
-        groups = staged(joined.select("node", F.coalesce("last", "group").alias("group")), "groups")
+        joined = merge.join(groups.toDF("group", "last"), "group", "left")
+        expanded = staged(joined.select("node", F.coalesce("last", "group").alias("group")), "groups")
+        release(merge, groups)
+        groups = expanded
     return groups
 
 
@@ -78,10 +79,11 @@ def _simple(edges: DataFrame) -> DataFrame:
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ends = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("name"))
-        for end in ("a", "b")
-    )
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("first"))
-    return offers.groupBy("node").agg(F.min("first")["name"].alias("group"))
+def _first_neighbours(edges: DataFrame, seed: int | None) -> DataFrame:
+    """The first of each node and its neighbours: by name, or by a hash with the given `seed`."""
+    offers = edges.withColumn("node", F.explode(F.array("a", "b"))).groupBy("node")
+    if seed is None:
+        return offers.agg(F.min("a").alias("group"))
+    rank_a, rank_b = (F.xxhash64(F.lit(seed), end) for end in ("a", "b"))
+    first = F.when(rank_a <= rank_b, F.col("a")).otherwise(F.col("b"))
+    return offers.agg(F.min_by(first, F.least(rank_a, rank_b)).alias("group"))
