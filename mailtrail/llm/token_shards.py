@@ -23,7 +23,9 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from pathlib import Path
 from typing import NamedTuple
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -114,6 +116,8 @@ def write_shards(
     """
     spark = docs.sparkSession
     target = Location(spark, folder)
+    if (target / "manifest").holds_data():
+        raise FileExistsError(f"a data set already exists in {target.uri}")
     target.make_folder()
     uri, capacity, id_type, pad_id = target.full_uri, layout.capacity, layout.id_type, layout.end_id
 
@@ -130,7 +134,9 @@ def write_shards(
         return pa.Table.from_pylist([entry])
 
     pieces = dealt_pieces(docs, layout, shard_bytes, id_col, text_col)
-    pieces.groupBy("group").applyInArrow(write_shard, _MANIFEST).write.parquet(f"{uri}/manifest")
+    manifest = pieces.groupBy("group").applyInArrow(write_shard, _MANIFEST)
+    # A failed run leaves the manifest's folder empty, and must not stand in the way of the next.
+    manifest.write.parquet(f"{uri}/manifest", mode="append")
     return read_manifest(spark, uri)
 
 
@@ -201,8 +207,9 @@ def _rows(number: int, shard: Shard) -> pa.RecordBatch:
 
 
 def _file_system(folder: str) -> tuple[FileSystem, str]:
-    """PyArrow's handle on a folder; it knows Hadoop's S3 schemes by the plain name."""
-    return FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", str(folder)))
+    """PyArrow's handle on a folder. Unlike Hadoop, it wants URIs escaped and S3 by its plain name."""
+    uri = re.sub(r"^s3[an]://", "s3://", str(folder))
+    return FileSystem.from_uri(quote(uri, safe=":/@") if ":/" in uri else Path(uri).resolve())
 
 
 def _path(root: str, number: int, part: str) -> str:
