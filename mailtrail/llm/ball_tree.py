@@ -14,6 +14,7 @@ from typing import NamedTuple
 import numpy as np
 
 NO_SCORE = -(2**63) + 1
+MAX_SCORE = 2**62
 LEAF_SIZE = 128
 
 _QUERIES_AT_ONCE = 256
@@ -53,7 +54,7 @@ class BallTree(NamedTuple):
                 order[start:stop] = order[start:stop][np.argsort(members @ axis, kind="stable")]
                 middle = (start + stop) // 2
                 extents += [(start, middle), (middle, stop)]
-        narrow = points[order].astype(np.min_scalar_type(-np.abs(points).max() - 1))
+        narrow = points[order].astype(np.min_scalar_type(min(points.min(), ~points.max(), -1)))
         return cls(ids[order], narrow, np.array(extents), np.array(centres), np.array(radii))
 
     @classmethod
@@ -95,14 +96,14 @@ class BallTree(NamedTuple):
         norms = np.linalg.norm(rough, axis=1)
         longest = np.linalg.norm(self.centres[0]) + self.radii[0]
         # Doubles multiply much faster, and are exact for as long as no sum can pass 2**53.
-        exact = rough if norms.max() * longest < 2**52 else queries
+        is_small = norms.max() * longest < 2**52
         best = np.full((len(queries), k), NO_SCORE)
         best_ids, products = np.zeros_like(best), 0
 
         waiting = [(0.0, 0, np.arange(len(queries)), np.inf)]
         while waiting:
             _, node, asking, bounds = heapq.heappop(waiting)
-            asking = asking[bounds >= floors[asking]]
+            asking = asking[np.maximum(bounds, -MAX_SCORE) >= floors[asking]]
             if not len(asking):
                 continue
             if 2 * node + 1 < len(self.radii):
@@ -113,7 +114,11 @@ class BallTree(NamedTuple):
                 continue
 
             leaf = slice(*self.extents[node])
-            scores = (exact[asking] @ self.points[leaf].astype(exact.dtype).T).astype(np.int64)
+            estimates = rough[asking] @ self.points[leaf].astype(np.float64).T
+            scores = estimates.clip(-MAX_SCORE, MAX_SCORE).astype(np.int64)
+            if not is_small:
+                exact = queries[asking] @ self.points[leaf].T
+                scores = np.where(np.abs(estimates) < MAX_SCORE, exact, scores)
             products += scores.size
             counts = (scores >= floors[asking, None]) & (self.ids[leaf] != own_ids[asking, None])
             gaining = counts.any(axis=1)

@@ -43,8 +43,8 @@ def top_k(
     is not a candidate, and ties go to the smaller id. A task holds about `shard_values` components
     of items, and as many of queries.
 
-    A row takes no part if its id, its vector or a component is null, or if its squared length is
-    2**62 or more, so that a score could overflow. A shorter vector counts as filled up with zeros.
+    A row takes no part if its id, its vector or a component is null. A shorter vector counts as
+    filled up with zeros. A score beyond 2**62 either way is cut to that, so as not to overflow.
     Rows that share an id count once, with their greatest vector. Other columns are ignored, and an
     empty table gives no rows.
     """
@@ -73,10 +73,9 @@ def top_k(
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    vector = column(vector_col).cast("array<long>")
-    squared = F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    named = rows.where(squared < 2.0**62).select(column(id_col).cast("long"), vector)
-    return named.toDF("id", "vector").dropna().groupBy("id").agg(F.max("vector").alias("vector"))
+    named = rows.select(column(id_col).cast("long"), column(vector_col).cast("array<long>"))
+    whole = named.toDF("id", "vector").where("id IS NOT NULL AND forall(vector, x -> isnotnull(x))")
+    return whole.groupBy("id").agg(F.max("vector").alias("vector"))
 
 
 def _trees(items: DataFrame, shards: int) -> DataFrame:

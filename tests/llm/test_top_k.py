@@ -57,13 +57,19 @@ def test_many_shards_waves_and_blocks_with_a_third_of_equal_vectors(spark, no_br
 
 
 def test_odd_rows(spark):
-    usable = {1: [1, 2], 2: [1, 2], 3: [0, 0], 4: [], 5: [-1, 0, 9], 6: [3]}
-    others = [(1, [1, 2]), (6, [2]), (7, None), (8, [1, None]), (None, [5, 5]), (9, [2**40, 0])]
+    usable = {1: [1, 2], 2: [1, 2], 3: [0, 0], 4: [], 5: [-1, 0, 9], 6: [3], 9: [2**57 + 1, -1]}
+    others = [(1, [1, 2]), (6, [2]), (7, None), (8, [1, None]), (None, [5, 5])]
     rows = spark.createDataFrame([*usable.items(), *others], VECTORS).coalesce(1)
     rows = with_clashes(rows, "id", "score", "shard", "floor")
     assert sorted(tuples(top_k(rows, rows, k=9))) == top_scores(usable, usable, 9)
 
 
+def test_a_score_that_would_overflow_is_cut(spark):
+    rows = spark.createDataFrame([(1, [2**63 - 1]), (2, [2**40]), (3, [-(2**63)])], VECTORS)
+    found = top_k(rows.coalesce(1), rows.where("vec_id = 1"), k=5)
+    assert tuples(found) == [(1, 1, 2, 2**62), (1, 2, 3, -(2**62))]
+
+
 def test_empty_tables_give_no_rows(spark):
     rows = spark.createDataFrame([(1, [1])], VECTORS).coalesce(1)
     nothing = rows.where("vec_id = 0")
