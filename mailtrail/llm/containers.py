@@ -26,6 +26,8 @@ _CLUTTER_WORDS = frozenset(
 # A header is clutter too, unless it heads the article.
 _HEADER_WORDS = frozenset("head header masthead".split())
 _ARTICLE_WORDS = frozenset("article content entry main post prose story".split())
+# Elements, roles and ids that a page has once, and never inside clutter.
+_CORE_NAMES = frozenset("articleBody content h1 main".split())
 
 # Classes that describe the page or a state, not the element, and numbers that name the page.
 _INCIDENTAL = re.compile(
@@ -48,6 +50,7 @@ class _Traits(NamedTuple):
     is_clutter: bool
     is_suspect: bool
     is_header: bool
+    is_core: bool
     bonus: float
 
 
@@ -82,7 +85,7 @@ class ScoredPage:
         present = [path for path in paths if path in found]
         for path in present:
             if top := max(self._scores[element] for element in found[path]):
-                peers = [element for element in found[path] if self._scores[element] >= top * _DECAY]
+                peers = [each for each in found[path] if self._scores[each] >= top * _DECAY]
                 return self._text(peers), path
         return ("", present[0]) if present else (self._text([self._best()]), None)
 
@@ -90,7 +93,7 @@ class ScoredPage:
         elements, traits = self._page.elements, self._traits
         chars, linked = [0] * len(elements), [0] * len(elements)
         links = [element.links for element in elements]
-        has_core = [element.tag.name in ("h1", "main") for element in elements]
+        has_core = [each.is_core for each in traits]
         for block in self._page.blocks:
             chars[block.element.number] += len(block.text)
             linked[block.element.number] += block.linked_chars
@@ -131,7 +134,8 @@ class ScoredPage:
             if self._dropped[own]:
                 continue
             if traits.is_container:
-                scores[element] = prose[own] * traits.bonus * (_TITLE_BONUS if has_title[own] else 1)
+                bonus = traits.bonus * (_TITLE_BONUS if has_title[own] else 1)
+                scores[element] = prose[own] * bonus
             if element.parent:
                 prose[element.parent.number] += prose[own] * (_DECAY if traits.is_container else 1)
                 has_title[element.parent.number] |= has_title[own] and not traits.is_container
@@ -162,7 +166,7 @@ class ScoredPage:
                 continue
             if inside[block.element.number]:
                 kept.append(block)
-            elif not kept and block.element.tag.name == "h1":
+            elif not kept and block.element.tag.name == "h1" and not block.linked_chars:
                 title = [block]
         # A title that stands before the container belongs to an article that has none of its own.
         if kept and all(block.element.tag.name != "h1" for block in kept):
@@ -189,5 +193,6 @@ def _traits(tag: Tag) -> _Traits:
         is_clutter=tag.hidden or tag.name in _CLUTTER_TAGS or tag.purpose in _CLUTTER_ROLES,
         is_suspect=not words.isdisjoint(_CLUTTER_WORDS),
         is_header=is_header,
+        is_core=not _CORE_NAMES.isdisjoint((tag.name, tag.purpose, tag.identifier)),
         bonus=bonus,
     )
