@@ -44,7 +44,7 @@ _LETTERS_ONLY = np.array(
 
 @dataclass(frozen=True, eq=False)
 class LanguageModel:
-    """`log_ratios[g, l]`: how much likelier the hashed n-gram g is in language l than on average."""
+    """`log_ratios[g, l]`: how much likelier hashed n-gram g is in language l than on average."""
 
     languages: tuple[str, ...]
     log_ratios: np.ndarray
@@ -95,7 +95,7 @@ def train(
     ship_library(docs.sparkSession)
     known = docs.select(
         column(lang_col).cast("string").alias("lang"), whole_text(text_col).alias("text")
-    ).dropna()
+    ).where("lang IS NOT NULL")
     languages = sorted(row.lang for row in known.select("lang").distinct().take(max_languages + 1))
     if len(languages) > max_languages:
         raise ValueError(f"the column {lang_col} holds more than {max_languages} languages")

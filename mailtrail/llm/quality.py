@@ -38,11 +38,11 @@ def train(
     """
     by_chance = F.xxhash64("id"), "id", "label"
     chosen = (
-        labels.select(column(id_col).alias("id"), column(label_col).cast("int").alias("label"))
+        labels.select(column(id_col).alias("id"), column(label_col).try_cast("int").alias("label"))
         .where(F.col("label").isin(0, 1))
+        .distinct()
         .orderBy(*by_chance)
         .limit(max_rows)
-        .distinct()
     )
     texts = docs.select(column(id_col).alias("id"), whole_text(text_col).alias("text"))
     examples = with_computed(
@@ -93,4 +93,5 @@ def _spread_chunks(texts: pa.Array, limit: int) -> pa.Array:
     lengths = chunks.lengths[picks]
     content = chunks.content[picks] * (np.arange(CHUNK_BYTES) < lengths[:, None])
     packed = binary_values(content.ravel(), offsets_of(counts) * CHUNK_BYTES)
-    return pa.StructArray.from_arrays([packed, list_values(lengths, counts)], ["content", "lengths"])
+    sizes = list_values(lengths, counts)
+    return pa.StructArray.from_arrays([packed, sizes], ["content", "lengths"])

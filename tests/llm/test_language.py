@@ -7,7 +7,7 @@ import pytest
 from mailtrail.llm import language, queries
 from mailtrail.llm.mixture import Evidence, estimate_shares
 from tests.llm.corpus import LANGUAGES, ODD_TEXTS, odd_documents, prose, with_clashes
-from tests.support import dicts, table_rows, tuples
+from tests.support import dicts, physical_plan, table_rows, tuples
 
 
 @pytest.fixture(scope="module")
@@ -76,7 +76,9 @@ def test_the_filter_keeps_what_is_clearly_in_a_wanted_language(spark, model):
     texts = [third["aa"], third["bb"], " ".join(third.values()), "αβγ δεζ", "123", None]
     docs = spark.createDataFrame(enumerate(texts), "n int, text string").coalesce(1)
     docs = with_clashes(docs, "language")
-    assert language.keep_identified(docs, model).collect() == docs.where("n < 2").collect()
+    kept = language.keep_identified(docs, model)
+    assert kept.collect() == docs.where("n < 2").collect()
+    assert physical_plan(kept).count("compute(") == 1
     assert tuples(language.keep_identified(docs, model, wanted=["bb"]), "n") == [(1,)]
 
 
