@@ -28,7 +28,7 @@ _LANE_ROWS = 8192
 def overlapping_cells(
     points: DataFrame, overlap: int, cell_rows: int, max_cosine: float, branches: int = MAX_BRANCHES
 ) -> DataFrame:
-    """Each row of `points` (`id`, `group`, `vector`, ...) once for each of its up to `overlap` cells.
+    """Each row of `points` (`id`, `group`, `vector`, ...) once in each of up to `overlap` cells.
 
     Added columns: `cell`, all the row's `cells`, the cell's number of `parts` and the row's `part`.
     Cells aim at `cell_rows` rows, and a part has about twice that at most. Centres closer than

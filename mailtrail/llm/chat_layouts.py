@@ -32,7 +32,7 @@ class Turn:
         return [*self.text_at, *([self.role_at] if self.role_at else [])]
 
     def read(self, record: Column, roles: Mapping[str, str]) -> Column:
-        """The turn as a list of one; an empty list if its role is fixed and it has no text field."""
+        """The turn as a list of one; of none if its role is fixed and it has no text field."""
         texts = F.array_compact(F.array(*(_text_at(record, path) for path in self.text_at)))
         text = F.array_join(F.array_remove(texts, ""), "\n\n").alias("text")
         if not self.role_at:
@@ -59,7 +59,7 @@ class ForEach:
         """The turns of all entries, in order."""
         entries = F.try_variant_get(record, f"$.{self.at}", "array<variant>")
         return F.flatten(
-            F.transform(entries, lambda entry: F.concat(*(t.read(entry, roles) for t in self.turns)))
+            F.transform(entries, lambda each: F.concat(*(t.read(each, roles) for t in self.turns)))
         )
 
 
@@ -157,7 +157,7 @@ def layout_census(
     record_col: str = "record",
     depth: int = 6,
 ) -> DataFrame:
-    """How many `records` have each set of field `paths`, and the `layout`, if any, that reads them."""
+    """How many `records` have each set of field `paths`, and which `layout` reads them, if any."""
     only = records.select(column(record_col).alias("record"))
     paths = F.sort_array(field_paths(_parsed(only, "record"), depth)).alias("paths")
     return to_turns(only, layouts).groupBy("layout", paths).agg(F.count("*").alias("records"))
@@ -214,7 +214,7 @@ def _names_by_shape(layouts: Sequence[Layout]) -> dict[frozenset[str], str]:
     for layout in layouts:
         for shape in layout.shapes():
             if names.setdefault(shape, layout.name) != layout.name:
-                raise ValueError(f"the layouts {names[shape]} and {layout.name} can't be told apart")
+                raise ValueError(f"layouts {names[shape]} and {layout.name} can't be told apart")
     return names
 
 

@@ -52,7 +52,7 @@ class ChatTemplate:
                 raise ValueError(f"the control strings {one} and {other} can overlap")
 
     def render(self, turns: Column) -> Column:
-        """A struct of the `text` and its `loss_spans`: `start` from 0 and `length`, in UTF-8 bytes."""
+        """A struct of `text` and `loss_spans`, whose `start` (from 0) and `length` count bytes."""
 
         def laid_out(parts: Column) -> Column:
             whole = F.transform(parts, lambda p: F.concat(p["opener"], p["body"], p["closer"]))

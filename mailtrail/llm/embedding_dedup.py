@@ -70,9 +70,9 @@ def near_duplicates(
 ) -> DataFrame:
     """Link vectors of the same label whose cosine is at least `min_cosine`, and none below it.
 
-    One row per id: `vec_id`, `n_links` (other vectors linked directly), `component_id` (the smallest
-    id reachable over links), `kept` (whether that is its own) and `audit_recall` (the share of
-    true links that were found in the audit). Raises if the audit fails in every attempt.
+    One row per id: `vec_id`, `n_links` (other vectors linked directly), `component_id` (the
+    smallest id reachable over links), `kept` (whether that is its own) and `audit_recall` (the
+    share of true links that were found in the audit). Raises if the audit fails in every attempt.
 
     A vector links with nothing if its label is null, or if it is null, zero or holds a null or
     non-finite component. Vectors of different lengths don't link. Without `label_col`, all are
@@ -86,14 +86,14 @@ def near_duplicates(
     points = staged(
         rows.dropna()
         .groupBy("content", "group")
-        .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")),
+        .agg(*map(F.expr, ("min(id) AS id", "count(*) AS copies", "first(vector) AS vector"))),
         "points",
     )
     found, recall = _audited_search(points.drop("content"), min_cosine, plan)
 
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     n_links = (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links")
-    totals = points.join(counts, "id", "left").select("content", F.col("id").alias("first"), n_links)
+    totals = points.join(counts, "id", "left").select("content", F.expr("id AS first"), n_links)
     members = rows.select("id", "content").join(totals, "content", "left").drop("content")
     members = staged(members, "members")
     release(rows, points)
@@ -109,7 +109,7 @@ def near_duplicates(
 
 
 def _described(rows: DataFrame, id_col: str, vector_col: str, label_col: str | None) -> DataFrame:
-    """One row per id. Comparable vectors share a `group`, and equal ones a `content` of 128 bits."""
+    """One row per id. Comparable vectors share a `group`, equal ones a `content` of 128 bits."""
     label = column(label_col) if label_col else F.lit(0)
     entry = F.struct(column(vector_col).alias("vector"), label.alias("label"))
     rows = rows.groupBy(column(id_col).cast("long").alias("id")).agg(F.max(entry).alias("entry"))
@@ -205,7 +205,8 @@ def _in_range(
     node = pc.index_in(neighbours.flatten(), rows["id"].take(hosts)).fill_null(-1).to_numpy()
     owner, node = neighbours.value_parent_indices().to_numpy()[node >= 0], node[node >= 0]
     inner = np.isin(owner, hosts)
-    search = RangeSearch(vectors[hosts], np.searchsorted(hosts, owner[inner]), node[inner], plan.beam)
+    edges = np.searchsorted(hosts, owner[inner]), node[inner]
+    search = RangeSearch(vectors[hosts], *edges, plan.beam)
 
     # Beside the medoids, a point starts at its own node, or else at a neighbour that lives here.
     foothold = np.zeros(len(rows), np.int64)

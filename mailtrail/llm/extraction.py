@@ -33,9 +33,9 @@ def extract_articles(
     """For each row: `page_id`, `url`, the article as `text`, `n_chars` and the `host_path` used.
 
     Character references are decoded, white space in a block becomes one space, and blocks are
-    joined by a blank line. `paths` are the winners of `host_paths`, by default of these pages; those
-    of an earlier crawl serve as well. The pages are shuffled only if that table is too large to
-    broadcast, and then a host with many pages is salted.
+    joined by a blank line. `paths` are the winners of `host_paths`, by default of these pages;
+    those of an earlier crawl serve as well. The pages are shuffled only if that table is too large
+    to broadcast, and then a host with many pages is salted.
 
     A page without a host, or without any winning path, is read by its own scores and has no
     `host_path`. Null or empty HTML gives an empty text. Repeated rows give repeated results, no
@@ -80,7 +80,7 @@ def host_paths(
     )
     tallies = staged(tallies.where(F.col("votes") >= max(min_votes, 1)), "votes")
     totals = tallies.where("path IS NULL").select("host", F.col("votes").alias("total"))
-    winners = tallies.dropna().join(totals, "host").where(F.col("votes") >= F.col("total") * min_share)
+    winners = tallies.dropna().join(totals, "host").where(F.expr("votes / total") >= min_share)
     ranking = F.sort_array(F.collect_list(F.struct(-F.col("votes"), "path")))
     paths = staged(winners.groupBy("host").agg(ranking["path"].alias("paths")), "paths")
     release(tallies)

@@ -181,4 +181,5 @@ def _tag(name: str, attributes: str) -> Tag:
         or not _UNSEEN_CLASSES.isdisjoint(classes)
     )
     purpose = values.get("role") or values.get("itemprop", "")
-    return Tag(name, classes, values.get("id", ""), purpose, hidden, name == "a" and "href" in values)
+    is_link = name == "a" and "href" in values
+    return Tag(name, classes, values.get("id", ""), purpose, hidden, is_link)

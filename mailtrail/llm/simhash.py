@@ -45,8 +45,8 @@ def with_fingerprint(
     """Add `fingerprint`, a long: each bit is 1 if it is set in over half of the shingles' hashes.
 
     Words are separated by ASCII white space, with A to Z in lower case. Shingles are all runs of
-    `shingle_words` words, repeats included, joined by a space and hashed by XXH64. A text with fewer
-    words is one shingle. A null or blank text has the fingerprint zero.
+    `shingle_words` words, repeats included, joined by a space and hashed by XXH64. A text with
+    fewer words is one shingle. A null or blank text has the fingerprint zero.
     """
     if shingle_words < 1:
         raise ValueError("a shingle has at least one word")
@@ -83,7 +83,7 @@ def near_duplicates(
     copies = prints.join(firsts, "fingerprint").select("id", "first").toDF("a", "b")
     tiles = _tile_pairs(firsts, block_masks(count, max_distance), tile_size)
     close = tiles.mapInArrow(
-        lambda batches: (_spanning_links(batch, max_distance) for batch in batches), "a long, b long"
+        lambda batches: (_spanning_links(each, max_distance) for each in batches), "a long, b long"
     )
     return with_component(prints, copies.union(close)).withColumnRenamed("id", "doc_id")
 
@@ -141,7 +141,7 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def _tile_pairs(firsts: DataFrame, masks: list[int], tile_size: int) -> DataFrame:
-    """Join fingerprints on their blocks, as lists `left` and `right` of about `tile_size` at most."""
+    """Join fingerprints on their blocks, as lists `left` and `right` of up to about `tile_size`."""
     keys = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
     keyed = firsts.withColumn("bucket", F.explode(F.array(*keys)))
     sizes = keyed.groupBy("bucket").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))

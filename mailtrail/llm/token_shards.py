@@ -207,7 +207,7 @@ def _rows(number: int, shard: Shard) -> pa.RecordBatch:
 
 
 def _file_system(folder: str) -> tuple[FileSystem, str]:
-    """PyArrow's handle on a folder. Unlike Hadoop, it wants URIs escaped and S3 by its plain name."""
+    """PyArrow's handle on a folder. Unlike Hadoop, it wants URIs escaped and S3 named plainly."""
     uri = re.sub(r"^s3[an]://", "s3://", str(folder))
     return FileSystem.from_uri(quote(uri, safe=":/@") if ":/" in uri else Path(uri).resolve())
 

@@ -34,7 +34,9 @@ RECORDS = {
             {"role": "assistant", "content": "Yes?"},
         ]
     },
-    "speakers": {"conversations": [{"from": "human", "value": "Hi"}, {"from": "gpt", "value": "Yes?"}]},
+    "speakers": {
+        "conversations": [{"from": "human", "value": "Hi"}, {"from": "gpt", "value": "Yes?"}]
+    },
     "dialog": {"dialog": {"turns": [{"speaker": role, "text": text} for role, text in EXCHANGE]}},
     "exchanges": {"history": [{"user": "Hi", "assistant": "Yes?"}]},
 }
@@ -110,12 +112,13 @@ def test_the_text_and_its_mask(spark):
     )
     [span] = full["loss_spans"]
     assert full["text"].encode()[span["start"] :][: span["length"]].decode() == r"ü<\/s>"
-    assert (empty, missing) == ({"text": "<s>", "loss_spans": []}, {"text": None, "loss_spans": None})
+    assert empty == {"text": "<s>", "loss_spans": []}
+    assert missing == {"text": None, "loss_spans": None}
 
 
 @pytest.mark.parametrize(
     "template",
-    [ChatTemplate(), ChatTemplate("«b", {"assistant": ("<|a|>\n", "<|end|>")}, ("$(", ")^", "<|end|>"))],
+    [ChatTemplate(), ChatTemplate("«b", {"assistant": ("<a>\n", "<|e|>")}, ("$(", ")^", "<|e|>"))],
     ids=["default", "own"],
 )
 def test_no_text_or_role_can_forge_a_turn(spark, template):
@@ -133,7 +136,7 @@ def test_no_text_or_role_can_forge_a_turn(spark, template):
     chats.append([("assistant", "long " * 400_000)])
     text, spans = F.col("text"), F.col("loss_spans")
     read_back = format_chats(conversations(spark, chats), template).select(
-        "n", template.parse(text).alias("turns"), template.learned_text(text, spans).alias("learned")
+        template.parse(text).alias("turns"), template.learned_text(text, spans).alias("learned")
     )
     for row, turns in zip(dicts(read_back), chats, strict=True):
         assert pairs(row["turns"]) == turns
@@ -147,7 +150,7 @@ def test_ambiguous_templates_are_refused(begin):
 
 
 def test_formatting_needs_no_shuffle_and_no_python_and_bears_an_empty_table(spark):
-    records = spark.range(5, numPartitions=1).selectExpr("string(id) AS record").where("record = 'x'")
+    records = spark.range(5).selectExpr("string(id) AS record").where("record = 'x'")
     formatted = format_chats(to_turns(records))
     plan = physical_plan(formatted)
     assert not re.search("Exchange |Python|Arrow", plan) and plan.count("parseJson") == 1

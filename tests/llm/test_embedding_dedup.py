@@ -14,7 +14,7 @@ from mailtrail.llm.pruned_graph import GraphPlan
 from mailtrail.llm.workers import ship_library
 from tests.llm.brute_force import components
 from tests.llm.corpus import with_clashes
-from tests.support import dicts, table_rows, tuples
+from tests.support import table_rows, tuples
 
 VECTORS = "vec_id long, embedding array<double>, label int"
 
@@ -67,7 +67,7 @@ def test_greedy_search_from_the_medoids_finds_near_copies_beside_a_clump():
 
 
 @pytest.mark.parametrize("branches", [256, 6], ids=["one level", "two levels"])
-def test_overlapping_shards_find_nearly_all_links_and_count_each_once(spark, no_broadcast, branches):
+def test_shards_find_nearly_all_links_and_count_each_once(spark, no_broadcast, branches):
     vectors = planted(700, 300, 500)
     plan = IndexPlan(shard_rows=150, branches=branches, attempts=1, audit_rows=len(vectors))
     found = near_duplicates(frame_of(spark, vectors), plan=plan).sort("vec_id").toPandas()
@@ -123,5 +123,5 @@ def test_the_sample_embeddings(spark, sample_dir):
     rows = table_rows(sample_dir, "embeddings")
     labels = np.array([row["label"] for row in rows])
     links = true_links(np.array([row["embedding"] for row in rows])) & (labels[:, None] == labels)
-    found = {row["vec_id"]: row["n_links"] for row in dicts(queries.embedding_duplicates(spark, sample_dir))}
+    found = dict(tuples(queries.embedding_duplicates(spark, sample_dir), "vec_id", "n_links"))
     assert found == {row["vec_id"]: count for row, count in zip(rows, links.sum(axis=1))}

@@ -20,8 +20,9 @@ BODY = f"<p>{FIRST}</p><p>{SECOND}</p>"
 MENU = "<ul>" + "<li><a href='/x'>Somewhere else</a></li>" * 5 + "</ul>"
 
 LAYOUTS = {
-    "semantic": f"""<header><h1>Site</h1>{MENU}</header><main><article><header><h1>Title</h1></header>
-        {BODY}<footer>Filed under x</footer></article><aside>{NOISE}</aside></main><footer>c</footer>""",
+    "semantic": f"""<header><h1>Site</h1>{MENU}</header><main><article><header><h1>Title</h1>
+        </header>{BODY}<footer>Filed under x</footer></article><aside>{NOISE}</aside></main>
+        <footer>Imprint</footer>""",
     "long comments": f"""<div class="post post-17 tag-social"><h1>Title</h1>
         <div class="entry-content">{BODY}</div></div>
         <div id="comments"><article class="comment-body"><p>{NOISE}<p>{NOISE}</article></div>""",
@@ -42,7 +43,7 @@ LAYOUTS = {
 
 def templated(article, aside=prose(20), number=1):
     """A page in which nothing but its length tells the article from what stands beside it."""
-    return f'<div class="b a post-{number}"><p>{article}</p></div><div class="c"><p>{aside}</p></div>'
+    return f'<div class="b a post-{number}"><p>{article}</div><div class="c"><p>{aside}</div>'
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -145,4 +146,5 @@ def test_the_sample_pages(spark, large_sample_dir):
     result = queries.page_articles(spark, large_sample_dir)
     assert "Exchange hashpartitioning" not in physical_plan(result)
     pages = table_rows(large_sample_dir, "pages")
-    assert dict(tuples(result, "page_id", "text")) == {p["page_id"]: article(p["html"]) for p in pages}
+    expected = {page["page_id"]: article(page["html"]) for page in pages}
+    assert dict(tuples(result, "page_id", "text")) == expected

@@ -99,15 +99,17 @@ def test_every_id_of_odd_documents_lies_in_one_piece(odd_docs, layout, ids_of):
 
 def test_the_partitioning_of_the_input_has_no_effect(odd_docs, layout):
     few, many = (odd_docs.where("doc_id < 40").repartition(count) for count in (1, 3))
-    assert tuples(pack(few, layout, group_bytes=9999)) == tuples(pack(many, layout, group_bytes=9999))
+    first, second = (tuples(pack(docs, layout, group_bytes=9999)) for docs in (few, many))
+    assert first == second
 
 
 @pytest.mark.parametrize("words, padding", [(2, 295), (5, 0)])
 def test_sequences_are_padded_unless_a_power_of_two_long(spark, layout, ids_of, words, padding):
     docs = spark.createDataFrame([(1, "a " * words), (2, None), (None, "")], DOCUMENTS).coalesce(1)
     [row] = dicts(sequences(pack(docs, layout), layout.capacity, pad_id=7))
-    assert (row["padding"], row["doc_ids"], row["lengths"]) == (padding, [1, 2, None], [words + 1, 1, 1])
-    assert np.frombuffer(row["ids"], "<u4").tolist() == [*ids_of("a " * words), 1, 1] + [7] * padding
+    assert (row["doc_ids"], row["lengths"]) == ([1, 2, None], [words + 1, 1, 1])
+    expected = [*ids_of("a " * words), 1, 1] + [7] * padding
+    assert (row["padding"], np.frombuffer(row["ids"], "<u4").tolist()) == (padding, expected)
 
 
 def test_an_empty_table_gives_no_rows(no_docs, layout):

@@ -9,7 +9,8 @@ from tests.llm.corpus import LANGUAGES, ODD_TEXTS, prose
 from tests.support import tuples
 
 CLEAN, JUNK, MIXED, COPIES = range(80), range(100, 140), range(200, 203), range(300, 310)
-DOCUMENTS = pa.schema({"doc_id": pa.int64(), **dict.fromkeys(["text", "lang", "score"], pa.string())})
+TEXTS = dict.fromkeys(["text", "lang", "score"], pa.string())
+DOCUMENTS = pa.schema({"doc_id": pa.int64(), **TEXTS})
 LABELS = pa.schema({"doc_id": pa.int64(), "quality": pa.int32()})
 
 

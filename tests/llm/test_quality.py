@@ -29,7 +29,8 @@ def labelled(spark):
 @pytest.fixture(scope="module")
 def model(labelled):
     docs, labels = labelled
-    return quality.train(with_clashes(docs, "label", "id"), with_clashes(labels, "text"), plan=QUICK)
+    docs, labels = with_clashes(docs, "label", "id"), with_clashes(labels, "text")
+    return quality.train(docs, labels, plan=QUICK)
 
 
 @pytest.mark.parametrize("length", [0, 1, 9, 10, 11, 17, 18, 100])
@@ -53,7 +54,7 @@ def test_the_gradient_is_that_of_the_log_loss():
 
     for layer, slope in enumerate(net.gradient(chunks.content, chunks.lengths, labels)):
         step = draw.normal(0, 1e-7, slope.shape)
-        moved = [weights + step * (n == layer) if n == layer else weights for n, weights in enumerate(net)]
+        moved = [weights + step if n == layer else weights for n, weights in enumerate(net)]
         assert loss(moved) - loss(net) == pytest.approx((slope * step).sum(), rel=1e-3)
 
 
@@ -100,5 +101,6 @@ def test_held_out_sample_documents_are_classified_well(spark, sample_dir):
     rows = dicts(queries.quality_scores(spark, sample_dir))
     assert len(rows) == len(table_rows(sample_dir, "documents"))
     for label in (0, 1):
-        judged = [r["predicted"] for r in rows if r["held_out"] and labels.get(r["doc_id"]) == label]
+        held_out = (row for row in rows if row["held_out"] and labels.get(row["doc_id"]) == label)
+        judged = [row["predicted"] for row in held_out]
         assert judged.count(label) >= 0.9 * len(judged) > 0

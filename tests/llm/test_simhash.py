@@ -61,7 +61,8 @@ def test_keys_grow_with_the_corpus():
 @given(st.lists(st.tuples(st.integers(0, 29), st.integers(0, 29)), min_size=1))
 def test_union_find_gives_the_smallest_relative(links):
     smallest = components(links)
-    assert unite(np.arange(30), *np.array(links).T).tolist() == [smallest.get(n, n) for n in range(30)]
+    roots = unite(np.arange(30), *np.array(links).T)
+    assert roots.tolist() == [smallest.get(n, n) for n in range(30)]
 
 
 def test_odd_documents(odd_docs):

@@ -34,7 +34,7 @@ def segments_of(rows, capacity):
 
 
 @settings(deadline=None, database=None)
-@given(st.sampled_from([1, 8, 13]).flatmap(lambda n: st.tuples(st.just(n), st.lists(st.integers(1, n)))))
+@given(st.integers(1, 17).flatmap(lambda n: st.tuples(st.just(n), st.lists(st.integers(1, n)))))
 def test_each_item_goes_to_the_tightest_bin_that_it_fits(case):
     capacity, sizes = case
     room = []
@@ -103,5 +103,6 @@ def test_the_sample_documents_come_back_from_the_files(spark, sample_dir, byte_r
     texts = defaultdict(bytes)
     for doc_id, _, ids in sorted(segments_of(rows, 2048)):
         texts[doc_id] += b"".join(map(contents.get, ids))
-    assert texts == {row["doc_id"]: row["text"].encode() for row in table_rows(sample_dir, "documents")}
+    docs = table_rows(sample_dir, "documents")
+    assert texts == {doc["doc_id"]: doc["text"].encode() for doc in docs}
     assert sum(row["n_tokens"] for row in rows) > 0.99 * 2048 * len(rows)
