@@ -2,9 +2,9 @@
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUTPUT
 
-Each stage works on all that the one before it kept, read back from Parquet, so a lost executor never
-makes an earlier stage run again. All but the last return rows of `documents` unchanged, with any
-further columns. The operators' docstrings say what becomes of null, empty and repeated rows; an
+Each stage works on all that the one before it kept, read back from Parquet, so a lost executor
+never makes an earlier stage run again. All but the last return rows of `documents` unchanged, with
+any further columns. The operators' docstrings say what becomes of null, empty and repeated rows; an
 empty table passes through every stage.
 """
 
