@@ -31,6 +31,11 @@ _MASKS = {
 }
 _ANY_WORD = "<*>"
 
+# A masked line that only names a relay which the mail has passed.
+_RELAY_TRACE = (
+    r"\A(?:received: .*|(?:(?:hop|relay|via|from|by|<n>):? )+(?:<host>|<ip>)(?: <host>| <ip>)*)\z"
+)
+
 
 def bounce_reason_templates(
     log: DataFrame, min_variants: int = 8, new_within_days: int = 21
@@ -69,21 +74,19 @@ def _masked_diagnostics(log: DataFrame) -> DataFrame:
         masked = F.regexp_replace(masked, rf"(?<!\S)\S*{pattern}\S*", name)
     lines = F.regexp_extract_all(F.regexp_replace(masked, r"\h+", " "), F.lit(r"\S(?:.*\S)?"), 0)
 
-    # A later line that recurs once masked is a trace of relays, not part of the reason.
     def is_reason(line: Column, place: Column) -> Column:
-        return (place == 0) | (F.size(F.array_remove("lines", line)) == F.size("lines") - 1)
+        return (place == 0) | ~line.rlike(_RELAY_TRACE)
 
     return (
         feedback_recipients(log.where(is_class("bounce")))
         .where(text.rlike(r"\S"))
-        .withColumn("lines", lines)
         .select(
             "message_id",
             "completion_time",
             "diagnostic",
             domain_of(F.col("address")).alias("domain"),
             F.trim(F.concat_ws(" ", *codes)).alias("code"),
-            F.array_join(F.filter(F.array_distinct("lines"), is_reason), " ").alias("wording"),
+            F.array_join(F.filter(F.array_distinct(lines), is_reason), " ").alias("wording"),
         )
     )
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,7 @@ from mailtrail.operators.rows import not_null
 
 _RATES = ("open_rate", "click_rate")
 _STAGES = ("delivered", "opened", "clicked")
-_MAX_STARTS = 10
+_MAX_STEPS = 200
 
 
 def recipient_segments(log: DataFrame, segments: int = 4, min_delivered: int = 3) -> DataFrame:
@@ -23,7 +24,7 @@ def recipient_segments(log: DataFrame, segments: int = 4, min_delivered: int = 3
     Segments are numbered by rising mean open rate, then click rate.
     """
     recipients = staged(_reading_rates(log, min_delivered), "rates")
-    return recipients.withColumn("segment", _nearest(_centres(recipients, segments)))
+    return recipients.withColumn("segment", _nearest(_centres(recipients, segments))["segment"])
 
 
 def _reading_rates(log: DataFrame, min_delivered: int) -> DataFrame:
@@ -54,23 +55,41 @@ def _centres(recipients: DataFrame, segments: int) -> list[tuple[float, ...]]:
         return sorted(map(tuple, few))
 
     points = pairs.withColumn("features", array_to_vector(F.array(*_RATES)))
-    k_means = KMeans(k=segments, weightCol="count", tol=1e-9, maxIter=200)
-    # An unlucky start can leave a segment empty.
-    for seed in range(_MAX_STARTS):
-        model = k_means.setSeed(seed).fit(points)
-        if all(model.summary.clusterSizes):
-            break
-    return sorted(tuple(map(float, centre)) for centre in model.clusterCenters())
+    model = KMeans(k=segments, weightCol="count", tol=1e-9, maxIter=_MAX_STEPS, seed=0).fit(points)
+    centres = [tuple(map(float, centre)) for centre in model.clusterCenters()]
+    if sum(map(bool, model.summary.clusterSizes)) < segments:
+        centres = refill_centres(pairs, centres, segments)
+    return sorted(centres)
+
+
+def refill_centres(
+    pairs: DataFrame, centres: list[tuple[float, ...]], segments: int
+) -> list[tuple[float, ...]]:
+    """Go on with k-means from `centres` until it rests with all `segments` in use.
+
+    An unlucky start can leave a centre without points. It then moves to the point that lies
+    farthest from its own centre, which lowers the error, so this can't go on for ever.
+    """
+    means = [F.sum(F.col(name) * F.col("count")) / F.sum("count") for name in _RATES]
+    for _ in range(_MAX_STEPS):
+        placed = pairs.withColumn("nearest", _nearest(centres))
+        moved = sorted(row[1:] for row in placed.groupBy("nearest.segment").agg(*means).collect())
+        if len(moved) < segments:
+            by_distance = pairs.orderBy(_nearest(moved)["distance"].desc(), *_RATES)
+            moved.append(tuple(by_distance.select(*_RATES).first()))
+        elif np.allclose(moved, centres, rtol=0, atol=1e-9):
+            return moved
+        centres = moved
+    raise RuntimeError(f"found no {segments} segments in {_MAX_STEPS} steps")
 
 
 def _nearest(centres: list[tuple[float, ...]]) -> Column:
-    if not centres:
-        return F.lit(0)
+    """The `distance` and number, as `segment`, of the nearest centre."""
     distances = (
         F.struct(
             F.hypot(F.col("open_rate") - opens, F.col("click_rate") - clicks).alias("distance"),
             F.lit(number).alias("segment"),
         )
-        for number, (opens, clicks) in enumerate(centres)
+        for number, (opens, clicks) in enumerate(centres or [(0.0, 0.0)])
     )
-    return F.array_min(F.array(*distances))["segment"]
+    return F.array_min(F.array(*distances))

@@ -10,6 +10,7 @@ import pytest
 from mailtrail.models.bounce_reasons import bounce_reason_templates
 from mailtrail.models.propensity import OPENS, score_messages, train_and_score
 from mailtrail.models.scanners import detect_scanners, human_engagement
+from mailtrail.models.segments import refill_centres
 from mailtrail.plans.catalog import QUERIES
 from mailtrail.plans.sql import with_shared
 from tests.support import assert_same, at, event, frame, run_sql, tuples
@@ -95,6 +96,13 @@ def test_each_recipient_is_in_the_segment_with_the_nearest_mean(spark, request,
     assert (distances.argmin(axis=1) == recipients.segment).mean() >= 0.98
 
 
+def test_a_centre_without_points_is_given_some(spark):
+    points = [(0.0, 0.0, 5), (0.1, 0.0, 5), (0.9, 0.0, 1), (1.0, 1.0, 1)]
+    pairs = spark.createDataFrame(points, "open_rate double, click_rate double, count long")
+    centres = refill_centres(pairs.coalesce(1), [(0.5, 0.5), (9.0, 9.0), (9.0, 9.0)], 3)
+    assert centres == [(0.05, 0.0), (0.9, 0.0), (1.0, 1.0)]
+
+
 def test_scanners_are_found_also_where_timing_does_not_show_them(spark, tmp_path):
     draw, events = random.Random(0), []
 
@@ -119,11 +127,21 @@ def test_scanners_are_found_also_where_timing_does_not_show_them(spark, tmp_path
     assert tuples(human_engagement(log, judged), "opened", "human_opened") == [(250, 200)]
 
 
-def test_planted_bounce_reasons_are_recovered(spark):
-    def bounce(diagnostic, days=0):
-        entries = json.dumps([{"emailAddress": "ann@example.test", "diagnosticCode": diagnostic}])
-        return event("bounce", time=at(days=days), event_recipients=entries)
+def bounce(diagnostic, days=0):
+    entries = json.dumps([{"emailAddress": "ann@example.test", "diagnosticCode": diagnostic}])
+    return event("bounce", time=at(days=days), event_recipients=entries)
+
 
+def test_a_reason_that_is_repeated_for_each_recipient_stays_in_the_template(spark):
+    # Made-up server replies.
+    reasons = ["blocked by policy", "mailbox full"]
+    reply = "550 Delivery failed:\na@x.test {0}\nb@x.test {0}\n\thop 1 via mx.test"
+    replies = map(reply.format, reasons)
+    found = bounce_reason_templates(frame(spark, "mail_log", map(bounce, replies)))
+    assert tuples(found, "template") == [(f"delivery failed: <address> {why}",) for why in reasons]
+
+
+def test_planted_bounce_reasons_are_recovered(spark):
     # Made-up server replies.
     events = [bounce(None), bounce("  ")]
     for n, letter in enumerate("abcdefghij"):
