@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailtrail.folders import Location
-from mailtrail.operators.joins import lookup_join
+from mailtrail.operators.joins import HotKeys, lookup_join
 
 _FOLDS = 10
 
@@ -105,6 +105,8 @@ class RateModel:
         noes = tally("examples") - tally("positives") + _SMOOTHING * (1 - self.prior)
         evidence = F.log(ayes / noes) - _log_odds(self.prior)
 
+        values = F.explode(F.array(*map(F.xxhash64, features))).alias("value")
+        hot = HotKeys(rows.select(values), ["value"], joins=len(features))
         encoded = rows
         for name in features:
             reader = rows.sparkSession.read.schema(_RATES)
@@ -113,7 +115,7 @@ class RateModel:
                 reader.parquet(f"{self.root}/{self.rates}/feature={name}"),
                 ["value"],
                 "left",
-                weigh_by=rows.select(F.xxhash64(name).alias("value")),
+                weigh_by=hot,
             ).select(*encoded.columns, evidence.alias(_evidence(name)))
         return encoded
 

@@ -67,7 +67,8 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     groups = merges.pop() if merges else edges.toDF("node", "group")
     for merge in reversed(merges):
         joined = merge.join(groups.toDF("group", "last"), "group", "left")
-        expanded = staged(joined.select("node", F.coalesce("last", "group").alias("group")), "groups")
+        resolved = joined.select("node", F.coalesce("last", "group").alias("group"))
+        expanded = staged(resolved, "groups")
         release(merge, groups)
         groups = expanded
     return groups

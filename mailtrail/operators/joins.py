@@ -8,7 +8,7 @@ Spark's adaptive skew handling leaves out joins in which one side comes straight
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,19 +28,42 @@ def piece_count(rows: DataFrame, per_partition: int) -> int:
     return min(partitions * per_partition, _MAX_PIECES)
 
 
+class HotKeys:
+    """The keys with over one in `lanes` of the rows, found in a sample when they are first needed.
+
+    If `rows` lists the keys of several `joins` one after the other, one sample serves them all.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], joins: int = 1):
+        self._keys = rows.select(*keys)
+        self._joins = joins
+        self.lanes = piece_count(rows, _LANES_PER_PARTITION)
+
+    @cached_property
+    def hashes(self) -> list[int]:
+        """Under `lanes` per join. A key whose copies would outnumber its rows is left alone."""
+        most = self.lanes * self._joins
+        sample = self._keys.sample(_SAMPLE_FRACTION, seed=0)
+        counts = sample.select(F.xxhash64(*sample.columns).alias("key")).rollup("key").count()
+        largest = dict(counts.orderBy(F.desc("count")).take(most + 1))
+        threshold = max(largest.pop(None, 0) / most, self.lanes * _SAMPLE_FRACTION)
+        return [key for key, count in largest.items() if count > threshold]
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    weigh_by: DataFrame | None = None,
+    weigh_by: DataFrame | HotKeys | None = None,
 ) -> DataFrame:
     """Join `rows`, where a key may repeat without limit, to a `lookup` with one row per key.
 
     A lookup within the session's broadcast threshold is broadcast. Otherwise a sample of `rows`
     is read at once to find hot keys. Their rows are salted over many lanes and their lookup rows
     copied to each lane; without hot keys this is a plain join. The sample decides only how the work
-    is spread, never the result. `weigh_by` is a cheaper frame to sample, with similar keys.
+    is spread, never the result. `weigh_by` is a cheaper frame to sample, with similar keys, or the
+    `HotKeys` that several joins share.
 
     `how` is inner, left, left_semi or left_anti. Null keys match nothing.
     """
@@ -48,13 +71,12 @@ def lookup_join(
     if _fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
 
-    lanes = piece_count(rows, _LANES_PER_PARTITION)
-    hot = _hot_hashes(rows if weigh_by is None else weigh_by, keys, lanes)
-    if not hot:
+    hot = weigh_by if isinstance(weigh_by, HotKeys) else HotKeys(weigh_by or rows, keys)
+    if not hot.hashes:
         return rows.join(lookup, keys, how)
 
     key_hash = F.xxhash64(*keys)
-    width = F.when(key_hash.isin(hot), lanes).otherwise(1)
+    width = F.when(key_hash.isin(hot.hashes), hot.lanes).otherwise(1)
     # The partition number parts exact copies of a row, which no hash of the content could. Unlike
     # a random salt it is the same when a task is retried.
     salted = rows.withColumn("_lane", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), width))
@@ -69,9 +91,22 @@ def lookup_join(
 
 
 def narrow_to(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop, without shuffling it, most rows of a large `table` whose key is not in `wanted`.
+    """Drop, without shuffling it, most rows of a large `table` whose key is not in `wanted`."""
+    return split_by_keys(table, wanted, keys)[0]
+
 
-    This is a Bloom filter to put before an exact join. No wanted row is lost, null keys included.
+def without_keys(table: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An anti join in which null equals null, and rows that can't match pass by unshuffled."""
+    doubtful, clear = split_by_keys(table, unwanted, keys)
+    return clear.unionByName(join_null_safe(doubtful, unwanted, keys, "left_anti"))
+
+
+def split_by_keys(
+    table: DataFrame, wanted: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of a large `table` whose key may be in `wanted`, and those whose key surely isn't.
+
+    This is a Bloom filter to put before an exact join. No wanted row is missed, null keys included.
     Its size is bounded however many keys are wanted; it merely lets more other rows pass, about 4%
     at 16 million keys. Each key sets a few bits in one 64-bit word (Putze et al., 2007), so
     building the filter is an aggregate and probing it a broadcast join.
@@ -85,7 +120,8 @@ def narrow_to(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataF
     )
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return table.join(F.broadcast(words), is_set, "left_semi")
+    words = F.broadcast(words)
+    return table.join(words, is_set, "left_semi"), table.join(words, is_set, "left_anti")
 
 
 def join_null_safe(
@@ -101,15 +137,3 @@ def _fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
-def _hot_hashes(rows: DataFrame, keys: Sequence[str], lanes: int) -> list[int]:
-    """Hashes of the keys with over one in `lanes` of the rows, of which there are under `lanes`.
-
-    A key with fewer rows than lanes is left alone, as its copies would outnumber its rows.
-    """
-    sample = rows.select(*keys).sample(_SAMPLE_FRACTION, seed=0)
-    counts = sample.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
-    largest = dict(counts.orderBy(F.desc("count")).take(lanes + 1))
-    threshold = max(largest.pop(None, 0) / lanes, lanes * _SAMPLE_FRACTION)
-    return [key for key, count in largest.items() if count > threshold]

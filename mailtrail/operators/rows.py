@@ -27,6 +27,15 @@ def not_null(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(reduce(and_, (F.col(name).isNotNull() for name in columns)))
 
 
+def on_days_of(rows: DataFrame) -> Column:
+    """Whether `day` is one that `rows` has, as a list of values by which Spark prunes partitions.
+
+    That is one number per calendar day, however many rows there are.
+    """
+    day_number = F.unix_date("day")
+    return day_number.isin(rows.agg(F.collect_set(day_number)).first()[0])
+
+
 def aggregate_by_sorting(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """`groupBy(keys).agg(...)` for the minimum or maximum of texts, lists or structs.
 

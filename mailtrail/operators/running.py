@@ -17,6 +17,8 @@ from mailtrail.operators.rows import with_costly_column
 
 # Slices vary in size, and it takes this many for each task to even that out.
 _CUTS_PER_PARTITION = 30
+# The most candidates for cuts that one task should have to merge.
+_MAX_CANDIDATES = 2**18
 
 
 class Fold(NamedTuple):
@@ -42,7 +44,7 @@ def with_running(
     """Add `name`: the fold of `value` over a key's rows up to the current one.
 
     `order` is ascending, nulls first, and must be unique within a key. `final` optionally names a
-    column for the fold over the whole key. `rows` is read three times, so it should come from an
+    column for the fold over the whole key. `rows` is read several times, so it should come from an
     aggregate, whose shuffle Spark reuses, or be staged.
     """
     sliced = _with_slice(rows, keys, order)
@@ -76,7 +78,8 @@ def _with_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     # `rows`, after which the reads could no longer share one shuffle.
     place = F.struct(*order, row_hash)
     cuts = (
-        rows.orderBy(row_hash, *keys, *order)
+        _candidates(rows, row_hash, cut_count)
+        .orderBy(row_hash, *keys, *order)
         .limit(cut_count)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(place)).alias("_cuts"))
@@ -93,6 +96,19 @@ def _with_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return with_costly_column(found, "_slice", F.col("_passed"))
 
 
+def _candidates(rows: DataFrame, row_hash: Column, cut_count: int) -> DataFrame:
+    """The rows among which cuts are picked.
+
+    Each partition sends its best `cut_count` to one task. Where there are so many partitions that
+    this would flood it, the rows are counted and thinned to about twice as many as are needed.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if partitions * cut_count <= _MAX_CANDIDATES:
+        return rows
+    total = rows.agg(F.count_if(row_hash != 0) + 1).scalar()
+    return rows.where(F.pmod(row_hash, total) < 2 * cut_count)
+
+
 def _carries(sliced: DataFrame, fold: Fold, value: Column, keys: Sequence[str]) -> DataFrame:
     """Per slice of a cut key, the fold before it and over the whole key: at most two rows a cut."""
     whole_key = Window.partitionBy(*keys)

@@ -9,7 +9,7 @@ from mailtrail.folders import staged
 from mailtrail.functions.events import any_row, count_each, is_class, is_reading, rate, stage_flags
 from mailtrail.functions.times import utc_monday
 from mailtrail.operators.graph import connected_groups
-from mailtrail.operators.joins import lookup_join
+from mailtrail.operators.joins import HotKeys, lookup_join
 from mailtrail.operators.readings import readings
 from mailtrail.operators.recipients import by_address
 from mailtrail.operators.rows import not_null
@@ -100,10 +100,11 @@ def reader_clusters(log: DataFrame, max_links: int = 10) -> DataFrame:
     """
     seen = by_address(not_null(readings(log, "ip"), "ip"))
     links = staged(seen.select("address", "ip").distinct(), "links")
+    hot = HotKeys(links.select(F.explode(F.array("ip", "address")).alias("end")), ["end"], joins=2)
     personal = links
     for end in ("ip", "address"):
         hubs = links.groupBy(end).count().where(F.col("count") > max_links).select(end)
-        personal = lookup_join(personal, hubs, [end], "left_anti", weigh_by=links)
+        personal = lookup_join(personal, hubs, [end], "left_anti", weigh_by=hot)
 
     first_at_ip = F.min("address").over(Window.partitionBy("ip"))
     groups = connected_groups(personal.select(F.col("address").alias("a"), first_at_ip.alias("b")))

@@ -18,6 +18,7 @@ from mailtrail.functions.events import (
     is_stage,
     rate,
     stage_counts,
+    sum_each,
 )
 from mailtrail.functions.times import HOUR, event_moment, shifted, utc_day
 from mailtrail.operators.conform import claimed_class
@@ -91,10 +92,13 @@ def account_day_rollup(log: DataFrame) -> DataFrame:
         .otherwise("day")
     )
     return (
-        log.withColumn("day", utc_day(event_moment()))
+        log.groupBy("account", utc_day(event_moment()).alias("day"), "message_id")
+        .agg(*stage_counts())
         .rollup("account", "day")
         .agg(
-            level.alias("level"), F.count_distinct("message_id").alias("messages"), *stage_counts()
+            level.alias("level"),
+            F.count_distinct("message_id").alias("messages"),
+            *sum_each(STAGES),
         )
         .select("level", "account", "day", "messages", *STAGES)
     )

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from mailtrail.operators.joins import lookup_join, narrow_to
+from mailtrail.operators import running
+from mailtrail.operators.joins import HotKeys, lookup_join, narrow_to
 from mailtrail.operators.percentiles import exact_percentiles
 from mailtrail.operators.running import MAX, SUM, with_running
 from tests.support import assert_same, configured, physical_plan, rows_per_task, tuples
@@ -49,6 +50,12 @@ def test_lookup_join_adds_nothing_without_a_hot_key(spark, no_broadcast):
     assert "_lane" not in plan and "Broadcast" not in plan
 
 
+def test_one_sample_finds_the_hot_keys_of_several_joins(spark):
+    both = skewed(spark).select(F.explode(F.array("key", F.expr("string(id % 2)"))).alias("key"))
+    expected = spark.sql("SELECT xxhash64(col) FROM explode(array('hot', NULL, '0', '1'))")
+    assert set(zip(HotKeys(both, ["key"], joins=2).hashes)) == set(tuples(expected))
+
+
 def test_narrowing_keeps_all_wanted_rows_and_few_others(spark):
     wanted = skewed(spark).where("key IS NULL OR key LIKE '%77'")
     kept = set(tuples(narrow_to(skewed(spark), wanted, ["key"])))
@@ -57,7 +64,10 @@ def test_narrowing_keeps_all_wanted_rows_and_few_others(spark):
 
 
 @pytest.mark.parametrize("fold", [SUM, MAX], ids=["sum", "max"])
-def test_running_folds_equal_a_window(spark, fixed_partitions, fold):
+@pytest.mark.parametrize("thinned", [False, True], ids=["all rows", "thinned"])
+def test_running_folds_equal_a_window(spark, fixed_partitions, monkeypatch, fold, thinned):
+    if thinned:
+        monkeypatch.setattr(running, "_MAX_CANDIDATES", 0)
     rows, value, order = skewed(spark), F.col("id") % 1013, ["value", "id"]
     found = with_running(rows, "so_far", fold, value, ["key"], order, final="whole")
     key = Window.partitionBy("key")
