@@ -2,12 +2,14 @@
 
 Spark's JSON functions stop after the first value and ignore what follows, accept single quotes,
 and let an object pass for a list. Two records glued onto one line would silently lose the second.
-Here the text is parsed as the first of two list entries inside an envelope, so the parser has to
-consume all of it, and one pass both validates and reads it.
+Here the text is parsed as the first of exactly two members of an envelope, so the parser has to
+consume all of it, and one pass both validates and reads it. The members' names are random: a text
+that closes the envelope itself can't supply them.
 """
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -20,6 +22,7 @@ _OPTIONS = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "flawed",
 }
+_OPENING, _CLOSING = secrets.token_urlsafe(6), secrets.token_urlsafe(6)
 
 # Matches any object, and makes the parser skip over its members.
 ANY_OBJECT = "struct<_unread: string>"
@@ -30,16 +33,20 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def json_object(text: Column, schema: str) -> Column:
+def json_object(
+    text: Column, schema: str, mend: Callable[[Column], Column] = lambda value: value
+) -> Column:
     """`text` as a struct or map; null unless it is exactly one JSON object.
 
-    A member of the wrong type becomes null. The parser reports that like a syntax error it has
-    recovered from, so only such rare texts are parsed again to tell the two apart.
+    A member of the wrong type becomes null, and so does a list or map with such an entry. The
+    parser reports that like a syntax error it has recovered from, so only such rare texts are
+    parsed again to tell the two apart. Only their values are passed through `mend`.
     """
 
     def unwrap(envelope: Column) -> Column:
-        sound = envelope["flawed"].isNull() | is_json_object(text)
-        return F.when(_is_whole(envelope) & sound, envelope["_enclosed"][0])
+        value = envelope["_enclosed"][_OPENING]
+        checked = F.when(envelope["flawed"].isNull(), value).when(is_json_object(text), mend(value))
+        return F.when(_is_whole(envelope), checked)
 
     return bind(_enclosed(text, schema), unwrap)
 
@@ -48,7 +55,8 @@ def json_value(text: Column, schema: str) -> Column:
     """`text` as `schema`; null unless it is exactly one JSON value that fits throughout."""
 
     def unwrap(envelope: Column) -> Column:
-        return F.when(_is_whole(envelope) & envelope["flawed"].isNull(), envelope["_enclosed"][0])
+        is_sound = _is_whole(envelope) & envelope["flawed"].isNull()
+        return F.when(is_sound, envelope["_enclosed"][_OPENING])
 
     return bind(_enclosed(text, schema), unwrap)
 
@@ -103,11 +111,11 @@ def without_surrogate_escapes(text: Column) -> Column:
 
 def _enclosed(text: Column, schema: str) -> Column:
     return F.from_json(
-        F.concat(F.lit('{"_enclosed":['), text, F.lit(",null]}")),
-        f"struct<_enclosed: array<{schema}>, flawed: string>",
+        F.concat(F.lit(f'{{"_enclosed":{{"{_OPENING}":'), text, F.lit(f',"{_CLOSING}":null}}}}')),
+        f"struct<_enclosed: map<string, {schema}>, flawed: string>",
         _OPTIONS,
     )
 
 
 def _is_whole(envelope: Column) -> Column:
-    return F.array_size(envelope["_enclosed"]) == 2
+    return F.map_keys(envelope["_enclosed"]) == F.lit([_OPENING, _CLOSING])

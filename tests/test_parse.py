@@ -6,7 +6,7 @@ import random
 from mailtrail.operators.conform import CONFORM_INPUT, conform
 from mailtrail.operators.parse import parsed_fields, rejected_lines, typed_records
 from mailtrail.schema import RAW_EVENT
-from tests.support import dicts, frame, tuples
+from tests.support import dicts, frame, record, tuples
 
 REASONS = {
     '{"send":{}}': None,
@@ -23,6 +23,13 @@ REASONS = {
     "{'send':{}}": "malformed",
     '{"send":{"a":NaN}}': "malformed",
     "null": "malformed",
+    '{"send":{}},null]}': "malformed",
+    '{"send":{}},{"send":{"a":1}}]} junk': "malformed",
+    '{"send":{}},"other":null}}': "malformed",
+    '{"send":{}},"other":{}': "malformed",
+    '{"send":{}}},"other":{"a":{}': "malformed",
+    '{"send":{}}},"_enclosed":{"a":{"send":{}}': "malformed",
+    '{"name":"To","value":"a"},{"name":"Cc","value":"b"}]},"send":{}}': "malformed",
     "{}": "no_payload",
     '{"Send":{}}': "no_payload",
     '{"send":null,"open":{}}': "no_payload",
@@ -81,7 +88,7 @@ def test_damaged_lines_are_judged_like_a_strict_parser_does(spark):
         "messageId": "m1",
         "destination": ["a"],
         "tags": {"campaign": ["x", None]},
-        "headers": [{"name": "n", "value": "v"}],
+        "headers": [{"name": "n", "value": "v"}, {"name": "To"}, {}],
         "commonHeaders": {"to": ["a"], "subject": 'a "b"'},
     }
     whole = json.dumps({"mail": mail, "send": {"n": [1.5, True]}}, separators=(",", ":"))
@@ -92,8 +99,17 @@ def test_damaged_lines_are_judged_like_a_strict_parser_does(spark):
         filler = draw.choice(["", "", *'{}[]",:\\ 1x'])
         return whole[:place] + filler + whole[place + draw.choice([0, 1, 1, 2, 9]) :]
 
-    expected = {text: reason_by_python(text) for text in (damaged() for _ in range(4000))}
-    assert_judged(spark, expected)
+    ends = [part for cut in range(1, len(whole)) for part in (whole[:cut], whole[cut:])]
+    glued = [first + joint + end for first in (whole, "{}") for joint in ("", ",") for end in ends]
+    glued += [draw.choice(ends) + draw.choice(ends) for _ in range(2000)]
+    texts = [*(damaged() for _ in range(4000)), *ends, *glued]
+    assert_judged(spark, {text: reason_by_python(text) for text in texts})
+
+
+def test_a_payload_with_anything_after_its_object_is_unusable(spark):
+    payloads = ['{"a":1}', '{"a":1},{"b":2}]}', '{"a":1},"b":{}', '{"a":1}}}']
+    records = frame(spark, "mail_records", (record(n, "open", p) for n, p in enumerate(payloads)))
+    assert tuples(conform(records), "event_data") == [(payloads[0],)]
 
 
 def test_a_mistyped_member_is_null_and_spares_the_others(spark):
@@ -124,6 +140,20 @@ def test_a_mistyped_entry_spares_the_members_after_its_list(spark):
     assert tuples(parsed, "messageId", "send") == [("m1", "{}")] * len(texts)
 
 
+def test_a_mistyped_entry_nulls_only_itself(spark):
+    header = {"name": "n", "value": "v"}
+    mail = {
+        "tags": {"a": "x", "b": ["y", 1, None], "c": {}, "d": []},
+        "headers": ["x", header, [header], {"Name": "n", "value": {"a": 1}}, None],
+    }
+    offered = lines(spark, [json.dumps({"mail": mail, "send": {}})])
+    [row] = dicts(parsed_fields(offered))
+    tags = {tag["tag"]: tag["tag_values"] for tag in row["tags"]}
+    assert tags == {"a": None, "b": ["y", "1", None], "c": None, "d": []}
+    assert row["headers"] == [None, header, None, {"name": None, "value": '{"a":1}'}, None]
+    assert tuples(typed_records(offered), "raw_event.mail.tags") == [(tags,)]
+
+
 def test_tags_are_listed_in_order(spark):
     text = json.dumps({"mail": {"tags": {"b": [], "a": None, "B": ["2", "1"]}}})
     [row] = dicts(parsed_fields(lines(spark, [text])))
