@@ -57,10 +57,29 @@ def blocking_events(log: DataFrame) -> DataFrame:
     blocking = not_null(log, "account", "completion_time").where(
         is_class("complaint") | is_hard_bounce()
     )
-    named = F.transform(
+    return by_address(blocking, feedback_entries()).select(
+        "account", "address", "event_class", "completion_time"
+    )
+
+
+def outcomes_by_address(log: DataFrame) -> DataFrame:
+    """Each delivery and bounce once for each `address` that the event itself names.
+
+    A message can be delivered to one of its recipients and bounce for another.
+    """
+    named = F.when(is_class("bounce"), feedback_entries()).otherwise(delivered_entries())
+    return by_address(log.where(is_class("delivery", "bounce")), named)
+
+
+def feedback_entries() -> Column:
+    """The addresses in a row's `event_recipients`; an entry without one is null."""
+    return F.transform(
         json_value(F.col("event_recipients"), "array<variant>"),
         lambda entry: string_or_null(F.try_variant_get(entry, "$.emailAddress", "variant")),
     )
-    return by_address(blocking, named).select(
-        "account", "address", "event_class", "completion_time"
-    )
+
+
+def delivered_entries() -> Column:
+    """The `recipients` of a row's payload; an entry that is no string is null."""
+    payload = json_value(F.col("event_data"), "struct<recipients: array<variant>>")
+    return F.transform(payload["recipients"], string_or_null)

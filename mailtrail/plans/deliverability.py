@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mailtrail.operators import recipients
 from mailtrail.reports import deliverability, estimates
-from mailtrail.sources.tables import mail_log
+from mailtrail.sources.tables import log_with_history, mail_log
 
 
 def feedback_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def approx_delivery_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def domain_bounce_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a recipient domain bounced clearly more mail than usual."""
-    return deliverability.domain_bounce_spikes(mail_log(spark, data_dir))
+    return deliverability.domain_bounce_spikes(log_with_history(spark, data_dir))
 
 
 def resend_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

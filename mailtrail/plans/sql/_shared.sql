@@ -29,6 +29,20 @@ blocking AS (
     )
     WHERE json_type(named) = 'VARCHAR' AND address <> ''
 ),
+outcomes AS (
+    SELECT * EXCLUDE (named), lower(trim(named ->> '$', ' ')) AS address
+    FROM (
+        SELECT *, unnest(if(
+            event_class = 'bounce',
+            try_cast(event_recipients AS JSON) -> '$[*].emailAddress',
+            try_cast(event_data AS JSON) -> '$.recipients[*]'
+        )) AS named
+        FROM (SELECT *, true AS in_log FROM mail_log UNION ALL SELECT *, false FROM mail_history)
+        WHERE event_class IN ('delivery', 'bounce')
+            AND message_id IS NOT NULL AND completion_time IS NOT NULL
+    )
+    WHERE json_type(named) = 'VARCHAR' AND address <> ''
+),
 requested AS (
     SELECT message_id, min(region) AS region, min(request_time) AS request_time
     FROM mail_requests

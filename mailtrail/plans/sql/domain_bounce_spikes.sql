@@ -1,11 +1,10 @@
 WITH attempted AS (
     SELECT
         regexp_extract(address, '@([^@]+)$', 1) AS domain,
-        min(day) AS day,
+        (min(completion_time) AT TIME ZONE 'UTC')::DATE AS day,
         bool_or(event_class = 'bounce') AS failed
-    FROM addressed
-    WHERE event_class IN ('delivery', 'bounce')
-        AND message_id IS NOT NULL AND completion_time IS NOT NULL AND domain <> ''
+    FROM outcomes
+    WHERE domain <> ''
     GROUP BY domain, message_id
 ),
 daily AS (
@@ -16,13 +15,23 @@ daily AS (
 compared AS (
     SELECT
         d.*,
+        sum(e.attempts) AS earlier,
         d.bounced / d.attempts AS bounce_rate,
-        sum(e.bounced) / sum(e.attempts) AS usual_rate,
-        (d.bounced + sum(e.bounced)) / (d.attempts + sum(e.attempts)) AS pooled,
-        (bounce_rate - usual_rate)
-            / nullif(sqrt(pooled * (1 - pooled) * (1 / d.attempts + 1 / sum(e.attempts))), 0)
-            AS z_score
+        sum(e.bounced) / earlier AS usual_rate,
+        (d.bounced + sum(e.bounced)) / (d.attempts + earlier) AS pooled,
+        count(*) OVER (PARTITION BY d.day) AS tests
     FROM daily d JOIN daily e ON e.domain = d.domain AND e.day BETWEEN d.day - 28 AND d.day - 1
     GROUP BY d.domain, d.day, d.attempts, d.bounced
 )
-SELECT * EXCLUDE (pooled) FROM compared WHERE bounced >= 3 AND z_score >= 2
+SELECT
+    domain, day, attempts, bounced, bounce_rate, usual_rate,
+    exp(-list_sum([
+        cell[1] * cell[2] * ln(cell[2] / cell[3])
+        FOR cell IN [
+            [attempts, bounce_rate, pooled], [attempts, 1 - bounce_rate, 1 - pooled],
+            [earlier, usual_rate, pooled], [earlier, 1 - usual_rate, 1 - pooled]
+        ]
+        IF cell[2] > 0
+    ])) AS chance
+FROM compared
+WHERE bounce_rate >= usual_rate + 0.1 AND chance * tests <= 0.05

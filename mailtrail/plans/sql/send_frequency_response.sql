@@ -15,12 +15,14 @@ counted AS (
         (
             SELECT count(*) FROM deliveries e
             WHERE e.address = d.address AND e.day BETWEEN d.day - 7 AND d.day - 1
-        ) AS recent_deliveries
+        ) AS recent_deliveries,
+        day - 7 >= (SELECT (min(etl_time) AT TIME ZONE 'UTC')::DATE FROM mail_log) AS full_history
     FROM deliveries d
     WHERE day IS NOT NULL
 )
 SELECT
     recent_deliveries,
+    full_history,
     count(*) AS delivered,
     count(*) FILTER (was_opened) AS opened,
     count(*) FILTER (was_clicked) AS clicked,
@@ -29,4 +31,4 @@ SELECT
     clicked / delivered AS click_rate,
     complained / delivered AS complaint_rate
 FROM counted
-GROUP BY recent_deliveries
+GROUP BY recent_deliveries, full_history

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from mailtrail.folders import Location
 from mailtrail.operators.messages import event_indicators, message_pivot
 from mailtrail.schema import TABLES
-from mailtrail.sources.tables import read_table, table_path
+from mailtrail.sources.tables import has_table, read_table
 
 
 def register_views(spark: SparkSession, data_dir: str) -> list[str]:
@@ -15,7 +14,7 @@ def register_views(spark: SparkSession, data_dir: str) -> list[str]:
 
     With `mail_log` come `event_indicators` and `message_pivot`, computed from it when queried.
     """
-    present = (name for name in TABLES if Location(spark, table_path(data_dir, name)).exists())
+    present = (name for name in TABLES if has_table(spark, data_dir, name))
     views = {name: read_table(spark, data_dir, name) for name in present}
     if "mail_log" in views:
         views["event_indicators"] = event_indicators(views["mail_log"])

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailtrail.folders import staged
+from mailtrail.functions.addresses import domain_of
 from mailtrail.functions.events import (
     any_row,
     count_each,
@@ -18,7 +20,12 @@ from mailtrail.functions.events import (
 from mailtrail.functions.times import event_moment, trailing_days, utc_day
 from mailtrail.operators.joins import lookup_join
 from mailtrail.operators.messages import with_moment
-from mailtrail.operators.recipients import blocking_events, by_address, by_domain
+from mailtrail.operators.recipients import (
+    blocking_events,
+    by_address,
+    by_domain,
+    outcomes_by_address,
+)
 from mailtrail.operators.rows import not_null, with_share
 from mailtrail.operators.running import SUM, with_running
 
@@ -36,36 +43,43 @@ def domain_deliverability(log: DataFrame) -> DataFrame:
 
 
 def domain_bounce_spikes(
-    log: DataFrame, days: int = 28, min_bounces: int = 3, min_z_score: float = 2.0
+    log: DataFrame, days: int = 28, min_rise: float = 0.1, false_alerts_per_day: float = 0.05
 ) -> DataFrame:
     """Days on which a recipient domain bounced clearly more mail than in the `days` before.
 
-    An attempt is one message to one domain, on the UTC day of its first delivery or bounce. The
-    `z_score` is that of the two-proportion test, so it allows for the volume on both sides: a
-    small domain needs a steep rise, a large one only a slight one.
+    An attempt is one message to one domain, on the UTC day of its first delivery or bounce there.
+    The rate must be `min_rise` above the usual one, and the rise must not be luck. `chance` is a
+    bound on how likely such a rise is at an unchanged rate: the likelihood ratio of one rate
+    against two, which unlike a z-score holds for a handful of mails too. The more domains are
+    tested on a day, the smaller it has to be.
     """
-    outcomes = not_null(log.where(is_class("delivery", "bounce")), "message_id", "completion_time")
+    outcomes = outcomes_by_address(not_null(log, "message_id", "completion_time"))
     daily = (
-        by_domain(outcomes)
-        .groupBy("domain", "message_id")
+        outcomes.groupBy(domain_of(F.col("address")).alias("domain"), "message_id")
         .agg(utc_day(F.min("completion_time")).alias("day"), *stage_flags(["bounced"]))
+        .where("domain != ''")
         .groupBy("domain", "day")
         .agg(F.count("*").alias("attempts"), *count_each(["bounced"]))
     )
     span = trailing_days("domain", "day", days + 1)
     earlier = {
-        f"earlier_{name}": F.sum(name).over(span) - F.col(name) for name in ("attempts", "bounced")
+        f"earlier_{name}": F.sum(name).over(span) - F.col(name) for name in ("bounced", "attempts")
     }
-    pooled = F.expr("(bounced + earlier_bounced) / (attempts + earlier_attempts)")
-    variance = pooled * (1 - pooled) * F.expr("1 / attempts + try_divide(1, earlier_attempts)")
-    z_score = F.try_divide(F.col("bounce_rate") - F.col("usual_rate"), F.sqrt(variance))
+    tested = staged(daily.withColumns(earlier).where("earlier_attempts > 0"), "days")
+
+    today, before = (F.col("bounced"), F.col("attempts")), tuple(map(F.col, earlier))
+    as_one = _log_likelihood(today[0] + before[0], today[1] + before[1])
+    risen = tested.withColumns(
+        {
+            "bounce_rate": rate("bounced", "attempts"),
+            "usual_rate": rate(*earlier),
+            "chance": F.exp(as_one - _log_likelihood(*today) - _log_likelihood(*before)),
+        }
+    ).where(F.col("bounce_rate") >= F.col("usual_rate") + min_rise)
     return (
-        daily.withColumns(earlier)
-        .withColumn("bounce_rate", rate("bounced", "attempts"))
-        .withColumn("usual_rate", rate("earlier_bounced", "earlier_attempts"))
-        .withColumn("z_score", z_score)
-        .where((F.col("bounced") >= min_bounces) & (F.col("z_score") >= min_z_score))
-        .drop(*earlier)
+        lookup_join(risen, tested.groupBy("day").count(), ["day"])
+        .where(F.col("chance") * F.col("count") <= false_alerts_per_day)
+        .select(*daily.columns, "bounce_rate", "usual_rate", "chance")
     )
 
 
@@ -129,11 +143,12 @@ def resend_candidates(log: DataFrame) -> DataFrame:
 
     The address must have had a delivery from the same account after the message's last such
     bounce, which shows that it takes mail again, and must not be on that account's suppression
-    list. Messages that were delivered themselves are left out.
+    list. A message that was delivered to the address after all is left out. Bounces and deliveries
+    count only for the addresses that they name, not for all recipients of their message.
     """
     keys = ["account", "address"]
     events = not_null(log, "account", "message_id", "completion_time")
-    outcomes = by_address(events.where(is_class("delivery") | is_soft_bounce()))
+    outcomes = outcomes_by_address(events.where(is_class("delivery") | is_soft_bounce()))
     attempts = outcomes.groupBy(*keys, "message_id").agg(
         F.max(F.when(is_class("bounce"), F.col("completion_time"))).alias("bounced_at"),
         F.max(F.when(is_class("delivery"), F.col("completion_time"))).alias("delivered_at"),
@@ -185,3 +200,9 @@ def soft_bounce_streaks(log: DataFrame, min_attempts: int = 3) -> DataFrame:
         .where(F.col("attempts") >= min_attempts)
         .drop("deliveries_before")
     )
+
+
+def _log_likelihood(bounced: Column, attempts: Column) -> Column:
+    """Of so many bounces in so many attempts, at the rate that fits them best."""
+    terms = (F.when(n > 0, n * F.log(n / attempts)) for n in (bounced, attempts - bounced))
+    return sum(map(F.zeroifnull, terms), F.lit(0.0))

@@ -53,8 +53,10 @@ def send_frequency_response(log: DataFrame, days: int = 7) -> DataFrame:
     """Open, click and complaint rates by how much mail the recipient had in the `days` before.
 
     A delivery is one message to one address, on the UTC day of its first delivery event.
-    `recent_deliveries` counts those of all accounts on the days before, not on the day itself. The
-    window runs over one row per address and day, so a list address is no larger than any other.
+    `recent_deliveries` counts those of all accounts on the days before, not on the day itself. In
+    the first `days` from the log's first load that count can be too low, and `full_history` is
+    false. The window runs over one row per address and day, so a list address is no larger than
+    any other.
     """
     responses = ("opened", "clicked", "complained")
     events = not_null(log.where(is_class("delivery", "open", "click", "complaint")), "message_id")
@@ -70,9 +72,10 @@ def send_frequency_response(log: DataFrame, days: int = 7) -> DataFrame:
         .agg(F.count("*").alias("delivered"), *count_each(responses))
     )
     recent = F.sum("delivered").over(trailing_days("address", "day", days + 1)) - F.col("delivered")
+    known_from = log.agg(F.date_add(utc_day(F.min("etl_time")), days)).scalar()
     return (
-        daily.withColumn("recent_deliveries", recent)
-        .groupBy("recent_deliveries")
+        daily.withColumns({"recent_deliveries": recent, "full_history": F.col("day") >= known_from})
+        .groupBy("recent_deliveries", "full_history")
         .agg(*sum_each(["delivered", *responses]))
         .withColumns(
             {

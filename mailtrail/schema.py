@@ -86,11 +86,13 @@ LOG_NAMES = {
     "messageId": "header_id",
 }
 LOG_COLUMNS = tuple(LOG_NAMES.get(name, name) for name in FLAT_COLUMNS)
+_LOG_ROW = ", ".join(f"{name} {kind}" for name, kind in zip(LOG_COLUMNS, FLAT_TYPES.values()))
 
 TABLES = {
     "mail_lines": "line_id bigint, folder string, file_uri string, line_text string",
     "mail_records": f"record_id bigint, folder string, file_uri string, raw_event {RAW_EVENT}",
-    "mail_log": ", ".join(f"{name} {kind}" for name, kind in zip(LOG_COLUMNS, FLAT_TYPES.values())),
+    "mail_log": _LOG_ROW,
+    "mail_history": _LOG_ROW,
     "mail_requests": (
         "message_id string, recipient array<string>, request_time timestamp, region string"
     ),

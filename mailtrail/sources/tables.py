@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from mailtrail.folders import Location
-from mailtrail.schema import TABLES
+from mailtrail.schema import LOG_COLUMNS, TABLES
 from mailtrail.sinks.stored import StoredTable
 
 DEFAULT_BATCH_BYTES = 64 * 2**30
@@ -21,9 +21,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def stored_path(data_dir: str, name: str) -> str:
+    """Where a stored table that takes the place of the table `name` lies."""
+    return f"{data_dir}/{name}.stored"
+
+
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether `read_table` would find the table."""
+    plain = Location(spark, table_path(data_dir, name))
+    return plain.exists() or StoredTable(spark, stored_path(data_dir, name)).exists()
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with its declared schema, so that no file is opened to infer one."""
-    stored = StoredTable(spark, f"{data_dir}/{name}.stored")
+    stored = StoredTable(spark, stored_path(data_dir, name))
     if stored.exists():
         return stored.read()
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
@@ -68,6 +79,14 @@ def mail_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "mail_log")
 
 
+def log_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event table and, if the folder has them, the deliveries and bounces from before it."""
+    log = mail_log(spark, data_dir).select(*LOG_COLUMNS)
+    if not has_table(spark, data_dir, "mail_history"):
+        return log
+    return log.union(read_table(spark, data_dir, "mail_history").select(*LOG_COLUMNS))
+
+
 def mail_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests of applications to send a message."""
     return read_table(spark, data_dir, "mail_requests")

@@ -8,7 +8,7 @@ import random
 from datetime import timedelta, timezone
 
 from mailtrail.schema import EVENT_CLASSES
-from tests.support import at, event, write_tables
+from tests.support import at, event, outcome, write_tables
 
 _URIS = [
     "s3a://landing/open/a.json",
@@ -61,10 +61,12 @@ def write_odd_tables(data_dir, seed=1):
     make = _Maker(seed)
     log = make.repeated([make.log_row() for _ in range(1500)])
     log += make.repeated([make.quiet_reader_row() for _ in range(200)])
-    log += make.repeated([make.blocked_domain_row() for _ in range(40)])
+    log += make.repeated([make.blocked_domain_row(number) for number in range(120)])
+    log += make.repeated([make.old_row() for _ in range(60)])
     return write_tables(
         data_dir,
         mail_log=log,
+        mail_history=[make.log_row() for _ in range(100)],
         mail_requests=make.repeated([make.request() for _ in range(300)]),
         mail_records=[make.record(number, log) for number in range(500)],
         mail_lines=[make.line(number) for number in range(500)],
@@ -125,6 +127,7 @@ class _Maker(random.Random):
             "link": self.choice([f"https://shop.test/{self.randrange(8)}#a?b", "?x", 3, ["x"]]),
             "processingTimeMillis": self.mostly(self.randrange(99), -1, "5", 1.0, 2**62 + 1, 2**64),
         }
+        members["recipients"] = self.mostly(self.addresses(), [7, self.address()], "x", {})
         if self.random() < 0.5:
             members["bounceType"] = self.mostly("Permanent", None, True, 5, "")
             members["bounceSubType"] = self.mostly("ÜberVoll", None, ["A", {"z": 1, "a": 2}])
@@ -173,15 +176,19 @@ class _Maker(random.Random):
         address = f"quiet{self.randrange(8)}@example.test"
         return {**self.log_row(), "event_class": event_class, "mail_to": [address]}
 
-    def blocked_domain_row(self):
+    def blocked_domain_row(self, number):
         """A domain that takes all mail until it starts to refuse all."""
         time = self.instant()
-        return {
-            **self.log_row(),
-            "event_class": "delivery" if time < at() else "bounce",
-            "completion_time": time,
-            "mail_to": ["anyone@strict.test"],
-        }
+        event_class = "delivery" if time < at() else "bounce"
+        return outcome(event_class, f"strict{number}", time, "anyone@strict.test")
+
+    def old_row(self):
+        """A row from about the time at which messages are archived, or exactly then."""
+        time = at(days=-21) + self.choice([-2, -1, -1, 0]) * timedelta(microseconds=1)
+        times = self.choice([{"completion_time": time}, {"mail_time": time.isoformat()}, {}])
+        message_id = self.mostly(f"old{self.randrange(30)}", self.message_id(), None)
+        untimed = {"message_id": message_id, "completion_time": None, "mail_time": "soon"}
+        return {**self.log_row(), **untimed, "etl_time": time, **times}
 
     def request(self):
         message_id = self.mostly(self.message_id(), f"lost{self.randrange(9)}")

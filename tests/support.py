@@ -44,6 +44,16 @@ def event(event_class, message_id="m1", time=None, **columns):
     return {**row, **columns}
 
 
+def outcome(event_class, message_id, time, *named, **columns):
+    """A delivery to the `named` addresses, or a soft bounce for them."""
+    if event_class == "delivery":
+        details = {"event_data": json.dumps({"recipients": named})}
+    else:
+        entries = [{"emailAddress": address} for address in named]
+        details = {"event_type": "transient", "event_recipients": json.dumps(entries)}
+    return event(event_class, message_id, time, **{"mail_to": list(named), **details, **columns})
+
+
 def record(record_id, folder, payload="{}", message_id="m1", claims=None, **raw_event):
     """A typed record whose payload is filed under the class that it claims."""
     claims = claims or folder
@@ -150,6 +160,31 @@ def rows_per_task(rows):
     return [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
 
 
+def damage(root, pattern):
+    """Made-up damage to stored files, which fails any job that opens them. Returns the repair."""
+    contents = {path: path.read_bytes() for path in Path(root).rglob(pattern)}
+    assert contents
+    for path in contents:
+        path.write_text("unreadable")
+    return lambda: [path.write_bytes(content) for path, content in contents.items()]
+
+
+@contextmanager
+def measured(spark):
+    """Yields a dictionary that ends up with the rows which the block's jobs read and shuffled."""
+    context, totals = spark.sparkContext, {"read": 0, "shuffled": 0}
+    inner = context._jsc.sc()
+    first_job = inner.dagScheduler().numTotalJobs()
+    yield totals
+    inner.listenerBus().waitUntilEmpty()
+    numbers = range(first_job, inner.dagScheduler().numTotalJobs())
+    jobs = map(context.statusTracker().getJobInfo, numbers)
+    for number in {number for job in jobs for number in job.stageIds}:
+        stage = inner.statusStore().lastStageAttempt(number)
+        totals["read"] += stage.inputRecords()
+        totals["shuffled"] += stage.shuffleWriteRecords()
+
+
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
