@@ -1,22 +1,27 @@
-"""The command line: `python -m mailtrail load | publish | query | sql | list`."""
+"""The command line: `python -m mailtrail load | append | publish | query | sql | list`."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Sequence
 from datetime import datetime, timezone
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from mailtrail.etl import load, open_sink, publish
+from mailtrail.etl import load, load_into_log, open_sink, publish
 from mailtrail.plans.catalog import QUERIES
 from mailtrail.plans.views import register_views
 from mailtrail.schema import EVENT_CLASSES
 from mailtrail.session import get_session
+from mailtrail.sinks.event_table import EventTable
+from mailtrail.sinks.quarantine import Quarantine
 
+_INPUT_HELP = "folder with one subfolder per event class"
+_QUARANTINE_HELP = "folder for the lines that can't be loaded"
 _OUTPUT_HELP = "output folder of the load, or a JDBC address"
 _DATA_HELP = "folder with the tables, such as mail_log.parquet"
 _RESULT_HELP = "new folder for the whole result as Parquet; default: show some rows"
@@ -25,6 +30,8 @@ _RESULT_HELP = "new folder for the whole result as Parquet; default: show some r
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command; `arguments` default to those of the process."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("mailtrail.maintenance").setLevel(logging.INFO)
     options.run(options)
 
 
@@ -44,12 +51,17 @@ def _parser() -> argparse.ArgumentParser:
     add("--jdbc-options", type=Path, help="JSON file of JDBC options, such as user and password")
 
     add = command("load", _load, sink)
-    add("input_root", help="folder with one subfolder per event class")
+    add("input_root", help=_INPUT_HELP)
     add("output", help=_OUTPUT_HELP)
     add("--checkpoint", help="folder for the progress of a stream; selects the stream")
     add("--interval", help="keep the stream running and look for files this often: '1 minute'")
     add("--class", dest="classes", action="append", choices=EVENT_CLASSES, help="default: all")
-    add("--quarantine", help="folder for the lines that can't be loaded")
+    add("--quarantine", help=_QUARANTINE_HELP)
+
+    add = command("append", _append)
+    add("input_root", help=_INPUT_HELP)
+    add("event_table", help="the stored event table, such as tables/mail_log.stored")
+    add("--quarantine", help=_QUARANTINE_HELP)
 
     add = command("publish", _publish, sink)
     add("output", help=_OUTPUT_HELP)
@@ -63,6 +75,8 @@ def _parser() -> argparse.ArgumentParser:
     add("--output", help=_RESULT_HELP)
     add("--store", help="folder in which the query keeps its table, checkpoint or model")
     add("--since", type=_instant, help="start of the new rows: an ISO date or time, UTC by default")
+    add("--load-id", help="name by which an upsert knows a load; default: a digest of its content")
+    add("--addresses", help="text files with one address to erase per line")
 
     add = command("sql", _sql)
     add("statement", help="Spark SQL over the tables, event_indicators and message_pivot")
@@ -89,6 +103,15 @@ def _load(options: argparse.Namespace) -> None:
         print(f"{event_class}: {written} written, {rejected} set aside")
 
 
+def _append(options: argparse.Namespace) -> None:
+    """Append the files not loaded yet to the event table that queries read."""
+    spark = get_session()
+    quarantine = options.quarantine and Quarantine(spark, options.quarantine)
+    log = EventTable(spark, options.event_table)
+    written, rejected = load_into_log(spark, options.input_root, log, quarantine)
+    print(f"{written} written, {rejected} set aside")
+
+
 def _publish(options: argparse.Namespace) -> None:
     """Turn the output of loads into the event table that queries read."""
     sink = open_sink(get_session(), options.output, **_sink_options(options))
@@ -98,10 +121,11 @@ def _publish(options: argparse.Namespace) -> None:
 def _query(options: argparse.Namespace) -> None:
     """Run a named query."""
     query = QUERIES[options.name]
-    given = {name: value for name in ("store", "since") if (value := getattr(options, name))}
+    settings = ("store", "since", "load_id", "addresses")
+    given = {name: value for name in settings if (value := getattr(options, name))}
     for name in given:
         if name not in inspect.signature(query).parameters:
-            raise SystemExit(f"{options.name} takes no --{name}")
+            raise SystemExit(f"{options.name} takes no --{name.replace('_', '-')}")
     _deliver(query(get_session(), options.data_dir, **given), options.output)
 
 

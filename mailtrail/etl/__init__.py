@@ -1,7 +1,8 @@
 """The load: from the landing area to flat records in files, a database or the event table."""
 
-from mailtrail.etl.batch import ClassCounts, load_batch, load_into_log
+from mailtrail.etl.batch import ClassCounts, load_batch
 from mailtrail.etl.entry import load, open_sink
+from mailtrail.etl.incremental import load_into_log
 from mailtrail.etl.publishing import publish
 from mailtrail.etl.stream import StreamingLoad, start_stream
 

@@ -48,7 +48,15 @@ class Location:
 
     def holds_data(self) -> bool:
         """Whether anything is here that Spark would read; it skips names starting with _ or '.'."""
-        return any(not name.startswith(("_", ".")) for name in self._each_name())
+        return self._first_data_name() != ""
+
+    def holds_partitions(self) -> bool:
+        """Whether what Spark has written here lies in `column=value` folders."""
+        return "=" in self._first_data_name()
+
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._files.getContentSummary(self._path).getLength()
 
     def read_text(self) -> str:
         """The content of a small file."""
@@ -76,6 +84,9 @@ class Location:
         folder.make_folder()
         return folder
 
+    def _first_data_name(self) -> str:
+        return next((name for name in self._each_name() if not name.startswith(("_", "."))), "")
+
     def _each_name(self) -> Iterator[str]:
         for entry in self._files.listStatus(self._path) if self.exists() else ():
             yield entry.getPath().getName()
@@ -89,6 +100,14 @@ class OwnFolder(Location):
         """The last part of the path."""
         return self.uri.rpartition("/")[2]
 
+    def hand_over(self, subfolder: str, target: Location) -> None:
+        """Move the files written to `subfolder` into `target`, beside those it already has."""
+        source = self / subfolder
+        for name in source.names():
+            target.make_folder()
+            if not self._files.rename((source / name)._path, (target / name)._path):
+                raise OSError(f"could not move {source.uri}/{name} to {target.uri}")
+
     def remove(self) -> None:
         """Remove the folder with all that has been written into it."""
         self._files.delete(self._path, True)

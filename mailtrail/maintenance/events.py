@@ -7,18 +7,17 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailtrail.folders import staged
+from mailtrail.folders import release, staged
 from mailtrail.functions.events import any_row, event_fingerprint, is_class
-from mailtrail.functions.times import event_moment, utc_day
 from mailtrail.operators.conform import as_log, claimed_class, conform, is_usable
 from mailtrail.operators.joins import lookup_join, narrow_to
 from mailtrail.operators.parse import typed_records
 from mailtrail.operators.rows import aggregate_by_sorting, not_null
 from mailtrail.schema import EVENT_CLASSES, FLAT_COLUMNS, LOG_COLUMNS
 from mailtrail.session import side_by_side
+from mailtrail.sinks.event_table import EventTable, by_day
 from mailtrail.sinks.files import FileSink
 from mailtrail.sinks.quarantine import Quarantine
-from mailtrail.sinks.stored import StoredTable
 
 _IDENTITY = ["message_id", "event_class", "event_data"]
 _ARRIVAL = ["etl_time", "bucket", "filename"]
@@ -48,12 +47,12 @@ def first_copies(log: DataFrame) -> DataFrame:
 
 def store_without_repeats(log: DataFrame, root: str) -> DataFrame:
     """Write the first copies, with all their columns, as the table at `root`, and return it."""
-    table = StoredTable(log.sparkSession, root)
+    table = EventTable(log.sparkSession, root)
     table.replace(first_copies(log))
     return table.read()
 
 
-def merge_records(log: StoredTable, records: DataFrame) -> DataFrame:
+def merge_records(log: EventTable, records: DataFrame) -> DataFrame:
     """Add to `log` the events of `records` that it lacks, and report each record's `action`.
 
     A record is 'rejected' (unusable or without a message id), 'known' (the table has it), a
@@ -81,6 +80,7 @@ def merge_records(log: StoredTable, records: DataFrame) -> DataFrame:
 
     new = load.join(actions.where("action = 'inserted'"), "record_id", "left_semi")
     log.append(new.select(*LOG_COLUMNS))
+    release(load)
     return (
         records.select("record_id", F.col("raw_event.mail.messageId").alias("message_id"))
         .join(actions, "record_id", "left")
@@ -91,8 +91,7 @@ def merge_records(log: StoredTable, records: DataFrame) -> DataFrame:
 def compact_by_day(log: DataFrame, root: str, max_rows_per_file: int = 2_000_000) -> DataFrame:
     """Replace the table at `root` by `log`, in one Parquet partition per event day; return it.
 
-    Rebalancing gathers a small day in one task and splits a large one, so files are few without a
-    busy day becoming one task. The new version counts only if it has as many rows as were read.
+    The new version counts only if it has as many rows as were read.
     """
     expected = log.count()
 
@@ -100,9 +99,8 @@ def compact_by_day(log: DataFrame, root: str, max_rows_per_file: int = 2_000_000
         if (found := written.count()) != expected:
             raise RuntimeError(f"compaction read {expected} rows but wrote {found}")
 
-    table = StoredTable(log.sparkSession, root, partition_by=["day"])
-    by_day = log.withColumn("day", utc_day(event_moment())).hint("rebalance", "day")
-    table.replace(by_day, check=check, maxRecordsPerFile=max_rows_per_file)
+    table = EventTable(log.sparkSession, root)
+    table.replace(by_day(log), check=check, maxRecordsPerFile=max_rows_per_file)
     return table.read()
 
 

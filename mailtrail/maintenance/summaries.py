@@ -9,16 +9,21 @@ from mailtrail.functions.events import is_class, sum_each
 from mailtrail.functions.times import event_moment, utc_day
 from mailtrail.operators.messages import message_counts
 from mailtrail.operators.recipients import blocking_events
-from mailtrail.operators.rows import not_null
+from mailtrail.operators.rows import not_null, on_days_of
 from mailtrail.schema import STAGES
-from mailtrail.sinks.stored import KeyedTable
+from mailtrail.sinks.keyed import KeyedTable
 
 
 def load_id_of(records: DataFrame) -> str:
-    """A name that is the same whenever the same records of the same files are offered."""
-    checksum = F.zeroifnull(F.bit_xor(F.xxhash64("file_uri", "record_id")))
-    count, digits = records.agg(F.count("*"), F.hex(checksum)).first()
-    return f"load_{count}_{digits}"
+    """A name that is the same whenever the same records, content included, are offered.
+
+    It is the sum of 120 bits of each record's SHA-256, so order doesn't matter and repeats do.
+    """
+    digest = F.sha2(F.to_json(F.struct("record_id", "folder", "file_uri", "raw_event")), 256)
+    halves = (F.conv(F.substring("digest", start, 15), 16, 10) for start in (1, 16))
+    sums = (F.zeroifnull(F.sum(half.cast("decimal(28, 0)"))) for half in halves)
+    first, second = records.select(digest.alias("digest")).agg(*sums).first()
+    return f"load_{int(first):x}_{int(second):x}"
 
 
 class StoredPivot:
@@ -103,12 +108,8 @@ class DailyCounts:
         Distinct counts can't be added up, so such a day is counted anew. Other days keep their
         files. If `log` is compacted by day, only the partitions of the touched days are read.
         """
-        day_number = F.unix_date("day")
-        # One number per calendar day, however many rows are new.
-        touched = _with_day(new_rows).agg(F.collect_set(day_number)).first()[0]
-        if touched:
-            events = _with_day(log).where(day_number.isin(touched))
-            self.table.upsert(_count_by_day(events, replaced=True))
+        events = _with_day(log).where(on_days_of(_with_day(new_rows)))
+        self.table.upsert(_count_by_day(events, replaced=True))
 
     def read(self) -> DataFrame:
         """The counts, with `replaced` true on the days that a backfill has written."""

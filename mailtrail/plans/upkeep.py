@@ -8,17 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailtrail.folders import scratch_folder
-from mailtrail.maintenance import events
+from mailtrail.functions.events import is_class
+from mailtrail.maintenance import events, retention
 from mailtrail.maintenance.requests import create_requests_table
 from mailtrail.maintenance.summaries import DailyCounts, StoredPivot, SuppressionList, load_id_of
 from mailtrail.operators.conform import as_log, conform
-from mailtrail.schema import LOG_COLUMNS
+from mailtrail.sinks.event_table import EventTable
 from mailtrail.sinks.files import FileSink
 from mailtrail.sinks.stored import StoredTable
-from mailtrail.sources.tables import mail_log, mail_records
+from mailtrail.sources.tables import mail_log, mail_records, mail_requests, stored_path
 
 # By default, rows loaded from this instant on are the increment and earlier ones the history.
 NEW_LOADS_FROM = datetime(2025, 1, 6, tzinfo=timezone.utc)
+# By default, a message without an event from this instant on is archived.
+RETAIN_FROM = datetime(2024, 12, 16, tzinfo=timezone.utc)
 
 
 def requests_table_create(spark: SparkSession, data_dir: str, *, store: str = "") -> DataFrame:
@@ -37,9 +40,7 @@ def dedup_events(spark: SparkSession, data_dir: str, *, store: str = "") -> Data
 
 def merge_new_events(spark: SparkSession, data_dir: str, *, store: str = "") -> DataFrame:
     """What happens to each waiting record when it is merged into a copy of the event table."""
-    log = StoredTable(spark, store or scratch_folder(spark, "log"))
-    if not log.exists():
-        log.replace(mail_log(spark, data_dir).select(*LOG_COLUMNS))
+    log = _stored_log(spark, data_dir, store or scratch_folder(spark, "log"))
     return events.merge_records(log, mail_records(spark, data_dir))
 
 
@@ -57,13 +58,48 @@ def recover_misfiled_records(spark: SparkSession, data_dir: str, *, store: str =
     )
 
 
-def message_pivot_upsert(spark: SparkSession, data_dir: str, *, store: str = "") -> DataFrame:
+def archive_old_messages(
+    spark: SparkSession, data_dir: str, *, store: str = "", since: datetime = RETAIN_FROM
+) -> DataFrame:
+    """What the event table and its archive hold once messages without a recent event have moved."""
+    folder = store or scratch_folder(spark, "retention")
+    live = _stored_log(spark, data_dir, stored_path(folder, "mail_log"))
+    archive = EventTable(spark, stored_path(f"{folder}/archive", "mail_log"))
+    retention.archive_messages(live, archive, since)
+    return retention.retention_summary(live.read(), archive.read())
+
+
+def erase_recipients(
+    spark: SparkSession, data_dir: str, *, store: str = "", addresses: str = ""
+) -> DataFrame:
+    """Events and requests after the erasure of some recipients, by default those who complained."""
+    folder = store or scratch_folder(spark, "erasure")
+    log = _stored_log(spark, data_dir, stored_path(folder, "mail_log"))
+    requests = StoredTable(spark, stored_path(folder, "mail_requests"))
+    if not requests.exists():
+        requests.replace(mail_requests(spark, data_dir))
+
+    complainers = log.read().where(is_class("complaint")).select(F.explode("mail_to"))
+    people = spark.read.text(addresses) if addresses else complainers
+    retention.erase_recipients(log, requests, people.toDF("address"))
+
+    logged = log.read().withColumns({"origin": F.lit("log"), "recipient": F.col("mail_to")})
+    asked = requests.read().withColumn("origin", F.lit("request"))
+    return logged.unionByName(asked, allowMissingColumns=True).select(
+        *("origin", "message_id", "recipient", "region", "event_class", "completion_time"),
+        *("subject", "event_recipients", "event_data"),
+    )
+
+
+def message_pivot_upsert(
+    spark: SparkSession, data_dir: str, *, store: str = "", load_id: str = ""
+) -> DataFrame:
     """The stored pivot of the event table after the waiting records are upserted."""
     pivot = StoredPivot(spark, store or scratch_folder(spark, "pivot"))
     if not pivot.table.exists():
         pivot.apply(mail_log(spark, data_dir), "history")
     records = mail_records(spark, data_dir)
-    load_id = load_id_of(records)
+    load_id = load_id or load_id_of(records)
     pivot.apply(as_log(conform(records)), load_id)
     return pivot.read(load_id)
 
@@ -90,3 +126,11 @@ def daily_counts_backfill(
         counts.rebuild(log.where(~is_new))
     counts.backfill(log, log.where(is_new))
     return counts.read()
+
+
+def _stored_log(spark: SparkSession, data_dir: str, root: str) -> EventTable:
+    """The event table at `root`, which starts as a copy of the data folder's."""
+    log = EventTable(spark, root)
+    if not log.exists():
+        log.replace(mail_log(spark, data_dir))
+    return log

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +20,9 @@ from mailtrail.sources.tables import file_stream
 # The subfolder in which Spark's file sink lists the files of finished batches.
 _STREAM_LOG = "_spark_metadata"
 
+# Spark falls back to sorting once this many files are open in a task.
+_OPEN_FILES, _MIN_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", 3
+
 # By default JSON output leaves out nulls, and cuts instants to milliseconds in the session's zone.
 _WRITE_OPTIONS = {
     "ignoreNullFields": "false",
@@ -49,18 +54,36 @@ class FileSink:
         self.file_format = file_format
 
     def prepare(self) -> None:
-        """Nothing to set up: folders appear as they are written."""
+        """Let a task keep a file of good and one of bad lines open, or Spark would sort them."""
+        if int(self.spark.conf.get(_OPEN_FILES)) < _MIN_OPEN_FILES:
+            self.spark.conf.set(_OPEN_FILES, _MIN_OPEN_FILES)
 
     def write(self, flat: DataFrame, event_class: str, load_time: datetime) -> None:
         """Add the records of one class folder that were loaded at `load_time`.
 
         They share one hour, and naming its folder saves the sort of a partitioned write.
         """
-        folder = self.root / event_class
-        if (folder / _STREAM_LOG).exists():
-            raise ValueError(f"{folder.uri} belongs to a stream; its readers would miss a batch")
-        hour = load_time.astimezone(timezone.utc).strftime("year=%Y/month=%m/day=%d/hour=%H")
-        flat.write.save(f"{folder.uri}/{hour}", self.file_format, "append", **_WRITE_OPTIONS)
+        folder = self._hour_folder(event_class, load_time)
+        flat.write.save(folder.uri, self.file_format, "append", **_WRITE_OPTIONS)
+
+    @contextmanager
+    def write_usable(
+        self, judged: DataFrame, event_class: str, load_time: datetime
+    ) -> Iterator[DataFrame]:
+        """Like `write` for the `usable` records; the others are offered within the block.
+
+        One pass writes both kinds, apart, into a folder that readers skip. The files of the usable
+        ones are then moved into place.
+        """
+        folder = self._hour_folder(event_class, load_time)
+        draft = (self.root / event_class).new_folder("_loading")
+        try:
+            judged.write.save(draft.uri, self.file_format, "append", "usable", **_WRITE_OPTIONS)
+            draft.hand_over("usable=true", folder)
+            rest = [f"{draft.uri}/{name}" for name in draft.names() if name == "usable=false"]
+            yield self.spark.read.load(rest, self.file_format, FLAT_EVENT)
+        finally:
+            draft.remove()
 
     def stream_writer(self, flat: DataFrame, event_class: str) -> DataStreamWriter:
         """Spark's file sink. Its log lets readers see each finished batch once, and no other."""
@@ -95,6 +118,13 @@ class FileSink:
             folder.make_folder()
         return union_all(reader.load(folder.uri) for folder in folders)
 
+    def _hour_folder(self, event_class: str, load_time: datetime) -> Location:
+        folder = self.root / event_class
+        if (folder / _STREAM_LOG).exists():
+            raise ValueError(f"{folder.uri} belongs to a stream; its readers would miss a batch")
+        hour = load_time.astimezone(timezone.utc)
+        return folder / hour.strftime("year=%Y/month=%m/day=%d/hour=%H")
+
 
 @built_once
 def _load_hour() -> dict[str, Column]:

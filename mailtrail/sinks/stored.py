@@ -1,12 +1,12 @@
 """A Parquet table that changes by adding folders, never by overwriting files.
 
 Spark can't replace a Parquet table that the same job reads, and a failed overwrite loses it. So
-each write makes one folder, `<root>/<number>.<full|changes>.<label>-<unique>/`, which counts only
-once its marker file exists. A failed write leaves the table as it was, a DataFrame read earlier
-stays valid, and an upsert writes only what it changes. One job at a time may write.
+each write makes one folder, `<root>/<number>.<kind>.<label>-<unique>/`, which counts only once its
+marker file exists. A failed write leaves the table as it was, and a DataFrame read earlier stays
+valid. Each folder states its own columns and partitioning. One job at a time may write.
 
-Folders older than the latest full version are no longer read and can be expired. A label is
-remembered for as long as its folder is kept.
+Folders that `outdated` lists are no longer read and can be expired. A label is remembered for as
+long as its folder is kept.
 """
 
 from __future__ import annotations
@@ -16,24 +16,24 @@ import re
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from mailtrail.folders import Location, OwnFolder
-from mailtrail.operators.joins import join_null_safe, narrow_to
-from mailtrail.operators.rows import cached, union_all
+from mailtrail.operators.rows import union_all
 
-# An upserted row that is true in this column takes its key out of the table.
-WITHDRAWN = "_withdrawn"
+# A version holds the whole table, further changes, or all changes since the last whole table.
+FULL, CHANGES, MERGED = "full", "changes", "merged"
 
 _LABEL = re.compile(r"[A-Za-z0-9_.-]*")
-_VERSION_NAME = re.compile(rf"(\d{{10}})\.(full|changes)\.({_LABEL.pattern})-[0-9a-f]+")
+_VERSION_NAME = re.compile(rf"(\d+)\.({FULL}|{CHANGES}|{MERGED})\.({_LABEL.pattern})-[0-9a-f]+")
 _MARKER = "_COMMITTED"
 _SCHEMA = "_schema.json"
 
 
-class _Version(NamedTuple):
+class Version(NamedTuple):
+    """One write, as its folder's `name` describes it."""
+
     number: int
     kind: str
     label: str
@@ -41,17 +41,17 @@ class _Version(NamedTuple):
 
 
 class StoredTable:
-    """Rows under `root` that can be replaced or appended to."""
+    """Rows under `root` that can be replaced or appended to. New files follow `partition_by`."""
 
     def __init__(self, spark: SparkSession, root: str, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.root = Location(spark, root)
         self.partition_by = list(partition_by)
-        self._written: dict[int, OwnFolder] = {}
+        self._written: dict[str, OwnFolder] = {}
 
     def exists(self) -> bool:
         """Whether any write has gone through."""
-        return bool(self._current())
+        return any(map(self._is_committed, self._versions()))
 
     def has_applied(self, label: str) -> bool:
         """Whether a write with this label went through. Jobs ask before they repeat a load."""
@@ -59,10 +59,19 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes don't change the result."""
-        versions = self._current()
-        if not versions:
-            raise FileNotFoundError(f"no table has been stored at {self.root.uri}")
-        return self._combine(versions)
+        alike: dict[tuple[str, str], list[Version]] = {}
+        for version in self._current():
+            # Spark reads partition folders under one path at a time, and plain files under many.
+            apart = version.name if self._is_partitioned(version) else ""
+            alike.setdefault((self._schema(version), apart), []).append(version)
+        return union_all(self._rows(*versions) for versions in alike.values())
+
+    def last_write(self, label_prefix: str) -> tuple[str, DataFrame] | None:
+        """The label and the rows of the latest write whose label starts like this."""
+        for version in reversed(self._versions()):
+            if version.label.startswith(label_prefix) and self._is_committed(version):
+                return version.label, self._rows(version)
+        return None
 
     def replace(
         self,
@@ -72,128 +81,73 @@ class StoredTable:
         **options,
     ) -> None:
         """Make `rows` the whole table, unless `check` raises on them as read back."""
-        self._write("full", rows, label, check, **options)
+        self._write(FULL, rows, label, check, **options)
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add `rows`: all of them, or none."""
-        self._write("changes", rows, label)
+        self._write(CHANGES, rows, label)
+
+    def outdated(self) -> list[str]:
+        """The folders that the table no longer reads: replaced versions and failed writes."""
+        current = self._current()
+        return [f"{self.root.uri}/{v.name}" for v in self._versions() if v not in current]
 
-    def discard_own_history(self) -> None:
-        """Remove versions that this very object wrote before the last two full ones.
+    def discard_own_history(self, spare_last: bool = True) -> None:
+        """Remove the outdated versions that this very object wrote.
 
-        That bounds the files of a long-running stream, and still lets slow readers finish.
+        With `spare_last`, those that only the latest rewrite has replaced stay, so that slow
+        readers can finish. That still bounds the files of a long-running stream.
         """
-        fulls = [v.number for v in self._versions() if v.kind == "full" and self._is_committed(v)]
-        if len(fulls) >= 2:
-            for number in [number for number in self._written if number < fulls[-2]]:
-                self._written.pop(number).remove()
+        needed = self._current()
+        if spare_last:
+            rewrite = max((v.number for v in needed if v.kind != CHANGES), default=0)
+            needed += self._as_of(rewrite - 1)
+        for name in self._written.keys() - {version.name for version in needed}:
+            self._written.pop(name).remove()
 
     def _write(self, kind: str, rows: DataFrame, label: str, check=None, **options) -> None:
         if not _LABEL.fullmatch(label):
             raise ValueError(f"label {label!r} may hold only letters, digits, '_', '.' and '-'")
         number = max((v.number for v in self._versions()), default=0) + 1
         folder = self.root.new_folder(f"{number:010d}.{kind}.{label}")
-        rows.write.options(**options).parquet(f"{folder.uri}/rows", partitionBy=self.partition_by)
+        self._written[folder.name] = folder
+        partition_by = [name for name in self.partition_by if name in rows.columns]
+        rows.write.options(**options).parquet(f"{folder.uri}/rows", partitionBy=partition_by)
         (folder / _SCHEMA).write_text(rows.schema.json())
         if check:
-            check(self._rows(_Version(number, kind, label, folder.name)))
+            check(self._rows(Version(number, kind, label, folder.name)))
         (folder / _MARKER).write_text("")
-        self._written[number] = folder
-
-    def _combine(self, versions: list[_Version]) -> DataFrame:
-        if self.partition_by:
-            return union_all(self._rows(version) for version in versions)
-        return self._rows(*versions)
 
-    def _rows(self, *versions: _Version) -> DataFrame:
-        stated = (self.root / versions[-1].name / _SCHEMA).read_text()
-        schema = StructType.fromJson(json.loads(stated))
+    def _rows(self, *versions: Version) -> DataFrame:
+        schema = StructType.fromJson(json.loads(self._schema(versions[0])))
         paths = (f"{self.root.uri}/{version.name}/rows" for version in versions)
         return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
-    def _current(self) -> list[_Version]:
-        """The latest full version and the changes after it, oldest first."""
-        current = []
-        for version in filter(self._is_committed, reversed(self._versions())):
-            current.append(version)
-            if version.kind == "full":
-                break
-        return current[::-1]
-
-    def _versions(self) -> list[_Version]:
+    def _schema(self, version: Version) -> str:
+        return (self.root / f"{version.name}/{_SCHEMA}").read_text()
+
+    def _is_partitioned(self, version: Version) -> bool:
+        return (self.root / f"{version.name}/rows").holds_partitions()
+
+    def _current(self) -> list[Version]:
+        if current := self._as_of(float("inf")):
+            return current
+        raise FileNotFoundError(f"no table has been stored at {self.root.uri}")
+
+    def _as_of(self, number: float) -> list[Version]:
+        """The versions that made up the table after the write with this number, oldest first."""
+        parts: list[Version] = []
+        for version in reversed(self._versions()):
+            is_merged_already = version.kind != FULL and parts and parts[-1].kind == MERGED
+            if version.number <= number and not is_merged_already and self._is_committed(version):
+                parts.append(version)
+                if version.kind == FULL:
+                    break
+        return parts[::-1]
+
+    def _versions(self) -> list[Version]:
         matches = filter(None, map(_VERSION_NAME.fullmatch, self.root.names()))
-        return [_Version(int(match[1]), match[2], match[3], match[0]) for match in matches]
+        return [Version(int(match[1]), match[2], match[3], match[0]) for match in matches]
 
-    def _is_committed(self, version: _Version) -> bool:
+    def _is_committed(self, version: Version) -> bool:
         return (self.root / f"{version.name}/{_MARKER}").exists()
-
-
-class KeyedTable(StoredTable):
-    """A stored table in which newer rows take the place of all older rows with the same `keys`.
-
-    After `max_changes` upserts it is folded into a new full version, which keeps reads cheap.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        keys: Sequence[str],
-        partition_by: Sequence[str] = (),
-        max_changes: int = 48,
-    ):
-        super().__init__(spark, root, partition_by)
-        self.keys = list(keys)
-        self.max_changes = max_changes
-
-    def upsert(self, rows: DataFrame, label: str = "") -> None:
-        """Store `rows` in place of their keys; see `WITHDRAWN` for removing a key."""
-        if WITHDRAWN not in rows.columns:
-            rows = rows.withColumn(WITHDRAWN, F.lit(False))
-        versions = self._current()
-        if not versions:
-            self.replace(_standing(rows), label)
-            return
-        self.append(rows, label)
-        if len(versions) >= self.max_changes:
-            self.replace(self.read())
-
-    def merge(self, rows: DataFrame, aggregates: Sequence[Column], label: str = "") -> None:
-        """Upsert, for each key in `rows`, the `aggregates` over its new and its stored rows."""
-        if not self.exists():
-            self.upsert(rows.groupBy(*self.keys).agg(*aggregates), label)
-            return
-        with cached(rows):
-            stored = self.read_for(rows, self.keys).select(*rows.columns)
-            merged = (
-                stored.withColumn("_new", F.lit(False))
-                .unionByName(rows.withColumn("_new", F.lit(True)))
-                .groupBy(*self.keys)
-                .agg(*aggregates, F.bool_or("_new").alias("_touched"))
-            )
-            self.upsert(merged.where("_touched").drop("_touched"), label)
-
-    def read_for(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows that agree with a `wanted` row in some of the table's `keys`, and a few more.
-
-        The rest of the table is dropped as it is read, before any shuffle.
-        """
-        return self._combine(self._current(), lambda rows: narrow_to(rows, wanted, keys))
-
-    def _combine(
-        self, versions: list[_Version], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame:
-        base = narrow(self._rows(versions[0]))
-        if len(versions) == 1:
-            return base
-        changes = narrow(
-            union_all(self._rows(v).withColumn("_version", F.lit(v.number)) for v in versions[1:])
-        )
-        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
-        latest = changes.withColumn("_age", age).where("_age = 1").drop("_age", "_version")
-        untouched = join_null_safe(base, changes.select(*self.keys), self.keys, "left_anti")
-        return untouched.unionByName(_standing(latest))
-
-
-def _standing(rows: DataFrame) -> DataFrame:
-    return rows.where(~F.col(WITHDRAWN)).drop(WITHDRAWN)

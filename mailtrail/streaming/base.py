@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from mailtrail.sinks.stored import KeyedTable
+from mailtrail.sinks.keyed import KeyedTable
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -50,11 +50,12 @@ class LiveTable(ABC):
     """
 
     keys: Sequence[str]
+    partition_by: Sequence[str] = ()
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.table = KeyedTable(spark, f"{root}/table", self.keys)
+        self.table = KeyedTable(spark, f"{root}/table", self.keys, self.partition_by)
 
     @abstractmethod
     def changes(self, events: DataFrame) -> DataFrame:

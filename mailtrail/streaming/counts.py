@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from mailtrail.functions.events import stage_counts, sum_each
 from mailtrail.functions.times import DAY, hour_start, micros_between
-from mailtrail.operators.joins import narrow_to
 from mailtrail.operators.messages import message_counts, requested_messages, with_moment
-from mailtrail.operators.rows import cached, not_null
+from mailtrail.operators.rows import not_null
 from mailtrail.schema import STAGES
+from mailtrail.sinks.bucketed import bucketed_once
 from mailtrail.streaming.base import LiveTable
 
 
@@ -43,15 +43,17 @@ class LiveHourlyCounts(LiveTable):
 class LiveRegionFunnel(LiveTable):
     """Events of each class per region of their message; those without one form the null region.
 
-    A batch is counted per message before regions are looked up, so a busy message is one row of
-    the join. The only state is the totals themselves.
+    The requests are fixed: on the first start they are reduced to each message's region and stored
+    in `<root>/regions`, bucketed for the join. A batch is counted per message before that join, so
+    a busy message is one row, and only the batch is shuffled. The only state is the totals.
     """
 
     keys = ("region",)
 
     def __init__(self, spark: SparkSession, root: str, requests: DataFrame):
         super().__init__(spark, root)
-        self.requests = requests
+        regions = not_null(requested_messages(requests), "region").drop("request_time")
+        self.regions = bucketed_once(regions, f"{root}/regions", "message_id")
 
     def changes(self, events: DataFrame) -> DataFrame:
         """The events themselves, cut to the columns needed."""
@@ -59,8 +61,6 @@ class LiveRegionFunnel(LiveTable):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         """Add the batch's counts per region to the stored totals."""
-        with cached(batch.groupBy("message_id").agg(*stage_counts())) as messages:
-            regions = requested_messages(narrow_to(self.requests, messages, ["message_id"]))
-            located = messages.join(regions, "message_id", "left")
-            totals = located.groupBy("region").agg(*sum_each(STAGES))
-            self.table.merge(totals, sum_each(STAGES), label)
+        messages = batch.groupBy("message_id").agg(*stage_counts())
+        located = messages.hint("shuffle_hash").join(self.regions, "message_id", "left")
+        self.table.merge(located.groupBy("region").agg(*sum_each(STAGES)), sum_each(STAGES), label)

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailtrail.functions.addresses import addresses
 from mailtrail.functions.events import is_class, is_reading, sum_each
-from mailtrail.functions.times import MINUTE, micros_between, period_number, shifted
-from mailtrail.operators.rows import cached, not_null
-from mailtrail.sinks.stored import WITHDRAWN
+from mailtrail.functions.times import MINUTE, micros_between, period_number, shifted, utc_day
+from mailtrail.operators.rows import cached, not_null, on_days_of
 from mailtrail.streaming.base import LiveTable
 
 
@@ -18,11 +19,14 @@ class LiveReadingSessions(LiveTable):
 
     Spark's session windows need a watermark, which would drop late events, and put all events of an
     address in one task. Here a batch is first reduced to one span per address and period of one
-    gap's length, as no session can end within such a period. The spans are then merged with the
-    stored sessions, of which an address likewise has at most one per period.
+    gap's length, as no session can end within such a period.
+
+    Sessions are stored cut at midnight, in a partition per day. So a batch opens only the days of
+    its own events, however late they are and however long a session lasts. Reading joins the parts.
     """
 
-    keys = ("address", "session_start")
+    keys = ("address", "day")
+    partition_by = ("day",)
 
     def __init__(self, spark: SparkSession, root: str, gap_minutes: int = 30):
         super().__init__(spark, root)
@@ -31,54 +35,50 @@ class LiveReadingSessions(LiveTable):
     def changes(self, events: DataFrame) -> DataFrame:
         """Each open and click, once for each of its addresses."""
         return not_null(events.where(is_reading()), "completion_time").select(
-            F.explode(addresses("mail_to")).alias("address"), "event_class", "completion_time"
+            F.explode(addresses("mail_to")).alias("address"),
+            utc_day("completion_time").alias("day"),
+            "event_class",
+            "completion_time",
         )
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        """Merge the batch's spans with those stored sessions that they could touch."""
+        """Store anew the sessions of each address and day that the batch mentions."""
         spans = (
-            batch.groupBy("address", period_number("completion_time", self.gap).alias("period"))
+            batch.groupBy(*self.keys, period_number("completion_time", self.gap).alias("period"))
             .agg(
                 F.min("completion_time").alias("session_start"),
                 F.max("completion_time").alias("session_end"),
                 F.count_if(is_class("open")).alias("open_rows"),
                 F.count_if(is_class("click")).alias("click_rows"),
-                F.lit(False).alias("stored"),
             )
             .drop("period")
         )
-        if not self.table.exists():
-            self.table.upsert(self._merged(spans), label)
-            return
         with cached(spans):
-            reach = spans.agg(shifted(F.min("session_start"), -self.gap)).scalar()
-            stored = self.table.read_for(spans, ["address"]).where(F.col("session_end") >= reach)
-            both = spans.unionByName(stored.withColumn("stored", F.lit(True)))
-            self.table.upsert(self._merged(both), label)
+            both = spans
+            if self.table.exists():
+                stored = self.table.read_for(spans, on_days_of(spans))
+                both = spans.withColumn("new", F.lit(True)).unionByName(stored, True)
+                touched = F.bool_or("new").over(Window.partitionBy(*self.keys))
+                both = both.withColumn("new", touched).where("new")
+            self.table.upsert(self._joined(both, self.keys).hint("rebalance", "day"), label)
+
+    def read(self) -> DataFrame:
+        """All sessions. Only the parts that come within a gap of midnight are shuffled."""
+        parts = self.table.read()
+        reach = shifted("session_start", -self.gap), shifted("session_end", self.gap)
+        within_a_day = utc_day(reach[0]) == utc_day(reach[1])
+        joined = self._joined(parts.where(~within_a_day), ["address"])
+        return joined.unionByName(parts.where(within_a_day).drop("day"))
 
-    def _merged(self, spans: DataFrame) -> DataFrame:
-        """The sessions with a new span, and a withdrawal for each stored one that they absorb."""
+    def _joined(self, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """One row for each run of spans that are at most a gap apart."""
         start = F.col("session_start")
-        in_order = Window.partitionBy("address").orderBy("session_start")
+        in_order = Window.partitionBy(*keys).orderBy("session_start")
         reach = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         begins = F.coalesce(micros_between(reach, start) > self.gap, F.lit(True))
         return (
             spans.withColumn("begins", begins)
-            .withColumn("first_start", F.max(F.when(F.col("begins"), start)).over(in_order))
-            .groupBy("address", "first_start")
-            .agg(
-                F.max("session_end").alias("session_end"),
-                *sum_each(["open_rows", "click_rows"]),
-                F.bool_and("stored").alias("unchanged"),
-                F.collect_set(F.when(F.col("stored") | F.col("begins"), start)).alias("starts"),
-            )
-            .where(~F.col("unchanged"))
-            .withColumn("session_start", F.explode("starts"))
-            .select(
-                *self.keys,
-                "session_end",
-                "open_rows",
-                "click_rows",
-                (start != F.col("first_start")).alias(WITHDRAWN),
-            )
+            .withColumn("session_start", F.max(F.when(F.col("begins"), start)).over(in_order))
+            .groupBy(*keys, "session_start")
+            .agg(F.max("session_end").alias("session_end"), *sum_each(["open_rows", "click_rows"]))
         )

@@ -5,21 +5,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailtrail.folders import Location
 from mailtrail.functions.events import first_moments, is_class, is_reading, stage_counts
-from mailtrail.functions.times import HOUR, shifted
+from mailtrail.functions.times import HOUR, shifted, utc_day
 from mailtrail.operators.joins import lookup_join, narrow_to
 from mailtrail.operators.messages import per_message, with_moment
 from mailtrail.operators.rows import cached, not_null
-from mailtrail.sinks.stored import WITHDRAWN, StoredTable
+from mailtrail.sinks.keyed import WITHDRAWN
+from mailtrail.sinks.stored import StoredTable
 from mailtrail.streaming.base import LiveTable
 
+_OUTCOMES = ("delivered", "bounced")
+
 
 class LiveSendOutcomes(LiveTable):
     """Each message's first delivery or bounce within `hours` of its first send, else 'timeout'.
 
-    An earlier send may turn up at any time and move the window, so any outcome may matter again.
-    Sends and outcomes are kept as narrow rows in `<root>/evidence`, because a list per message in
-    the state store would have no size limit. A batch judges anew only the messages it mentions.
+    The state of a message is its first send, delivery and bounce, and nearly always that settles
+    it. But if an outcome is stamped before the send, a later one may be the answer. So all outcomes
+    are also kept in `<root>/outcomes`, a partition per day; a list per message in the state would
+    have no size limit. Only such messages look there, and only on the days of their own windows.
     """
 
     keys = ("message_id",)
@@ -29,42 +34,51 @@ class LiveSendOutcomes(LiveTable):
         self.hours = hours
 
     def changes(self, events: DataFrame) -> DataFrame:
-        """The sends, deliveries and bounces that have a message and a moment."""
+        """The first times so far of each message in a batch, followed by the batch's outcomes."""
         relevant = with_moment(events.where(is_class("send", "delivery", "bounce")))
-        return not_null(relevant, *self.keys, "moment").select(*self.keys, "event_class", "moment")
+        timed = not_null(relevant, *self.keys, "moment").select(*self.keys, "event_class", "moment")
+        firsts = per_message(timed, *first_moments(["sent", *_OUTCOMES], "_at"))
+        return firsts.unionByName(timed.where(~is_class("send")), allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        """Add the batch to the evidence, and store the outcomes of its messages."""
-        # A replayed batch adds its evidence again, which is harmless as only minima are taken.
-        folder, labelled = f"{self.root}/evidence", batch.withColumn("batch", F.lit(label))
-        labelled.write.parquet(folder, mode="append", partitionBy="batch")
-        evidence = self.spark.read.schema(labelled.schema).parquet(folder)
-
-        is_new = F.col("batch") == label
-        history = narrow_to(evidence, evidence.where(is_new), self.keys)
-        messages = per_message(
-            history, _first("send", "moment").alias("sent_at"), F.bool_or(is_new).alias("touched")
-        )
-        sent = not_null(messages.where("touched"), "sent_at").drop("touched")
-        self.table.upsert(self._outcomes(history.drop("batch"), sent), label)
-
-    def _outcomes(self, history: DataFrame, sent: DataFrame) -> DataFrame:
-        """One row per `sent` message, as the send itself always lies in its window."""
-        in_time = F.col("moment").between(F.col("sent_at"), shifted("sent_at", self.hours * HOUR))
-        outcome_at = F.least("delivered_at", "bounced_at")
-        outcome = (
-            F.when(outcome_at.isNull(), "timeout")
-            .when(outcome_at == F.col("bounced_at"), "bounce")
-            .otherwise("delivery")
-        )
-        return (
-            lookup_join(history, sent, self.keys)
-            .where(in_time)
-            .groupBy("message_id", "sent_at")
-            .agg(*first_moments(["delivered", "bounced"], "_at"))
-            .withColumns({"outcome": outcome, "outcome_at": outcome_at})
-            .drop("delivered_at", "bounced_at")
+        """Keep the batch's outcomes, and judge anew the sent messages that it mentions."""
+        with cached(batch):
+            # A replayed batch adds its outcomes again, which is harmless as only minima are taken.
+            new = not_null(batch, "moment").select(*self.keys, "event_class", "moment")
+            new = new.withColumn("day", utc_day("moment")).hint("rebalance", "day")
+            new.write.parquet(f"{self.root}/outcomes", mode="append", partitionBy="day")
+
+            sent = not_null(batch, "sent_at").drop("event_class", "moment")
+            first_at = F.least("delivered_at", "bounced_at")
+            is_early = (first_at < F.col("sent_at")).eqNullSafe(True)
+            settled = sent.where(~is_early).unionByName(self._looked_up(sent.where(is_early)))
+            outcome_at = F.when(first_at <= self._deadline(), first_at).alias("outcome_at")
+            outcome = (
+                F.when(outcome_at.isNull(), "timeout")
+                .when(first_at == F.col("bounced_at"), "bounce")
+                .otherwise("delivery")
+            )
+            judged = settled.select(*self.keys, "sent_at", outcome.alias("outcome"), outcome_at)
+            self.table.upsert(judged, label)
+
+    def _deadline(self) -> Column:
+        return shifted("sent_at", self.hours * HOUR)
+
+    def _looked_up(self, messages: DataFrame) -> DataFrame:
+        """These messages with their first delivery and bounce from their send on."""
+        sends = messages.select(*self.keys, "sent_at")
+        covered = F.explode(F.sequence(utc_day("sent_at"), utc_day(self._deadline()))).alias("day")
+        days = sends.select(covered).agg(F.collect_set(F.col("day").cast("string"))).first()[0]
+        folders = (Location(self.spark, f"{self.root}/outcomes/day={day}") for day in days)
+        reader = self.spark.read.schema("message_id string, event_class string, moment timestamp")
+        outcomes = reader.parquet(*(folder.uri for folder in folders if folder.exists()))
+        firsts = (
+            lookup_join(narrow_to(outcomes, sends, self.keys), sends, self.keys)
+            .where("moment >= sent_at")
+            .groupBy(*self.keys)
+            .agg(*first_moments(_OUTCOMES, "_at"))
         )
+        return sends.join(firsts, list(self.keys), "left")
 
 
 class LiveClickReminders(LiveTable):

@@ -35,6 +35,14 @@ def test_load_publish_and_query(run, spark, tmp_path):
     assert "m2" in shown and "m1" not in shown
 
 
+def test_append_makes_a_table_that_sql_can_read(run, tmp_path):
+    landing, tables = tmp_path / "landing", tmp_path / "tables"
+    land(landing, "open/a.json", line("open", "appended"), "{cut off")
+    for printed in ("1 written, 1 set aside\n", "0 written, 0 set aside\n"):
+        assert run("append", landing, tables / "mail_log.stored") == printed
+    assert "appended" in run("sql", "SELECT message_id FROM message_pivot WHERE opened = 1", tables)
+
+
 def test_store_and_since_reach_the_query(run, spark, tmp_path):
     loads = [event("open", time=at(days=days), etl_time=at(days=days)) for days in (0, 1)]
     tables, store = write_tables(tmp_path / "tables", mail_log=loads), str(tmp_path / "counts")

@@ -6,7 +6,7 @@ import pytest
 
 from mailtrail.plans.catalog import QUERIES
 from mailtrail.plans.sql import statements
-from mailtrail.sinks.stored import KeyedTable
+from mailtrail.sinks.keyed import KeyedTable
 from mailtrail.sources.tables import stream_table
 from mailtrail.streaming.counts import LivePivot
 from mailtrail.streaming.triggers import LiveClickReminders
@@ -15,9 +15,11 @@ from tests.support import (
     assert_same,
     at,
     configured,
+    damage,
     dicts,
     event,
     forget_last_commit,
+    measured,
     run_sql,
     table_rows,
 )
@@ -115,3 +117,40 @@ def test_a_late_reading_joins_two_sessions(after):
     assert after(name, event("click", time=at(minutes=30))) == [
         ("ann@example.test", at(), at(hours=1), 2, 1)
     ]
+
+
+def test_a_session_can_last_for_days(after):
+    name = "stream_reading_sessions"
+    opens = [event("open", time=at(minutes=30 * step)) for step in range(-10, 110)]
+    assert len(after(name, *opens[::2])) == 60
+    assert after(name, *opens[1::2]) == [("ann@example.test", at(hours=-5), at(hours=54.5), 120, 0)]
+
+
+@pytest.mark.parametrize(
+    "name, first, second",
+    [("stream_send_outcomes", "delivery", "send"), ("stream_reading_sessions", "open", "click")],
+)
+def test_a_batch_opens_only_the_days_that_it_touches(spark, after, tmp_path, name, first, second):
+    times = [at(days=days, hours=12, minutes=minutes) for days in (0, 5) for minutes in (0, 40)]
+    after(name, *(event(first, f"m{time.day}", time) for time in times))
+
+    repair = damage(tmp_path / "store", "day=2025-01-11/*.parquet")
+    add_file(tmp_path, "mail_log", [event(second, "m6", at(hours=12, minutes=20))])
+    QUERIES[name](spark, str(tmp_path), store=str(tmp_path / "store"))
+    repair()
+    assert after(name)[0][1:] in [
+        (at(hours=12, minutes=20), "delivery", times[1]),
+        (times[0], times[1], 2, 1),
+    ]
+
+
+def test_the_live_funnel_reads_and_shuffles_the_requests_once(spark, after, tmp_path, no_broadcast):
+    name, requests = "stream_region_funnel", 5000
+    asked = ({"message_id": f"m{n}", "region": "EU"} for n in range(requests))
+    add_file(tmp_path, "mail_requests", asked)
+    after(name, event("send"))
+
+    damage(tmp_path / "mail_requests.parquet", "*.parquet")
+    with measured(spark) as rows:
+        assert after(name, event("send", "m2"), event("open")) == [("EU", 0, 2, 0, 0, 1, 0, 0)]
+    assert 0 < rows["shuffled"] < 50

@@ -1,7 +1,9 @@
 """What the maintenance jobs store, and that running them again does no harm."""
 
 import math
+import uuid
 from collections import Counter
+from itertools import permutations
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,8 +18,9 @@ from mailtrail.maintenance.requests import create_requests_table, stand_in_reque
 from mailtrail.maintenance.summaries import DailyCounts
 from mailtrail.plans.catalog import QUERIES
 from mailtrail.plans.sql import statements
+from mailtrail.plans.views import register_views
+from mailtrail.sinks.event_table import EventTable
 from mailtrail.sinks.files import FileSink
-from mailtrail.sinks.stored import StoredTable
 from tests.support import (
     assert_same,
     at,
@@ -60,6 +63,28 @@ def test_reports_read_the_cleaned_and_compacted_table(spark, tmp_path):
         assert tuples(QUERIES["message_pivot"](spark, data_dir), "opened", "clicked") == [(1, 1)]
 
 
+@pytest.mark.parametrize(
+    "names",
+    list(permutations(["dedup_events", "compact_by_event_day", "merge_new_events"])),
+    ids=" ".join,
+)
+def test_maintenance_jobs_work_on_one_table_in_any_order(spark, tmp_path, names):
+    data_dir = write_tables(
+        tmp_path,
+        mail_log=[event("open", time=at())] * 3,
+        mail_records=[record(1, "click", '{"timestamp":"2025-01-07T00:00:00"}'), record(2, "open")],
+        mail_requests=[{"message_id": "m1", "region": "EU"}],
+    )
+    for name in names:
+        QUERIES[name](spark, data_dir, store=f"{data_dir}/mail_log.stored")
+
+    assert tuples(QUERIES["region_funnel"](spark, data_dir), "opened", "clicked") == [(1, 1)]
+    days = QUERIES["daily_counts_backfill"](spark, data_dir)
+    assert tuples(days, F.day("day"), "event_class", "events") == [(6, "open", 1), (7, "click", 1)]
+    register_views(spark, data_dir)
+    assert tuples(spark.sql("SELECT opened, clicked FROM message_pivot")) == [(1, 1)]
+
+
 def test_stand_in_requests_follow_their_chances(spark):
     draws = 40_000
     log = spark.range(draws).select(
@@ -98,7 +123,7 @@ def test_the_first_copy_keeps_all_its_own_columns(spark, tmp_path):
 
 
 def test_a_merge_inserts_each_new_event_once(spark, tmp_path):
-    log = StoredTable(spark, tmp_path)
+    log = EventTable(spark, tmp_path)
     log.replace(frame(spark, "mail_log", [event("open", "old")] * 2))
     offered = enumerate(["old", "new", "new", None])
     records = frame(spark, "mail_records", [record(n, "open", "{}", name) for n, name in offered])
@@ -128,6 +153,18 @@ def test_the_stored_pivot_tells_a_new_load_from_a_repeated_one(spark, tmp_path):
     ]
 
 
+def test_a_load_is_known_by_its_content_or_by_a_given_name(spark, tmp_path):
+    def opened_after(message_id, copies=1, **options):
+        records = [record(1, "open", message_id=message_id)] * copies
+        data_dir = write_tables(tmp_path / uuid.uuid4().hex, mail_records=records)
+        pivot = QUERIES["message_pivot_upsert"](spark, data_dir, store=f"{tmp_path}/p", **options)
+        return dict(tuples(pivot, "message_id", "opened"))
+
+    assert opened_after("m1", 2) == {"m1": 2}
+    assert opened_after("m7", 2) == opened_after("m7", 2) == {"m1": 2, "m7": 2}
+    assert opened_after("m7", 2, load_id="second") == {"m1": 2, "m7": 4}
+
+
 def test_compaction_limits_the_size_of_files(spark, tmp_path):
     events = [event("open", time=at())] * 25 + [event("open", time=at(days=1)), event("send")]
     compact_by_day(frame(spark, "mail_log", events), str(tmp_path), max_rows_per_file=10)

@@ -5,8 +5,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from mailtrail.sinks.stored import WITHDRAWN, KeyedTable, StoredTable
-from tests.support import tuples
+from mailtrail.sinks.keyed import WITHDRAWN, KeyedTable
+from mailtrail.sinks.stored import StoredTable
+from tests.support import measured, tuples
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
@@ -61,3 +62,28 @@ def test_only_versions_of_the_same_run_are_discarded(spark, tmp_path):
         table.discard_own_history()
     labels = ["earlier", "first", "second", "third"]
     assert list(filter(table.has_applied, labels)) == ["earlier", "second", "third"]
+
+
+def test_each_version_is_read_by_its_own_layout(spark, tmp_path):
+    rows = spark.range(4).selectExpr("id", "id % 2 AS odd")
+    StoredTable(spark, tmp_path, ["odd"]).replace(rows)
+    StoredTable(spark, tmp_path).append(rows)
+    StoredTable(spark, tmp_path, ["id"]).append(rows)
+    assert tuples(StoredTable(spark, tmp_path).read()) == sorted(tuples(rows) * 3)
+
+
+def test_small_changes_neither_shuffle_nor_rewrite_a_large_table(spark, tmp_path, no_broadcast):
+    size, table = 200_000, KeyedTable(spark, tmp_path, ["id"], max_changes=3)
+    table.upsert(spark.range(size).selectExpr("id", "hash(id) AS value"))
+    for step in range(7):
+        changes = spark.range(step, step + 2, numPartitions=1).withColumn("value", F.lit(step))
+        table.upsert(changes.withColumn(WITHDRAWN, F.col("id") == 0))
+        table.discard_own_history()
+    assert sum(".full." in name for name in table.root.names()) == 1
+    assert len(table.root.names()) <= 5
+
+    with measured(spark) as rows:
+        assert table.read().count() == size - 1
+    assert 0 < rows["shuffled"] < 200
+    expected = [(key, min(key, 6)) for key in range(1, 8)]
+    assert tuples(KeyedTable(spark, tmp_path, ["id"]).read().where("id < 8")) == expected
