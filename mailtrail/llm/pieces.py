@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from mailtrail.llm.arrays import binary_values, bounded_slices, offsets_of, places
 from mailtrail.llm.columns import column, whole_text
-from mailtrail.llm.vocabulary import Vocabulary
-from mailtrail.llm.words import WordEncoder
+from mailtrail.llm.vocabulary import Vocabulary, text_encoder
 from mailtrail.llm.workers import ship_library
 
 GROUP_BYTES = 16 * 2**20
@@ -58,13 +57,11 @@ def dealt_pieces(
     ship_library(docs.sparkSession)
     texts = docs.select(column(id_col).cast("long").alias("id"), whole_text(text_col).alias("text"))
     text_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
-    id_type, by_word = layout.id_type, layout.vocabulary.keeps_words_apart()
+    id_type = layout.id_type
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in batches:
-            encoder = encoder or WordEncoder(layout.vocabulary.load(), id_type, by_word)
-            done = 0
+            encoder, done = text_encoder(layout.vocabulary, id_type), 0
             for part in bounded_slices(batch["text"]):
                 yield _cut(batch["id"].slice(done, len(part)), *encoder(part), layout)
                 done += len(part)

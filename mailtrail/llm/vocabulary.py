@@ -5,8 +5,10 @@ from __future__ import annotations
 import base64
 import os
 from abc import ABC, abstractmethod
+from array import array
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from itertools import chain
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -20,6 +22,7 @@ from mailtrail.llm.words import EncodeWords, WordEncoder
 # other signs with an optional leading space, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_WORDS_AT_ONCE = 256
 _PROBE = "It's one of the  best,\n\n isn't it?! In New York (a.k.a. NYC): été 12%; x* R&D c# a$ \t"
 
 
@@ -73,7 +76,7 @@ class RankFile(Vocabulary):
         encoding = tiktoken.Encoding(
             "ranks", pat_str=self.pattern, mergeable_ranks=self.tokens(), special_tokens={}
         )
-        return lambda words: _end_to_end(list(map(encoding.encode_ordinary, words)))
+        return lambda words: _end_to_end(map(encoding.encode_ordinary, words))
 
 
 @dataclass(frozen=True)
@@ -91,17 +94,30 @@ class TokenizerFile(Vocabulary):
         return max(Tokenizer.from_str(self.content).get_vocab().values()) + 1
 
     def load(self) -> EncodeWords:
+        # Spark runs a task per core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.content)
         tokenizer.no_padding()
         tokenizer.no_truncation()
 
-        def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-            encoded = tokenizer.encode_batch_fast(words, add_special_tokens=False)
-            return _end_to_end([each.ids for each in encoded])
+        def id_lists(words: list[str]) -> Iterator[list[int]]:
+            for start in range(0, len(words), _WORDS_AT_ONCE):
+                some = words[start : start + _WORDS_AT_ONCE]
+                for encoded in tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                    yield encoded.ids
 
-        return encode
+        return lambda words: _end_to_end(id_lists(words))
 
 
-def _end_to_end(id_lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    counts = np.fromiter(map(len, id_lists), np.int64, len(id_lists))
-    return np.fromiter(chain.from_iterable(id_lists), np.int64, counts.sum()), counts
+@lru_cache(maxsize=1)
+def text_encoder(vocabulary: Vocabulary, id_type: np.dtype) -> WordEncoder:
+    """The encoder of this process, whose cache of words outlasts a task."""
+    return WordEncoder(vocabulary.load(), id_type, vocabulary.keeps_words_apart())
+
+
+def _end_to_end(id_lists: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    ids, ends = array("q"), array("q", [0])
+    for each in id_lists:
+        ids.fromlist(each)
+        ends.append(len(ids))
+    return np.array(ids, np.int64), np.diff(ends)

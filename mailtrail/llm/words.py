@@ -7,14 +7,14 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from mailtrail.llm.arrays import binary_values, flat_bytes, offsets_of
 
 # Takes words; returns all their ids in one array, and how many each word has.
 EncodeWords = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
 
-_CACHE_BYTES = 96 * 2**20
-_BYTES_PER_ENTRY = 130
+_CACHE_BYTES = 40 * 2**20
 
 
 def _byte_set(members: bytes) -> np.ndarray:
@@ -52,8 +52,7 @@ class WordEncoder:
         self._encode_words = encode_words
         self._id_type = np.dtype(id_type)
         self._by_word = by_word
-        self._known: dict[bytes, bytes] = {}
-        self._size = 0
+        self._words = self._ids = pa.array([], pa.binary())
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and how many each text has."""
@@ -65,16 +64,20 @@ class WordEncoder:
         return ids.view(self._id_type), text_bytes // self._id_type.itemsize
 
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        if self._size > _CACHE_BYTES:
-            self._known, self._size = {}, 0
-        words = distinct.to_numpy(zero_copy_only=False)
-        found = np.array(list(map(self._known.get, words)), object)
-        missing = np.flatnonzero(np.equal(found, None))
+        # Frequent words turn up early, so the older half is the one worth keeping.
+        while self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
+            half = len(self._words) // 2
+            self._words, self._ids = self._words[:half], self._ids[:half]
+
+        rows = np.full(len(distinct), -1)
+        asked_as = pc.index_in(self._words, distinct)
+        rows[asked_as.drop_null().to_numpy()] = pc.indices_nonzero(asked_as.is_valid()).to_numpy()
+        missing = np.flatnonzero(rows < 0)
         if len(missing):
-            new = words[missing]
-            ids, counts = self._encode_words([word.decode() for word in new])
+            new = distinct.take(missing)
+            ids, counts = self._encode_words(new.cast(pa.string()).to_numpy(False).tolist())
             packed = binary_values(ids.astype(self._id_type), offsets_of(counts))
-            found[missing] = packed.to_numpy(zero_copy_only=False)
-            self._known.update(zip(new, found[missing]))
-            self._size += len(new) * _BYTES_PER_ENTRY + sum(map(len, new)) + packed.nbytes
-        return pa.array(found, pa.binary())
+            rows[missing] = len(self._words) + np.arange(len(missing))
+            self._words = pa.concat_arrays([self._words, new])
+            self._ids = pa.concat_arrays([self._ids, packed])
+        return self._ids.take(rows)

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from mailtrail.llm import bpe, queries
+from mailtrail.llm import bpe, queries, words
 from mailtrail.llm.vocabulary import SPLIT_PATTERN, RankFile, tokenizer_path
 from mailtrail.llm.words import WordEncoder
 from tests.llm.corpus import ODD_TEXTS, odd_documents, prose, with_clashes
@@ -57,11 +57,11 @@ def test_long_words_are_merged_as_if_pair_by_pair(name):
     def runs(signs):
         return "".join(draw.choice(signs) * draw.choice([1, 1, 2, 3, 7, 300]) for _ in range(40))
 
-    words = [runs(signs) for signs in ("ab", "-=", "*.#_", "0129", " \n", "数据") for _ in range(3)]
-    words += ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=5000)), "the" * 2000 + "re"]
-    words += ["x" * length for length in range(bpe.LONG_WORD_BYTES - 1, bpe.LONG_WORD_BYTES + 3)]
-    found = bpe.SqlCodec(ranks).encode(pa.array(words)).to_pylist()
-    assert found == list(map(encoding_of(ranks).encode_ordinary, words))
+    texts = [runs(signs) for signs in ("ab", "-=", "*.#_", "0129", " \n", "数据") for _ in range(3)]
+    texts += ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=5000)), "the" * 2000 + "re"]
+    texts += ["x" * length for length in range(bpe.LONG_WORD_BYTES - 1, bpe.LONG_WORD_BYTES + 3)]
+    found = bpe.SqlCodec(ranks).encode(pa.array(texts)).to_pylist()
+    assert found == list(map(encoding_of(ranks).encode_ordinary, texts))
 
 
 def test_a_pattern_that_spans_words_is_applied_to_whole_texts(byte_ranks):
@@ -86,6 +86,13 @@ def test_word_by_word_encoding_suits_a_tokenizer_that_drops_spaces(word_tokenize
     check()
 
 
+def test_a_full_cache_of_words_changes_no_id(byte_ranks, expected, monkeypatch):
+    monkeypatch.setattr(words, "_CACHE_BYTES", 500)
+    encoder = WordEncoder(byte_ranks.load(), np.uint16)
+    for text in (prose(100, seed) for seed in range(5)):
+        assert encoder(pa.array([text]))[0].tolist() == expected(text)
+
+
 def test_missing_and_unknown_ids_have_a_defined_result(spark, byte_ranks, expected):
     lists = [None, [], [64, None], [64, 60_000], [-1], [2**40], expected("数")[:1]]
     rows = spark.createDataFrame(enumerate(lists), "n int, ids array<long>").coalesce(1)
