@@ -19,6 +19,7 @@ from mailtrail.llm.workers import ship_library
 
 GROUP_BYTES = 16 * 2**20
 
+_TASKS_PER_PARTITION = 8
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _LONGEST_FIRST = [
     ("length", "descending"),
@@ -54,7 +55,8 @@ def dealt_pieces(
     Pieces are dealt by a hash of their own position, so each group is a fair sample of the corpus,
     and neither one source nor one huge document can swell it.
     """
-    ship_library(docs.sparkSession)
+    spark = docs.sparkSession
+    ship_library(spark)
     texts = docs.select(column(id_col).cast("long").alias("id"), whole_text(text_col).alias("text"))
     text_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
     id_type = layout.id_type
@@ -66,8 +68,12 @@ def dealt_pieces(
                 yield _cut(batch["id"].slice(done, len(part)), *encoder(part), layout)
                 done += len(part)
 
-    group = F.pmod(F.xxhash64("doc_id", "start", "ids"), math.ceil(text_bytes / group_bytes))
-    return texts.mapInArrow(cut, _PIECES).withColumn("group", group)
+    groups = math.ceil(text_bytes / group_bytes)
+    group = F.pmod(F.xxhash64("doc_id", "start", "ids"), groups).cast("int")
+    # Groups go to tasks in turn. Hashing their numbers would give some tasks several times as much.
+    most_tasks = _TASKS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pieces = texts.mapInArrow(cut, _PIECES).withColumn("group", group)
+    return pieces.repartitionById(min(groups, most_tasks), "group")
 
 
 def longest_first(pieces: pa.Table) -> pa.Table:
