@@ -8,6 +8,7 @@ works through a few megabytes of text at a time.
 
 from __future__ import annotations
 
+from functools import lru_cache
 from itertools import chain
 
 import duckdb
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from mailtrail.llm.arrays import flat_bytes, list_values, offsets_of, places
+from mailtrail.llm.arrays import bounded_slices, flat_bytes, list_values, offsets_of, places
 from mailtrail.llm.columns import column, whole_text
 from mailtrail.llm.vocabulary import RankFile
 from mailtrail.llm.words import WordEncoder
@@ -25,6 +26,9 @@ from mailtrail.llm.workers import with_computed
 
 LONG_WORD_BYTES = 256
 
+_TEXT_BYTES_AT_ONCE = 2**21
+_IDS_AT_ONCE = 2**18
+
 # Every way to write a token as two tokens. A token's id is its rank.
 MERGE_TABLE = """
 CREATE TABLE merges AS
@@ -62,8 +66,8 @@ SELECT word, start, token FROM parts WHERE done
 # One contraction per pass takes time quadratic in a word's length. But no token is longer than
 # $reach bytes, so a pair that ranks lowest within that distance will be contracted whatever happens
 # further away. A pass over a long word takes all pairs that are due in this sense. Of equal pairs
-# that overlap it takes every second from the left, once the first of them is due. The tokens are the
-# same as if the pairs were taken one by one.
+# that overlap it takes every second from the left, once the first of them is due. The tokens are
+# the same as if the pairs were taken one by one.
 MERGE_LONG_WORDS = """
 WITH RECURSIVE parts(word, start, token, next_token, done) AS (
     SELECT word, start, token, next_token, false FROM word_bytes
@@ -120,7 +124,7 @@ def encode(
     kept, repeats included, and so is every column but one that is already named `ids_col`.
     """
     return with_computed(
-        docs, ids_col, "array<int>", whole_text(text_col), lambda: SqlCodec(ranks).encode
+        docs, ids_col, "array<int>", whole_text(text_col), lambda: _codec(ranks).encode
     )
 
 
@@ -133,11 +137,27 @@ def decode(
     other columns are kept as in `encode`.
     """
     ids = column(ids_col).try_cast("array<int>")
-    return with_computed(rows, bytes_col, "binary", ids, lambda: SqlCodec(ranks).decode)
+    return with_computed(rows, bytes_col, "binary", ids, lambda: _codec(ranks).decode)
+
+
+def round_trip(
+    docs: DataFrame, ranks: RankFile, text_col: str = "text", result_col: str = "coded"
+) -> DataFrame:
+    """Add `result_col`: a struct of the `ids` of `encode` and what they are `decoded` to.
+
+    This needs one Python process per task, where `encode` followed by `decode` needs two.
+    """
+
+    def both_ways(texts: pa.Array) -> pa.Array:
+        ids = _codec(ranks).encode(texts)
+        return pa.StructArray.from_arrays([ids, _codec(ranks).decode(ids)], ["ids", "decoded"])
+
+    result_type = "ids array<int>, decoded binary"
+    return with_computed(docs, result_col, result_type, whole_text(text_col), lambda: both_ways)
 
 
 class SqlCodec:
-    """One partition's in-memory database, with the vocabulary and its merges."""
+    """An in-memory database with a vocabulary and its merges."""
 
     def __init__(self, ranks: RankFile):
         tokens = ranks.tokens()
@@ -155,10 +175,14 @@ class SqlCodec:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text."""
-        return list_values(*self._encoder(texts))
+        parts = bounded_slices(texts, _TEXT_BYTES_AT_ONCE)
+        return pa.concat_arrays([list_values(*self._encoder(part)) for part in parts])
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The bytes of each list of ids."""
+        return pa.concat_arrays(list(map(self._decode, bounded_slices(id_lists, _IDS_AT_ONCE))))
+
+    def _decode(self, id_lists: pa.Array) -> pa.Array:
         lengths = pc.list_value_length(id_lists).fill_null(0).to_numpy()
         id_rows = {
             "item": np.repeat(np.arange(len(lengths), dtype=np.int32), lengths),
@@ -204,3 +228,9 @@ class SqlCodec:
 
         word_edges = offsets[offsets_of(list(map(len, matches)))]
         return id_at[id_at >= 0], np.diff(offsets_of(id_at >= 0)[word_edges])
+
+
+@lru_cache(maxsize=1)
+def _codec(ranks: RankFile) -> SqlCodec:
+    """The codec of this process, which serves one partition after the other."""
+    return SqlCodec(ranks)

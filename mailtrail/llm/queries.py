@@ -51,8 +51,8 @@ def token_files(spark: SparkSession, data_dir: str, store: str | None = None) ->
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document; the digests let another tokenizer's output be compared."""
     ranks = RankFile.read(tokenizer_path(BYTE_RANKS))
-    encoded = bpe.encode(corpus_table(spark, data_dir, "documents"), ranks).select("doc_id", "ids")
-    return bpe.decode(encoded, ranks).select(
+    coded = bpe.round_trip(corpus_table(spark, data_dir, "documents"), ranks)
+    return coded.select("doc_id", "coded.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
@@ -62,7 +62,8 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of every document, by a model that never saw the labels of the held-out fifth."""
-    scored = quality.score(corpus_table(spark, data_dir, "documents"), quality_model(spark, data_dir))
+    docs = corpus_table(spark, data_dir, "documents")
+    scored = quality.score(docs, quality_model(spark, data_dir))
     predicted = (F.col("score") >= quality.MIN_SCORE).cast("int").alias("predicted")
     return scored.select("doc_id", _quality_held_out().alias("held_out"), "score", predicted)
 
@@ -118,7 +119,8 @@ def pack_for_training(docs: DataFrame) -> DataFrame:
     """The packed pieces of some documents, each with its `ids` and their checksum."""
     layout = SequenceFormat(TokenizerFile.read(tokenizer_path(WORD_TOKENIZER)), WORD_END_ID)
     packed = packing.pack(docs, layout)
-    return packed.select(*packed.columns[:3], F.crc32("ids").alias("ids_crc32"), *packed.columns[3:])
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return packed.select(*packed.columns[:3], checksum, *packed.columns[3:])
 
 
 def _quality_held_out() -> Column:
