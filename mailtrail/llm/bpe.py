@@ -123,9 +123,8 @@ def encode(
     Strings like `<|endoftext|>` are ordinary text. A null or empty text has no ids. Every row is
     kept, repeats included, and so is every column but one that is already named `ids_col`.
     """
-    return with_computed(
-        docs, ids_col, "array<int>", whole_text(text_col), lambda: _codec(ranks).encode
-    )
+    text = whole_text(text_col)
+    return with_computed(docs, ids_col, "array<int>", text, lambda part: _codec(ranks).encode(part))
 
 
 def decode(
@@ -137,7 +136,7 @@ def decode(
     other columns are kept as in `encode`.
     """
     ids = column(ids_col).try_cast("array<int>")
-    return with_computed(rows, bytes_col, "binary", ids, lambda: _codec(ranks).decode)
+    return with_computed(rows, bytes_col, "binary", ids, lambda part: _codec(ranks).decode(part))
 
 
 def round_trip(
@@ -153,7 +152,7 @@ def round_trip(
         return pa.StructArray.from_arrays([ids, _codec(ranks).decode(ids)], ["ids", "decoded"])
 
     result_type = "ids array<int>, decoded binary"
-    return with_computed(docs, result_col, result_type, whole_text(text_col), lambda: both_ways)
+    return with_computed(docs, result_col, result_type, whole_text(text_col), both_ways)
 
 
 class SqlCodec:

@@ -15,6 +15,7 @@ from itertools import chain, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailtrail.functions.json_text import bind
 from mailtrail.llm.columns import column
 
 _SUMS_PER_BLOCK = 256
@@ -71,7 +72,7 @@ class ChatTemplate:
             text = F.concat(F.lit(self.begin), F.array_join(whole, ""))
             return F.struct(text.alias("text"), F.array_compact(spans).alias("loss_spans"))
 
-        return _once(F.transform(turns, lambda turn: self._part(turn)), laid_out)
+        return bind(F.transform(turns, lambda turn: self._part(turn)), laid_out)
 
     def parse(self, text: Column) -> Column:
         """The turns of a text that `render` made."""
@@ -87,7 +88,7 @@ class ChatTemplate:
                 lambda span: F.substring(content, span["start"] + 1, span["length"]).cast("string"),
             )
 
-        return self.unescape(F.array_join(_once(text.cast("binary"), under_mask), ""))
+        return self.unescape(F.array_join(bind(text.cast("binary"), under_mask), ""))
 
     def escape(self, text: Column) -> Column:
         """The text with no control string left in it."""
@@ -124,7 +125,7 @@ class ChatTemplate:
             for role, (opener, _) in self.marks.items()
         )
         named = F.split(_after(chunk, self.other_marks[0]), _any_of(self.other_marks[1:2]))
-        return _once(
+        return bind(
             F.coalesce(*known, named),
             lambda pair: F.struct(
                 self.unescape(F.get(pair, 0)).alias("role"),
@@ -148,11 +149,6 @@ def format_chats(
     return conversations.select(*map(column, others), F.inline(F.array(rendered)))
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with `value` worked out once and not at each place that mentions it."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _sums_before(sizes: Column, first: int) -> Column:
     """`first` plus the sum of the sizes before each one.
 
@@ -175,7 +171,7 @@ def _sums_before(sizes: Column, first: int) -> Column:
         firsts = F.sequence(F.lit(1), F.array_size(values) + 1, F.lit(_SUMS_PER_BLOCK))
         return F.transform(firsts, lambda place: F.slice(values, place, _SUMS_PER_BLOCK))
 
-    return _once(_once(sizes, in_blocks), over_blocks)
+    return bind(bind(sizes, in_blocks), over_blocks)
 
 
 def _after(text: Column, prefix: str) -> Column:

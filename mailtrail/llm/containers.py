@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from functools import lru_cache
 from typing import NamedTuple
 
-from mailtrail.llm.html_tree import CONTAINERS, Element, Page, Tag
+from mailtrail.llm.html_tree import Element, Page, Tag, is_container
 
 # Elements, ARIA roles and words in class names or ids that mark what surrounds an article.
 _CLUTTER_TAGS = frozenset("aside dialog footer menu nav".split())
@@ -189,7 +189,7 @@ def _traits(tag: Tag) -> _Traits:
         bonus = 1.5 if tag.purpose == "main" or not words.isdisjoint(_ARTICLE_WORDS) else 1.0
     return _Traits(
         step=tag.name + "".join(names),
-        is_container=(tag.name in ("body", *CONTAINERS) or "-" in tag.name) and not is_header,
+        is_container=is_container(tag.name) and not is_header,
         is_clutter=tag.hidden or tag.name in _CLUTTER_TAGS or tag.purpose in _CLUTTER_ROLES,
         is_suspect=not words.isdisjoint(_CLUTTER_WORDS),
         is_header=is_header,

@@ -73,8 +73,8 @@ def host_paths(
         return pa.array([ScoredPage(page).best_path() for page in sources.to_pylist()], pa.string())
 
     rows = pages.select(_host(url_col), whole_text(html_col).alias("html")).dropna()
-    ballots = with_computed(rows, "path", "string", F.col("html"), lambda: best_paths)
-    # A row without a path is the host's total: those who voted for no path count in neither.
+    ballots = with_computed(rows, "path", "string", F.col("html"), best_paths)
+    # A page without text casts no vote, so a tally without a path is its host's total.
     tallies = ballots.groupingSets([["host", "path"], ["host"]], "host", "path").agg(
         F.count(ballots["path"]).alias("votes")
     )

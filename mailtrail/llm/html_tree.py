@@ -10,8 +10,8 @@ from functools import lru_cache
 from typing import NamedTuple
 
 # HTML elements by how they are parsed and laid out. Any other is inline, unless it is a custom one.
-CONTAINERS = frozenset(
-    "article aside center details dialog div fieldset footer form main menu nav section td".split()
+_CONTAINERS = frozenset(
+    "article aside body center details dialog div fieldset footer form main menu nav section td".split()
 )
 _TEXT_BLOCKS = frozenset(
     "address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 header hgroup legend "
@@ -130,7 +130,7 @@ class Page:
         self._after_break = True
 
     def _start(self, tag: Tag) -> None:
-        if not (tag.name in _TEXT_BLOCKS or tag.name in CONTAINERS or "-" in tag.name):
+        if not _is_block(tag.name):
             if tag.name == "a":
                 self._end("a")
             _, _, linked, shown = self._inline[-1]
@@ -148,9 +148,8 @@ class Page:
     def _end(self, name: str) -> None:
         """Close the innermost open element of this name, and all that were opened inside it."""
         before = self._open[name]
-        is_block = name in _TEXT_BLOCKS or name in CONTAINERS or "-" in name
         while before and self._open[name] == before:
-            if is_block:
+            if _is_block(name):
                 self._close()
             else:
                 self._open[self._inline.pop()[0].name] -= 1
@@ -170,6 +169,15 @@ class Page:
             self._runs, self._linked_chars, self._after_break = [], 0, False
 
 
+def is_container(name: str) -> bool:
+    """Whether elements of this name group blocks of text, as custom elements are taken to."""
+    return name in _CONTAINERS or "-" in name
+
+
+def _is_block(name: str) -> bool:
+    return name in _TEXT_BLOCKS or is_container(name)
+
+
 @lru_cache(maxsize=1024)
 def _tag(name: str, attributes: str) -> Tag:
     values = {key.lower(): a or b or c for key, a, b, c in _ATTRIBUTE.findall(attributes)}

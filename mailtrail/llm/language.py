@@ -11,6 +11,7 @@ from __future__ import annotations
 import string
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -111,8 +112,8 @@ def train(
             cells = grams * len(languages) + languages.index(lang)
             yield pa.record_batch({"cell": cells, "seen": seen[grams]})
 
-    partial = known.mapInArrow(count_grams, "cell long, seen long")
-    totals = partial.groupBy("cell").agg(F.sum("seen").alias("seen")).toArrow()
+    per_task = known.mapInArrow(count_grams, "cell long, seen long")
+    totals = per_task.groupBy("cell").agg(F.sum("seen").alias("seen")).toArrow()
     counts = np.zeros((2**_HASH_BITS, len(languages)), np.float32)
     counts.flat[totals["cell"].to_numpy()] = totals["seen"].to_numpy()
     return LanguageModel(tuple(languages), _log_ratios(counts))
@@ -140,13 +141,8 @@ def identify(
     if not model.languages:
         nothing = F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.array())
         return docs.withColumn(result_col, nothing.cast(f"struct<{_RESULT}>"))
-    return with_computed(
-        docs,
-        result_col,
-        _RESULT,
-        whole_text(text_col),
-        lambda: lambda texts: model.identify(texts, penalty),
-    )
+    work = partial(model.identify, penalty=penalty)
+    return with_computed(docs, result_col, _RESULT, whole_text(text_col), work)
 
 
 def keep_identified(

@@ -50,7 +50,7 @@ def train(
         "chunks",
         "content binary, lengths array<long>",
         F.col("text"),
-        lambda: lambda part: _spread_chunks(part, max_chunks),
+        lambda part: _spread_chunks(part, max_chunks),
     )
     examples = examples.select("id", "label", "chunks.*")
     sample = examples.orderBy(*by_chance, "content").limit(max_rows).toArrow()
@@ -73,7 +73,7 @@ def score(
     def scores(texts: pa.Array) -> pa.Array:
         return pa.array(model.probabilities(texts).round(9))
 
-    return with_computed(docs, score_col, "double", whole_text(text_col), lambda: scores)
+    return with_computed(docs, score_col, "double", whole_text(text_col), scores)
 
 
 def keep_good(

@@ -55,7 +55,7 @@ def with_fingerprint(
         contents = texts.cast(pa.large_binary()).to_pylist()
         return pa.array([_fingerprint(text, shingle_words) for text in contents], pa.int64())
 
-    return with_computed(docs, "fingerprint", "long", whole_text(text_col), lambda: fingerprints)
+    return with_computed(docs, "fingerprint", "long", whole_text(text_col), fingerprints)
 
 
 def near_duplicates(

@@ -43,19 +43,16 @@ def with_computed(
     name: str,
     data_type: str,
     source: Column,
-    start: Callable[[], Callable[[pa.Array], pa.Array]],
+    work: Callable[[pa.Array], pa.Array],
 ) -> DataFrame:
     """Add or replace the column `name`, computed in Python from `source`, without a shuffle.
 
-    `start` runs once per partition and returns the function that does the work. That function gets
-    the texts or lists of `source` a few megabytes at a time, and a longer value on its own.
+    `work` gets the texts or lists of `source` a few megabytes at a time, and a longer one alone.
     """
     ship_library(rows.sparkSession)
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        work = None
         for batch in batches:
-            work = work or start()
             yield from map(work, bounded_slices(batch))
 
     return rows.withColumn(name, F.arrow_udf(compute, data_type)(source))
