@@ -11,7 +11,8 @@ from typing import NamedTuple
 
 # HTML elements by how they are parsed and laid out. Any other is inline, unless it is a custom one.
 _CONTAINERS = frozenset(
-    "article aside body center details dialog div fieldset footer form main menu nav section td".split()
+    "article aside body center details dialog div fieldset footer form main menu nav section "
+    "td".split()
 )
 _TEXT_BLOCKS = frozenset(
     "address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 header hgroup legend "
