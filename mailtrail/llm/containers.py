@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+import zlib
+from collections import Counter
+from collections.abc import Iterable, Sequence
 from functools import lru_cache
 from typing import NamedTuple
 
-from mailtrail.llm.html_tree import Element, Page, Tag, is_container
+from mailtrail.llm.html_tree import Block, Element, Page, Tag, is_container
 
 # Elements, ARIA roles and words in class names or ids that mark what surrounds an article.
 _CLUTTER_TAGS = frozenset("aside dialog footer menu nav".split())
@@ -54,6 +56,14 @@ class _Traits(NamedTuple):
     bonus: float
 
 
+class Vote(NamedTuple):
+    """A container's `path` and a `digest` of its text. An inset lies inside the best container."""
+
+    path: str
+    digest: int
+    is_inset: bool
+
+
 class ScoredPage:
     """A page whose containers are scored by the unlinked text that they hold closely.
 
@@ -68,26 +78,43 @@ class ScoredPage:
         self._dropped = self._find_clutter()
         self._scores = self._score()
 
-    def best_path(self) -> str | None:
-        """The path of the container that most likely holds the article; none without any text."""
-        best = self._best()
-        return self._path(best) if self._scores[best] else None
+    def ballot(self) -> list[Vote]:
+        """A vote for the container that likeliest holds the article, then one per path inside it.
 
-    def article(self, paths: Sequence[str] = ()) -> tuple[str, str | None]:
+        A page without text has no vote.
+        """
+        best = self._best()
+        if not self._scores[best]:
+            return []
+        digests, insets = Counter(), Counter()
+        for block in self._blocks_in([best]):
+            digests[block.element] += zlib.crc32(block.text.encode())
+        for element in reversed(self._page.elements[best.number + 1 : best.end]):
+            digests[element.parent] += digests[element]
+            if digests[element] and element in self._scores:
+                insets[self._path(element)] += digests[element]
+        inner = (Vote(path, digest, True) for path, digest in insets.items())
+        return [Vote(self._path(best), digests[best], False), *inner]
+
+    def article(
+        self, paths: Sequence[str] = (), insets: Sequence[str] = ()
+    ) -> tuple[str, str | None]:
         """The article's blocks, joined by a blank line, and which of `paths` led to them.
 
         That is the first path under which the page has text. If the page has those containers but
         all are empty, it has no article. If it has none of them, its own best container is taken.
+        Containers at the paths `insets` are left out.
         """
         found: dict[str, list[Element]] = {}
-        for element in self._scores if paths else ():
+        for element in self._scores if paths or insets else ():
             found.setdefault(self._path(element), []).append(element)
+        unwanted = [element for path in insets for element in found.get(path, ())]
         present = [path for path in paths if path in found]
         for path in present:
             if top := max(self._scores[element] for element in found[path]):
                 peers = [each for each in found[path] if self._scores[each] >= top * _DECAY]
-                return self._text(peers), path
-        return ("", present[0]) if present else (self._text([self._best()]), None)
+                return self._text(peers, unwanted), path
+        return ("", present[0]) if present else (self._text([self._best()], unwanted), None)
 
     def _find_clutter(self) -> list[bool]:
         elements, traits = self._page.elements, self._traits
@@ -124,8 +151,9 @@ class ScoredPage:
     def _score(self) -> dict[Element, float]:
         elements = self._page.elements
         prose = [0.0] * len(elements)
-        has_title = [element.tag.name == "h1" for element in elements]
+        has_title = [False] * len(elements)
         for block in self._page.blocks:
+            has_title[block.element.number] |= self._is_title(block)
             prose[block.element.number] += len(block.text) - block.linked_chars
 
         scores = {}
@@ -155,22 +183,26 @@ class ScoredPage:
             element = element.parent
         return ">".join(reversed(steps))
 
-    def _text(self, containers: list[Element]) -> str:
+    def _is_title(self, block: Block) -> bool:
+        name = block.element.tag.name
+        return name == "h1" or (name in ("h2", "h3") and self._page.title.startswith(block.text))
+
+    def _blocks_in(self, containers: Iterable[Element]) -> list[Block]:
         inside = [False] * len(self._dropped)
         for element in containers:
             if not inside[element.number]:
                 inside[element.number : element.end] = [True] * (element.end - element.number)
-        title, kept = [], []
-        for block in self._page.blocks:
-            if self._dropped[block.element.number]:
-                continue
-            if inside[block.element.number]:
-                kept.append(block)
-            elif not kept and block.element.tag.name == "h1" and not block.linked_chars:
-                title = [block]
-        # A title that stands before the container belongs to an article that has none of its own.
-        if kept and all(block.element.tag.name != "h1" for block in kept):
-            kept = title + kept
+        numbered = ((block, block.element.number) for block in self._page.blocks)
+        return [block for block, number in numbered if inside[number] and not self._dropped[number]]
+
+    def _text(self, containers: list[Element], unwanted: list[Element]) -> str:
+        left_out = {block.element for block in self._blocks_in(unwanted)}
+        kept = [block for block in self._blocks_in(containers) if block.element not in left_out]
+        # The last title before the container belongs to an article that has none of its own.
+        if kept and not any(map(self._is_title, kept)):
+            visible = self._blocks_in(self._page.elements[:1])
+            titles = filter(self._is_title, visible[: visible.index(kept[0])])
+            kept[:0] = [block for block in titles if not block.linked_chars][-1:]
         return "\n\n".join(block.text for block in kept)
 
 

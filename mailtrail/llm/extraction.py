@@ -2,7 +2,8 @@
 
 One page can mislead: its article may be shorter than an advert beside it. But a host's pages share
 a few templates. So every page votes for the tag-and-class path of its best container, Spark counts
-the votes per host, and every page is read again along its host's winning paths.
+the votes per host, and every page is read again along its host's winning paths. The same count
+shows the insets: boxes in the article that say the same on page after page, and are no part of it.
 """
 
 from __future__ import annotations
@@ -21,6 +22,9 @@ from mailtrail.operators.joins import lookup_join
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?(?:www\.)?(\[[^\]]*\]|[^/?#:\s]+)"
 _PAGES_AT_ONCE = 256
+_BALLOT = pa.list_(pa.struct({"path": pa.string(), "digest": pa.int64(), "is_inset": pa.bool_()}))
+# A box belongs to the template if its text varies at most this much, relative to the articles'.
+_MAX_INSET_VARIETY = 0.25
 
 
 def extract_articles(
@@ -49,7 +53,7 @@ def extract_articles(
         _host(url_col),
         whole_text(html_col).alias("html"),
     )
-    guided = lookup_join(rows, paths.select("host", "paths"), ["host"], "left")
+    guided = lookup_join(rows, paths.select("host", "paths", "insets"), ["host"], "left")
     texts = (F.lit(None).cast("string").alias(name) for name in ("text", "host_path"))
     articles = guided.mapInArrow(_read_along, rows.select("page_id", "url", *texts).schema)
     n_chars = F.length("text").cast("long").alias("n_chars")
@@ -65,24 +69,40 @@ def host_paths(
 ) -> DataFrame:
     """For each `host` with any: the `paths` that have `min_votes` and `min_share` of its votes.
 
-    Paths are listed by falling votes, and equal ones by name. Hosts are compared in lower case and
-    without `www.`. Votes are summed before they are shuffled, so a huge host is no burden.
+    Paths are listed by falling votes, and equal ones by name. `insets` are as frequent, but lie in
+    the article and hardly vary. Hosts are compared in lower case and without `www.`. Votes are
+    summed before they are shuffled, so a huge host is no burden.
     """
 
-    def best_paths(sources: pa.Array) -> pa.Array:
-        return pa.array([ScoredPage(page).best_path() for page in sources.to_pylist()], pa.string())
+    def ballots(sources: pa.Array) -> pa.Array:
+        return pa.array([ScoredPage(page).ballot() for page in sources.to_pylist()], _BALLOT)
 
     rows = pages.select(_host(url_col), whole_text(html_col).alias("html")).dropna()
-    ballots = with_computed(rows, "path", "string", F.col("html"), best_paths)
-    # A page without text casts no vote, so a tally without a path is its host's total.
-    tallies = ballots.groupingSets([["host", "path"], ["host"]], "host", "path").agg(
-        F.count(ballots["path"]).alias("votes")
+    ballot_type = "array<struct<path: string, digest: long, is_inset: boolean>>"
+    votes = with_computed(rows, "ballot", ballot_type, F.col("html"), ballots)
+    keys = ["host", "is_inset", "path"]
+    tallies = (
+        votes.select("host", F.inline("ballot"))
+        .groupingSets([keys, keys[:-1]], *keys)
+        .agg(F.expr("count(*) AS votes"), F.expr("approx_count_distinct(digest, 0.1) AS texts"))
     )
-    tallies = staged(tallies.where(F.col("votes") >= max(min_votes, 1)), "votes")
-    totals = tallies.where("path IS NULL").select("host", F.col("votes").alias("total"))
-    winners = tallies.dropna().join(totals, "host").where(F.expr("votes / total") >= min_share)
-    ranking = F.sort_array(F.collect_list(F.struct(-F.col("votes"), "path")))
-    paths = staged(winners.groupBy("host").agg(ranking["path"].alias("paths")), "paths")
+    tallies = staged(tallies.where(F.col("votes") >= min_votes), "votes")
+
+    variety = F.col("texts") / F.col("votes")
+    totals = tallies.where("path IS NULL AND NOT is_inset").select("host", "votes", variety)
+    winners = (
+        tallies.dropna()
+        .join(totals.toDF("host", "total", "usual_variety"), "host")
+        .where(F.col("votes") / F.col("total") >= min_share)
+        .where(~F.col("is_inset") | (variety <= F.col("usual_variety") * _MAX_INSET_VARIETY))
+    )
+
+    def ranked(condition: Column) -> Column:
+        entry = F.when(condition, F.struct(-F.col("votes"), "path"))
+        return F.sort_array(F.collect_list(entry))["path"]
+
+    lists = ranked(~F.col("is_inset")).alias("paths"), ranked(F.col("is_inset")).alias("insets")
+    paths = staged(winners.groupBy("host").agg(*lists), "paths")
     release(tallies)
     return paths
 
@@ -95,7 +115,10 @@ def _read_along(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, len(batch), _PAGES_AT_ONCE):
             part = batch.slice(start, _PAGES_AT_ONCE)
-            guided = zip(part["html"].to_pylist(), part["paths"].to_pylist())
-            texts, used = zip(*(ScoredPage(page).article(paths or ()) for page, paths in guided))
+            texts, used = zip(*map(_article, part.select(["html", "paths", "insets"]).to_pylist()))
             articles = part.select(["page_id", "url"]).append_column("text", pa.array(texts))
             yield articles.append_column("host_path", pa.array(used, pa.string()))
+
+
+def _article(page: dict) -> tuple[str, str | None]:
+    return ScoredPage(page["html"]).article(page["paths"] or (), page["insets"] or ())

@@ -75,7 +75,7 @@ class Block(NamedTuple):
 
 
 class Page:
-    """The `elements` and `blocks` of a page in page order. Time is linear in the page's length.
+    """A page's `title`, and its `elements` and `blocks` in order. Time is linear in its length.
 
     Scripts, styles, comments, form controls and hidden inline text are left out. A line break is
     white space, and two in a row end a block.
@@ -84,6 +84,7 @@ class Page:
     def __init__(self, source: str):
         self.elements = [Element(Tag("body"), None, 0)]
         self.blocks: list[Block] = []
+        self.title = ""
         self._current = self.elements[0]
         self._open: Counter[str] = Counter()
         # Open inline elements: the tag, its block, and whether text is linked and shown in it.
@@ -108,7 +109,10 @@ class Page:
             elif attributes.endswith("/") and attributes[-2:-1] in " '\"":
                 continue
             elif name in _RAW_END:
-                position = _RAW_END[name].search(source, position).end()
+                end = _RAW_END[name].search(source, position)
+                if name == "title" and not self.title:
+                    self.title = " ".join(_decoded(source[position : end.start()]).split())
+                position = end.end()
             else:
                 self._start(_tag(name, attributes))
         self._add_text(source[position:])
@@ -118,8 +122,7 @@ class Page:
     def _add_text(self, text: str) -> None:
         _, _, linked, shown = self._inline[-1]
         if shown:
-            if "&" in text:
-                text = html.unescape(_LONG_NUMBER.sub(r"&#\1", text))
+            text = _decoded(text)
             self._runs.append(text)
             self._linked_chars += len(text.strip()) if linked else 0
             self._after_break = self._after_break and text.isspace()
@@ -179,6 +182,11 @@ def _is_block(name: str) -> bool:
     return name in _TEXT_BLOCKS or is_container(name)
 
 
+def _decoded(text: str) -> str:
+    """Character references decoded. Python refuses numbers of thousands of digits."""
+    return html.unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
+
+
 @lru_cache(maxsize=1024)
 def _tag(name: str, attributes: str) -> Tag:
     values = {key.lower(): a or b or c for key, a, b, c in _ATTRIBUTE.findall(attributes)}

@@ -36,6 +36,8 @@ LAYOUTS = {
         {BODY}</div><div class="sidebar">{NOISE}</div></div></form>""",
     "table": f"""<TABLE><TR><TD>{MENU}<TD><H1>Title</H1>{FIRST}<BR> <BR>{SECOND}
         <TR><TD>Imprint</TABLE>""",
+    "lesser heading": f"""<title>Title | Site</title><div class="k1"><h2>Title</h2>{BODY}</div>
+        <div class="k2"><h2>What readers say</h2><p>{NOISE}</p></div>""",
     "sections": f"""<h1>Title</h1><article><section><p>{FIRST}</p></section>
         <section><p>{SECOND}</p></section></article><site-footer>{NOISE}</site-footer>""",
 }
@@ -51,7 +53,8 @@ def test_the_article_is_found_in_common_layouts(layout):
     page = ScoredPage(LAYOUTS[layout])
     expected = f"Title\n\n{FIRST}\n\n{SECOND}"
     assert page.article() == (expected, None)
-    assert page.article(["elsewhere", page.best_path()]) == (expected, page.best_path())
+    best = page.ballot()[0].path
+    assert page.article(["elsewhere", best]) == (expected, best)
 
 
 @pytest.mark.parametrize(
@@ -84,14 +87,15 @@ def test_markup_is_read_as_a_browser_would(source, expected):
 )
 def test_no_markup_makes_the_parser_fail(parts):
     page = ScoredPage(" ".join(parts))
-    text, _ = page.article([page.best_path()])
+    text, _ = page.article([vote.path for vote in page.ballot()], ["body>div"])
     assert text == text.strip()
 
 
 @pytest.mark.parametrize("unit", ["<div>x", "<b>x</i>", "<p a='", "<article><div>x", "<!-"])
 def test_huge_pages_take_linear_time(unit):
     start = time.process_time()
-    ScoredPage(unit * 30_000).article(["div>div"])
+    page = ScoredPage(unit * 30_000)
+    page.article(["div>div"], [vote.path for vote in page.ballot()])
     assert time.process_time() - start < 10
 
 
@@ -106,7 +110,7 @@ def test_a_hosts_other_pages_correct_a_misleading_one(spark):
     ]
     pages = spark.createDataFrame(rows, PAGES).coalesce(2)
     path = "body>div.a.b.post-*"
-    assert tuples(host_paths(pages)) == [("one.test", [path, "body>div.c"])]
+    assert tuples(host_paths(pages)) == [("one.test", [path, "body>div.c"], [])]
     strict = extract_articles(pages, host_paths(pages, min_share=0.3))
     assert tuples(strict, "page_id", "text", "host_path")[4:] == [
         (4, "Short note.", path),
@@ -116,6 +120,20 @@ def test_a_hosts_other_pages_correct_a_misleading_one(spark):
     ]
 
 
+def test_a_box_that_never_changes_is_no_part_of_the_article(spark):
+    def page(text):
+        return f'<article><p>{text}<div class="k1">Join us!</div><div class="k2">{text[:40]}'
+
+    texts = [prose(80, n) for n in range(8)]
+    rows = [(n, "//varied.test", page(text)) for n, text in enumerate(texts)]
+    rows += [(8, "//copies.test", page(FIRST))] * 8
+    articles = extract_articles(spark.createDataFrame(rows, PAGES).coalesce(2))
+    assert dict(tuples(articles, "page_id", "text")) == {
+        **{n: f"{text}\n\n{text[:40].strip()}" for n, text in enumerate(texts)},
+        8: f"{FIRST}\n\nJoin us!\n\n{FIRST[:40].strip()}",
+    }
+
+
 def test_a_host_with_most_pages_is_spread_over_tasks(spark, no_broadcast, fixed_partitions):
     rows = [(n, f"http://h{n % 40 * (n % 2)}.test/", templated(prose(30, n))) for n in range(4000)]
     articles = extract_articles(spark.createDataFrame(rows, PAGES).coalesce(2))
