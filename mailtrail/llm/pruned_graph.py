@@ -16,7 +16,12 @@ from mailtrail.llm.spheres import centroids, paired_dots
 
 _BATCH = 128
 _MEDOIDS = 8
-_HOPS_PER_SORT = 3
+_HOPS_PER_SORT = 4
+
+# A beam's entry is one integer, so that a plain sort ranks it: the bits of the positive float
+# 2 - cosine, then the node, then whether the node's neighbours have been tried.
+_NODE_BITS = 2**31 - 1
+_UNUSED = int(np.float32(np.inf).view(np.int32)) << 32 | 1
 
 
 @dataclass(frozen=True)
@@ -62,17 +67,16 @@ def robust_prune(
 ) -> np.ndarray:
     """For each node, take its nearest candidate, drop all which that one covers, and repeat."""
     rows = np.arange(len(nodes))
-    offered = vectors[candidates]
-    # Half the squared distance, for unit vectors.
-    from_node = 1 - np.einsum("ncd,nd->nc", offered, vectors[nodes])
-    between = 1 - offered @ offered.transpose(0, 2, 1)
-    alive = candidates != nodes[:, None]
+    offered = vectors.take(candidates, axis=0)
+    # Half the squared distance, for unit vectors. It turns infinite when a candidate is dropped.
+    gaps = 1 - np.vecdot(offered, vectors[nodes, None])
+    covers = offered @ offered.transpose(0, 2, 1).copy() >= (1 - gaps / plan.alpha**2)[:, None]
+    gaps[candidates == nodes[:, None]] = np.inf
     kept = np.empty((len(nodes), plan.degree), candidates.dtype)
     for slot in range(plan.degree):
-        nearest = np.where(alive, from_node, np.inf).argmin(axis=1)
-        kept[:, slot] = np.where(alive[rows, nearest], candidates[rows, nearest], nodes)
-        alive &= plan.alpha**2 * between[rows, nearest] > from_node
-        alive &= candidates != kept[:, slot, None]
+        nearest = gaps.argmin(axis=1)
+        kept[:, slot] = np.where(gaps[rows, nearest] < np.inf, candidates[rows, nearest], nodes)
+        np.putmask(gaps, covers[rows, nearest] | (candidates == kept[:, slot, None]), np.inf)
     return kept
 
 
@@ -83,27 +87,29 @@ def greedy_search(
 
     A query goes on from its best node whose neighbours it hasn't tried, until none is left.
     """
-    rows = np.arange(len(queries))[:, None]
-    seen = np.zeros((len(queries), len(vectors)), bool)
-    seen[rows, starts] = True
-    nodes, cosines = starts, np.einsum("qnd,qd->qn", vectors[starts], queries)
-    untried = np.ones(nodes.shape, bool)
-    while True:
-        best = np.argsort(-cosines, axis=1)[:, :beam]
-        nodes, cosines, untried = nodes[rows, best], cosines[rows, best], untried[rows, best]
-        if not untried.any():
-            return nodes, cosines
-        offers, fresh = [], []
-        for _ in range(_HOPS_PER_SORT):
-            slot = untried.argmax(axis=1)[:, None]
-            offers.append(neighbours[nodes[rows, slot][:, 0]])
-            fresh.append(~seen[rows, offers[-1]])
-            untried[rows, slot], seen[rows, offers[-1]] = False, True
-        offers, fresh = np.hstack(offers), np.hstack(fresh)
-        measured = np.full(offers.shape, -np.inf, vectors.dtype)
-        measured[fresh] = paired_dots(queries, np.nonzero(fresh)[0], vectors, offers[fresh])
-        nodes, cosines = np.hstack([nodes, offers]), np.hstack([cosines, measured])
-        untried = np.hstack([untried, fresh])
+    unseen = np.ones(len(queries) * len(vectors), bool)
+    best = np.full((len(queries), beam), _UNUSED)
+    active, offers = np.arange(len(queries)), [starts]
+    while len(active):
+        fresh = []
+        for offered in offers:
+            cells = offered + active[:, None] * len(vectors)
+            fresh.append(unseen.take(cells))
+            unseen[cells] = False
+        offered, new = np.hstack(offers), np.flatnonzero(np.hstack(fresh))
+        nodes = offered.take(new)
+        gaps = 2 - paired_dots(queries, active.take(new // offered.shape[1]), vectors, nodes)
+        entries = np.full(offered.shape, _UNUSED)
+        entries.put(new, gaps.astype(np.float32).view(np.int32).astype(np.int64) << 32 | nodes << 1)
+
+        ranked = np.sort(np.hstack([best[active], entries]))[:, :beam]
+        tried = (ranked & 1).astype(bool)
+        untried_first = np.argsort(tried, kind="stable")
+        picks = np.arange(len(active))[:, None], untried_first[:, :_HOPS_PER_SORT]
+        ranked[picks] |= 1
+        best[active], going = ranked, ~tried.all(axis=1)
+        active, offers = active[going], neighbours[ranked[picks][going].T >> 1 & _NODE_BITS]
+    return best >> 1 & _NODE_BITS, 2 - (best >> 32).astype(np.int32).view(np.float32)
 
 
 class RangeSearch:

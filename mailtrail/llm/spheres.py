@@ -28,7 +28,7 @@ def paired_dots(
     for start in range(0, len(dots), step):
         part = slice(start, start + step)
         pairs = left.take(left_rows[part], axis=0), right.take(right_rows[part], axis=0)
-        dots[part] = np.einsum("nd,nd->n", *pairs)
+        dots[part] = np.vecdot(*pairs)
     return dots
 
 
@@ -40,8 +40,7 @@ def centroids(vectors: np.ndarray, count: int, random: np.random.Generator) -> n
         gaps = np.clip(1 - vectors @ seeds[-1], 0, gaps)
     centres = np.array(seeds)
     for _ in range(_LLOYD_STEPS):
-        sums = np.zeros_like(centres)
-        np.add.at(sums, (vectors @ centres.T).argmax(axis=1), vectors)
+        sums = ((vectors @ centres.T).argmax(axis=1) == np.arange(len(centres))[:, None]) @ vectors
         lengths = np.linalg.norm(sums, axis=1, keepdims=True)
         centres = np.divide(sums, lengths, out=centres, where=lengths > 0)
     return centres
