@@ -4,15 +4,16 @@ Cut two fingerprints into b blocks: if they differ in at most d bits, at least b
 equal (Manku, Jain and Das Sarma, 2007). So joining on every choice of b - d blocks finds all close
 pairs, and counting the differing bits removes the rest. No link is missed.
 
-Equal fingerprints are joined as one. A crowded bucket is split into tiles that are compared by many
+Equal fingerprints are joined as one. The larger the corpus and the more alike its fingerprints, the
+more blocks are taken. A bucket that is still crowded is split into tiles that are compared by many
 tasks, and each task passes on only enough links to keep its groups connected.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations, islice, repeat
-from math import comb
+from itertools import combinations, islice, pairwise, repeat
+from math import comb, inf
 
 import numpy as np
 import pyarrow as pa
@@ -81,7 +82,7 @@ def near_duplicates(
     firsts, count = staged_with_count(firsts, "distinct")
 
     copies = prints.join(firsts, "fingerprint").select("id", "first").toDF("a", "b")
-    tiles = _tile_pairs(firsts, block_masks(count, max_distance), tile_size)
+    tiles = _tile_pairs(_bucketed(firsts, count, max_distance, tile_size))
     close = tiles.mapInArrow(
         lambda batches: (_spanning_links(each, max_distance) for each in batches), "a long, b long"
     )
@@ -109,25 +110,28 @@ def keep_one_per_group(
     return docs.join(surplus.hint("shuffle_hash"), column(id_col) == F.col(name), "left_anti")
 
 
-def block_masks(fingerprints: int, max_distance: int) -> list[int]:
-    """Bit masks such that two fingerprints within `max_distance` are equal under at least one.
-
-    More blocks make longer keys, and so smaller buckets, but more masks. This takes as few blocks
-    as keep the mean bucket of so many fingerprints small. The links don't depend on the choice.
-    """
-    blocks = max_distance + 1
-    while (
-        fingerprints > _MEAN_BUCKET * 2 ** (_BITS * (blocks - max_distance) / blocks)
-        and blocks < _BITS
-        and comb(blocks + 1, max_distance) <= _MAX_MASKS
-    ):
-        blocks += 1
+def block_masks(blocks: int, max_distance: int) -> list[int]:
+    """Bit masks such that two fingerprints within `max_distance` are equal under at least one."""
     edges = [_BITS * block // blocks for block in range(blocks + 1)]
-    singles = [(1 << stop) - (1 << start) for start, stop in zip(edges, edges[1:])]
+    singles = [(1 << stop) - (1 << start) for start, stop in pairwise(edges)]
     masks = [sum(chosen) for chosen in combinations(singles, blocks - max_distance)]
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
+def block_counts(fingerprints: int, max_distance: int) -> list[int]:
+    """The numbers of blocks worth trying. More make smaller buckets, but also more masks.
+
+    The first keeps the mean bucket small if so many fingerprints are spread evenly.
+    """
+    affordable = [
+        blocks
+        for blocks in range(max_distance + 1, min(2 * max_distance + 1, _BITS) + 1)
+        if comb(blocks, max_distance) <= _MAX_MASKS
+    ]
+    buckets = {blocks: 2 ** (_BITS * (1 - max_distance / blocks)) for blocks in affordable}
+    return [n for n in affordable if fingerprints <= _MEAN_BUCKET * buckets[n]] or affordable[-1:]
+
+
 def _fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     size = min(shingle_words, len(words))
@@ -140,17 +144,34 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * ones > len(hashes)).tobytes(), "little", signed=True)
 
 
-def _tile_pairs(firsts: DataFrame, masks: list[int], tile_size: int) -> DataFrame:
-    """Join fingerprints on their blocks, as lists `left` and `right` of up to about `tile_size`."""
-    keys = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
-    keyed = firsts.withColumn("bucket", F.explode(F.array(*keys)))
-    sizes = keyed.groupBy("bucket").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
-    crowded = staged(sizes.where("tiles > 1"), "crowded")
+def _bucketed(firsts: DataFrame, count: int, max_distance: int, tile_size: int) -> DataFrame:
+    """Each fingerprint once per mask, with its `bucket` and that bucket's number of `tiles`.
 
+    Blocks are added for as long as that lowers the rows to be joined, counting the copies that
+    crowded buckets need. The links don't depend on the choice.
+    """
+    fewest, best = inf, None
+    for blocks in block_counts(count, max_distance):
+        masks = block_masks(blocks, max_distance)
+        if count * len(masks) >= fewest:
+            break
+        keys = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
+        keyed = firsts.withColumn("bucket", F.explode(F.array(*keys)))
+        sizes = keyed.groupBy("bucket").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
+        crowded = staged(sizes.where("tiles > 1"), "crowded")
+        tile_pairs = crowded.selectExpr("sum(tiles * (tiles - 1) / 2)").first()[0] or 0
+        if (rows := count * len(masks) + tile_pairs * tile_size) >= fewest:
+            break
+        fewest, best = rows, (keyed, crowded)
+    return lookup_join(*best, ["bucket"], "left").fillna({"tiles": 1})
+
+
+def _tile_pairs(bucketed: DataFrame) -> DataFrame:
+    """Join fingerprints on their buckets, as lists `left` and `right` of one tile each."""
+    # Known not to be null, the tile gets no filter on one side, and both sides share a shuffle.
+    tile = F.zeroifnull(F.pmod(F.xxhash64("fingerprint"), "tiles")).alias("tile")
     tiles = (
-        lookup_join(keyed, crowded, ["bucket"], "left")
-        .fillna({"tiles": 1})
-        .groupBy("bucket", F.pmod(F.xxhash64("fingerprint"), "tiles").alias("tile"))
+        bucketed.groupBy("bucket", tile)
         .agg(
             F.max("tiles").alias("tiles"),
             F.collect_list(F.struct("fingerprint", "first")).alias("members"),

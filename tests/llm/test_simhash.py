@@ -50,11 +50,13 @@ def drifting_copies(count):
 @given(st.sampled_from([0, 10**6, 10**9, 10**12]), st.sets(st.integers(0, 63), max_size=8))
 def test_close_fingerprints_agree_under_some_mask(count, flipped):
     difference = sum(1 << bit for bit in flipped)
-    assert any(mask & difference == 0 for mask in simhash.block_masks(count, len(flipped)))
+    for blocks in simhash.block_counts(count, len(flipped)):
+        assert any(mask & difference == 0 for mask in simhash.block_masks(blocks, len(flipped)))
 
 
 def test_keys_grow_with_the_corpus():
-    assert [len(simhash.block_masks(10**power, 4)) for power in (3, 7, 10)] == [5, 15, 35]
+    fewest = (simhash.block_counts(10**power, 4)[0] for power in (3, 7, 10))
+    assert [len(simhash.block_masks(blocks, 4)) for blocks in fewest] == [5, 15, 35]
 
 
 @settings(deadline=None, database=None)
