@@ -11,7 +11,7 @@ from mailtrail.folders import Location
 from mailtrail.operators.conform import as_log
 from mailtrail.operators.parse import bad_lines, judged_records
 from mailtrail.operators.rows import cached, union_all
-from mailtrail.schema import EVENT_CLASSES
+from mailtrail.schema import EVENT_CLASSES, TABLES
 from mailtrail.sinks.event_table import EventTable
 from mailtrail.sinks.quarantine import Quarantine
 from mailtrail.sources.landing import stream_lines
@@ -32,7 +32,14 @@ def load_into_log(
     A backlog is taken in steps of `batch_bytes` per class. Each step is parsed once, and adds all
     its rows or none. It writes under a label, so a step that is run again after a failure repeats
     nothing. Bad lines go to `quarantine`, by default `_quarantine` in the table.
+
+    A table that doesn't exist yet is created. If it takes the place of a plain Parquet table, it
+    starts as a copy of that.
     """
+    if not log.exists():
+        plain = Location(spark, f"{log.root.uri.removesuffix('.stored')}.parquet")
+        paths = [plain.uri] if plain.exists() else []
+        log.replace(spark.read.schema(TABLES["mail_log"]).parquet(*paths))
     quarantine = quarantine or Quarantine(spark, f"{log.root.uri}/_quarantine")
     progress = _progress_name(log.root / "_loads", Location(spark, input_root))
     lines_by_use = {True: 0, False: 0}

@@ -43,6 +43,15 @@ def test_append_makes_a_table_that_sql_can_read(run, tmp_path):
     assert "appended" in run("sql", "SELECT message_id FROM message_pivot WHERE opened = 1", tables)
 
 
+def test_append_keeps_the_rows_of_a_plain_or_compacted_table(run, spark, tmp_path):
+    tables = write_tables(tmp_path / "tables", mail_log=[event("send", time=at())])
+    for number in (1, 2):
+        land(tmp_path, f"open/{number}.json", line("open", "m1", timestamp="2025-01-07T00:00:00Z"))
+        run("append", tmp_path, f"{tables}/mail_log.stored")
+        assert tuples(QUERIES["message_pivot"](spark, tables), "sent", "opened") == [(1, number)]
+        run("query", "compact_by_event_day", tables, "--store", f"{tables}/mail_log.stored")
+
+
 def test_store_and_since_reach_the_query(run, spark, tmp_path):
     loads = [event("open", time=at(days=days), etl_time=at(days=days)) for days in (0, 1)]
     tables, store = write_tables(tmp_path / "tables", mail_log=loads), str(tmp_path / "counts")
