@@ -66,6 +66,14 @@ def is_json_object(text: Column) -> Column:
     return json_value(text, ANY_OBJECT).isNotNull()
 
 
+def may_quote_an_object(text: Column) -> Column:
+    """A cheap test that is false unless some string in the JSON `text` can begin with a brace.
+
+    Where a member is read as text, such a string can't be told from an object.
+    """
+    return text.contains('"{') | text.contains("\\u007")
+
+
 def string_members(text: Column, *names: str) -> Column:
     """A struct of top-level members of a JSON object; each is null unless it is a string."""
 

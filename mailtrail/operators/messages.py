@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailtrail.functions.addresses import greatest_list
-from mailtrail.functions.events import first_moments, is_stage, stage_counts, stage_flags
+from mailtrail.functions.events import first_moments, is_stage, stage_counts, stage_flags, sum_each
 from mailtrail.functions.times import event_moment, parse_instant
 from mailtrail.operators.rows import aggregate_by_sorting, not_null
 from mailtrail.schema import STAGES
@@ -30,14 +30,17 @@ def message_pivot(log: DataFrame) -> DataFrame:
     """One row per message: its recipients, its latest time and its events of each class.
 
     Events without an id form one row. Where events disagree on the recipients, the greatest list
-    stands for the message.
+    stands for the message. Finding that takes a sort, so the events are first reduced by hash.
     """
+    per_list = log.groupBy("message_id", "mail_to").agg(
+        F.max(event_moment()).alias("latest"), *stage_counts()
+    )
     return aggregate_by_sorting(
-        log,
+        per_list,
         ["message_id"],
         greatest_list("mail_to").alias("recipient"),
-        F.max(event_moment()).alias("completion_time"),
-        *stage_counts(),
+        F.max("latest").alias("completion_time"),
+        *sum_each(STAGES),
     )
 
 

@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mailtrail.functions.json_text import is_json_object, json_object, json_type, json_value
+from mailtrail.functions.json_text import (
+    is_json_object,
+    json_object,
+    json_type,
+    json_value,
+    may_quote_an_object,
+)
 from mailtrail.functions.lineage import file_origin
 from mailtrail.functions.times import (
     event_moment,
@@ -153,7 +159,12 @@ def schema_drift_report(lines: DataFrame) -> DataFrame:
     event = StructType.fromDDL(RAW_EVENT)
     mail = event["mail"].dataType
     mail_members = json_object(text, f"struct<mail: {members}>")
-    header_members = json_object(text, f"struct<mail: struct<commonHeaders: {members}>>")
+    headers = F.col("event.mail")["commonHeaders"]
+    typed_headers = F.from_json(text, f"struct<mail: struct<commonHeaders: {members}>>")
+    # Only a line in which a string could pass for the headers' object is parsed once more.
+    header_keys = F.when(
+        may_quote_an_object(text), F.map_keys(typed_headers["mail"]["commonHeaders"])
+    ).when(headers.startswith("{"), F.json_object_keys(headers))
 
     def unknown(prefix: str, keys: Column, known: StructType) -> Column:
         extra = F.array_except(F.coalesce(keys, F.array()), F.lit(known.names))
@@ -162,11 +173,7 @@ def schema_drift_report(lines: DataFrame) -> DataFrame:
     paths = F.concat(
         unknown("", F.json_object_keys(text), event),
         unknown("mail.", F.map_keys("event.mail"), mail),
-        unknown(
-            "mail.commonHeaders.",
-            F.map_keys(header_members["mail"]["commonHeaders"]),
-            mail["commonHeaders"].dataType,
-        ),
+        unknown("mail.commonHeaders.", header_keys, mail["commonHeaders"].dataType),
     )
     return (
         not_null(with_costly_column(lines, "event", mail_members), "event")
