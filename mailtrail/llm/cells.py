@@ -12,10 +12,11 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailtrail.folders import release, staged
+from mailtrail.llm.arrays import list_values
 from mailtrail.llm.spheres import centroids, seeded, unit_rows
 from mailtrail.operators.joins import lookup_join
 
@@ -30,50 +31,49 @@ def overlapping_cells(
 ) -> DataFrame:
     """Each row of `points` (`id`, `group`, `vector`, ...) once in each of up to `overlap` cells.
 
-    Added columns: `cell`, all the row's `cells`, the cell's number of `parts` and the row's `part`.
-    Cells aim at `cell_rows` rows, and a part has about twice that at most. Centres closer than
-    `max_cosine` count as one, so that no border runs through a clump of near copies.
+    Added columns: `cell`, all the row's `cells` from the nearest on, the cell's number of `parts`
+    and the row's `part`. Cells aim at `cell_rows` rows, and a part has about twice that at most.
+    Centres closer than `max_cosine` count as one, so that no border cuts a clump of near copies.
     """
-    members = points.withColumns(
-        {"cell": F.col("group"), "nearness": F.lit(1.0), "cells": F.array("group")}
-    )
-    crowded = _crowded(members, 2 * cell_rows)
+    whole_group = F.struct(F.lit(0.0).alias("distance"), F.col("group").alias("cell"))
+    placed = points.withColumn("places", F.array(whole_group))
+    crowded = _crowded(placed, 2 * cell_rows)
     largest = crowded.agg(F.max("size")).first()[0]
     levels = math.ceil(math.log(largest * overlap / cell_rows, branches)) if largest else 0
 
-    of_point = Window.partitionBy("id")
     for level in range(levels):
-        sized = lookup_join(members.drop("cells"), crowded, ["cell"], "left")
+        sized = _sized_members(placed, crowded)
         # The first split multiplies the rows by the overlap; later ones only move them.
         child_rows = cell_rows if level else cell_rows / overlap
         children = F.least(F.ceil(F.col("size") / child_rows), F.lit(branches))
-        large = sized.where("size IS NOT NULL").withColumn("children", children)
-        offers = sized.where("size IS NULL").drop("size")
-        offers = offers.unionByName(_split(large, offers.columns, overlap, max_cosine))
-        nearest = (
-            offers.withColumn("rank", F.rank().over(of_point.orderBy(F.desc("nearness"), "cell")))
-            .where(F.col("rank") <= overlap)
-            .withColumn("cells", F.collect_list("cell").over(of_point))
-        )
-        earlier, members = members, staged(nearest.drop("rank"), "cells")
+        large = sized.where("size IS NOT NULL").withColumn("children", children).drop("places")
+        own_place = F.array(F.struct("distance", "cell")).alias("places")
+        small = sized.where("size IS NULL").select(*points.columns, own_place)
+        moved = small.union(_split(large, points.columns, overlap, max_cosine))
+        if level:
+            nearest = F.slice(F.sort_array(F.flatten(F.collect_list("places"))), 1, overlap)
+            moved = moved.groupBy(points.columns).agg(nearest.alias("places"))
+        earlier, placed = placed, staged(moved, "cells")
         release(earlier, crowded)
-        crowded = _crowded(members, 2 * cell_rows)
+        crowded = _crowded(placed, 2 * cell_rows)
 
-    parts = F.coalesce(F.ceil(F.col("size") / (2 * cell_rows)), F.lit(1))
-    return (
-        lookup_join(members, crowded, ["cell"], "left")
-        .withColumns({"parts": parts, "part": F.pmod(F.xxhash64("id", "cell"), parts)})
-        .drop("size", "nearness", "group")
-    )
+    parts = F.coalesce(F.ceil(F.col("size") / (2 * cell_rows)), F.lit(1)).alias("parts")
+    part = F.pmod(F.xxhash64("id", "cell"), parts).alias("part")
+    cells = F.col("places.cell").alias("cells")
+    return _sized_members(placed, crowded).select(*points.columns, "cell", cells, parts, part)
 
 
-def _crowded(members: DataFrame, limit: int) -> DataFrame:
-    sizes = members.groupBy("cell").agg(F.count("*").alias("size"))
+def _crowded(placed: DataFrame, limit: int) -> DataFrame:
+    sizes = placed.select(F.inline("places")).groupBy("cell").agg(F.count("*").alias("size"))
     return staged(sizes.where(F.col("size") > limit), "crowded")
 
 
+def _sized_members(placed: DataFrame, crowded: DataFrame) -> DataFrame:
+    return lookup_join(placed.select("*", F.inline("places")), crowded, ["cell"], "left")
+
+
 def _split(large: DataFrame, columns: list[str], overlap: int, max_cosine: float) -> DataFrame:
-    """Each row once for each of the `overlap` nearest children of its cell."""
+    """The `columns` of each row, and as its `places` the `overlap` nearest children of its cell."""
 
     def fit(key: tuple[pa.Scalar], sample: pa.Table) -> pa.Table:
         vectors = unit_rows(sample.sort_by("id")["vector"]).astype(np.float32)
@@ -85,19 +85,20 @@ def _split(large: DataFrame, columns: list[str], overlap: int, max_cosine: float
     def assign(rows: pa.Table, fitted: pa.Table) -> pa.Table:
         vectors = unit_rows(rows["vector"])
         centres = np.frombuffer(fitted["centres"][0].as_py(), np.float32)
-        cosines = (vectors @ centres.reshape(-1, vectors.shape[1]).T).round(9)
-        child = np.argsort(-cosines, axis=1, kind="stable")[:, :overlap]
-        row = np.repeat(np.arange(len(rows)), child.shape[1])
-        moved = rows.select(passed).take(row).append_column("child", [child.ravel()])
-        return moved.append_column("nearness", [cosines[row, child.ravel()]])
-
-    passed = [name for name in columns if name != "nearness"]
-    schema = large.select(*passed, F.col("size").alias("child"), "nearness").schema
+        distances = (1 - vectors @ centres.reshape(-1, vectors.shape[1]).T).round(9)
+        child = np.argsort(distances, axis=1, kind="stable")[:, :overlap]
+        found = [np.take_along_axis(distances, child, axis=1).ravel(), child.ravel()]
+        entries = pa.StructArray.from_arrays(found, ["distance", "child"])
+        nearest = list_values(entries, np.full(len(rows), child.shape[1]))
+        return rows.select([*columns, "cell"]).append_column("nearest", nearest)
+
+    nearest_type = F.lit(None).cast("array<struct<distance: double, child: long>>")
+    schema = large.select(*columns, "cell", nearest_type.alias("nearest")).schema
     lanes = F.ceil(F.col("size") / _LANE_ROWS)
     sample = large.where(F.pmod(F.xxhash64("cell", "id"), "size") < SAMPLE_ROWS)
     fitted = sample.groupBy("cell").applyInArrow(fit, "cell long, size long, centres binary")
     copies = fitted.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     salted = large.withColumn("lane", F.pmod(F.xxhash64("id"), lanes))
     meetings = salted.groupBy("cell", "lane").cogroup(copies.groupBy("cell", "lane"))
-    moved = meetings.applyInArrow(assign, schema)
-    return moved.withColumn("cell", F.xxhash64("cell", "child")).drop("child")
+    places = F.expr("transform(nearest, x -> struct(x.distance, xxhash64(cell, x.child) AS cell))")
+    return meetings.applyInArrow(assign, schema).select(*columns, places.alias("places"))

@@ -3,7 +3,8 @@
 1. Equal vectors become one point with a number of copies.
 2. Points are dealt into overlapping cluster shards, and each shard builds its graph.
 3. A point's adjacency lists from all its shards are united.
-4. Each shard searches its share of the united graph for all of its points, from its medoids.
+4. Each point is searched for in its nearest shard's share of the united graph, from the medoids.
+   Its range is widened in all of its shards.
 5. What is found is verified in double precision. Only counts and spanning links leave a task.
 6. An audit compares a sample of points with all points. If too many links were missed, all is done
    again with more overlap and a wider search.
@@ -165,16 +166,17 @@ def _search(graph: DataFrame, min_cosine: float, plan: GraphPlan) -> DataFrame:
         rows = rows.sort_by("id")
         ids, part, copies = (rows[name].to_numpy() for name in ("id", "part", "copies"))
         hosts, guests = np.flatnonzero(part == host), np.flatnonzero(part == guest)
-        vectors = unit_rows(rows["vector"])
+        vectors, cells = unit_rows(rows["vector"]), matrix_of(rows["cells"], np.int64)
 
         found = np.zeros((len(guests), len(hosts)), bool)
         if found.size:
             reach = min_cosine - _SEARCH_MARGIN
-            found = _in_range(rows, vectors, hosts, guests, reach, plan, seeded(key[0]))
+            from_afar = (cells[guests, 0] == cell) | (host != guest)
+            found = _in_range(rows, vectors, hosts, guests, from_afar, reach, plan.beam)
         if host == guest:
             found = np.triu(found | found.T, 1)
-        visitor, node = np.nonzero(found & ~_met_earlier(rows["cells"], cell, guests, hosts))
-        left, right = guests[visitor], hosts[node]
+        visitor, node = np.nonzero(found)
+        left, right = _counted_here(guests[visitor], hosts[node], cells, cell)
         verified = paired_dots(vectors, left, vectors, right) >= min_cosine
         left, right = left[verified], right[verified]
 
@@ -195,39 +197,42 @@ def _in_range(
     vectors: np.ndarray,
     hosts: np.ndarray,
     guests: np.ndarray,
+    from_afar: np.ndarray,
     min_cosine: float,
-    plan: GraphPlan,
-    random: np.random.Generator,
+    beam: int,
 ) -> np.ndarray:
-    """Search the hosts' share of the united graph for each guest."""
+    """Search the hosts' share of the united graph for each guest: `from_afar`, or from its node."""
     vectors = vectors.astype(np.float32)
     neighbours = rows["neighbours"].combine_chunks()
     node = pc.index_in(neighbours.flatten(), rows["id"].take(hosts)).fill_null(-1).to_numpy()
     owner, node = neighbours.value_parent_indices().to_numpy()[node >= 0], node[node >= 0]
     inner = np.isin(owner, hosts)
-    edges = np.searchsorted(hosts, owner[inner]), node[inner]
-    search = RangeSearch(vectors[hosts], *edges, plan.beam)
+    edges = np.stack([np.searchsorted(hosts, owner[inner]), node[inner]])
+    search = RangeSearch(vectors[hosts], edges, min_cosine, beam)
 
     # Beside the medoids, a point starts at its own node, or else at a neighbour that lives here.
     foothold = np.zeros(len(rows), np.int64)
     foothold[owner] = node
     foothold[hosts] = np.arange(len(hosts))
-    medoids = np.tile(pruned_graph.medoids(vectors[hosts], random), (len(guests), 1))
-    return search(vectors[guests], np.column_stack([medoids, foothold[guests]]), min_cosine)
-
-
-def _met_earlier(
-    cells: pa.ChunkedArray, cell: int, guests: np.ndarray, hosts: np.ndarray
-) -> np.ndarray:
-    """Which pairs share a cell with a lower number. A pair is counted only in its lowest."""
-    numbers = matrix_of(cells, np.int64)
-    listed = np.arange(numbers.shape[1]) < pc.list_value_length(cells).to_numpy()[:, None]
-    earlier = listed & (numbers < cell)
-    met = np.zeros((len(guests), len(hosts)), bool)
-    for mine, theirs in product(range(numbers.shape[1]), repeat=2):
-        same = numbers[guests, mine, None] == numbers[hosts, theirs]
-        met |= same & earlier[guests, mine, None] & earlier[hosts, theirs]
-    return met
+    medoids = pruned_graph.medoids(vectors[hosts], np.random.default_rng(0))
+    starts = np.column_stack([np.tile(medoids, (len(guests), 1)), foothold[guests]])
+
+    found = np.empty((len(guests), len(hosts)), bool)
+    found[from_afar] = search.from_entries(vectors[guests[from_afar]], starts[from_afar])
+    found[~from_afar] = search.around(foothold[guests[~from_afar]])
+    return found
+
+
+def _counted_here(
+    left: np.ndarray, right: np.ndarray, cells: np.ndarray, cell: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """A pair that shares several cells counts only in the one nearest to its first point."""
+    first, second = np.minimum(left, right), np.maximum(left, right)
+    rank = (cells == cell).argmax(axis=1)
+    for mine, theirs in product(range(rank.max()), range(cells.shape[1])):
+        elsewhere = (mine < rank[first]) & (cells[first, mine] == cells[second, theirs])
+        first, second = first[~elsewhere], second[~elsewhere]
+    return first, second
 
 
 def _audit(points: DataFrame, found: DataFrame, min_cosine: float, sample_rows: int) -> float:

@@ -54,8 +54,8 @@ def build(vectors: np.ndarray, plan: GraphPlan, random: np.random.Generator) ->
     while done < count:
         batch = order[done : done + min(max(done // 2, len(entries)), _BATCH)]
         starts = np.broadcast_to(entries, (len(batch), len(entries)))
-        met, _ = greedy_search(vectors, neighbours, vectors[batch], starts, plan.beam)
-        kept = robust_prune(vectors, batch, met, plan)
+        met, cosines = greedy_search(vectors, neighbours, vectors[batch], starts, plan.beam)
+        kept = robust_prune(vectors, batch, np.where(cosines > -np.inf, met, batch[:, None]), plan)
         neighbours[batch, : plan.degree] = kept
         _offer_back(vectors, neighbours, kept.ravel(), np.repeat(batch, plan.degree), plan)
         done += len(batch)
@@ -113,30 +113,40 @@ def greedy_search(
 
 
 class RangeSearch:
-    """Finds all nodes within a cosine of a query, on the graph with edges `sources` to `targets`.
+    """Finds all nodes within `min_cosine` of a query. `edges` lists sources, then targets.
 
     A greedy search leads into the range. From there the search widens for as long as it meets
     nodes in range, over edges in either direction, so the number of results has no limit.
     """
 
-    def __init__(self, vectors: np.ndarray, sources: np.ndarray, targets: np.ndarray, beam: int):
-        self._vectors, self._beam = vectors, beam
+    def __init__(self, vectors: np.ndarray, edges: np.ndarray, min_cosine: float, beam: int):
+        self._vectors, self._min_cosine, self._beam = vectors, min_cosine, beam
+        sources, targets = edges
         self._neighbours = _table(np.arange(len(vectors)), sources, targets)
         adjacent = np.zeros((len(vectors), -(-len(vectors) // 64) * 64), bool)
         adjacent[sources, targets] = adjacent[targets, sources] = True
         self._adjacent_bits = np.packbits(adjacent, axis=1).view(np.uint64)
 
-    def __call__(self, queries: np.ndarray, starts: np.ndarray, min_cosine: float) -> np.ndarray:
-        """For each query and node, whether the node was found in range."""
+    def from_entries(self, queries: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """For each query and node, whether a search from the query's `starts` found it in range."""
         found = np.zeros((len(queries), len(self._vectors)), bool)
-        for first in range(0, len(queries), _BATCH):
-            batch = slice(first, first + _BATCH)
-            found[batch] = self._search(queries[batch], starts[batch], min_cosine)
+        for batch in _batches(len(queries)):
+            nodes, cosines = greedy_search(
+                self._vectors, self._neighbours, queries[batch], starts[batch], self._beam
+            )
+            near = cosines >= self._min_cosine
+            found[batch] = self._widen(queries[batch], np.nonzero(near)[0], nodes[near])
         return found
 
-    def _search(self, queries: np.ndarray, starts: np.ndarray, min_cosine: float) -> np.ndarray:
-        nodes, cosines = greedy_search(self._vectors, self._neighbours, queries, starts, self._beam)
-        query, node = np.nonzero(cosines >= min_cosine)[0], nodes[cosines >= min_cosine]
+    def around(self, nodes: np.ndarray) -> np.ndarray:
+        """The same for some of the graph's own nodes, which are in their range from the start."""
+        found = np.zeros((len(nodes), len(self._vectors)), bool)
+        for batch in _batches(len(nodes)):
+            own = nodes[batch]
+            found[batch] = self._widen(self._vectors[own], np.arange(len(own)), own)
+        return found
+
+    def _widen(self, queries: np.ndarray, query: np.ndarray, node: np.ndarray) -> np.ndarray:
         found = np.zeros((len(queries), len(self._vectors)), bool)
         tried = np.zeros_like(found)
         while len(query):
@@ -146,11 +156,15 @@ class RangeSearch:
             fresh = np.unpackbits(bits, axis=1, count=found.shape[1]).view(bool) & ~tried[asking]
             tried[asking] |= fresh
             row, node = np.nonzero(fresh)
-            in_range = paired_dots(queries, asking[row], self._vectors, node) >= min_cosine
+            in_range = paired_dots(queries, asking[row], self._vectors, node) >= self._min_cosine
             query, node = asking[row[in_range]], node[in_range]
         return found
 
 
+def _batches(count: int) -> list[slice]:
+    return [slice(first, first + _BATCH) for first in range(0, count, _BATCH)]
+
+
 def _table(owners: np.ndarray, rows: np.ndarray, entries: np.ndarray) -> np.ndarray:
     """A row for each owner, with the `entries` that name that row, filled up with the owner."""
     counts = np.bincount(rows, minlength=len(owners))
