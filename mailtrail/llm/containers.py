@@ -2,58 +2,18 @@
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections import Counter
 from collections.abc import Iterable, Sequence
-from functools import lru_cache
 from typing import NamedTuple
 
-from mailtrail.llm.html_tree import Block, Element, Page, Tag, is_container
-
-# Elements, ARIA roles and words in class names or ids that mark what surrounds an article.
-_CLUTTER_TAGS = frozenset("aside dialog footer menu nav".split())
-_CLUTTER_ROLES = frozenset(
-    "alert alertdialog banner comment complementary contentinfo dialog form menu menubar "
-    "navigation search".split()
-)
-_CLUTTER_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb "
-    "breadcrumbs comment commentlist comments consent cookie cookies copyright disclaimer "
-    "discussion disqus foot footer form gdpr login menu modal nav navbar navigation newsletter "
-    "notice pager pagination popup promo promotion rail recommended related replies reply respond "
-    "responses share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar "
-    "trending widget widgets".split()
-)
-# A header is clutter too, unless it heads the article.
-_HEADER_WORDS = frozenset("head header masthead".split())
-_ARTICLE_WORDS = frozenset("article content entry main post prose story".split())
-# Elements, roles and ids that a page has once, and never inside clutter.
-_CORE_NAMES = frozenset("articleBody content h1 main".split())
-
-# Classes that describe the page or a state, not the element, and numbers that name the page.
-_INCIDENTAL = re.compile(
-    r"(author|category|format|has|is|js|no|status|tag|type|with)[-_].*|active|current|even|odd"
-)
-_SERIAL = re.compile(r"(?:(?<=post-)|(?<=page-)|(?<=node-)|(?<=id-))\d+|\d{3,}")
-_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+from mailtrail.llm.clutter import find_clutter, traits_of
+from mailtrail.llm.html_tree import Element, Page
 
 _PATH_STEPS = 8
 # The share of a container's text that counts for the container around it.
 _DECAY = 0.5
 _TITLE_BONUS = 2.5
-_MENU_LINKS = 3
-_MENU_DENSITY = 0.7
-
-
-class _Traits(NamedTuple):
-    step: str
-    is_container: bool
-    is_clutter: bool
-    is_suspect: bool
-    is_header: bool
-    is_core: bool
-    bonus: float
 
 
 class Vote(NamedTuple):
@@ -74,8 +34,8 @@ class ScoredPage:
 
     def __init__(self, source: str):
         self._page = Page(source)
-        self._traits = [_traits(element.tag) for element in self._page.elements]
-        self._dropped = self._find_clutter()
+        self._traits = [traits_of(element.tag) for element in self._page.elements]
+        self._dropped = find_clutter(self._page, self._traits)
         self._scores = self._score()
 
     def ballot(self) -> list[Vote]:
@@ -87,7 +47,8 @@ class ScoredPage:
         if not self._scores[best]:
             return []
         digests, insets = Counter(), Counter()
-        for block in self._blocks_in([best]):
+        for place in self._places_in([best]):
+            block = self._page.blocks[place]
             digests[block.element] += zlib.crc32(block.text.encode())
         for element in reversed(self._page.elements[best.number + 1 : best.end]):
             digests[element.parent] += digests[element]
@@ -106,55 +67,25 @@ class ScoredPage:
         Containers at the paths `insets` are left out.
         """
         found: dict[str, list[Element]] = {}
-        for element in self._scores if paths or insets else ():
+        for element in self._scores:
             found.setdefault(self._path(element), []).append(element)
         unwanted = [element for path in insets for element in found.get(path, ())]
         present = [path for path in paths if path in found]
         for path in present:
-            if top := max(self._scores[element] for element in found[path]):
-                peers = [each for each in found[path] if self._scores[each] >= top * _DECAY]
-                return self._text(peers, unwanted), path
-        return ("", present[0]) if present else (self._text([self._best()], unwanted), None)
-
-    def _find_clutter(self) -> list[bool]:
-        elements, traits = self._page.elements, self._traits
-        chars, linked = [0] * len(elements), [0] * len(elements)
-        links = [element.links for element in elements]
-        has_core = [each.is_core for each in traits]
-        for block in self._page.blocks:
-            chars[block.element.number] += len(block.text)
-            linked[block.element.number] += block.linked_chars
-        page_prose = sum(chars) - sum(linked)
-
-        dropped = [False] * len(elements)
-        for element in reversed(elements[1:]):
-            own, outer = element.number, element.parent.number
-            # Some sites wrap the whole page in a form, or in an element named after its sidebar.
-            is_wrapper = has_core[own] and 4 * (chars[own] - linked[own]) > page_prose
-            is_menu = links[own] >= _MENU_LINKS and linked[own] > _MENU_DENSITY * chars[own]
-            dropped[own] = (
-                traits[own].is_clutter
-                or (traits[own].is_suspect and not is_wrapper)
-                or (is_menu and not has_core[own])
-            )
-            if not dropped[own]:
-                for totals in (chars, linked, links, has_core):
-                    totals[outer] += totals[own]
-
-        in_article = [False] * len(elements)
-        for element in elements[1:]:
-            own, outer = element.number, element.parent.number
-            in_article[own] = in_article[outer] or traits[own].bonus > 1
-            dropped[own] |= dropped[outer] or (traits[own].is_header and not in_article[outer])
-        return dropped
+            if any(self._scores[element] for element in found[path]):
+                return self._text(self._parts(found[path]), unwanted), path
+        if present:
+            return "", present[0]
+        return self._text(self._parts(found[self._path(self._best())]), unwanted), None
 
     def _score(self) -> dict[Element, float]:
         elements = self._page.elements
         prose = [0.0] * len(elements)
         has_title = [False] * len(elements)
         for block in self._page.blocks:
-            has_title[block.element.number] |= self._is_title(block)
             prose[block.element.number] += len(block.text) - block.linked_chars
+        for place in self._page.titles:
+            has_title[self._page.blocks[place].element.number] = True
 
         scores = {}
         for element in reversed(elements):
@@ -183,48 +114,56 @@ class ScoredPage:
             element = element.parent
         return ">".join(reversed(steps))
 
-    def _is_title(self, block: Block) -> bool:
-        name = block.element.tag.name
-        return name == "h1" or (name in ("h2", "h3") and self._page.title.startswith(block.text))
-
-    def _blocks_in(self, containers: Iterable[Element]) -> list[Block]:
-        inside = [False] * len(self._dropped)
-        for element in containers:
-            if not inside[element.number]:
-                inside[element.number : element.end] = [True] * (element.end - element.number)
-        numbered = ((block, block.element.number) for block in self._page.blocks)
-        return [block for block, number in numbered if inside[number] and not self._dropped[number]]
-
-    def _text(self, containers: list[Element], unwanted: list[Element]) -> str:
-        left_out = {block.element for block in self._blocks_in(unwanted)}
-        kept = [block for block in self._blocks_in(containers) if block.element not in left_out]
-        # The last title before the container belongs to an article that has none of its own.
-        if kept and not any(map(self._is_title, kept)):
-            visible = self._blocks_in(self._page.elements[:1])
-            titles = filter(self._is_title, visible[: visible.index(kept[0])])
-            kept[:0] = [block for block in titles if not block.linked_chars][-1:]
-        return "\n\n".join(block.text for block in kept)
-
-
-@lru_cache(maxsize=4096)
-def _traits(tag: Tag) -> _Traits:
-    classes = [name for name in tag.classes if not _INCIDENTAL.fullmatch(name)]
-    words = {word.lower() for word in _WORD.findall(" ".join([tag.name, *classes, tag.identifier]))}
-    names = sorted({f".{_SERIAL.sub('*', name)}" for name in classes})
-    if tag.identifier and not names:
-        names = ["#" + re.sub(r"\d+", "*", tag.identifier)]
-
-    is_header = not words.isdisjoint(_HEADER_WORDS)
-    if tag.name == "article" or tag.purpose in ("article", "articleBody"):
-        bonus = 3.0
-    else:
-        bonus = 1.5 if tag.purpose == "main" or not words.isdisjoint(_ARTICLE_WORDS) else 1.0
-    return _Traits(
-        step=tag.name + "".join(names),
-        is_container=is_container(tag.name) and not is_header,
-        is_clutter=tag.hidden or tag.name in _CLUTTER_TAGS or tag.purpose in _CLUTTER_ROLES,
-        is_suspect=not words.isdisjoint(_CLUTTER_WORDS),
-        is_header=is_header,
-        is_core=not _CORE_NAMES.isdisjoint((tag.name, tag.purpose, tag.identifier)),
-        bonus=bonus,
-    )
+    def _parts(self, peers: list[Element]) -> list[Element]:
+        """Of the containers at one path, those of the article, and the headings between them.
+
+        They are the best one, those nearly as good, and all that continue it, however short.
+        """
+        best = max(peers, key=self._scores.get)
+        parts = [each for each in peers if self._scores[each] >= self._scores[best] * _DECAY]
+        if len(peers) > 1 and self._is_one_of_a_series(best):
+            series = [each for each in peers if each.parent is best.parent]
+            between = self._page.elements[series[0].end : series[-1].number]
+            beside = (each for each in between if each.parent is best.parent)
+            parts += [*series, *(each for each in beside if each not in self._scores)]
+        return parts
+
+    def _is_one_of_a_series(self, element: Element) -> bool:
+        """Whether it is a section or a paragraph, and neither a whole article nor a column."""
+        if element.tag.name != "div":
+            return element.tag.name == "section"
+        if any(element.first_block <= place < element.end_block for place in self._page.titles):
+            return False
+        return bool(element.tag.classes) or element.end == element.number + 1
+
+    def _places_in(self, elements: Iterable[Element]) -> list[int]:
+        """The numbers of the blocks in these elements, in order and without clutter."""
+        places, done = [], 0
+        for first, end in sorted((each.first_block, each.end_block) for each in elements):
+            places += filter(self._is_shown, range(max(first, done), end))
+            done = max(done, end)
+        return places
+
+    def _is_shown(self, place: int) -> bool:
+        return not self._dropped[self._page.blocks[place].element.number]
+
+    def _text(self, parts: list[Element], unwanted: list[Element]) -> str:
+        left_out = set(self._places_in(unwanted))
+        kept = [place for place in self._places_in(parts) if place not in left_out]
+        if kept and set(kept).isdisjoint(self._page.titles):
+            kept[:0] = self._opening(kept[0])
+        return "\n\n".join(self._page.blocks[place].text for place in kept)
+
+    def _opening(self, body: int) -> list[int]:
+        """The last title before the block `body`, and the lead paragraphs between the two."""
+        blocks = self._page.blocks
+        earlier = (place for place in self._page.titles if place < body and self._is_shown(place))
+        titles = [place for place in earlier if not blocks[place].linked_chars]
+        if not titles:
+            return []
+        title = titles[-1]
+        home = blocks[title].element.parent
+        between = range(title + 1, body) if body < home.end_block else ()
+        beside = (place for place in between if blocks[place].element.parent is home)
+        leads = (place for place in beside if blocks[place].element.tag.name == "p")
+        return [title, *filter(self._is_shown, leads)]

@@ -41,6 +41,8 @@ _RAW_END = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for tag in _
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _UNSEEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _UNSEEN_CLASSES = frozenset(("sr-only", "screen-reader-text", "visually-hidden"))
+# Classes of adverts, which are left out like hidden text even where they are inline.
+_ADVERT_CLASSES = frozenset("ad ads adsbygoogle advert advertisement".split())
 _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
 
@@ -57,12 +59,17 @@ class Tag(NamedTuple):
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block element. Its descendants are the elements from `number` + 1 to before `end`."""
+    """A block element. Its descendants are the elements from `number` + 1 to before `end`.
+
+    Its text, and theirs, is the page's blocks from `first_block` to before `end_block`.
+    """
 
     tag: Tag
     parent: Element | None
     number: int
+    first_block: int = 0
     end: int = 0
+    end_block: int = 0
     links: int = 0
 
 
@@ -75,10 +82,11 @@ class Block(NamedTuple):
 
 
 class Page:
-    """A page's `title`, and its `elements` and `blocks` in order. Time is linear in its length.
+    """A page's `elements` and `blocks` in order. Time is linear in its length.
 
     Scripts, styles, comments, form controls and hidden inline text are left out. A line break is
-    white space, and two in a row end a block.
+    white space, and two in a row end a block. `titles` are the numbers of the blocks that may head
+    the article: each `h1`, and lesser headings with which the page's own `title` begins.
     """
 
     def __init__(self, source: str):
@@ -118,6 +126,11 @@ class Page:
         self._add_text(source[position:])
         while self._current:
             self._close()
+        self.titles = [place for place, block in enumerate(self.blocks) if self._is_title(block)]
+
+    def _is_title(self, block: Block) -> bool:
+        name = block.element.tag.name
+        return name == "h1" or (name in ("h2", "h3") and self.title.startswith(block.text))
 
     def _add_text(self, text: str) -> None:
         _, _, linked, shown = self._inline[-1]
@@ -144,7 +157,7 @@ class Page:
             self._end_block()
             while self._current.tag.name in ("p", *_ENDED_BY.get(tag.name, ())):
                 self._close()
-            self._current = Element(tag, self._current, len(self.elements))
+            self._current = Element(tag, self._current, len(self.elements), len(self.blocks))
             self.elements.append(self._current)
         self._current.links += tag.is_link
         self._open[tag.name] += 1
@@ -163,7 +176,7 @@ class Page:
         while self._inline[-1][1] is self._current:
             self._open[self._inline.pop()[0].name] -= 1
         self._open[self._current.tag.name] -= 1
-        self._current.end = len(self.elements)
+        self._current.end, self._current.end_block = len(self.elements), len(self.blocks)
         self._current = self._current.parent
 
     def _end_block(self) -> None:
@@ -196,6 +209,7 @@ def _tag(name: str, attributes: str) -> Tag:
         or values.get("aria-hidden") == "true"
         or bool(_UNSEEN_STYLE.search(values.get("style", "")))
         or not _UNSEEN_CLASSES.isdisjoint(classes)
+        or not (_is_block(name) or _ADVERT_CLASSES.isdisjoint(classes))
     )
     purpose = values.get("role") or values.get("itemprop", "")
     is_link = name == "a" and "href" in values

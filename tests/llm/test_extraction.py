@@ -18,6 +18,8 @@ PAGES = "page_id long, url string, html string"
 FIRST, SECOND, NOISE = prose(60, 1), prose(45, 2), prose(150, 3)
 BODY = f"<p>{FIRST}</p><p>{SECOND}</p>"
 MENU = "<ul>" + "<li><a href='/x'>Somewhere else</a></li>" * 5 + "</ul>"
+REMARKS = f"<div class=k9><b>A reader, 3 May</b><p>{NOISE}</p></div>" * 3
+TEASERS = f"<article><h2><a href=/x>Elsewhere</a></h2><p>{NOISE}</p></article>" * 3
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1>{MENU}</header><main><article><header><h1>Title</h1>
@@ -40,8 +42,33 @@ LAYOUTS = {
         <div class="k2"><h2>What readers say</h2><p>{NOISE}</p></div>""",
     "sections": f"""<h1>Title</h1><article><section><p>{FIRST}</p></section>
         <section><p>{SECOND}</p></section></article><site-footer>{NOISE}</site-footer>""",
+    "unnamed comments": f"<div class=k1><h1>Title</h1>{BODY}</div><div class=k2>{REMARKS}</div>",
+    "unnamed comments inside": f"<main><h1>Title</h1><div>{BODY}</div><div>{REMARKS}</div></main>",
+    "comments under a heading": f"""<article><h1>Title</h1>{BODY}<section><h2>1 Comment</h2>
+        <article><p>{NOISE}</p></article></section></article>""",
+    "teasers": f"<article><h1>Title</h1>{BODY}</article>{TEASERS}",
+    "wrapper named after its sidebar": f"""<title>Title</title><div class="page sidebar-right">
+        <div class="k1"><h2>Title</h2>{BODY}</div><div class="sidebar">{NOISE}</div></div>""",
+    "state in a class": f"<h1>Title</h1><article class='post comments-open'>{BODY}</article>",
+    "inline adverts": f"""<article><h1>Title</h1><p>{FIRST}<span class="ad">Buy</span></p>
+        <ins class="adsbygoogle">Buy</ins><p>{SECOND}</p></article>""",
 }
 
+# Pages of which every block belongs to the article.
+WHOLE_PAGES = {
+    "short last section": f"""<div><h1>Title</h1></div><div><section><p>{NOISE}</p></section>
+        <h2>Between</h2><section><p>The end.</p></section></div>""",
+    "paragraphs as boxes": f"<div class=k1><div>{NOISE}</div><div>The end.</div></div>",
+    "lead": f"<div><h1>Title</h1><p>In short.</p><div class=content><p>{NOISE}</p></div></div>",
+    "sentence of links": f"<article>{BODY}<p>See {'<a href=x>another page</a> ' * 3}.</p>",
+    "heading named like clutter": f"<article>{BODY}<h2 id=side-effects>Side effects</h2>{BODY}",
+    "untitled in a form": f"<form><article>{BODY}</article></form>",
+    "steps": f"<div><h1>Title</h1>{BODY}{REMARKS.replace('A reader, 3 May', 'Step')}</div>",
+    "forum thread": f"<div><h1>Title</h1></div><div class=k2>{REMARKS}</div>",
+}
+
+HUGE_UNITS = ["<div>x", "<b>x</i>", "<p a='", "<article><div>x", "<!-", "<div><h1>x</h1></div>"]
+
 
 def templated(article, aside=prose(20), number=1):
     """A page in which nothing but its length tells the article from what stands beside it."""
@@ -57,6 +84,13 @@ def test_the_article_is_found_in_common_layouts(layout):
     assert page.article(["elsewhere", best]) == (expected, best)
 
 
+@pytest.mark.parametrize("name", WHOLE_PAGES)
+def test_no_part_of_an_article_is_lost(name):
+    page = ScoredPage(WHOLE_PAGES[name])
+    for paths in ([], [page.ballot()[0].path]):
+        assert page.article(paths)[0].split() == re.sub("<[^>]*>", " ", WHOLE_PAGES[name]).split()
+
+
 @pytest.mark.parametrize(
     "source, expected",
     [
@@ -91,7 +125,7 @@ def test_no_markup_makes_the_parser_fail(parts):
     assert text == text.strip()
 
 
-@pytest.mark.parametrize("unit", ["<div>x", "<b>x</i>", "<p a='", "<article><div>x", "<!-"])
+@pytest.mark.parametrize("unit", HUGE_UNITS)
 def test_huge_pages_take_linear_time(unit):
     start = time.process_time()
     page = ScoredPage(unit * 30_000)
