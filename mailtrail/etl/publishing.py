@@ -6,7 +6,8 @@ from mailtrail.folders import Location
 from mailtrail.maintenance.requests import create_requests_table
 from mailtrail.operators.conform import as_log
 from mailtrail.sinks.database import DatabaseSink
-from mailtrail.sinks.files import FileSink, require_own_checkpoint
+from mailtrail.sinks.files import FileSink
+from mailtrail.sinks.logged import require_own_checkpoint
 from mailtrail.sources.tables import mail_log, table_path
 from mailtrail.streaming.base import start_query
 

@@ -8,18 +8,15 @@ from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from mailtrail.folders import Location
 from mailtrail.functions.times import hour_partitions
 from mailtrail.operators.rows import union_all
 from mailtrail.schema import EVENT_CLASSES, FLAT_COLUMNS, FLAT_EVENT
 from mailtrail.session import built_once
+from mailtrail.sinks.logged import STREAM_LOG, BatchWriter, logged_writer
 from mailtrail.sources.tables import file_stream
 
-# The subfolder in which Spark's file sink lists the files of finished batches.
-_STREAM_LOG = "_spark_metadata"
-
 # Spark falls back to sorting once this many files are open in a task.
 _OPEN_FILES, _MIN_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", 3
 
@@ -31,20 +28,6 @@ _WRITE_OPTIONS = {
 }
 
 
-def require_own_checkpoint(folder: Location, checkpoint: str) -> None:
-    """Refuse to stream into a folder that something else has written, which would lose rows.
-
-    A stream's log hides earlier batch output from readers. And under a new checkpoint, Spark takes
-    the first batches for those already in the log, and drops them.
-    """
-    if not folder.holds_data() and not (folder / _STREAM_LOG).holds_data():
-        return
-    if not (folder / _STREAM_LOG).exists():
-        raise ValueError(f"{folder.uri} holds batch output, which a stream's log would hide")
-    if not Location(folder.spark, checkpoint).exists():
-        raise ValueError(f"{folder.uri} was written under another checkpoint than {checkpoint}")
-
-
 class FileSink:
     """Hourly folders of JSON lines, or of another `file_format`. Files are only ever added."""
 
@@ -85,12 +68,11 @@ class FileSink:
         finally:
             draft.remove()
 
-    def stream_writer(self, flat: DataFrame, event_class: str) -> DataStreamWriter:
-        """Spark's file sink. Its log lets readers see each finished batch once, and no other."""
-        folder = self.root / event_class
-        parts = _load_hour()
-        writer = flat.withColumns(parts).writeStream.format(self.file_format).partitionBy(*parts)
-        return writer.options(path=folder.uri, **_WRITE_OPTIONS)
+    def stream_writer(self, event_class: str) -> BatchWriter:
+        """Add each micro-batch of flat records once. Readers see it only when it is whole."""
+        hour = _load_hour()
+        write = logged_writer(self.root / event_class, self.file_format, hour, **_WRITE_OPTIONS)
+        return lambda flat, number: write(flat.withColumns(hour), number)
 
     def read(self) -> DataFrame:
         """All records written, in the flat schema."""
@@ -120,7 +102,7 @@ class FileSink:
 
     def _hour_folder(self, event_class: str, load_time: datetime) -> Location:
         folder = self.root / event_class
-        if (folder / _STREAM_LOG).exists():
+        if (folder / STREAM_LOG).exists():
             raise ValueError(f"{folder.uri} belongs to a stream; its readers would miss a batch")
         hour = load_time.astimezone(timezone.utc)
         return folder / hour.strftime("year=%Y/month=%m/day=%d/hour=%H")
