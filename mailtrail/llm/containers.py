@@ -52,7 +52,7 @@ class ScoredPage:
             digests[block.element] += zlib.crc32(block.text.encode())
         for element in reversed(self._page.elements[best.number + 1 : best.end]):
             digests[element.parent] += digests[element]
-            if digests[element] and element in self._scores:
+            if digests[element] and self._may_be_inset(element):
                 insets[self._path(element)] += digests[element]
         inner = (Vote(path, digest, True) for path, digest in insets.items())
         return [Vote(self._path(best), digests[best], False), *inner]
@@ -64,12 +64,14 @@ class ScoredPage:
 
         That is the first path under which the page has text. If the page has those containers but
         all are empty, it has no article. If it has none of them, its own best container is taken.
-        Containers at the paths `insets` are left out.
+        Elements at the paths `insets` are left out.
         """
         found: dict[str, list[Element]] = {}
         for element in self._scores:
             found.setdefault(self._path(element), []).append(element)
-        unwanted = [element for path in insets for element in found.get(path, ())]
+        boxes = filter(self._may_be_inset, self._page.elements if insets else ())
+        inset_paths = set(insets)
+        unwanted = [element for element in boxes if self._path(element) in inset_paths]
         present = [path for path in paths if path in found]
         for path in present:
             if any(self._scores[element] for element in found[path]):
@@ -114,6 +116,10 @@ class ScoredPage:
             element = element.parent
         return ">".join(reversed(steps))
 
+    def _may_be_inset(self, element: Element) -> bool:
+        """Whether it is a container, or a paragraph that its class sets apart from the others."""
+        return element in self._scores or (element.tag.name == "p" and bool(element.tag.classes))
+
     def _parts(self, peers: list[Element]) -> list[Element]:
         """Of the containers at one path, those of the article, and the headings between them.
 

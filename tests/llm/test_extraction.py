@@ -168,6 +168,14 @@ def test_a_box_that_never_changes_is_no_part_of_the_article(spark):
     }
 
 
+def test_a_notice_that_never_changes_is_left_out_but_such_a_heading_stays(spark):
+    start = '<article><p class="k1">Prices may vary.<h2 class="k2">Summary</h2><p class="k3">'
+    rows = [(n, "//shop.test", start + prose(80, n)) for n in range(8)]
+    articles = extract_articles(spark.createDataFrame(rows, PAGES).coalesce(2))
+    expected = [(n, f"Summary\n\n{prose(80, n)}") for n in range(8)]
+    assert tuples(articles, "page_id", "text") == expected
+
+
 def test_a_host_with_most_pages_is_spread_over_tasks(spark, no_broadcast, fixed_partitions):
     rows = [(n, f"http://h{n % 40 * (n % 2)}.test/", templated(prose(30, n))) for n in range(4000)]
     articles = extract_articles(spark.createDataFrame(rows, PAGES).coalesce(2))
