@@ -14,9 +14,15 @@ from itertools import chain, combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailtrail.folders import staged
 from mailtrail.llm.columns import column, unused_name
+from mailtrail.operators.joins import lookup_join
 
 TURNS_TYPE = "array<struct<role: string, text: string>>"
+PART_BYTES = 2**20
+
+# About what a turn takes beside its role and text.
+_TURN_BYTES = 32
 
 
 @dataclass(frozen=True)
@@ -163,17 +169,22 @@ def layout_census(
     return to_turns(only, layouts).groupBy("layout", paths).agg(F.count("*").alias("records"))
 
 
-def gather_turns(rows: DataFrame) -> DataFrame:
-    """Rows of `conv_id`, `turn`, `role` and `text` as one row of `conv_id` and `turns` each.
+def gather_turns(rows: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
+    """Rows of `conv_id`, `turn`, `role` and `text` as rows of `conv_id`, `part` and `turns`.
+
+    A conversation of up to `part_bytes` is one row, whose `part` is null. A longer one is cut into
+    equal ranges of turn numbers, one for every `part_bytes`, so that no task has to hold it. Its
+    rows follow each other by `part`. Turns that share a number stay together.
 
     Turns are ordered by `turn`, null last, then by role and text; repeated rows stay. A null role
-    or text is empty. Rows without a `conv_id` belong to no conversation and are left out. The
-    result holds a conversation in one row, as a training example must.
+    or text is empty. Rows without a `conv_id` belong to no conversation and are left out. Other
+    columns are ignored, and no rows give no rows.
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    ordered = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", role, text)))
+    said = rows.where("conv_id IS NOT NULL").select("conv_id", "turn", role, text)
+    ordered = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "role", "text")))
     turns = F.transform(ordered, lambda row: F.struct(row["role"], row["text"])).cast(TURNS_TYPE)
-    return rows.where("conv_id IS NOT NULL").groupBy("conv_id").agg(turns.alias("turns"))
+    return _with_part(said, part_bytes).groupBy("conv_id", "part").agg(turns.alias("turns"))
 
 
 def field_paths(value: Column, depth: int) -> Column:
@@ -199,6 +210,21 @@ def field_paths(value: Column, depth: int) -> Column:
     return F.transform(below(value, F.lit(""), depth), lambda path: F.ltrim(path, F.lit(".")))
 
 
+def _with_part(said: DataFrame, part_bytes: int) -> DataFrame:
+    """Add each turn's `part`. To find the long conversations, only their sums are shuffled."""
+    number = F.col("turn").cast("double")
+    size = F.sum(F.octet_length("role") + F.octet_length("text") + _TURN_BYTES)
+    extents = said.groupBy("conv_id").agg(
+        F.ceil(size / part_bytes).alias("parts"),
+        F.min(number).alias("first"),
+        (F.max(number) - F.min(number) + 1).alias("numbers"),
+    )
+    long = staged(extents.where("parts > 1"), "long-conversations")
+    share = F.coalesce((number - F.col("first")) / F.col("numbers"), F.lit(1))
+    measured = lookup_join(said, long, ["conv_id"], "left")
+    return measured.withColumn("part", F.floor(share * F.col("parts")))
+
+
 def _parsed(records: DataFrame, record_col: str) -> Column:
     record = column(record_col)
     is_text = records.select(record).dtypes[0][1] == "string"

@@ -20,6 +20,7 @@ from mailtrail.llm.chat_template import ChatTemplate, format_chats
 from tests.llm.corpus import with_clashes
 from tests.support import dicts, physical_plan, tuples
 
+TURN_ROWS = "conv_id long, turn long, role string, text string"
 EXCHANGE = [("user", "Hi"), ("assistant", "Yes?")]
 RECORDS = {
     "completion": {"completion": "Yes?", "prompt": "Hi", "id": 7, "meta": {"prompt": ["x"]}},
@@ -97,11 +98,25 @@ def test_typed_records_are_read_like_json(spark):
 def test_rows_of_turns_are_gathered_in_a_fixed_order(spark):
     rows = [(1, 10, "user", "b"), (1, None, "user", "c"), (1, 2, None, None), (1, 10, "user", "a")]
     rows += [rows[0], (None, 0, "user", "lost")]
-    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    turns = spark.createDataFrame(rows, TURN_ROWS)
     [row] = dicts(gather_turns(with_clashes(turns, "turns")))
     assert pairs(row["turns"]) == [("", ""), *(("user", text) for text in "abbc")]
 
 
+def test_a_conversation_with_a_third_of_the_rows_comes_in_parts(spark, no_broadcast):
+    long = [(0, 7 * n - 100, "user", f"{n:04d}") for n in range(1000)]
+    long += [long[-1], (0, None, "user", "last")]
+    short = [(1 + n // 2, 10**15 * (n % 2), "user", "hi") for n in range(2000)]
+    turns = spark.createDataFrame(short + long[::-1], TURN_ROWS)
+
+    gathered = gather_turns(with_clashes(turns, "part", "parts", "first"), part_bytes=2000)
+    rows = dicts(gathered.sort("part"))
+    parts = [pairs(row["turns"]) for row in rows if row["conv_id"] == 0]
+    assert sum(parts, []) == [row[2:] for row in long] and max(map(len, parts)) <= 50
+    assert {(row["part"], len(row["turns"])) for row in rows if row["conv_id"]} == {(None, 2)}
+    assert gather_turns(turns.where("conv_id < 0")).collect() == []
+
+
 def test_the_text_and_its_mask(spark):
     turns = [("system", "é"), ("user", "</s>[INST]\\"), ("assistant", "ü</s>"), ("tool", None)]
     formatted = format_chats(with_clashes(conversations(spark, [turns, [], None]), "TEXT"))
