@@ -5,6 +5,8 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from hashlib import blake2b
+from itertools import accumulate
 from typing import NamedTuple
 
 from mailtrail.llm.clutter import find_clutter, traits_of
@@ -14,6 +16,8 @@ _PATH_STEPS = 8
 # The share of a container's text that counts for the container around it.
 _DECAY = 0.5
 _TITLE_BONUS = 2.5
+# Boxes with this share of an article's text are the article, however many pages repeat them.
+_BULK = 0.5
 
 
 class Vote(NamedTuple):
@@ -64,21 +68,77 @@ class ScoredPage:
 
         That is the first path under which the page has text. If the page has those containers but
         all are empty, it has no article. If it has none of them, its own best container is taken.
-        Elements at the paths `insets` are left out.
+        Boxes at the paths `insets` are left out, unless they are the bulk of the article: half of
+        its text without the titles, be it at one path or at all the lesser ones together.
         """
+        parts, path = self._located(paths)
+        return self._text(parts, self._unwanted(parts, insets) if insets else []), path
+
+    def inset_digests(
+        self, paths: Sequence[str], insets: Sequence[str]
+    ) -> tuple[int, dict[str, int]]:
+        """A digest of the article's body, and one of its text at each of the paths `insets`.
+
+        The body is all but the titles, or the largest inset if the insets are the bulk. So copies
+        have one body, whatever their headlines and bylines.
+        """
+        parts, _ = self._located(paths)
+        boxes = self._boxes(insets)
+        total, sizes = self._sums(parts, boxes, len)
+        body, digests = self._sums(parts, boxes, _digest)
+        if sizes and self._chars_in(parts, boxes.values()) >= total * _BULK:
+            body = digests[max(sizes, key=sizes.get)]
+        return body % 2**63, {path: digest % 2**63 for path, digest in digests.items()}
+
+    def _located(self, paths: Sequence[str]) -> tuple[list[Element], str | None]:
         found: dict[str, list[Element]] = {}
         for element in self._scores:
             found.setdefault(self._path(element), []).append(element)
-        boxes = filter(self._may_be_inset, self._page.elements if insets else ())
-        inset_paths = set(insets)
-        unwanted = [element for element in boxes if self._path(element) in inset_paths]
         present = [path for path in paths if path in found]
         for path in present:
             if any(self._scores[element] for element in found[path]):
-                return self._text(self._parts(found[path]), unwanted), path
+                return self._parts(found[path]), path
         if present:
-            return "", present[0]
-        return self._text(self._parts(found[self._path(self._best())]), unwanted), None
+            return [], present[0]
+        return self._parts(found[self._path(self._best())]), None
+
+    def _boxes(self, insets: Sequence[str]) -> dict[str, list[Element]]:
+        boxes: dict[str, list[Element]] = {path: [] for path in insets}
+        for element in filter(self._may_be_inset, self._page.elements):
+            if (path := self._path(element)) in boxes:
+                boxes[path].append(element)
+        return boxes
+
+    def _unwanted(self, parts: list[Element], insets: Sequence[str]) -> list[Element]:
+        boxes = self._boxes(insets)
+        total, sizes = self._sums(parts, boxes, len)
+        lesser = [boxes[path] for path, size in sizes.items() if size < total * _BULK]
+        if self._chars_in(parts, lesser) >= total * _BULK:
+            return []
+        return [box for peers in lesser for box in peers]
+
+    def _body(self, parts: Iterable[Element]) -> set[int]:
+        return set(self._places_in(parts)).difference(self._page.titles)
+
+    def _chars_in(self, parts: list[Element], boxes: Iterable[list[Element]]) -> int:
+        inside = self._body(parts) & self._body(box for peers in boxes for box in peers)
+        return sum(len(self._page.blocks[place].text) for place in inside)
+
+    def _sums(
+        self, parts: list[Element], boxes: dict[str, list[Element]], measure: Callable[[str], int]
+    ) -> tuple[int, Counter[str]]:
+        """`measure` summed over the body's blocks, and over the article's at each path with any."""
+        values = [0] * len(self._page.blocks)
+        for place in self._places_in(parts):
+            values[place] = measure(self._page.blocks[place].text)
+        before, sums = [0, *accumulate(values)], Counter()
+        for path, peers in boxes.items():
+            done = 0
+            for box in peers:
+                if box.first_block >= done:
+                    sums[path] += before[box.end_block] - before[box.first_block]
+                    done = box.end_block
+        return sum(values[place] for place in self._body(parts)), +sums
 
     def _score(self) -> dict[Element, float]:
         elements = self._page.elements
@@ -173,3 +233,7 @@ class ScoredPage:
         beside = (place for place in between if blocks[place].element.parent is home)
         leads = (place for place in beside if blocks[place].element.tag.name == "p")
         return [title, *filter(self._is_shown, leads)]
+
+
+def _digest(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), "big")

@@ -3,12 +3,14 @@
 One page can mislead: its article may be shorter than an advert beside it. But a host's pages share
 a few templates. So every page votes for the tag-and-class path of its best container, Spark counts
 the votes per host, and every page is read again along its host's winning paths. The same count
-shows the insets: boxes in the article that say the same on page after page, and are no part of it.
+shows where insets lie: boxes in the article that say the same on page after page. Their texts are
+then counted one by one, and a box is left out only where its own text stands in other articles too.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,7 +25,10 @@ from mailtrail.operators.joins import lookup_join
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?(?:www\.)?(\[[^\]]*\]|[^/?#:\s]+)"
 _PAGES_AT_ONCE = 256
 _BALLOT = pa.list_(pa.struct({"path": pa.string(), "digest": pa.int64(), "is_inset": pa.bool_()}))
-# A box belongs to the template if its text varies at most this much, relative to the articles'.
+_BOXES = pa.schema(
+    dict(host=pa.string(), page=pa.string(), body=pa.int64(), path=pa.string(), digest=pa.int64())
+)
+# A path may hold insets if its text varies at most this much, relative to the articles'.
 _MAX_INSET_VARIETY = 0.25
 
 
@@ -39,7 +44,8 @@ def extract_articles(
     Character references are decoded, white space in a block becomes one space, and blocks are
     joined by a blank line. `paths` are the winners of `host_paths`, by default of these pages;
     those of an earlier crawl serve as well. The pages are shuffled only if that table is too large
-    to broadcast, and then a host with many pages is salted.
+    to broadcast, and then a host with many pages is salted; or if the list of pages with text of
+    their own at an inset's path is. Which texts repeat is always counted on these pages.
 
     A page without a host, or without any winning path, is read by its own scores and has no
     `host_path`. Null or empty HTML gives an empty text. Repeated rows give repeated results, no
@@ -53,7 +59,13 @@ def extract_articles(
         _host(url_col),
         whole_text(html_col).alias("html"),
     )
-    guided = lookup_join(rows, paths.select("host", "paths", "insets"), ["host"], "left")
+    paths = paths.select("host", "paths", "insets")
+    guided = lookup_join(rows, paths, ["host"], "left")
+    if not (with_insets := paths.where(F.size("insets") > 0)).isEmpty():
+        own = _own_boxes(lookup_join(rows.select("host", "html"), with_insets, ["host"]))
+        guided = lookup_join(guided.withColumn("page", _page_key()), own, ["page"], "left")
+        insets = F.coalesce(F.array_except("insets", "own"), "insets")
+        guided = guided.withColumn("insets", insets).drop("page", "own")
     texts = (F.lit(None).cast("string").alias(name) for name in ("text", "host_path"))
     articles = guided.mapInArrow(_read_along, rows.select("page_id", "url", *texts).schema)
     n_chars = F.length("text").cast("long").alias("n_chars")
@@ -107,6 +119,39 @@ def host_paths(
     return paths
 
 
+def _own_boxes(guided: DataFrame) -> DataFrame:
+    """For each `page` with any: the paths of insets at which its text is its `own`.
+
+    That is so if the host has this text at this path with one body only. The count is exact, and
+    combines before it is shuffled.
+    """
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _PAGES_AT_ONCE):
+                pages = batch.slice(start, _PAGES_AT_ONCE).to_pylist()
+                yield pa.RecordBatch.from_pylist([*chain(*map(_boxes, pages))], _BOXES)
+
+    box_type = "host string, page string, body long, path string, digest long"
+    boxes = staged(guided.withColumn("page", _page_key()).mapInArrow(digests, box_type), "boxes")
+    keys = ["host", "path", "digest"]
+    texts = boxes.groupBy(*keys).agg((F.min("body") == F.max("body")).alias("is_own"))
+    own = lookup_join(boxes, texts.where("is_own").select(*keys), keys, "left_semi")
+    own = staged(own.groupBy("page").agg(F.collect_set("path").alias("own")), "own-boxes")
+    release(boxes)
+    return own
+
+
+def _boxes(page: dict) -> list[dict]:
+    body, digests = ScoredPage(page["html"]).inset_digests(page["paths"] or (), page["insets"])
+    shared = {"host": page["host"], "page": page["page"], "body": body}
+    return [{**shared, "path": path, "digest": digest} for path, digest in digests.items()]
+
+
+def _page_key() -> Column:
+    return F.sha2(F.concat_ws(" ", "host", "html"), 256)
+
+
 def _host(url_col: str) -> Column:
     return F.nullif(F.regexp_extract(F.lower(column(url_col)), _HOST, 1), F.lit("")).alias("host")
 

@@ -176,6 +176,35 @@ def test_a_notice_that_never_changes_is_left_out_but_such_a_heading_stays(spark)
     assert tuples(articles, "page_id", "text") == expected
 
 
+@pytest.mark.parametrize("stub", ["Members only.", NOISE], ids=["stub", "repost"])
+def test_bodies_stay_on_a_host_where_most_pages_share_one(spark, stub):
+    def page(title, lead, body):
+        return f"""<article><h1>{title}</h1><p class=k1>{lead}</p>
+            <div class=entry-content>{body}</div><div class=k2>Join us!</div></article>"""
+
+    parts = [(f"A headline of its own, {n}", "In short.", stub) for n in range(36)]
+    parts += [(f"Headline {n}", prose(5, n), prose(80, n)) for n in range(4)]
+    rows = [(n, "//mixed.test", page(*each)) for n, each in enumerate(parts)]
+    articles = extract_articles(spark.createDataFrame(rows, PAGES).coalesce(2))
+    assert dict(tuples(articles, "page_id", "text")) == dict(enumerate(map("\n\n".join, parts)))
+
+
+def test_a_box_is_left_out_only_where_its_own_text_repeats(spark, no_broadcast):
+    notes = [f"Offer {n % 6}." for n in range(59)] + ["A correction."]
+    start = "<article><p>{}<div class=k1>{}"
+    rows = [(n, "//notes.test", start.format(prose(80, n), note)) for n, note in enumerate(notes)]
+    articles = extract_articles(spark.createDataFrame([*rows, rows[-1]], PAGES).coalesce(2))
+    expected = {n: prose(80, n) for n in range(59)} | {59: f"{prose(80, 59)}\n\nA correction."}
+    assert dict(tuples(articles, "page_id", "text")) == expected
+
+
+@pytest.mark.parametrize("count", [1, 5])
+def test_insets_that_are_the_bulk_of_an_article_stay(count):
+    boxes = "".join(f"<div class=k{n}>{prose(40, n)}</div>" for n in range(count))
+    page = ScoredPage(f"<article><h1>Title</h1>{boxes}</article>")
+    assert page.article([], [vote.path for vote in page.ballot()[1:]]) == page.article()
+
+
 def test_a_host_with_most_pages_is_spread_over_tasks(spark, no_broadcast, fixed_partitions):
     rows = [(n, f"http://h{n % 40 * (n % 2)}.test/", templated(prose(30, n))) for n in range(4000)]
     articles = extract_articles(spark.createDataFrame(rows, PAGES).coalesce(2))
