@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from hashlib import blake2b
@@ -187,13 +188,34 @@ class ScoredPage:
         """
         best = max(peers, key=self._scores.get)
         parts = [each for each in peers if self._scores[each] >= self._scores[best] * _DECAY]
-        if len(peers) > 1 and self._is_one_of_a_series(best):
-            series = [each for each in peers if each.parent is best.parent]
+        if len(peers) > 1:
+            home = self._home(best)
+            series = [each for each in peers if home.number <= each.number < home.end]
+            around = set()
+            for each in series:
+                while each is not home and each.parent not in around:
+                    around.add(each := each.parent)
             between = self._page.elements[series[0].end : series[-1].number]
-            beside = (each for each in between if each.parent is best.parent)
+            beside = (each for each in between if each.parent in around)
             parts += [*series, *(each for each in beside if each not in self._scores)]
         return parts
 
+    def _home(self, best: Element) -> Element:
+        """The element within which the peers of `best` continue it: the nearest one with a title.
+
+        Whole articles and columns are not joined without a title, nor at the top of the page.
+        """
+        is_section = self._is_one_of_a_series(best)
+        titles = list(filter(self._is_shown, self._page.titles))
+        if not is_section and not (titles and best.parent.number):
+            return best
+        home = best.parent if is_section else best
+        while home.parent:
+            if bisect_left(titles, home.first_block) < bisect_left(titles, home.end_block):
+                break
+            home = home.parent
+        return home
+
     def _is_one_of_a_series(self, element: Element) -> bool:
         """Whether it is a section or a paragraph, and neither a whole article nor a column."""
         if element.tag.name != "div":

@@ -58,6 +58,11 @@ LAYOUTS = {
 WHOLE_PAGES = {
     "short last section": f"""<div><h1>Title</h1></div><div><section><p>{NOISE}</p></section>
         <h2>Between</h2><section><p>The end.</p></section></div>""",
+    "sections in rows": f"""<div class=k1><h1>Title</h1>
+        <div class=row><div class=text>{NOISE}</div></div>
+        <div class=row><h2>Between</h2><div class=text>{SECOND}</div></div></div>""",
+    "unnamed sections in rows": f"""<div class=k1><h1>Title</h1><div><div><p>{NOISE}</div></div>
+        <h2>Between</h2><div><div><p>The end.</div></div></div>""",
     "paragraphs as boxes": f"<div class=k1><div>{NOISE}</div><div>The end.</div></div>",
     "lead": f"<div><h1>Title</h1><p>In short.</p><div class=content><p>{NOISE}</p></div></div>",
     "sentence of links": f"<article>{BODY}<p>See {'<a href=x>another page</a> ' * 3}.</p>",
