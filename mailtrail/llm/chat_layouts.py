@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailtrail.folders import staged
+from mailtrail.llm.chat_template import CONTINUATION
 from mailtrail.llm.columns import column, unused_name
 from mailtrail.operators.joins import lookup_join
 
@@ -174,7 +175,8 @@ def gather_turns(rows: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
 
     A conversation of up to `part_bytes` is one row, whose `part` is null. A longer one is cut into
     equal ranges of turn numbers, one for every `part_bytes`, so that no task has to hold it. Its
-    rows follow each other by `part`. Turns that share a number stay together.
+    rows follow each other by `part`, and `is_continuation` is true in all but the first, so that
+    `format_chats` begins the conversation once. Turns that share a number stay together.
 
     Turns are ordered by `turn`, null last, then by role and text; repeated rows stay. A null role
     or text is empty. Rows without a `conv_id` belong to no conversation and are left out. Other
@@ -184,7 +186,8 @@ def gather_turns(rows: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     said = rows.where("conv_id IS NOT NULL").select("conv_id", "turn", role, text)
     ordered = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "role", "text")))
     turns = F.transform(ordered, lambda row: F.struct(row["role"], row["text"])).cast(TURNS_TYPE)
-    return _with_part(said, part_bytes).groupBy("conv_id", "part").agg(turns.alias("turns"))
+    gathered = _with_part(said, part_bytes).groupBy("conv_id", "part").agg(turns.alias("turns"))
+    return gathered.withColumn(CONTINUATION, F.zeroifnull("part") > 0)
 
 
 def field_paths(value: Column, depth: int) -> Column:
@@ -220,7 +223,9 @@ def _with_part(said: DataFrame, part_bytes: int) -> DataFrame:
         (F.max(number) - F.min(number) + 1).alias("numbers"),
     )
     long = staged(extents.where("parts > 1"), "long-conversations")
-    share = F.coalesce((number - F.col("first")) / F.col("numbers"), F.lit(1))
+    # Turns without a number come last, which is in part 0 if there are no others.
+    unnumbered = F.col("first").isNotNull().cast("int")
+    share = F.coalesce((number - F.col("first")) / F.col("numbers"), unnumbered)
     measured = lookup_join(said, long, ["conv_id"], "left")
     return measured.withColumn("part", F.floor(share * F.col("parts")))
 

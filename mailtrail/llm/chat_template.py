@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from mailtrail.functions.json_text import bind
 from mailtrail.llm.columns import column
 
+# A row that is true in this column goes on with a conversation that another row began.
+CONTINUATION = "is_continuation"
+
 _SUMS_PER_BLOCK = 256
 
 
@@ -52,12 +55,16 @@ class ChatTemplate:
             if runs_into or (one != other and one in other):
                 raise ValueError(f"the control strings {one} and {other} can overlap")
 
-    def render(self, turns: Column) -> Column:
-        """A struct of `text` and `loss_spans`, whose `start` (from 0) and `length` count bytes."""
+    def render(self, turns: Column, continued: Column | bool = False) -> Column:
+        """A struct of `text` and `loss_spans`, whose `start` (from 0) and `length` count bytes.
+
+        Where a conversation is `continued`, the text has no begin mark.
+        """
+        begin = F.when(F.lit(continued), "").otherwise(self.begin)
 
         def laid_out(parts: Column) -> Column:
             whole = F.transform(parts, lambda p: F.concat(p["opener"], p["body"], p["closer"]))
-            starts = _sums_before(F.transform(whole, F.octet_length), len(self.begin.encode()))
+            starts = _sums_before(F.transform(whole, F.octet_length), F.octet_length(begin))
             spans = F.zip_with(
                 parts,
                 starts,
@@ -69,14 +76,15 @@ class ChatTemplate:
                     ),
                 ),
             )
-            text = F.concat(F.lit(self.begin), F.array_join(whole, ""))
+            text = F.concat(begin, F.array_join(whole, ""))
             return F.struct(text.alias("text"), F.array_compact(spans).alias("loss_spans"))
 
         return bind(F.transform(turns, lambda turn: self._part(turn)), laid_out)
 
     def parse(self, text: Column) -> Column:
         """The turns of a text that `render` made."""
-        chunks = F.split(_after(text, self.begin), _any_of(self._closers()))
+        said = F.regexp_replace(text, rf"\A{re.escape(self.begin)}", "")
+        chunks = F.split(said, _any_of(self._closers()))
         return F.transform(F.array_remove(chunks, ""), lambda chunk: self._turn(chunk))
 
     def learned_text(self, text: Column, loss_spans: Column) -> Column:
@@ -142,14 +150,18 @@ def format_chats(
     There is one span for each learned turn, over exactly its escaped text. A null role or text is
     empty, no turns give just the begin mark, and null turns give nulls. Every row is kept, and
     every column but those already named like the two new ones.
+
+    A row that is true in the optional column `is_continuation` gets no begin mark, so the parts of
+    a conversation join to the text of the whole. Spans count from the start of their own row.
     """
-    rendered = (template or ChatTemplate()).render(column(turns_col))
+    continued = F.col(CONTINUATION) if CONTINUATION in conversations.columns else False
+    rendered = (template or ChatTemplate()).render(column(turns_col), continued)
     others = [name for name in conversations.columns if name.lower() not in ("text", "loss_spans")]
     # As a generator, the struct is worked out once however often later steps use its fields.
     return conversations.select(*map(column, others), F.inline(F.array(rendered)))
 
 
-def _sums_before(sizes: Column, first: int) -> Column:
+def _sums_before(sizes: Column, first: Column) -> Column:
     """`first` plus the sum of the sizes before each one.
 
     Appending to a list copies it, so sums run within short blocks and then over the blocks.
@@ -165,7 +177,7 @@ def _sums_before(sizes: Column, first: int) -> Column:
 
     def over_blocks(blocks: Column) -> Column:
         totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda a, b: a + b))
-        return F.flatten(F.zip_with(blocks, running(totals, F.lit(first)), running))
+        return F.flatten(F.zip_with(blocks, running(totals, first), running))
 
     def in_blocks(values: Column) -> Column:
         firsts = F.sequence(F.lit(1), F.array_size(values) + 1, F.lit(_SUMS_PER_BLOCK))

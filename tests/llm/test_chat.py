@@ -117,6 +117,23 @@ def test_a_conversation_with_a_third_of_the_rows_comes_in_parts(spark, no_broadc
     assert gather_turns(turns.where("conv_id < 0")).collect() == []
 
 
+def test_the_parts_of_a_conversation_join_to_the_text_of_the_whole(spark):
+    # Made-up turns; those of the second conversation have no numbers.
+    rows = [(0, n + 5, ("user", "assistant")[n % 2], f"{n}é<s>") for n in range(60)]
+    rows += [(0, None, "user", "last"), *((1, None, *row[2:]) for row in rows)]
+    turns, template = spark.createDataFrame(rows, TURN_ROWS).coalesce(1), ChatTemplate()
+
+    def formatted(part_bytes):
+        chats = format_chats(gather_turns(turns, part_bytes)).sort("conv_id", "part")
+        learned = template.learned_text(F.col("text"), F.col("loss_spans"))
+        return chats.select("text", learned, template.parse(F.col("text"))).collect()
+
+    (*parts, unnumbered), whole = formatted(500), formatted(10**6)
+    texts, learned, parsed = zip(*parts)
+    assert len(parts) > 2
+    assert [("".join(texts), "".join(learned), sum(parsed, [])), unnumbered] == whole
+
+
 def test_the_text_and_its_mask(spark):
     turns = [("system", "é"), ("user", "</s>[INST]\\"), ("assistant", "ü</s>"), ("tool", None)]
     formatted = format_chats(with_clashes(conversations(spark, [turns, [], None]), "TEXT"))
