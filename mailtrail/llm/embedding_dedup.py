@@ -6,8 +6,8 @@
 4. Each point is searched for in its nearest shard's share of the united graph, from the medoids.
    Its range is widened in all of its shards.
 5. What is found is verified in double precision. Only counts and spanning links leave a task.
-6. An audit compares a sample of points with all points. If too many links were missed, all is done
-   again with more overlap and a wider search.
+6. An audit compares sampled points with all points, until enough of them have true links. If too
+   many links were missed, all is done again with more overlap and a wider search.
 """
 
 from __future__ import annotations
@@ -38,13 +38,15 @@ MIN_COSINE = 0.93
 # The graph is searched in single precision, so it looks a little further than asked.
 _SEARCH_MARGIN = 1e-4
 _AUDIT_BLOCK = 1024
+_PROBES_AT_ONCE = 8192
 
 
 @dataclass(frozen=True)
 class IndexPlan:
     """Each point lies in `overlap` shards of about `shard_rows` points.
 
-    The audit takes `audit_rows` points and wants `min_recall`, within so many `attempts`.
+    The audit takes `audit_rows` points, and further ones until `audit_linked` of them have a true
+    link or none is left. It wants `min_recall`, within so many `attempts`.
     """
 
     overlap: int = 3
@@ -54,6 +56,7 @@ class IndexPlan:
     audit_rows: int = 1000
     min_recall: float = 0.95
     attempts: int = 4
+    audit_linked: int = 100
 
     def widened(self) -> IndexPlan:
         """The plan for the next attempt."""
@@ -73,7 +76,8 @@ def near_duplicates(
 
     One row per id: `vec_id`, `n_links` (other vectors linked directly), `component_id` (the
     smallest id reachable over links), `kept` (whether that is its own) and `audit_recall` (the
-    share of true links that were found in the audit). Raises if the audit fails in every attempt.
+    share of true links that were found in the audit; null if no two distinct vectors have one).
+    Raises if the audit fails in every attempt.
 
     A vector links with nothing if its label is null, or if it is null, zero or holds a null or
     non-finite component. Vectors of different lengths don't link. Without `label_col`, all are
@@ -105,7 +109,7 @@ def near_duplicates(
         F.zeroifnull("n_links").alias("n_links"),
         "component_id",
         (F.col("id") == F.col("component_id")).alias("kept"),
-        F.lit(recall).alias("audit_recall"),
+        F.lit(recall).cast("double").alias("audit_recall"),
     )
 
 
@@ -125,14 +129,14 @@ def _described(rows: DataFrame, id_col: str, vector_col: str, label_col: str | N
 
 def _audited_search(
     points: DataFrame, min_cosine: float, plan: IndexPlan
-) -> tuple[DataFrame, float]:
+) -> tuple[DataFrame, float | None]:
     recall = 0.0
     for _ in range(plan.attempts):
         shards = overlapping_cells(points, plan.overlap, plan.shard_rows, min_cosine, plan.branches)
         graph = shards.join(_united_graph(shards, plan.graph), "id")
         found = staged(_search(graph, min_cosine, plan.graph), "links")
-        recall = _audit(points, found, min_cosine, plan.audit_rows)
-        if recall >= plan.min_recall:
+        recall = _audit(points, found, min_cosine, plan)
+        if recall is None or recall >= plan.min_recall:
             return found, recall
         release(found)
         plan = plan.widened()
@@ -235,11 +239,36 @@ def _counted_here(
     return first, second
 
 
-def _audit(points: DataFrame, found: DataFrame, min_cosine: float, sample_rows: int) -> float:
-    """Recall against brute force: over all links of a sample or per point, whichever is lower."""
-    sample = points.orderBy(F.xxhash64("id"), "id").limit(sample_rows).toArrow()
-    if not len(sample):
-        return 1.0
+def _audit(points: DataFrame, found: DataFrame, min_cosine: float, plan: IndexPlan) -> float | None:
+    """Recall against brute force: over all links of a sample or per point, whichever is lower.
+
+    There is none only if every point was probed and no true link was met.
+    """
+    totals = np.zeros(4)
+    for sample in _probe_blocks(points, plan.audit_rows):
+        totals += _link_counts(points, found, sample, min_cosine)
+        if totals[0] >= max(plan.audit_linked, 1):
+            break
+    linked, due, links, shares = totals.tolist()
+    return round(min(links / due, shares / linked), 9) if linked else None
+
+
+def _probe_blocks(points: DataFrame, size: int) -> Iterator[pa.Table]:
+    """Every point once, in the order of a hash: `size` of them, then ever larger blocks."""
+    rest = hashed = points.withColumn("chance", F.xxhash64("id"))
+    while len(block := rest.orderBy("chance", "id").limit(size).toArrow()):
+        yield block
+        if len(block) < size:
+            return
+        last = (F.lit(block[key][-1].as_py()).cast("long").alias(key) for key in ("chance", "id"))
+        rest = hashed.where(F.struct("chance", "id") > F.struct(*last))
+        size = max(size, min(2 * size, _PROBES_AT_ONCE))
+
+
+def _link_counts(
+    points: DataFrame, found: DataFrame, sample: pa.Table, min_cosine: float
+) -> list[float]:
+    """Over the sample's linked points: their number, links due and found, and shares found."""
     ids, groups = sample["id"].to_numpy(), sample["group"].to_numpy()
     probes = unit_rows(sample["vector"])
 
@@ -249,10 +278,12 @@ def _audit(points: DataFrame, found: DataFrame, min_cosine: float, sample_rows:
             for start in range(0, len(batch), _AUDIT_BLOCK):
                 block = batch.slice(start, _AUDIT_BLOCK)
                 vectors = unit_rows(block["vector"])[:, : probes.shape[1]]
-                linked = probes[:, : vectors.shape[1]] @ vectors.T >= min_cosine
-                linked &= groups[:, None] == block["group"].to_numpy()
-                linked &= ids[:, None] != block["id"].to_numpy()
-                totals += linked @ block["copies"].to_numpy()
+                for first in range(0, len(ids), _AUDIT_BLOCK):
+                    some = slice(first, first + _AUDIT_BLOCK)
+                    linked = probes[some, : vectors.shape[1]] @ vectors.T >= min_cosine
+                    linked &= groups[some, None] == block["group"].to_numpy()
+                    linked &= ids[some, None] != block["id"].to_numpy()
+                    totals[some] += linked @ block["copies"].to_numpy()
         yield pa.record_batch({"id": ids, "due": totals}).filter(totals > 0)
 
     due = points.mapInArrow(true_links, "id long, due long")
@@ -262,5 +293,5 @@ def _audit(points: DataFrame, found: DataFrame, min_cosine: float, sample_rows:
         .agg(F.sum("due").alias("due"), F.zeroifnull(F.sum("links")).alias("links"))
         .where("due > 0")
     )
-    recall = per_point.selectExpr("least(sum(links) / sum(due), avg(links / due))").first()[0]
-    return 1.0 if recall is None else round(recall, 9)
+    sums = per_point.selectExpr("count(*)", "sum(due)", "sum(links)", "sum(links / due)").first()
+    return [value or 0 for value in sums]

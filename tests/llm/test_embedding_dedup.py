@@ -100,6 +100,22 @@ def test_a_failed_audit_widens_the_index_or_raises(spark):
     assert found.agg(F.sum("n_links")).first()[0] >= 0.9 * true_links(vectors).sum()
 
 
+def test_the_audit_goes_on_until_it_meets_rare_links(spark, monkeypatch):
+    order = [row.id for row in spark.range(60).orderBy(F.xxhash64("id")).collect()]
+    vectors = unit(np.random.default_rng(0).normal(size=(60, 64)))
+    vectors[order[-1]] = vectors[order[-2]] + 0.001
+    no_links = spark.range(0).selectExpr("id", "id AS links", "id AS root")
+    monkeypatch.setattr("mailtrail.llm.embedding_dedup._search", lambda *_: no_links)
+    with pytest.raises(RuntimeError, match="recall is 0.000"):
+        near_duplicates(frame_of(spark, vectors), plan=IndexPlan(audit_rows=10, attempts=1))
+
+
+def test_without_any_true_link_there_is_no_recall(spark):
+    found = near_duplicates(frame_of(spark, np.eye(6)), plan=IndexPlan(audit_rows=2))
+    assert tuples(found, "n_links", "audit_recall") == [(0, None)] * 6
+    assert dict(found.dtypes)["audit_recall"] == "double"
+
+
 def test_odd_rows(spark):
     linked = [(5, [1.0, 0.0], 1), (5, [1.0, 0.0], 1), (4, [1.0, -0.0], 1), (6, [1e200, 1e199], 1)]
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]] * 2
