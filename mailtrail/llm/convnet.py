@@ -8,6 +8,7 @@ which no filter of a few bytes could see.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -124,21 +125,30 @@ def chunked(texts: pa.Array) -> Windows:
     return Windows.over(symbols, offsets, CHUNK_BYTES, CHUNK_OVERLAP)
 
 
-def fit(chunks: Windows, labels: np.ndarray, plan: Training) -> ConvNet:
-    """Train by AdamW. Each step draws some texts, as many of either label, and chunks of those."""
+def fit(
+    per_text: np.ndarray,
+    read_chunks: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]],
+    labels: np.ndarray,
+    plan: Training,
+) -> ConvNet:
+    """Train by AdamW. Each step draws some texts, as many of either label, and chunks of those.
+
+    The texts have `per_text` chunks, numbered through from 0. All draws are made first, and
+    `read_chunks` gives the content and lengths for their rising numbers, so no text is held here.
+    """
     net = ConvNet.untrained(plan)
     if not len(labels):
         return net
     random = np.random.default_rng(plan.seed)
     chances = 1 / np.bincount(labels)[labels]
     drawn = random.choice(len(labels), (plan.steps, plan.texts_per_step), p=chances / chances.sum())
-    edges = offsets_of(chunks.per_text)
+    edges, owners = offsets_of(per_text), np.repeat(drawn, plan.chunks_per_text, axis=1)
+    numbers = random.integers(edges[owners], edges[owners + 1])
+    content, lengths = read_chunks(needed := np.unique(numbers))
     means, squares = ([np.zeros_like(weights) for weights in net] for _ in range(2))
 
-    for step, texts in enumerate(drawn, start=1):
-        owners = np.repeat(texts, plan.chunks_per_text)
-        picks = random.integers(edges[owners], edges[owners + 1])
-        slopes = net.gradient(chunks.content[picks], chunks.lengths[picks], labels[texts])
+    for step, (texts, picks) in enumerate(zip(drawn, np.searchsorted(needed, numbers)), start=1):
+        slopes = net.gradient(content[picks], lengths[picks], labels[texts])
         rate = plan.learning_rate * min(1, 2 * (1 - (step - 1) / plan.steps))
         for weights, slope, mean, square in zip(net, slopes, means, squares):
             mean += 0.1 * (slope - mean)

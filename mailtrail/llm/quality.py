@@ -6,12 +6,16 @@ text, in the tasks that scan it, without a shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailtrail.llm.arrays import Windows, binary_values, flat_bytes, list_values, offsets_of, places
+from mailtrail.folders import release, staged
+from mailtrail.llm.arrays import binary_values, bounded_slices, flat_bytes, list_values, offsets_of
 from mailtrail.llm.columns import column, unused_name, whole_text
 from mailtrail.llm.convnet import CHUNK_BYTES, ConvNet, Training, chunked, fit
 from mailtrail.llm.workers import with_computed
@@ -23,7 +27,6 @@ def train(
     docs: DataFrame,
     labels: DataFrame,
     max_rows: int = 8000,
-    max_chunks: int = 16,
     plan: Training = Training(),
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -31,9 +34,9 @@ def train(
 ) -> ConvNet:
     """Fit the network to the documents that `labels` marks with 0 or 1; other labels are skipped.
 
-    The sample holds at most `max_rows` labelled rows, those whose ids hash lowest, and of each text
-    at most `max_chunks` chunks, spread evenly from its start to its end. The defaults bound it to
-    33 MB. Repeated labels count once. The same rows give the same model in any order. Without any
+    The sample holds at most `max_rows` labelled rows, those whose ids hash lowest. Each step draws
+    its chunks from the whole of their texts, and only drawn chunks are collected: 17 MB at most by
+    default. Repeated labels count once. The same rows give the same model in any order. Without any
     labelled document, the model scores every text 0.5.
     """
     by_chance = F.xxhash64("id"), "id", "label"
@@ -46,19 +49,18 @@ def train(
     )
     texts = docs.select(column(id_col).alias("id"), whole_text(text_col).alias("text"))
     examples = with_computed(
-        texts.join(F.broadcast(chosen), "id"),
+        texts.join(F.broadcast(chosen), "id").withColumn("digest", F.sha2("text", 256)),
         "chunks",
-        "content binary, lengths array<long>",
+        "long",
         F.col("text"),
-        lambda part: _spread_chunks(part, max_chunks),
+        lambda part: pa.array(chunked(part).per_text),
     )
-    examples = examples.select("id", "label", "chunks.*")
-    sample = examples.orderBy(*by_chance, "content").limit(max_rows).toArrow()
-    content, _ = flat_bytes(sample["content"].combine_chunks())
-    content = content.view(np.uint16).reshape(-1, CHUNK_BYTES)
-    lengths = sample["lengths"].combine_chunks()
-    chunks = Windows(content, lengths.flatten().to_numpy(), lengths.value_lengths().to_numpy())
-    return fit(chunks, sample["label"].to_numpy(), plan)
+    examples = staged(examples, "examples")
+    sample = examples.drop("text").orderBy(*by_chance, "digest").limit(max_rows).toArrow()
+    read_chunks = partial(_read_chunks, examples, sample)
+    model = fit(sample["chunks"].to_numpy(), read_chunks, sample["label"].to_numpy(), plan)
+    release(examples)
+    return model
 
 
 def score(
@@ -84,14 +86,32 @@ def keep_good(
     return score(docs, model, text_col, name).where(F.col(name) >= min_score).drop(name)
 
 
-def _spread_chunks(texts: pa.Array, limit: int) -> pa.Array:
-    chunks = chunked(texts)
-    counts = np.minimum(chunks.per_text, limit)
-    text, number = places(counts)
-    spaced = (2 * number + 1) * chunks.per_text[text] // (2 * counts[text])
-    picks = offsets_of(chunks.per_text)[text] + spaced
-    lengths = chunks.lengths[picks]
-    content = chunks.content[picks] * (np.arange(CHUNK_BYTES) < lengths[:, None])
-    packed = binary_values(content.ravel(), offsets_of(counts) * CHUNK_BYTES)
-    sizes = list_values(lengths, counts)
-    return pa.StructArray.from_arrays([packed, sizes], ["content", "lengths"])
+def _read_chunks(
+    examples: DataFrame, sample: pa.Table, numbers: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The content and lengths of the chunks with these rising numbers in the sample's texts."""
+    edges = offsets_of(sample["chunks"].to_numpy())
+    counts = np.diff(np.searchsorted(numbers, edges))
+    lists = list_values(numbers, counts)
+    wanted = pa.table({"digest": sample["digest"], "first": edges[:-1], "numbers": lists})
+    wanted = examples.sparkSession.createDataFrame(wanted.filter(counts > 0))
+    texts = examples.select("digest", "text").distinct().join(F.broadcast(wanted), "digest")
+    chunks = texts.mapInArrow(_cut_chunks, "number long, content binary, length long")
+    chunks = chunks.toArrow().sort_by("number")
+    content, _ = flat_bytes(chunks["content"].combine_chunks())
+    return content.view(np.uint16).reshape(-1, CHUNK_BYTES), chunks["length"].to_numpy()
+
+
+def _cut_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        done = 0
+        for texts in bounded_slices(batch["text"]):
+            rows, chunks = batch.slice(done, len(texts)), chunked(texts)
+            done += len(texts)
+            numbers = rows["numbers"].flatten().to_numpy()
+            shifts = offsets_of(chunks.per_text)[:-1] - rows["first"].to_numpy()
+            picks = numbers + np.repeat(shifts, rows["numbers"].value_lengths().to_numpy())
+            edges = np.arange(len(picks) + 1) * CHUNK_BYTES
+            content = binary_values(chunks.content[picks].ravel(), edges)
+            lengths = chunks.lengths[picks]
+            yield pa.record_batch({"number": numbers, "content": content, "length": lengths})

@@ -64,6 +64,20 @@ def test_every_part_of_a_long_text_counts(model):
     assert (model.probabilities(pa.array(texts)) > 0.5).tolist() == [True, False, False, True]
 
 
+def test_junk_is_learned_wherever_it_lies_in_a_long_text(spark):
+    # Made-up texts of 128 chunks. The bad ones are sound around every eighth chunk, and only there.
+    def text(seed, is_good):
+        sound, spoilt = prose(4000, seed), junk(4000, seed)
+        places = range(128 * 112)
+        return "".join((sound if is_good or 400 <= n % 896 < 600 else spoilt)[n] for n in places)
+
+    docs = spark.createDataFrame([(n, text(n // 2, n % 2)) for n in range(12)], DOCUMENTS)
+    labels = spark.createDataFrame([(n, n % 2) for n in range(12)], LABELS)
+    learned = quality.train(docs.coalesce(2), labels.coalesce(1), plan=QUICK)
+    bad, good = learned.probabilities(pa.array([text(99, False), text(99, True)]))
+    assert bad < 0.1 and good > 0.9
+
+
 def test_a_score_does_not_depend_on_the_texts_beside_it(model):
     texts = ["same same same", "same same same", *ODD_TEXTS[1:]]
     alone = [model.probabilities(pa.array([text]))[0] for text in texts]
